@@ -1,0 +1,75 @@
+"""Typed access to parsed JSON, and walking JSON trees whose depth is not known in advance."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Spark's JSON parser accepts 1,000 nested brackets, and each level of a tree takes two.
+_DEEPEST_TREE = 500
+
+
+def member(value: Column, path: str, data_type: str = "variant") -> Column:
+    """The member at a dotted path, converted; null if it is absent or does not convert."""
+    return F.try_variant_get(value, f"$.{path}", data_type)
+
+
+def elements(value: Column, path: str, element_type: str = "variant") -> Column:
+    """The array at a dotted path; empty if it is absent, null or no array."""
+    array_type = f"array<{element_type}>"
+    return F.coalesce(member(value, path, array_type), F.array().cast(array_type))
+
+
+def is_true(value: Column) -> Column:
+    """Whether the value is the JSON literal ``true``, and not merely something truthy."""
+    return F.to_json(value).eqNullSafe("true")
+
+
+def as_integer(value: Column) -> Column:
+    """The value if it is a JSON integer; a plain cast would also take "7" and 7.5."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
+def as_number(value: Column) -> Column:
+    """The value if it is a JSON number."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+
+
+def as_text(value: Column) -> Column:
+    """The value if it is JSON text."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often and in whichever inner loop ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def preorder(roots: Column, children: Callable[[Column], Column]) -> Column:
+    """All nodes of a forest as one array, each node directly before its subtrees.
+
+    A schema cannot be recursive, so the tree is unfolded one level per step: every node that is
+    still folded is replaced, in place, by itself and its folded children. That keeps the order
+    without sorting and needs neither a shuffle nor a Spark job per level. ``children`` maps a node
+    to a non-null array of nodes of the same type.
+    """
+
+    def entries(nodes: Column, folded: bool) -> Column:
+        return F.transform(nodes, lambda node: F.struct(node.alias("node"), F.lit(folded).alias("folded")))
+
+    def unfold(entry: Column) -> Column:
+        node = entry["node"]
+        opened = F.concat(entries(F.array(node), False), entries(children(node), True))
+        return F.when(entry["folded"], opened).otherwise(F.array(entry))
+
+    def walk(found: Column) -> Column:
+        return F.struct(found.alias("found"), F.array_contains(found["folded"], True).alias("deeper"))
+
+    def step(state: Column, _: Column) -> Column:
+        next_level = let(F.flatten(F.transform(state["found"], unfold)), walk)
+        return F.when(state["deeper"], next_level).otherwise(state)
+
+    steps = F.sequence(F.lit(1), F.lit(_DEEPEST_TREE))
+    return F.aggregate(steps, let(entries(roots, True), walk), step)["found"]["node"]
