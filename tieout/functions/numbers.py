@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tieout.functions.text import quoted
+
 UNIT_PLACES = 8
 MONEY_PLACES = 4
 
@@ -16,9 +18,9 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def nan_to_null(value: Column | str) -> Column:
+def nan_to_null(column: str) -> Column:
     """Feeds write NaN for "missing", which Spark would treat as the greatest number."""
-    return F.nanvl(value, F.lit(None).cast("double"))
+    return F.expr(f"nanvl({quoted(column)}, null)")
 
 
 def round_half_even(value: Column, places: int) -> Column:

@@ -1,118 +1,139 @@
-"""The parts of a nested report, as expressions over its parsed JSON.
+"""The parts of a nested report, as expressions over its JSON text.
 
 A report has a tree of ``categories``, its columns, and a tree of ``items``, its rows::
 
     category = {id, name, value_type, options?: {hidden}, categories?: [category]}
     item     = {data: [{category_id, value?}], items?: [item], benchmarks?: [item]}
+
+Each node is parsed with a fixed schema in which its children stay JSON text, to be parsed in turn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import epoch_millis_to_timestamp, parse_date
-from tieout.functions.text import matches
-from tieout.functions.variants import as_integer, as_number, as_text, elements, is_true, let, member, preorder
+from tieout.functions.text import from_whole_json, matches
+from tieout.functions.trees import let, preorder
+
+_CATEGORY = "id string, name string, value_type string, options struct<hidden: boolean>, categories array<string>"
+_CELL = "struct<category_id: string, text: string, value: string>"
+_ITEM = f"data array<{_CELL}>, items array<string>, benchmarks array<string>"
+_METRIC = "struct<slug: string, order: double, date_range: struct<start_date: string, end_date: string>>"
+
+
+def _or_empty(elements: Column) -> Column:
+    return F.coalesce(elements, F.array())
+
+
+def _count_arrays(nodes: Column) -> Column:
+    """The number of opening brackets in the nodes' text. A tree cannot have more levels than that."""
+    return let(F.array_join(nodes, ""), lambda text: F.octet_length(text) - F.octet_length(F.replace(text, F.lit("["))))
 
 
 def parse_report(response_json: Column) -> Column:
-    """A struct of the top-level ``categories`` and ``items``; null unless both are JSON arrays."""
-    parsed = F.try_parse_json(response_json).try_cast("struct<categories: array<variant>, items: array<variant>>")
-    return let(parsed, lambda report: F.when(report["categories"].isNotNull() & report["items"].isNotNull(), report))
+    """The texts of the top-level ``categories`` and ``items``; null unless the body is an object with both arrays."""
+    body = from_whole_json(response_json, "struct<categories: array<string>, items: array<string>>")
+    return let(body, lambda found: F.when(found["categories"].isNotNull() & found["items"].isNotNull(), found))
+
+
+def parse_categories(texts: Column) -> Column:
+    return F.transform(texts, lambda text: F.from_json(text, _CATEGORY))
 
 
 def visible_categories(categories: Column) -> Column:
     """The categories outside hidden subtrees, parents first; ``top_id`` is their top-level ancestor."""
 
-    def level(siblings: Column, parent: Column | None) -> Column:
+    def level(texts: Column, depth: Column, parent_id: Column, top_id: Column | None) -> Column:
         def describe(category: Column) -> Column:
-            category_id = member(category, "id", "string")
             return F.struct(
-                (F.lit(1) if parent is None else parent["depth"] + 1).alias("depth"),
-                category_id.alias("category_id"),
-                member(category, "name", "string").alias("category_name"),
-                member(category, "value_type", "string").alias("value_type"),
-                (F.lit(None).cast("string") if parent is None else parent["category_id"]).alias("parent_id"),
-                (category_id if parent is None else parent["top_id"]).alias("top_id"),
-                elements(category, "categories").alias("children"),
+                depth.alias("depth"),
+                category["id"].alias("category_id"),
+                category["name"].alias("category_name"),
+                category["value_type"].alias("value_type"),
+                parent_id.alias("parent_id"),
+                (category["id"] if top_id is None else top_id).alias("top_id"),
+                category["categories"].alias("children"),
+                category["categories"].isNotNull().alias("folded"),
             )
 
-        return F.transform(F.filter(siblings, lambda category: ~is_true(member(category, "options.hidden"))), describe)
+        visible = F.filter(parse_categories(texts), lambda category: ~category["options"]["hidden"].eqNullSafe(True))
+        return F.transform(visible, describe)
 
-    return preorder(level(categories, None), lambda parent: level(parent["children"], parent))
+    def below(parent: Column) -> Column:
+        return level(parent["children"], parent["depth"] + 1, parent["category_id"], parent["top_id"])
+
+    return preorder(level(categories, F.lit(1), F.lit(None).cast("string"), None), below, _count_arrays(categories))
 
 
 def item_nodes(items: Column) -> Column:
     """All rows of a report in reading order: a node, then its items, then its benchmarks.
 
     ``path`` holds a node's place among its siblings at every level. A benchmark stands at the depth
-    of the node that it is compared with.
+    of the node that it is compared with. Each of the ``cells`` has either ``text`` or, as its
+    ``value``, the JSON literal of anything else, so that the text "12.5" is not taken for a number.
     """
 
-    def level(siblings: Column, parent_path: Column, offset: Column, depth: Column, is_benchmark: Column) -> Column:
+    def level(texts: Column, parent_path: Column, parent_depth: Column, in_benchmark: Column, items: Column) -> Column:
         def describe(item: Column, place: Column) -> Column:
+            children = F.concat(_or_empty(item["items"]), _or_empty(item["benchmarks"]))
             return F.struct(
-                F.concat(parent_path, F.array(offset + place)).alias("path"),
-                depth.alias("depth"),
-                is_benchmark.alias("is_benchmark"),
-                member(item, "data").alias("data"),
-                elements(item, "items").alias("items"),
-                elements(item, "benchmarks").alias("benchmarks"),
+                F.concat(parent_path, F.array(place)).alias("path"),
+                F.when(place < items, parent_depth + 1).otherwise(parent_depth).alias("depth"),
+                (in_benchmark | (place >= items)).alias("is_benchmark"),
+                _or_empty(item["data"]).alias("cells"),
+                F.size(_or_empty(item["items"])).alias("item_count"),
+                children.alias("children"),
+                (F.size(children) > 0).alias("folded"),
             )
 
-        return F.transform(siblings, describe)
+        return F.transform(texts, lambda text, place: let(F.from_json(text, _ITEM), lambda item: describe(item, place)))
 
     def below(node: Column) -> Column:
-        return F.concat(
-            level(node["items"], node["path"], F.lit(0), node["depth"] + 1, node["is_benchmark"]),
-            level(node["benchmarks"], node["path"], F.size(node["items"]), node["depth"], F.lit(True)),
-        )
+        return level(node["children"], node["path"], node["depth"], node["is_benchmark"], node["item_count"])
 
-    return preorder(level(items, F.array().cast("array<int>"), F.lit(0), F.lit(1), F.lit(False)), below)
+    # The texts are as the parser wrote them out: no spaces between tokens, and quotes in strings escaped.
+    tagged = F.transform(items, lambda text: F.replace(text, F.lit('"value":"'), F.lit('"text":"')))
+    roots = level(tagged, F.array().cast("array<int>"), F.lit(0), F.lit(False), F.size(items))
+    return preorder(roots, below, _count_arrays(items))
 
 
-def cells_of(data: Column) -> Column:
-    """A node's ``data`` as an array of ``(category_id, value)``."""
-    cells = "array<struct<category_id: string, value: variant>>"
-    return F.coalesce(data.try_cast(cells), F.array().cast(cells))
+def last_cell(cells: Column, category_id: Column | str) -> Column:
+    """The last of the cells of a category, or null; an earlier repeat never counts."""
+    from_the_end = F.array_position(F.reverse(cells["category_id"]), category_id).cast("int")
+    return F.get(cells, F.size(cells) - from_the_end)
 
 
-def shown_cells(data: Column, visible_ids: Column) -> Column:
-    """A node's cells of visible categories; of repeated cells only the last."""
+def shown_cells(cells: Column, visible_ids: Column) -> Column:
+    """The cells of visible categories; of repeated cells only the last."""
+    shown_ids = F.array_intersect(cells["category_id"], visible_ids)
+    has_nothing_to_drop = F.size(shown_ids) == F.size(cells)
+    return F.when(has_nothing_to_drop, cells).otherwise(F.transform(shown_ids, lambda shown: last_cell(cells, shown)))
 
-    def keep(cells: Column) -> Column:
-        def is_shown(cell: Column, place: Column, ids_backwards: Column) -> Column:
-            is_last = F.array_position(ids_backwards, cell["category_id"]) == F.size(cells) - place
-            return is_last & F.array_contains(visible_ids, cell["category_id"])
 
-        return let(F.reverse(cells["category_id"]), lambda ids: F.filter(cells, lambda c, place: is_shown(c, place, ids)))
-
-    return let(cells_of(data), keep)
+def is_date_category(category_id: Column) -> Column:
+    return (F.octet_length(category_id) == len("date")) & matches(category_id, "(?i)date")
 
 
-def cell_value(cells: Column, is_wanted: str | Column | Callable[[Column], Column]) -> Column:
-    """The value of the last cell whose category is the one named, or passes the test."""
-    test = is_wanted if not isinstance(is_wanted, (str, Column)) else lambda category_id: category_id == is_wanted
-    return F.try_element_at(F.filter(cells, lambda cell: test(cell["category_id"])), F.lit(-1))["value"]
+def cell_number(cell: Column) -> Column:
+    """The cell's value if it is a JSON number."""
+    return cell["value"].try_cast("double")
 
 
-def is_date_category(category_id: Column) -> Column:
-    return matches(category_id, "(?i)date")
+def cell_integer(cell: Column) -> Column:
+    """The cell's value if it is a JSON integer."""
+    return cell["value"].try_cast("bigint")
 
 
-def typed_cell(cell: Column) -> Column:
-    """A cell with its value under the one heading that fits. Integer dates are epoch milliseconds."""
-    value = cell["value"]
-    millis = F.when(is_date_category(cell["category_id"]), as_integer(value))
-    return F.struct(
-        cell["category_id"].alias("category_id"),
-        F.when(millis.isNull(), as_number(value)).alias("value_number"),
-        as_text(value).alias("value_text"),
+def typed_cell(cell: Column) -> list[Column]:
+    """A cell's value under the one heading that fits it. An integer date is epoch milliseconds."""
+    millis = F.when(is_date_category(cell["category_id"]), cell_integer(cell))
+    return [
+        F.when(millis.isNull(), cell_number(cell)).alias("value_number"),
+        cell["text"].alias("value_text"),
         epoch_millis_to_timestamp(millis).alias("value_time"),
-    )
+    ]
 
 
 def metric_label(slug: Column, start: Column, end: Column) -> Column:
@@ -123,15 +144,16 @@ def metric_label(slug: Column, start: Column, end: Column) -> Column:
 
 
 def requested_metrics(request_json: Column) -> Column:
-    """The request's metrics as cells: the ``category_id`` of each, and its order as the ``value``."""
+    """The ``category_id`` and ``order`` of each metric that a request selects."""
 
     def describe(metric: Column) -> Column:
-        slug, start, end = (member(metric, path, "string") for path in ("slug", "date_range.start_date", "date_range.end_date"))
-        order = F.coalesce(member(metric, "order", "double"), F.lit(0.0))
-        return F.struct(metric_label(slug, start, end).alias("category_id"), order.alias("value"))
+        label = metric_label(metric["slug"], metric["date_range"]["start_date"], metric["date_range"]["end_date"])
+        return F.struct(label.alias("category_id"), F.coalesce(metric["order"], F.lit(0.0)).alias("order"))
 
-    return F.transform(elements(F.try_parse_json(request_json), "metrics.selected"), describe)
+    request = from_whole_json(request_json, f"struct<metrics: struct<selected: array<{_METRIC}>>>")
+    return F.transform(_or_empty(request["metrics"]["selected"]), describe)
 
 
 def hides_empty_rows(request_json: Column) -> Column:
-    return is_true(member(F.try_parse_json(request_json), "display_data.hide_empty_rows"))
+    request = from_whole_json(request_json, "struct<display_data: struct<hide_empty_rows: boolean>>")
+    return request["display_data"]["hide_empty_rows"].eqNullSafe(True)

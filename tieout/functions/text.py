@@ -7,6 +7,13 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tieout.functions.trees import let
+
+
+def quoted(column: str) -> str:
+    """A column name, which may come from a file's header, in the form that SQL takes literally."""
+    return "`" + column.replace("`", "``") + "`"
+
 
 def has_text(value: Column, part: str) -> Column:
     """Whether the value holds ``part`` literally; null does not."""
@@ -58,6 +65,13 @@ def csv_fields(line: Column) -> Column:
     return F.transform(F.split(line, comma_outside_quotes), unquote)
 
 
-def decode_path(file_path: Column) -> Column:
-    """A path from ``_metadata`` without its percent escapes. A plus sign in a path is no space."""
-    return F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+def from_whole_json(text: Column, data_type: str) -> Column:
+    """Like ``from_json``, but null unless all of the text is standard JSON.
+
+    By itself the parser keeps what it could read of a text that was cut off, and ignores whatever follows
+    the first value. Read as a member of another object, the text has to end where it should.
+    """
+    enclosed = F.concat(F.lit('{"body":'), text, F.lit(',"is_whole":true}'))
+    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(enclosed, f"body {data_type}, is_whole boolean", strictly)
+    return let(parsed, lambda found: F.when(found["is_whole"], found["body"]))

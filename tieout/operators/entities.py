@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.functions.logic import first_that_applies
 from tieout.functions.numbers import or_zero
 from tieout.functions.report_json import parse_report
-from tieout.functions.variants import as_integer, member
+from tieout.functions.text import from_whole_json
 from tieout.operators.joins import drop_matching, lookup
 from tieout.operators.sizing import spread
 
@@ -22,8 +22,10 @@ ENTITY_LIST = "entity_level string, page_offset bigint, page_place int, entity_k
 
 def list_entities(pages: DataFrame) -> DataFrame:
     """The entries of a paged listing. Of pages that came more than once, the first usable one counts."""
-    entries = member(F.try_parse_json("response_json"), "results", "array<struct<firm_provided_key: string, entity_id: string>>")
-    offset = as_integer(member(F.try_parse_json("request_json"), "offset"))
+    entry = "struct<firm_provided_key: string, entity_id: string>"
+    page = from_whole_json(F.col("response_json"), "struct<results: array<string>>")
+    entries = F.transform(page["results"], lambda text: F.from_json(text, entry))
+    offset = from_whole_json(F.col("request_json"), "struct<offset: bigint>")["offset"]
     return (
         pages.where("http_status = 200")
         .select("entity_level", "reply_id", offset.alias("page_offset"), F.explode(F.array(entries)).alias("entries"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.logic import all_of, any_of
 from tieout.functions.numbers import or_zero
+from tieout.functions.text import quoted
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -20,7 +21,7 @@ def _account_days(feed: str, positions: DataFrame, account: str, security: str,
         "stale_rows": F.col("position_date") < F.col("snapshot_date"),
     }
     return (
-        positions.groupBy(*[f"`{column}`" for column in positions.columns])
+        positions.groupBy(*map(quoted, positions.columns))
         .agg(F.count("*").alias("_copies"))
         .groupBy("snapshot_date", F.col(account).alias("account"))
         .agg(

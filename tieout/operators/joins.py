@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.logic import all_of
 from tieout.operators.sizing import is_small
 from tieout.storage.scratch import materialize
 
@@ -28,7 +27,7 @@ def _other(key: str) -> str:
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = right.withColumnsRenamed({key: _other(key) for key in keys})
-    return left.join(renamed, all_of(F.col(key).eqNullSafe(F.col(_other(key))) for key in keys), how)
+    return left.join(renamed, F.expr(" and ".join(f"{key} <=> {_other(key)}" for key in keys)), how)
 
 
 def lookup(
@@ -40,7 +39,7 @@ def lookup(
     this join alone, whereas Spark would not split a hot key if the dimension arrived already
     partitioned by an aggregation.
     """
-    dimension = dimension if nulls_match else dimension.where(all_of(F.col(key).isNotNull() for key in keys))
+    dimension = dimension if nulls_match else dimension.where(" and ".join(f"{key} is not null" for key in keys))
     return _join(facts, dimension, keys, how).drop(*map(_other, keys))
 
 
@@ -95,7 +94,7 @@ def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFra
         # A row is copied only if its key exists on the other side, so a lone copy is not unmatched.
         lone_copy = "_left_copied and _right_copied is null or _right_copied and _left_copied is null"
         paired = paired.where(f"({lone_copy}) is not true")
-    return paired.select(*[F.coalesce(key, _other(key)).alias(key) for key in keys], *values)
+    return paired.selectExpr(*[f"coalesce({key}, {_other(key)}) as {key}" for key in keys], *values)
 
 
 def _salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], side: str, other_side: str) -> DataFrame:

@@ -1,20 +1,22 @@
 """Turning a table of nested JSON reports into flat tables.
 
-Each report is parsed once, by the task that reads it. Flattening needs no shuffle; where rows of a
-report are related to each other, only narrow, already flattened rows are shuffled.
+Each report is parsed by the task that reads it. Flattening needs no shuffle; where rows of a report
+are related to each other, only narrow, already flattened rows are shuffled.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions import report_json
-from tieout.functions.dates import epoch_millis_to_date, parse_iso_date
+from tieout.functions.dates import epoch_millis_to_date, epoch_millis_to_timestamp, parse_iso_date
 from tieout.functions.numbers import MONEY_PLACES, exact, exact_sum
-from tieout.functions.report_json import cell_value, is_date_category, shown_cells, typed_cell
+from tieout.functions.report_json import cell_integer, cell_number, is_date_category, last_cell, typed_cell
 from tieout.functions.text import csv_line, parse_number
-from tieout.functions.variants import as_integer, as_number, as_text, let
+from tieout.functions.trees import let
 from tieout.operators.sizing import spread
 from tieout.sources.schemas import NAV_MEASURES
 
@@ -46,38 +48,44 @@ def _reports(replies: DataFrame) -> DataFrame:
     return parse_replies(replies).where("report is not null")
 
 
+@cache
 def _visible_categories() -> Column:
     return report_json.visible_categories(F.col("report.categories"))
 
 
+def _visible_ids() -> Column:
+    return F.array_compact(_visible_categories()["category_id"])
+
+
+@cache
 def _nodes() -> Column:
     return report_json.item_nodes(F.col("report.items"))
 
 
-def _explode_nodes(reports: DataFrame, *kept: str, nodes: Column | None = None) -> DataFrame:
-    exploded = reports.select(*kept, F.posexplode(_nodes() if nodes is None else nodes).alias("place", "node"))
-    return exploded.select(*kept, (F.col("place") + 1).alias("row_no"), "node.*")
+def _explode_nodes(reports: DataFrame, nodes: Column, *kept: str) -> DataFrame:
+    exploded = reports.select(*kept, F.posexplode(nodes).alias("place", "node"))
+    return exploded.selectExpr(*kept, "place + 1 as row_no", "node.*")
 
 
-def _nodes_with_cells(replies: DataFrame, *kept: str) -> DataFrame:
-    reports = _compute_once(_reports(replies), visible_ids=_visible_categories()["category_id"])
-    nodes = _explode_nodes(reports, *kept, "visible_ids")
-    return _compute_once(nodes, cells=shown_cells(F.col("data"), F.col("visible_ids")))
+def _nodes_with_shown_cells(replies: DataFrame, *kept: str) -> DataFrame:
+    nodes = _explode_nodes(_compute_once(_reports(replies), visible_ids=_visible_ids()), _nodes(), *kept, "visible_ids")
+    return _compute_once(nodes, shown=report_json.shown_cells(F.col("cells"), F.col("visible_ids")))
 
 
 def report_columns(replies: DataFrame) -> DataFrame:
     """The visible categories of each report, numbered depth first."""
     columns = _reports(replies).select("reply_id", F.posexplode(_visible_categories()).alias("place", "category"))
-    return columns.select("reply_id", (F.col("place") + 1).alias("column_no"), "category.*").drop("top_id", "children")
+    return columns.selectExpr("reply_id", "place + 1 as column_no", "category.*").drop("top_id", "children", "folded")
 
 
+@cache
 def _display_columns() -> Column:
     """The visible categories in display order: unrequested subtrees, then requested ones by their order."""
 
     def in_order(metrics: Column) -> Column:
         def rank(category: Column, place: Column) -> Column:
             return F.struct(
-                cell_value(metrics, category["top_id"]).alias("order"),
+                last_cell(metrics, category["top_id"])["order"].alias("order"),
                 (place + 1).alias("column_no"),
                 category["category_id"].alias("category_id"),
                 category["category_name"].alias("category_name"),
@@ -92,19 +100,18 @@ def order_columns(replies: DataFrame) -> DataFrame:
     """The place at which each of ``report_columns`` is shown, given the metrics that were asked for."""
     columns = _reports(replies).select("reply_id", F.posexplode(_display_columns()).alias("place", "shown"))
     return columns.selectExpr(
-        "reply_id", "shown.column_no", "shown.category_id", "place + 1 as display_no", "shown.order is not null as requested"
+        "reply_id",
+        "shown.column_no",
+        "shown.category_id",
+        "place + 1 as display_no",
+        "shown.order is not null as requested",
     )
 
 
 def flatten_items(replies: DataFrame) -> DataFrame:
     """One row per node of each report, in reading order, with the row that holds it."""
-    nodes = _explode_nodes(_reports(replies), "reply_id").select(
-        "reply_id",
-        "row_no",
-        F.slice("path", 1, F.size("path") - 1).alias("parent_path"),
-        "depth",
-        "is_benchmark",
-        F.size(report_json.cells_of(F.col("data"))).alias("cell_count"),
+    nodes = _explode_nodes(_reports(replies), _nodes(), "reply_id").withColumns(
+        {"parent_path": F.slice("path", 1, F.size("path") - 1), "cell_count": F.size("cells")}
     )
     # In reading order, a node stands directly before the first of the nodes that it holds.
     first_sibling = F.min("row_no").over(Window.partitionBy("reply_id", "parent_path"))
@@ -114,35 +121,36 @@ def flatten_items(replies: DataFrame) -> DataFrame:
 
 def report_cells(replies: DataFrame) -> DataFrame:
     """One row per node and visible cell, its value typed as number, text or time."""
-    return _nodes_with_cells(replies, "reply_id").select("reply_id", "row_no", F.inline(F.transform("cells", typed_cell)))
+    cells = _nodes_with_shown_cells(replies, "reply_id").select("reply_id", "row_no", F.explode("shown").alias("cell"))
+    return cells.select("reply_id", "row_no", "cell.category_id", *typed_cell(F.col("cell")))
 
 
 def _name_levels(nodes: Column) -> Column:
-    return F.coalesce(F.array_max(F.filter(nodes, lambda node: ~node["is_benchmark"])["depth"]), F.lit(0))
+    return F.coalesce(F.array_max(F.filter(nodes, lambda node: ~node["is_benchmark"])["depth"]), F.lit(1))
 
 
 def name_levels(replies: DataFrame) -> DataFrame:
     """Each node's name at the place of its depth, among as many places as its report has levels."""
-    named = _reports(replies).where(F.array_contains(_visible_categories()["category_id"], _NAME_CATEGORY))
+    named = _reports(replies).where(F.array_contains(_visible_ids(), _NAME_CATEGORY))
     reports = _compute_once(named, nodes=_nodes()).withColumn("levels", _name_levels(F.col("nodes")))
-    name = as_text(cell_value(report_json.cells_of(F.col("data")), _NAME_CATEGORY))
+    name = last_cell(F.col("cells"), _NAME_CATEGORY)["text"]
     by_level = F.transform(F.sequence(F.lit(1), "levels"), lambda level: F.when(level == F.col("depth"), name))
-    return _explode_nodes(reports, "reply_id", "levels", nodes=F.col("nodes")).select(
-        "reply_id", "row_no", "levels", by_level.alias("level_names")
-    )
+    nodes = _explode_nodes(reports, F.col("nodes"), "reply_id", "levels")
+    return nodes.select("reply_id", "row_no", "levels", by_level.alias("level_names"))
 
 
 def _holdings_nodes(replies: DataFrame) -> DataFrame:
-    return _nodes_with_cells(replies.where("endpoint = 'holdings'"), "reply_id", "entity_level", "entity_id")
+    return _nodes_with_shown_cells(replies.where("endpoint = 'holdings'"), "reply_id", "entity_level", "entity_id")
 
 
 def _measure(name: str) -> Column:
-    return let(cell_value(F.col("cells"), _category_of(name)), as_number)
+    return cell_number(last_cell(F.col("shown"), _category_of(name)))
 
 
 def holdings_table(replies: DataFrame) -> DataFrame:
     """The nodes of all holdings reports, with their cells in fixed columns."""
-    dates = F.filter("cells", lambda cell: is_date_category(cell["category_id"]))
+    dates = F.filter("shown", lambda cell: is_date_category(cell["category_id"]))
+    moments = F.transform(dates, lambda cell: epoch_millis_to_timestamp(cell_integer(cell)))
     return _holdings_nodes(replies).select(
         "reply_id",
         "row_no",
@@ -150,8 +158,8 @@ def holdings_table(replies: DataFrame) -> DataFrame:
         "entity_id",
         "depth",
         "is_benchmark",
-        as_text(cell_value(F.col("cells"), _NAME_CATEGORY)).alias("item_name"),
-        F.array_max(F.transform(dates, typed_cell)["value_time"]).alias("as_of"),
+        last_cell(F.col("shown"), _NAME_CATEGORY)["text"].alias("item_name"),
+        F.array_max(moments).alias("as_of"),
         *[_measure(name).alias(name) for name in HOLDINGS_MEASURES],
     )
 
@@ -162,16 +170,15 @@ def subtotal_breaks(replies: DataFrame, limit: float = 1) -> DataFrame:
     A leaf is sent to each prefix of its path, and a group to its own, so one aggregation sums all
     levels at once.
     """
-    is_leaf, value = F.col("is_leaf"), F.col("market_value")
-    nodes = (
-        _holdings_nodes(replies)
-        .where("not is_benchmark and (depth > 1 or size(items) > 0)")
-        .withColumns({"is_leaf": F.size("items") == 0, "market_value": _measure("market_value")})
-        .withColumn("level", F.explode(F.when(is_leaf, F.sequence(F.lit(1), F.col("depth") - 1)).otherwise(F.array("depth"))))
-    )
+    is_leaf, value = F.col("item_count") == 0, F.col("market_value")
+    levels = F.when(is_leaf, F.sequence(F.lit(1), F.col("depth") - 1)).otherwise(F.array("depth"))
     stated, leaf_value = F.max(F.when(~is_leaf, value)), exact_sum(F.when(is_leaf, value), MONEY_PLACES)
     return (
-        nodes.groupBy("reply_id", F.slice("path", 1, F.col("level")).alias("group"))
+        _holdings_nodes(replies)
+        .where("not is_benchmark and (depth > 1 or item_count > 0)")
+        .withColumn("market_value", _measure("market_value"))
+        .withColumn("level", F.explode(levels))
+        .groupBy("reply_id", F.slice("path", 1, F.col("level")).alias("group"))
         .agg(
             F.min("row_no").alias("row_no"),
             F.min("depth").alias("depth"),
@@ -186,94 +193,108 @@ def subtotal_breaks(replies: DataFrame, limit: float = 1) -> DataFrame:
     )
 
 
-def _row_filter() -> Column:
+def _deciding_ids() -> Column:
     """The categories in one of which a row needs a value to be shown; none if all rows are."""
-    categories = F.col("report.categories").try_cast("array<struct<id: string, value_type: string>>")
+    categories = report_json.parse_categories(F.col("report.categories"))
     numeric = F.filter(categories, lambda category: category["value_type"].isin(*_NUMERIC_TYPES))
     return F.when(report_json.hides_empty_rows(F.col("request_json")), numeric["id"]).otherwise(F.array())
 
 
-def _passes(row_filter: Column, data: Column) -> Column:
-    def is_filled(value: Column) -> Column:
-        return (as_number(value) != 0) | (as_text(value) != "")
+def _is_shown(cells: Column) -> Column:
+    def is_filled(category_id: Column) -> Column:
+        cell = last_cell(cells, category_id)
+        return (cell_number(cell) != 0) | (cell["text"] != "")
 
-    def has_value(cells: Column) -> Column:
-        return F.exists(row_filter, lambda category_id: let(cell_value(cells, category_id), is_filled))
-
-    return (F.size(row_filter) == 0) | let(report_json.cells_of(data), has_value)
+    return (F.size("deciding_ids") == 0) | F.exists("deciding_ids", is_filled)
 
 
 def hide_empty_items(replies: DataFrame) -> DataFrame:
     """The nodes that remain, renumbered, where the request asks to hide rows without any number."""
-    reports = _compute_once(_reports(replies), row_filter=_row_filter())
+    reports = _compute_once(_reports(replies), deciding_ids=_deciding_ids())
     shown_no = F.row_number().over(Window.partitionBy("reply_id").orderBy("row_no"))
     return (
-        _explode_nodes(reports, "reply_id", "row_filter")
-        .where(_passes(F.col("row_filter"), F.col("data")))
+        _explode_nodes(reports, _nodes(), "reply_id", "deciding_ids")
+        .where(_is_shown(F.col("cells")))
         .select("reply_id", "row_no", "depth", shown_no.alias("shown_no"))
     )
 
 
+@cache
 def nav_rows() -> Column:
     """The nodes of a NAV ``report`` as an array of dated measures; numbers may come as text."""
 
-    def read_date(value: Column) -> Column:
-        return F.coalesce(let(as_integer(value), epoch_millis_to_date), parse_iso_date(as_text(value)))
-
-    def read_number(value: Column) -> Column:
-        return F.coalesce(as_number(value), parse_number(as_text(value), signs="-"))
+    def read_date(cell: Column) -> Column:
+        return F.coalesce(let(cell_integer(cell), epoch_millis_to_date), parse_iso_date(cell["text"]))
+
+    def read_number(cell: Column) -> Column:
+        return F.coalesce(cell_number(cell), parse_number(cell["text"], signs="-"))
+
+    def read_node(cells: Column, place: Column, date_ids: Column, measure_ids: Column) -> Column:
+        dates = F.filter(cells, lambda cell: F.array_contains(date_ids, cell["category_id"]))
+        return let(
+            F.transform(measure_ids, lambda category_id: let(last_cell(cells, category_id), read_number)),
+            lambda numbers: F.struct(
+                (place + 1).alias("row_no"),
+                let(F.try_element_at(dates, F.lit(-1)), read_date).alias("nav_date"),
+                *[numbers[index].alias(measure) for index, measure in enumerate(NAV_MEASURES)],
+            ),
+        )
 
-    def read_cells(cells: Column, place: Column) -> Column:
+    def wanted_among(visible_ids: Column) -> Column:
+        measure_ids = F.lit([_category_of(measure) for measure in NAV_MEASURES])
         return F.struct(
-            (place + 1).alias("row_no"),
-            let(cell_value(cells, is_date_category), read_date).alias("nav_date"),
-            *[let(cell_value(cells, _category_of(measure)), read_number).alias(measure) for measure in NAV_MEASURES],
+            F.filter(visible_ids, is_date_category).alias("dates"),
+            F.transform(measure_ids, lambda each: F.when(F.array_contains(visible_ids, each), each)).alias("measures"),
         )
 
-    def read_nodes(visible_ids: Column) -> Column:
-        return F.transform(
-            _nodes(), lambda node, place: let(shown_cells(node["data"], visible_ids), lambda cells: read_cells(cells, place))
-        )
+    def read_nodes(ids: Column) -> Column:
+        return F.transform(_nodes(), lambda node, place: read_node(node["cells"], place, ids["dates"], ids["measures"]))
 
-    return let(_visible_categories()["category_id"], read_nodes)
+    return let(let(_visible_ids(), wanted_among), read_nodes)
 
 
-def wide_sheets(replies: DataFrame, hide_empty_rows: bool = False) -> DataFrame:
-    """Each report as CSV text: its own ``header``, and its rows as an array of ``lines``.
+def _sheet_layout() -> Column:
+    """A report's spreadsheet columns: each one's category, its title, and for names the level it shows."""
 
-    Columns stand in display order, and the name takes one column per level, so that the rows look
-    indented in a spreadsheet.
-    """
+    def columns_of(category: Column) -> Column:
+        def column(level: Column, title: Column) -> Column:
+            return F.struct(category["category_id"].alias("category_id"), level.alias("level"), title.alias("title"))
+
+        title = F.coalesce(category["category_name"], category["category_id"])
+        levels = F.sequence(F.lit(1), _name_levels(F.col("nodes")))
+        per_level = F.transform(levels, lambda level: column(level, F.concat_ws(" ", title, level.cast("string"))))
+        return F.when(category["category_id"] == _NAME_CATEGORY, per_level).otherwise(F.array(column(F.lit(None), title)))
 
-    def places(column: Column) -> Column:
-        def place(level: Column, title: Column) -> Column:
-            return F.struct(column["category_id"].alias("category_id"), level.alias("level"), title.alias("title"))
+    return F.flatten(F.transform(_display_columns(), columns_of))
 
-        title = F.coalesce(column["category_name"], column["category_id"])
-        levels = F.sequence(F.lit(1), F.greatest(_name_levels(F.col("nodes")), F.lit(1)))
-        per_level = F.transform(levels, lambda level: place(level, F.concat_ws(" ", title, level.cast("string"))))
-        return F.when(column["category_id"] == _NAME_CATEGORY, per_level).otherwise(F.array(place(F.lit(None), title)))
 
-    def show(value: Column, category_id: Column) -> Column:
-        moment = typed_cell(F.struct(category_id.alias("category_id"), value.alias("value")))["value_time"]
+def _sheet_line(node: Column) -> Column:
+    def cell_under(column: Column) -> Column:
+        is_own_level = F.coalesce(column["level"], node["depth"]) == node["depth"]
+        return F.when(is_own_level, last_cell(node["cells"], column["category_id"]))
+
+    def show(cell: Column) -> Column:
+        *_, moment = typed_cell(cell)
         in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(moment), F.lit("1970-01-01").cast("timestamp_ntz"))
-        return F.coalesce(in_utc.cast("string"), value.try_cast("string"))
+        return F.coalesce(in_utc.cast("string"), cell["value"], cell["text"])
+
+    return csv_line(F.transform(F.transform("layout", cell_under), show))
 
-    def line(node: Column) -> Column:
-        def field(cells: Column, place: Column) -> Column:
-            is_own_level = F.coalesce(place["level"], node["depth"]) == node["depth"]
-            return F.when(is_own_level, let(cell_value(cells, place["category_id"]), lambda v: show(v, place["category_id"])))
 
-        return let(report_json.cells_of(node["data"]), lambda cells: csv_line(F.transform("layout", lambda p: field(cells, p))))
+def wide_sheets(replies: DataFrame, hide_empty_rows: bool = False) -> DataFrame:
+    """Each report as CSV text: its own ``header``, and its rows as an array of ``lines``.
 
-    reports = _compute_once(_reports(replies), nodes=_nodes(), row_filter=_row_filter())
-    reports = _compute_once(reports, layout=F.flatten(F.transform(_display_columns(), places)))
+    Columns stand in display order, and the name takes one column per level, so that the rows look
+    indented in a spreadsheet.
+    """
+    reports = _compute_once(_compute_once(_reports(replies), nodes=_nodes()), layout=_sheet_layout())
     if hide_empty_rows:
-        reports = reports.withColumn("nodes", F.filter("nodes", lambda node: _passes(F.col("row_filter"), node["data"])))
+        shown = F.filter("nodes", lambda node: _is_shown(node["cells"]))
+        reports = _compute_once(reports, deciding_ids=_deciding_ids()).withColumn("nodes", shown)
     return reports.select(
         "reply_id",
         "endpoint",
         csv_line(F.col("layout.title")).alias("header"),
         F.size("layout").alias("column_count"),
-        F.transform("nodes", line).alias("lines"),
+        F.transform("nodes", _sheet_line).alias("lines"),
     )

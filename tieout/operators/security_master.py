@@ -36,10 +36,11 @@ def extend_versions(
     An open version counts as one more daily record that remembers when it began, so the first load
     and a nightly merge are the same search for runs of equal records.
     """
-    carried = open_versions.select("security_id", *_ATTRIBUTES, "valid_from", F.lit(merged_until).cast("date").alias("snapshot_date"))
-    records = daily_records(securities).withColumn("valid_from", F.col("snapshot_date")).unionByName(carried)
+    carried = open_versions.withColumn("snapshot_date", F.lit(merged_until).cast("date"))
+    records = daily_records(securities.where(F.col("snapshot_date").isin(*days)))
+    records = records.withColumn("valid_from", F.col("snapshot_date"))
     runs = consecutive_runs(
-        records,
+        records.union(carried.select(records.columns)),
         ["security_id", *_ATTRIBUTES],
         [merged_until, *days] if merged_until else days,
         F.min("valid_from").alias("valid_from"),

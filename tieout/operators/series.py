@@ -50,28 +50,34 @@ def forward_fill(series: DataFrame, keys: Sequence[str], day_column: str, days:
     return filled.join(calendar(series.sparkSession, days, day_column), "day_no").select(*series.columns, "quoted_on")
 
 
-def asof_join(facts: DataFrame, series: DataFrame, key: str, day_column: str, only_on: DataFrame | None = None) -> DataFrame:
-    """Attach to each fact the series' latest row of its key on or before its day, and ``quoted_on``.
-
-    Only the distinct keys and days of the facts pass through the window, so a key with most of the
-    facts costs no more there than any other. If ``only_on`` lists days, facts of other days get
-    nothing.
-    """
+def align_asof(wanted: DataFrame, series: DataFrame, key: str, day_column: str) -> DataFrame:
+    """Attach to each row of one series the latest row of another on or before its day, and ``quoted_on``."""
     on = [key, day_column]
     values = [column for column in series.columns if column not in on]
-    questions = facts.select(*on).dropna().distinct()
-    if only_on is not None:
-        questions = keep_matching(questions, only_on.toDF(day_column), [day_column])
-    known = series.select(*on, F.struct(*values, F.col(day_column).alias("quoted_on")).alias("_row"))
-    is_question = F.col("_row").isNull()
-    so_far = Window.partitionBy(key).orderBy(day_column, is_question).rowsBetween(Window.unboundedPreceding, 0)
-    answers = (
-        known.unionByName(questions, allowMissingColumns=True)
-        .withColumn("_latest", F.last("_row", ignorenulls=True).over(so_far))
-        .where(is_question & F.col("_latest").isNotNull())
-        .select(*on, "_latest.*")
+    known = series.select(*on, F.struct(*values, F.col(day_column).alias("quoted_on")).alias("_known"))
+    is_wanted = F.col("_known").isNull()
+    so_far = Window.partitionBy(key).orderBy(day_column, is_wanted).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        known.unionByName(wanted, allowMissingColumns=True)
+        .withColumn("_latest", F.last("_known", ignorenulls=True).over(so_far))
+        .where(is_wanted)
+        .select(*wanted.columns, "_latest.*")
     )
-    return lookup(facts, answers, on)
+
+
+def asof_join(
+    facts: DataFrame, series: DataFrame, key: str, day_column: str, only_on: DataFrame | None = None
+) -> DataFrame:
+    """``align_asof`` for facts, of which there may be any number per key and day.
+
+    Only their distinct keys and days pass through the window, so a key with most of the facts costs
+    no more there than any other. If ``only_on`` lists days, the facts of other days get nothing.
+    """
+    wanted = facts.select(key, day_column).dropna().distinct()
+    if only_on is not None:
+        wanted = keep_matching(wanted, only_on.toDF(day_column), [day_column])
+    found = align_asof(wanted, series, key, day_column).where("quoted_on is not null")
+    return lookup(facts, found, [key, day_column])
 
 
 def consecutive_runs(series: DataFrame, keys: Sequence[str], days: Sequence[date], *aggregates: Column) -> DataFrame:

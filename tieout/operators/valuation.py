@@ -16,7 +16,7 @@ from tieout.functions.currency import (
     sign_and_round,
 )
 from tieout.functions.logic import any_of, first_that_applies, is_one_of
-from tieout.functions.text import has_text
+from tieout.functions.text import has_text, quoted
 from tieout.operators.joins import lookup
 from tieout.operators.market_data import average_quotes, fill_fx_daily, quote_days, with_market_price
 
@@ -133,7 +133,7 @@ def value_routed_transfers(transfers: DataFrame, market: Market, base_currency:
             "fx_defaulted": is_defaulted,
         }
     )
-    passed_through = [f"`{column}`" for column in transfers.columns if column != "route"]
+    passed_through = [quoted(column) for column in transfers.columns if column != "route"]
     return valued.select(*passed_through, *_VALUATION_COLUMNS)
 
 

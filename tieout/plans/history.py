@@ -118,7 +118,7 @@ def predict_break_clearance(
     second last day's breaks with the predicted probability and what really happened.
     """
     history, days = _all_days(spark, data, rules)
-    examples, test_day = break_models.clearance_examples(history, days), max(days[:-1], default=date.min)
+    examples, test_day = break_models.clearance_examples(history, days), max(days[:-1], default=None)
     model = _train_and_save(examples.where(F.col("snapshot_date") < test_day), _saved_models(spark, output_dir))
     return break_models.with_clear_probability(examples.where(F.col("snapshot_date") == test_day), model)
 

@@ -15,8 +15,6 @@ RECOMMENDED_SETTINGS = {
     # A job here compiles a few hundred classes, which the default cache of 100 keeps evicting.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # If a JSON object repeats a key, the last value counts instead of the reply being unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # De-duplication state is never expired, so it must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

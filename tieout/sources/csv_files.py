@@ -7,18 +7,17 @@ is first put in the order of the header, and Spark then checks every file's head
 from __future__ import annotations
 
 import csv
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from datetime import date, datetime
-from functools import cached_property, partial, reduce
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.concurrency import run_together
 from tieout.errors import FeedError
-from tieout.functions.text import decode_path
+from tieout.functions.text import quoted
 from tieout.settings import CsvLocation
 from tieout.sources.schemas import FeedSchema
 from tieout.storage import files
@@ -57,18 +56,12 @@ class CsvFeed:
         self.location = location
         self.is_dated = DATE_PLACEHOLDER in location.path
 
-    @cached_property
-    def _date_pattern(self) -> str:
-        """A regular expression that finds the date in the path of a file of the feed."""
-        before, _, _ = files.qualified(self.spark, self.location.path).partition(DATE_PLACEHOLDER)
-        *folders, prefix = re.split("/+", before)
-        return rf"^(?:[^/]+/+){{{len(folders)}}}{re.escape(prefix)}([0-9]{{8}})"
-
     def days(self) -> list[date]:
         """The days that were delivered, found by listing folders; no data is read."""
-        first_dated_part = re.match(rf".*?{re.escape(DATE_PLACEHOLDER)}[^/]*", self.location.path)[0]
-        folders = files.glob(self.spark, first_dated_part.replace(DATE_PLACEHOLDER, "[0-9]" * 8))
-        days = {datetime.strptime(re.match(self._date_pattern, path)[1], "%Y%m%d").date() for path in folders}
+        prefix, _, rest = self.location.path.partition(DATE_PLACEHOLDER)
+        digits_from = len(prefix.rpartition("/")[2])
+        names = [path.rpartition("/")[2] for path in files.glob(self.spark, prefix + "[0-9]" * 8 + rest.partition("/")[0])]
+        days = {date.fromisoformat(name[digits_from : digits_from + 8]) for name in names}
         return sorted(day for day in days if self._header(dated_path(self.location.path, day)))
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
@@ -105,17 +98,17 @@ class CsvFeed:
         declared, bound = self.schema.columns, self._bind(header)
         supplied = {column: F.lit(None).cast(declared[column]) for column in self.location.absent}
         if self.is_dated:
-            file_path = decode_path(F.col("_metadata.file_path"))
-            supplied[self.schema.day_column] = F.to_date(F.regexp_extract(file_path, self._date_pattern, 1), "yyyyMMdd")
-            supplied[_FILE_COLUMN] = F.substring_index(file_path, "/", -1)
+            prefix, _, _ = self.location.path.partition(DATE_PLACEHOLDER)
+            dated_part = files.path_after(self.spark, prefix, F.col("_metadata.file_path"))
+            supplied[self.schema.day_column] = F.to_date(F.substring(dated_part, 1, 8), "yyyyMMdd")
+            supplied[_FILE_COLUMN] = F.substring_index(dated_part, "/", -1)
         missing = [column for column in declared if column not in supplied and column not in bound.values()]
         if missing:
             raise FeedError(f"Feed {self.schema.name} at {paths[0]} lacks the columns {', '.join(missing)}.")
 
-        quoted = {title: "`" + title.replace("`", "``") + "`" for title in header}
-        as_delivered = ", ".join(f"{quoted[title]} {declared.get(bound.get(title), 'string')}" for title in header)
+        as_delivered = ", ".join(f"{quoted(title)} {declared.get(bound.get(title), 'string')}" for title in header)
         options = {**CSV_DIALECT, "multiLine": self.location.multiline, "enforceSchema": False, "mode": "FAILFAST"}
         rows = self.spark.read.schema(as_delivered).options(**options).csv(paths)
-        supplied |= {column: F.col(quoted[title]) for title, column in bound.items()}
-        others = [quoted[title] for title in header if title not in bound]
+        supplied |= {column: F.col(quoted(title)) for title, column in bound.items()}
+        others = [quoted(title) for title in header if title not in bound]
         return rows.select(*[supplied[column].alias(column) for column in declared], *others)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tieout.concurrency import run_together
 from tieout.errors import FeedError
+from tieout.functions.text import quoted
 from tieout.settings import CsvLocation, Profile
 from tieout.sources.csv_files import CsvFeed
 from tieout.sources.nav_files import NavFolder
@@ -75,7 +76,7 @@ class Feeds:
         """The feed's rows as delivered: all of them, or those of the given days."""
         rows = self._source(feed).read(days)
         declared = [f"cast({column} as {data_type}) as {column}" for column, data_type in feed.columns.items()]
-        others = ["`" + column.replace("`", "``") + "`" for column in rows.columns if column not in feed.columns]
+        others = [quoted(column) for column in rows.columns if column not in feed.columns]
         return rows.selectExpr(*declared, *others)
 
     def read(self, feed: FeedSchema, days: Sequence[date] | None = None) -> DataFrame:

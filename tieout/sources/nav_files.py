@@ -7,7 +7,6 @@ file's header gives.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.logic import all_of
-from tieout.functions.text import csv_fields, decode_path
+from tieout.functions.text import csv_fields
 from tieout.operators.joins import lookup
 from tieout.operators.nav_history import COMBINED_FILE_TAG
 from tieout.sources.schemas import LEVEL_ID_TITLES, NAV_HISTORY, NAV_MEASURES
@@ -57,30 +56,33 @@ class NavFolder:
         self.include = include
         self.exclude = exclude
 
+    def _relative(self, file_path: str) -> Column:
+        return files.path_after(self.spark, f"{self.root}/", F.col(file_path))
+
     def _scan(self, reader: DataFrameReader) -> DataFrame:
-        """The chosen files' rows with their ``path``. The filter prunes files, so others stay unopened."""
-        root_parts = len(re.split("/+", files.qualified(self.spark, self.root)))
-        path = decode_path(F.regexp_replace("_metadata.file_path", rf"^(?:[^/]+/+){{{root_parts}}}", ""))
+        """The chosen files' rows with their ``file``. The filter prunes files, so others stay unopened."""
+        path = self._relative("_metadata.file_path")
         is_chosen = [F.lit(True), *map(path.contains, self.include), *[~path.contains(text) for text in self.exclude]]
         rows = reader.option("recursiveFileLookup", True).load(self.root).where(all_of(is_chosen))
-        return rows.withColumns({"file": F.col("_metadata.file_path"), "path": path})
+        return rows.withColumn("file", F.col("_metadata.file_path"))
 
     @cached_property
     def _headers(self) -> DataFrame:
         def path_part(number: int) -> Column:
-            return F.regexp_replace(F.split_part("path", F.lit("/"), F.lit(number)), "^[a-z_]+=", "")
+            part = F.split_part(self._relative("file"), F.lit("/"), F.lit(number))
+            return F.regexp_replace(part, "^[a-z_]+=", "")
 
         return materialize(
             self._scan(self.spark.read.format("text"))
             .where("_metadata.file_block_start = 0 and value != ''")
             .withColumn("line_no", F.monotonically_increasing_id())
-            .groupBy("file", "path")
+            .groupBy("file")
             .agg(F.min_by("value", "line_no").alias("file_header"))
             .withColumn("names", csv_fields(F.col("file_header")))
             .select(
                 "file",
                 *[path_part(number).alias(column) for number, column in enumerate(_FILE_COLUMNS[:3], 1)],
-                "file_header",
+                F.array_join("names", ",").alias("file_header"),
                 F.size("names").alias("width"),
                 _field_places(F.col("names")).alias("places"),
             )
@@ -92,16 +94,18 @@ class NavFolder:
         positions = [f"field_{place}" for place in range(width)]
         reader = self.spark.read.format("csv").schema(", ".join(f"{name} string" for name in positions))
         rows = lookup(self._scan(reader.options(**CSV_DIALECT, multiLine=True)), self._headers, ["file"], "inner")
-        text = {name: F.try_element_at(F.array(*positions), F.col(f"places.{name}")) for name in _FIELDS}
-        typed = {name: field.try_cast(NAV_HISTORY.columns[name]) for name, field in text.items()}
-        is_readable = all_of(text[name].isNull() | typed[name].isNotNull() for name in _FIELDS)
-        return rows.withColumns({**typed, "is_readable": is_readable})
+        text = F.array([F.get("by_position", F.col(f"places.{name}") - 1) for name in _FIELDS])
+        # The generator keeps Spark from gathering a row's fields anew for each use of them.
+        rows = rows.withColumn("by_position", F.array(*positions)).withColumn("text", F.explode(F.array(text)))
+        texts = {name: F.col("text")[index] for index, name in enumerate(_FIELDS)}
+        typed = rows.withColumns({name: field.try_cast(NAV_HISTORY.columns[name]) for name, field in texts.items()})
+        return typed.withColumn("is_readable", all_of(texts[name].isNull() | F.col(name).isNotNull() for name in _FIELDS))
 
     def rows(self, strict: bool = True) -> DataFrame:
         """All rows as a NAV history. An unreadable date or number is an error if ``strict``, else null."""
         rows = self._fields()
         if strict:
-            rows = rows.where(F.assert_true("is_readable", F.concat(F.lit("Unreadable value in "), "path")).isNull())
+            rows = rows.where(F.assert_true("is_readable", F.concat(F.lit("Unreadable value in "), "file")).isNull())
         return NAV_HISTORY.without_nan(rows.select(*_FILE_COLUMNS, *_FIELDS))
 
     def files(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.errors import FeedError
-from tieout.functions.variants import member
+from tieout.functions.text import from_whole_json
 from tieout.operators.entities import SERVICE_ID
 from tieout.operators.joins import keep_matching
 from tieout.sources.schemas import LEVELS
@@ -114,7 +114,8 @@ class LiveService:
 
     @staticmethod
     def _listed_counts(pages: DataFrame) -> dict[str, int]:
-        count = F.when(F.col("http_status") == 200, member(F.try_parse_json("response_json"), "count", "bigint"))
+        page = from_whole_json(F.col("response_json"), "struct<count: bigint>")
+        count = F.when(F.col("http_status") == 200, page["count"])
         levels = pages.groupBy("entity_level").agg(F.max(count), F.count_if(count.isNull())).collect()
         for level, _, failures in levels:
             if failures:

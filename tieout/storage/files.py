@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -19,10 +20,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path in the absolute form, with its scheme, in which ``glob`` returns paths."""
-    file_system, located = _locate(spark, path)
-    return file_system.makeQualified(located).toString()
+def path_after(spark: SparkSession, prefix: str, file_path: Column) -> Column:
+    """What follows a prefix, such as a folder and its slash, in a file's ``_metadata.file_path``."""
+    # A closing letter keeps the prefix's own end from being normalized away.
+    file_system, located = _locate(spark, f"{prefix}x")
+    uri = file_system.makeQualified(located).toUri()
+    encoded = "/" + f"{uri.getRawAuthority() or ''}{uri.getRawPath()}".lstrip("/")[:-1]
+    rest = F.substr(file_path, F.instr(file_path, encoded) + len(encoded))
+    return F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
