@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.odd_feeds import OddFeeds
 from tieout.sources import schemas
 from tieout.sources.schemas import FeedSchema
 
@@ -55,8 +61,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for feed in ALL_FEEDS:
-            path = Path(data_dir) / f"{feed.name}.parquet"
-            connection.execute(f"CREATE VIEW {feed.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            # Read by Arrow, since DuckDB trusts Parquet statistics that leave NaN out.
+            connection.register(feed.name, pq.read_table(Path(data_dir) / f"{feed.name}.parquet"))
         return pa.table(connection.sql(statement))
 
 
@@ -93,3 +99,53 @@ def assert_same_table(result: DataFrame, expected: pa.Table | DataFrame) -> None
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows != {expected.num_rows} rows"
     for got, wanted in zip(_tuples(actual), _tuples(expected)):
         assert all(map(_alike, got, wanted)), f"{got} != {wanted}"
+
+
+def sql_check_fixture(run_check: Callable[[SparkSession, str, str], None]):
+    """A fixture that starts ``run_check(spark, job, data_dir)`` for all selected tests of its module.
+
+    On small data a job mostly waits for Spark to plan, so several run at once, and each test then
+    collects its own outcome from the mapping of ``(job, data)`` to futures.
+    """
+
+    @pytest.fixture(scope="module")
+    def outcomes(spark, request, tmp_path_factory):
+        folders = {
+            "sample": sample_dir("sf0.01"),
+            "odd": write_feeds(tmp_path_factory.mktemp("odd"), **OddFeeds(seed=1).feeds()),
+        }
+        tests = [test for test in request.session.items if test.module is request.module and "outcomes" in test.fixturenames]
+        cases = [(test.callspec.params["job"], test.callspec.params["data"]) for test in tests]
+        pool = ThreadPoolExecutor(6)
+        yield {(job, data): pool.submit(run_check, spark, job, folders[data]) for job, data in cases}
+        pool.shutdown(cancel_futures=True)
+
+    return outcomes
+
+
+def report_rows(folder: str | Path) -> list[list[str]]:
+    """The header and rows of a report's latest issue, as any CSV reader sees them."""
+    header, rows = None, []
+    for part in sorted(max(Path(folder).glob("rev=*")).rglob("part-*")):
+        with part.open(newline="", encoding="utf-8") as file:
+            header, *body = csv.reader(file)
+        rows += body
+    return [header, *rows] if header else []
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    return plan.getvalue()
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
