@@ -65,6 +65,11 @@ def csv_fields(line: Column) -> Column:
     return F.transform(F.split(line, comma_outside_quotes), unquote)
 
 
+def percent_decode(path: Column) -> Column:
+    """Part of a path without its percent escapes. Unlike in a web form, a plus sign is no space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def from_whole_json(text: Column, data_type: str) -> Column:
     """Like ``from_json``, but null unless all of the text is standard JSON.
 

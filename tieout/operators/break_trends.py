@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tieout.functions.numbers import or_zero
 from tieout.functions.securities import CATEGORIES
+from tieout.operators.joins import lookup
 from tieout.operators.positions import HOLDING, is_break, with_known_holding
 from tieout.operators.series import calendar, consecutive_runs, with_calendar
 
 MV_TOLERANCES = (1, 10, 25, 50, 100, 1000)
+AGE_BANDS = (1, 2, 5, 10, 30)
 
 
 def holding_days(history: DataFrame) -> DataFrame:
@@ -44,6 +46,21 @@ def break_episodes(history: DataFrame, days: Sequence[date]) -> DataFrame:
     )
 
 
+def break_aging(episodes: DataFrame, custodians: DataFrame, band_starts: Sequence[int] = AGE_BANDS) -> DataFrame:
+    """The ``break_episodes`` that are still open, counted per custodian and band of days open."""
+    band = F.array_max(F.filter(F.lit([1, *band_starts]), lambda start: start <= F.col("days_open")))
+    per_account = (
+        episodes.where("fixed_on is null")
+        .groupBy("account_id", band.alias("days_open_from"))
+        .agg(F.count("*").alias("breaks"), F.min("opened_on").alias("opened_on"))
+    )
+    return (
+        lookup(per_account, custodians, ["account_id"])
+        .groupBy("custodian", "days_open_from")
+        .agg(F.sum("breaks").alias("breaks"), F.count("*").alias("accounts"), F.min("opened_on").alias("oldest_since"))
+    )
+
+
 def break_trend(history: DataFrame, days: Sequence[date]) -> DataFrame:
     """The numbers of holdings and of open, new, continuing and fixed breaks on each day."""
     broken, today = F.col("broken"), F.col("snapshot_date")

@@ -10,6 +10,7 @@ from tieout.functions.logic import first_that_applies
 from tieout.functions.numbers import MONEY_PLACES, exact, exact_sum, exact_total
 from tieout.operators.components import connected_components
 from tieout.operators.joins import lookup
+from tieout.operators.valuation import CASH_ROUTES
 
 
 def household_monthly_flows(valued: DataFrame, households: DataFrame) -> DataFrame:
@@ -36,7 +37,8 @@ def check_against_nav(valued: DataFrame, account_nav: DataFrame, limit: float =
     """Compare each account's cash transfers of a month with the net deposits in its clean NAV history."""
     key = ["account_id", "month_start"]
     transferred = (
-        valued.where("route in ('own_rate', 'table_rate') and custodian_account_id is not null and trade_date is not null")
+        valued.where(F.col("route").isin(*CASH_ROUTES))
+        .where("custodian_account_id is not null and trade_date is not null")
         .groupBy(F.col("custodian_account_id").alias("account_id"), month_start("trade_date").alias("month_start"))
         .agg(
             exact_sum("value_cad", MONEY_PLACES).alias("transfers_cad"),

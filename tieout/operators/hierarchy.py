@@ -38,3 +38,8 @@ def account_households(accounts: DataFrame, clients: DataFrame) -> DataFrame:
         .groupBy("account_id")
         .agg(smallest)
     )
+
+
+def account_custodians(accounts: DataFrame) -> DataFrame:
+    """One custodian for each account: the smallest name, where the master conflicts."""
+    return accounts.groupBy(F.col("account_code").alias("account_id")).agg(F.min("custodian_name").alias("custodian"))

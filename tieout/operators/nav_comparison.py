@@ -29,14 +29,18 @@ def environment_rows(nav: DataFrame, environment: str) -> DataFrame:
     return without_combined_files(nav).where(F.col("environment") == environment)
 
 
+def level_id_title() -> Column:
+    """The header name of the entity's id in the files of the row's level."""
+    return first_that_applies({title: F.col("entity_level") == level for level, title in LEVEL_ID_TITLES.items()})
+
+
 def has_complete_header() -> Column:
     """Whether ``file_header`` names the date, all measures and the id of the row's level."""
-    id_title = first_that_applies({title: F.col("entity_level") == level for level, title in LEVEL_ID_TITLES.items()})
 
     def delimited(text: Column) -> Column:
         return F.concat(F.lit(","), text, F.lit(","))
 
-    required = [id_title, *map(F.lit, NAV_HISTORY.titles.values())]
+    required = [level_id_title(), *map(F.lit, NAV_HISTORY.titles.values())]
     return all_of(delimited(F.col("file_header")).contains(delimited(title)) for title in required).eqNullSafe(True)
 
 

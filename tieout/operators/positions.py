@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import compact_date
-from tieout.functions.logic import any_of
 from tieout.functions.numbers import abs_diff, exact_total, or_zero, within_tolerance
 from tieout.functions.securities import (
     BOOK_CASH_ID,
@@ -44,6 +44,7 @@ RECON = ", ".join(f"{name} {data_type}" for name, data_type in RECON_COLUMNS.ite
 BREAKS = f"{RECON}, reconciled boolean"
 
 
+@cache
 def is_break() -> Column:
     """Whether a reconciled row needs attention. A price difference alone does not."""
     return ~(F.col("units_reconciled") & F.col("mv_reconciled"))
@@ -86,29 +87,31 @@ def _lots_under_book_ids(lots: DataFrame, cash_id: str) -> DataFrame:
     )
 
 
-def consolidate_lots(lots: DataFrame, cash_id: str = DEFAULT_RULES.cash_id) -> DataFrame:
-    """Sum each day's lots into one position per holding and price, under the book's ids.
-
-    Should the custodian list cash both under its own id and as USD, those are two positions, or one
-    if they are equal. Summing both in one group settles that without a second shuffle.
-    """
+@cache
+def _position_of(lots_condition: str) -> Column:
+    of_lots = F.expr(lots_condition)
+    sums = [exact_total(F.when(of_lots, F.col(measure))).alias(measure) for measure in ("units", "mv")]
+    return F.when(F.bool_or(of_lots), F.struct(*sums))
 
-    def position(of_lots: Column) -> Column:
-        sums = [exact_total(F.when(of_lots, F.col(measure))).alias(measure) for measure in ("units", "mv")]
-        return F.when(F.bool_or(of_lots), F.struct(*sums))
 
+def _sum_lots(lots: DataFrame) -> DataFrame:
+    # Should the custodian list cash both under its own id and as USD, those are two positions, or one if
+    # they are equal. Summing both within one group settles that without a second shuffle.
     keys = ["snapshot_date", "position_date", *HOLDING, "price"]
-    was_renamed = F.col("was_renamed")
     return (
-        _lots_under_book_ids(lots, cash_id)
-        .groupBy(*keys)
-        .agg(position(~was_renamed).alias("listed"), position(was_renamed).alias("renamed"))
-        .select(*keys, F.explode(F.array("listed", F.nullif("renamed", "listed"))).alias("position"))
+        lots.groupBy(*keys)
+        .agg(_position_of("not was_renamed").alias("listed"), _position_of("was_renamed").alias("renamed"))
+        .selectExpr(*keys, "explode(array(listed, nullif(renamed, listed))) as position")
         .where("position is not null")
         .select(*keys, "position.*")
     )
 
 
+def consolidate_lots(lots: DataFrame, cash_id: str = DEFAULT_RULES.cash_id) -> DataFrame:
+    """Sum each day's lots into one position per holding and price, under the book's ids."""
+    return _sum_lots(_lots_under_book_ids(lots, cash_id))
+
+
 def _security_master(securities: DataFrame) -> DataFrame:
     master = securities.withColumnRenamed("security_type_code", "security_type")
     described = ["security_id", *_CASH_ATTRIBUTES]
@@ -124,7 +127,8 @@ def _describe(positions: DataFrame, securities: DataFrame) -> DataFrame:
     )
 
 
-def _judge(metric: str, tolerance: float) -> dict[str, Column]:
+@cache
+def _judge(metric: str, tolerance: float) -> Mapping[str, Column]:
     book, custodian = or_zero(f"{metric}_book"), or_zero(f"{metric}_custodian")
     if metric != "mv":
         is_comparable = ~F.col("category").isin(*_VALUE_ONLY_CATEGORIES)
@@ -145,12 +149,12 @@ def reconcile(book: DataFrame, lots: DataFrame, securities: DataFrame, rules: Re
     and lots at two prices are each compared with the book's whole position. Rows in which nothing
     is held on either side are left out.
     """
-    live = live_book_positions(book)
-    held = consolidate_lots(lots, rules.cash_id).withColumnsRenamed({m: f"{m}_custodian" for m in METRICS})
-    hot = hot_keys(live, _lots_under_book_ids(lots, rules.cash_id), _POSITION)
+    live, lots = live_book_positions(book), _lots_under_book_ids(lots, rules.cash_id)
+    held = _sum_lots(lots).withColumnsRenamed({metric: f"{metric}_custodian" for metric in METRICS})
+    hot = hot_keys(live, lots, _POSITION)
     positions = _describe(pair_up(live.distinct(), held, _POSITION, hot), securities)
     verdicts = {name: value for item in rules.tolerances.items() for name, value in _judge(*item).items()}
-    is_held = any_of(F.col(f"{metric}_{side}") != 0 for metric in ("units", "mv") for side in ("book", "custodian"))
+    is_held = "units_book != 0 or units_custodian != 0 or mv_book != 0 or mv_custodian != 0"
     return positions.withColumns(verdicts).where(is_held).select("snapshot_date", *RECON_COLUMNS)
 
 

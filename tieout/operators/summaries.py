@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.logic import all_of, any_of, first_that_applies
 from tieout.functions.numbers import abs_diff, or_zero, within_tolerance
-from tieout.functions.securities import NON_MARKETABLE
+from tieout.functions.securities import NON_MARKETABLE, classify_security
 from tieout.operators.hierarchy import HIERARCHY_COLUMNS
 from tieout.operators.joins import lookup
 from tieout.storage.scratch import materialize
@@ -30,6 +30,20 @@ def count_columns(metrics: Sequence[str] = SUMMARY_METRICS) -> list[str]:
     return ["positions", *[f"{metric}_breaks" for metric in metrics], "any_breaks"]
 
 
+def categorize_external(recon: DataFrame, securities: DataFrame) -> DataFrame:
+    """Make a reconciliation from another system countable, with categories from the security master."""
+    types = securities.selectExpr("security_id as instrument", "security_type_code")
+    return lookup(recon, types, ["instrument"], nulls_match=True).select(
+        F.col("account").alias("account_id"),
+        classify_security(F.col("security_type_code")).alias("category"),
+        "units_reconciled",
+        "price_reconciled",
+        F.col("mv_clean_reconciled").alias("mv_reconciled"),
+        F.col("book_mv_clean").alias("mv_book"),
+        F.col("custodian_mv_clean").alias("mv_custodian"),
+    )
+
+
 def count_breaks(recon: DataFrame, keys: Sequence[str], metrics: Sequence[str] = SUMMARY_METRICS) -> DataFrame:
     """Count the rows that have an account, and their failures per metric. Here price counts too."""
     failed = {metric: ~F.col(f"{metric}_reconciled") for metric in SUMMARY_METRICS}
@@ -76,11 +90,12 @@ def roll_up(recon: DataFrame, hierarchy: DataFrame, metrics: Sequence[str] = SUM
     A level leaves out rows with a null in one of its own keys, so an account without a custodian is
     missing from the accounts yet counts for its client and household.
     """
-    complete_level = {
-        level: (F.grouping_id() == 2 ** (len(HIERARCHY_COLUMNS)) - 2 ** len(keys))
-        & all_of(F.col(key).isNotNull() for key in keys)
-        for level, keys in LEVEL_KEYS.items()
-    }
+
+    def is_complete(keys: Sequence[str]) -> Column:
+        rolled_up = [F.grouping(column) == 1 for column in HIERARCHY_COLUMNS if column not in keys]
+        return all_of([*rolled_up, *[F.col(key).isNotNull() for key in keys]])
+
+    complete_level = {level: is_complete(keys) for level, keys in LEVEL_KEYS.items()}
     return (
         _counts_in_hierarchy(recon, hierarchy, metrics)
         .groupingSets(list(LEVEL_KEYS.values()), *HIERARCHY_COLUMNS)

@@ -8,9 +8,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.logic import first_that_applies
-from tieout.functions.numbers import exact, exact_sum, or_zero
+from tieout.functions.logic import all_of, first_that_applies
+from tieout.functions.numbers import exact, exact_sum, or_zero, round_half_even, within_tolerance
 from tieout.functions.securities import to_custodian_id
+from tieout.functions.text import fold_spelling
+from tieout.operators.hierarchy import account_custodians
 from tieout.operators.joins import lookup
 from tieout.operators.load_audit import main_leg_loads
 from tieout.operators.market_data import latest_rates
@@ -110,12 +112,9 @@ def top_breaks(recon: DataFrame, accounts: DataFrame, per_custodian: int = 20) -
 
     Spark turns the filter on the place into a limit per task, so no custodian's breaks are gathered.
     """
-    custodians = accounts.groupBy(F.col("account_code").alias("account_id")).agg(
-        F.min("custodian_name").alias("custodian")
-    )
     largest_first = Window.partitionBy("custodian").orderBy(F.desc("mv_diff"), *HOLDING)
     return (
-        lookup(broken_holdings(recon), custodians, ["account_id"])
+        lookup(broken_holdings(recon), account_custodians(accounts), ["account_id"])
         .select("custodian", F.row_number().over(largest_first).alias("place"), *HOLDING, "mv_diff")
         .where(F.col("place") <= per_custodian)
     )
@@ -154,17 +153,14 @@ def explain_unit_breaks(
     ``transactions`` holds the current version of each of the custodian's transactions.
     """
     custodian_holding = ["account_id", "security_id1"]
+    # With these widths the product still has all its decimal places.
+    missing_units = F.expr("cast(quantity as decimal(25, 8)) * cast(missing_loads as decimal(12, 0))")
     misloaded = (
         lookup(transactions, main_leg_loads(book_transactions), ["transaction_guid"])
         .withColumns({"account_id": F.col("account_code"), "missing_loads": 1 - or_zero("loads")})
         .where("missing_loads != 0")
         .groupBy(*custodian_holding)
-        .agg(
-            F.count("*").alias("suspects"),
-            exact_sum(F.col("quantity").cast("decimal(25,8)") * F.col("missing_loads").cast("decimal(12,0)")).alias(
-                "expected"
-            ),
-        )
+        .agg(F.count("*").alias("suspects"), exact_sum(missing_units).alias("expected"))
     )
     gaps = gaps.withColumn("security_id1", to_custodian_id(F.col("security_id"), rules.cash_id))
     gap, expected, suspects = -F.col("surplus"), or_zero("expected"), or_zero("suspects")
@@ -175,3 +171,48 @@ def explain_unit_breaks(
         suspects.alias("suspects"),
         ((suspects > 0) & (F.abs(gap - expected) < _exact_tolerance(rules))).alias("explained"),
     )
+
+
+def suspected_splits(recon: DataFrame, least_change: float = 0.05, value_slack: float = 0.01) -> DataFrame:
+    """Securities of which the custodian shows a multiple of the book's units at that fraction of its price.
+
+    One row per security and ``split_ratio``, with the accounts and the units that the book has to adjust.
+    """
+    ratio = F.try_divide("units_custodian", "units_book")
+    value_ratio = ratio * F.try_divide("price_custodian", "price_book")
+    return (
+        with_known_holding(recon)
+        .where(~F.col("units_reconciled") & (F.abs(ratio - 1) >= least_change))
+        .where((ratio > 0) & (F.abs(value_ratio - 1) <= value_slack))
+        .groupBy("security_id", round_half_even(ratio, 3).alias("split_ratio"), "account_id")
+        .agg(F.max("units_book").alias("units_book"))
+        .groupBy("security_id", "split_ratio")
+        .agg(F.count("*").alias("accounts"), exact_sum("units_book").cast("double").alias("units_book"))
+    )
+
+
+def misspelt_holdings(recon: DataFrame, rules: ReconRules = DEFAULT_RULES) -> DataFrame:
+    """Broken holdings that occur under ids differing only in case or outer spaces.
+
+    The gaps are the book's total less the custodian's over all spellings, and ``would_clear`` says
+    whether correcting the ids is all that it takes. A book position that was compared with lots at
+    several prices counts once.
+    """
+    folded = [fold_spelling(F.col(key)).alias(key) for key in HOLDING]
+    tolerances = {"units": rules.units_tolerance, "mv": rules.mv_tolerance}
+    gaps = {metric: exact(or_zero(F.max(f"{metric}_book"))) - exact_sum(f"{metric}_custodian") for metric in tolerances}
+    is_close = [within_tolerance(F.col(f"{metric}_gap"), tolerance) for metric, tolerance in tolerances.items()]
+    return (
+        with_known_holding(recon)
+        .groupBy(*HOLDING)
+        .agg(F.bool_or(is_break()).alias("broken"), *[gap.alias(metric) for metric, gap in gaps.items()])
+        .groupBy(*folded)
+        .agg(
+            F.count("*").alias("spellings"),
+            *[exact_sum(metric).cast("double").alias(f"{metric}_gap") for metric in tolerances],
+            F.bool_or("broken").alias("broken"),
+        )
+        .where("broken and spellings > 1")
+        .withColumn("would_clear", all_of(is_close))
+        .drop("broken")
+    )

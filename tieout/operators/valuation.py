@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,7 @@ from tieout.functions.logic import any_of, first_that_applies, is_one_of
 from tieout.functions.text import has_text, quoted
 from tieout.operators.joins import lookup
 from tieout.operators.market_data import average_quotes, fill_fx_daily, quote_days, with_market_price
+from tieout.settings import DEFAULT_VALUATION_RULES, ValuationRules
 
 # The transaction types that move value into or out of an account.
 INFLOW_TYPES = (
@@ -104,37 +107,44 @@ def _with_rates(transfers: DataFrame, rates: DataFrame, base_currency: str) -> D
     return lookup(transfers, cross.selectExpr("rate_date as trade_date", "rate as cross_rate"), ["trade_date"])
 
 
-def value_routed_transfers(transfers: DataFrame, market: Market, base_currency: str) -> DataFrame:
-    """``value_transfers`` on prepared inputs, for callers that value many batches against the same ones."""
-    known = with_market_price(transfers, market.quotes, "trade_date", only_on=market.quote_days)
-    known = _with_rates(lookup(known, market.terms, ["security_id"]), market.rates, base_currency)
-
+@cache
+def _valuation(base_currency: str, rules: ValuationRules) -> Mapping[str, Column]:
     amount, currency, cross_rate = F.col("amount"), F.col("transaction_currency"), F.col("cross_rate")
     day_rate = F.coalesce("day_rate", F.lit(1.0))
     at_market = F.col("quantity") * F.col("uom") * F.col("market_price")
+    market_base = "USD" if rules.legacy_cross_rate else base_currency
     by_route = {
         "own_rate": convert_at_trade_rate(amount, currency, F.col("trade_fx_rate")),
         "table_rate": convert_at_table_rate(amount, day_rate, cross_rate, base_currency),
         "stated": convert_at_table_rate(F.col("market_value"), day_rate, cross_rate, base_currency),
-        "market": mark_to_market(at_market, F.col("security_currency"), currency, cross_rate, base_currency),
+        "market": mark_to_market(at_market, F.col("security_currency"), currency, cross_rate, market_base),
     }
+    is_taken = {route: _on_route(route) for route in by_route}
+    is_outflow = F.col("transaction_type").isin(*OUTFLOW_TYPES)
 
     def value_in(unit: str) -> Column:
-        value = F.coalesce(*[F.when(_on_route(route), getattr(values, unit)) for route, values in by_route.items()])
-        return sign_and_round(value, F.col("transaction_type").isin(*OUTFLOW_TYPES))
-
-    is_defaulted = _on_route("table_rate", "stated") & F.col("day_rate").isNull() & ~currency.eqNullSafe(base_currency)
-    valued = known.withColumns(
-        {
-            **{f"value_{unit}": value_in(unit) for unit in Values._fields},
-            "trade_fx_rate": F.when(_on_route("table_rate"), day_rate).otherwise(F.col("trade_fx_rate")),
-            "cross_rate": F.when(~_on_route("own_rate"), cross_rate),
-            "uom": F.when(~_on_route(*CASH_ROUTES), F.col("uom")),
-            "fx_defaulted": is_defaulted,
-        }
-    )
+        value = F.coalesce(*[F.when(is_taken[route], getattr(values, unit)) for route, values in by_route.items()])
+        return sign_and_round(value, is_outflow)
+
+    lacks_rate = F.col("day_rate").isNull() & ~currency.eqNullSafe(base_currency)
+    return {
+        **{f"value_{unit}": value_in(unit) for unit in Values._fields},
+        "trade_fx_rate": F.when(is_taken["table_rate"], day_rate).otherwise(F.col("trade_fx_rate")),
+        "cross_rate": F.when(~is_taken["own_rate"], cross_rate),
+        "uom": F.when(is_taken["stated"] | is_taken["market"], F.col("uom")),
+        "fx_defaulted": (is_taken["table_rate"] | is_taken["stated"]) & lacks_rate,
+    }
+
+
+def value_routed_transfers(
+    transfers: DataFrame, market: Market, base_currency: str, rules: ValuationRules = DEFAULT_VALUATION_RULES
+) -> DataFrame:
+    """``value_transfers`` on prepared inputs, for callers that value many batches against the same ones."""
+    priced_days = None if rules.price_on_any_day else market.quote_days
+    known = with_market_price(transfers, market.quotes, "trade_date", only_on=priced_days)
+    known = _with_rates(lookup(known, market.terms, ["security_id"]), market.rates, base_currency)
     passed_through = [quoted(column) for column in transfers.columns if column != "route"]
-    return valued.select(*passed_through, *_VALUATION_COLUMNS)
+    return known.withColumns(_valuation(base_currency, rules)).select(*passed_through, *_VALUATION_COLUMNS)
 
 
 def value_transfers(
@@ -143,14 +153,15 @@ def value_transfers(
     prices: DataFrame,
     fx_rates: DataFrame,
     base_currency: str = "USD",
+    rules: ValuationRules = DEFAULT_VALUATION_RULES,
 ) -> DataFrame:
     """Each transfer with its signed value in trade currency, CAD and USD, all routes in one pass.
 
     A currency without a rate on the trade date is converted at 1, which ``fx_defaulted`` flags unless
-    it is the base currency. A trade on a day on which nothing at all was quoted has no market price.
+    it is the base currency.
     """
     market = Market.of(instruments, prices, fx_rates, base_currency)
-    return value_routed_transfers(route_transfers(book_transactions), market, base_currency)
+    return value_routed_transfers(route_transfers(book_transactions), market, base_currency, rules)
 
 
 def valuation_gaps(valued: DataFrame) -> DataFrame:

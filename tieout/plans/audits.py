@@ -23,8 +23,8 @@ LOAD_AUDIT = Report(
 
 
 def orphans_of(feeds: Feeds, day: date | None) -> DataFrame:
-    days = [day] if day else None
-    return load_audit.orphan_loads(feeds.read(BOOK_TRANSACTIONS, days), feeds.read(CUSTODIAN_TRANSACTIONS, days))
+    booked, delivered = feeds.read_all(BOOK_TRANSACTIONS, CUSTODIAN_TRANSACTIONS, days=[day] if day else None)
+    return load_audit.orphan_loads(booked, delivered)
 
 
 def audit_loaded_transactions(
@@ -34,8 +34,11 @@ def audit_loaded_transactions(
 
     Covers all days unless one is given. Writes a ``load_audit`` report for each day with findings.
     """
-    orphans = materialize(orphans_of(Feeds.of(spark, data), day))
-    ReportFolder(spark, output_dir).write_by_day(LOAD_AUDIT, orphans, "load_date")
+    orphans, output = materialize(orphans_of(Feeds.of(spark, data), day)), ReportFolder(spark, output_dir)
+    if day:
+        output.write(LOAD_AUDIT, orphans, day)
+    else:
+        output.write_by_day(LOAD_AUDIT, orphans, "load_date")
     return orphans
 
 

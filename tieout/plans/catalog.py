@@ -32,13 +32,17 @@ _JOBS = (
     summaries.summarize_breaks,
     summaries.break_rollups,
     summaries.summarize_what_if,
+    summaries.summarize_external_recon,
     triage.break_causes,
     triage.household_break_exposure,
     triage.top_breaks_per_custodian,
     triage.offsetting_breaks,
     triage.explain_unit_breaks,
+    triage.suspected_splits,
+    triage.misspelt_holdings,
     history.reconcile_backfill,
     history.break_episodes,
+    history.break_aging,
     history.break_trend,
     history.systemic_security_breaks,
     history.tolerance_sweep,
@@ -64,6 +68,7 @@ _JOBS = (
     market_data.fill_prices,
     market_data.asof_trade_prices,
     market_data.custodian_price_check,
+    market_data.price_spikes,
     market_data.merge_price_quotes,
     valuation.value_transfers,
     valuation.value_transfers_cad_base,

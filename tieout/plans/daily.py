@@ -57,7 +57,7 @@ def previous_day(feeds: Feeds, day: date) -> date | None:
 
 
 def reconcile_days(feeds: Feeds, days: Sequence[date], rules: ReconRules) -> DataFrame:
-    book, lots, securities = (feeds.read(feed, days) for feed in (BOOK_POSITIONS, CUSTODIAN_LOTS, CUSTODIAN_SECURITIES))
+    book, lots, securities = feeds.read_all(BOOK_POSITIONS, CUSTODIAN_LOTS, CUSTODIAN_SECURITIES, days=days)
     return positions.reconcile(book, lots, securities, rules)
 
 

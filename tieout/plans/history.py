@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators import break_models, break_statistics, break_trends
+from tieout.operators.hierarchy import account_custodians
 from tieout.operators.positions import RECON
 from tieout.plans.daily import reconcile_days
 from tieout.settings import DEFAULT_RULES, ReconRules
 from tieout.sources.feeds import Data, Feeds
-from tieout.sources.schemas import CUSTODIAN_LOTS
+from tieout.sources.schemas import CUSTODIAN_ACCOUNTS, CUSTODIAN_LOTS
 from tieout.storage.reports import ReportFolder
 from tieout.storage.tables import PartitionedTable, Revisions
 
@@ -55,6 +56,19 @@ def break_episodes(spark: SparkSession, data: Data, *, rules: ReconRules = DEFAU
     return break_trends.break_episodes(*_all_days(spark, data, rules))
 
 
+def break_aging(
+    spark: SparkSession,
+    data: Data,
+    *,
+    band_starts: Sequence[int] = break_trends.AGE_BANDS,
+    rules: ReconRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Count each custodian's open breaks by how many days they have been open, to show what needs escalating."""
+    feeds = Feeds.of(spark, data)
+    custodians = account_custodians(feeds.latest(CUSTODIAN_ACCOUNTS))
+    return break_trends.break_aging(break_episodes(spark, feeds, rules=rules), custodians, band_starts)
+
+
 def break_trend(spark: SparkSession, data: Data, *, rules: ReconRules = DEFAULT_RULES) -> DataFrame:
     """Count the open, new, continuing and fixed breaks of every day."""
     return break_trends.break_trend(*_all_days(spark, data, rules))

@@ -38,7 +38,7 @@ def write_per_level(
 def _skipped_and_rows(feeds: Feeds, base: str, target: str, output: ReportFolder) -> tuple[DataFrame, DataFrame]:
     """Record the files that cannot be compared in the table ``skipped_nav_files``; return it and all rows."""
     if location := feeds.csv.get(NAV_HISTORY.name):
-        folder = NavFolder(feeds.spark, location.path)
+        folder = NavFolder.at(feeds.spark, location)
         files, rows = folder.files(), folder.rows(strict=False)
     else:
         rows = feeds.read(NAV_HISTORY)

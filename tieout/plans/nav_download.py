@@ -1,7 +1,8 @@
 """Jobs that download NAV histories from the reporting service.
 
 ``service`` is the source of replies: a ``LiveService``, or by default the log of one night's replies
-in the feed ``service_replies``. Keep one output folder per environment, currency and report date.
+in the feed ``service_replies``. Keep one output folder per environment, currency and report date. Other
+jobs read the downloads in ``<feeds>/nav_history/<environment>`` as the feed ``nav_history``.
 """
 
 from __future__ import annotations
@@ -15,13 +16,11 @@ from tieout.operators import entities
 from tieout.plans.nav_comparison import write_per_level
 from tieout.settings import BASE_ENVIRONMENT, REPORT_CURRENCY, REPORT_DATE, TARGET_ENVIRONMENT
 from tieout.sources.feeds import Data, Feeds
-from tieout.sources.nav_store import NavStore
+from tieout.sources.nav_store import STORE_FOLDER, NavStore
 from tieout.sources.schemas import NAV_HISTORY, SERVICE_REPLIES
 from tieout.sources.service import RecordedService, ReportService
 from tieout.storage.reports import ReportFolder
 
-_STORE = "nav_store"
-
 
 def recorded_service(spark: SparkSession, data: Data) -> RecordedService:
     return RecordedService(Feeds.of(spark, data).read(SERVICE_REPLIES))
@@ -31,7 +30,7 @@ def list_entities(
     spark: SparkSession, data: Data, *, service: ReportService | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Read the service's paged entity listing into a saved table, which later runs reuse."""
-    store = NavStore(spark, ReportFolder(spark, output_dir).path(_STORE))
+    store = NavStore(spark, ReportFolder(spark, output_dir).path(STORE_FOLDER))
     return store.listing(service or recorded_service(spark, data))
 
 
@@ -59,7 +58,7 @@ def fetch_entity_reports(
 ) -> DataFrame:
     """Fetch and save one raw NAV report per entity, retrying while it is not ready; return the outcomes."""
     service = service or recorded_service(spark, data)
-    store = NavStore(spark, ReportFolder(spark, output_dir).path(_STORE))
+    store = NavStore(spark, ReportFolder(spark, output_dir).path(STORE_FOLDER))
     return store.fetch(entities.distinct_entities(store.listing(service)), service, currency, report_date)
 
 
@@ -80,7 +79,7 @@ def ingest_nav_history(
     ``entity_key``. Writes the reports ``concatenated_<level>`` beside the store.
     """
     service, output = service or recorded_service(spark, data), ReportFolder(spark, output_dir)
-    store = NavStore(spark, output.path(_STORE))
+    store = NavStore(spark, output.path(STORE_FOLDER))
     wanted = entities.distinct_entities(store.listing(service))
     if allow_list is not None:
         wanted = entities.allowed_entities(wanted, allow_list)

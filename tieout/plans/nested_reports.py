@@ -63,11 +63,11 @@ def export_wide_reports(
 ) -> DataFrame:
     """Export each report as its own wide CSV, with its own ordered columns and a name column per level.
 
-    The files go to ``wide_reports/rev=NNNNNN/reply_id=<id>``, all in one Spark job. Returns one row per
-    report with its header and size. ``hide_empty_rows`` honours the requests that ask for that.
+    The files go to ``wide_reports/rev=NNNNNN/report=<reply id>.csv``, all in one Spark job. Returns one
+    row per report with its header and size. ``hide_empty_rows`` honours the requests that ask for that.
     """
     sheets = materialize(nested_reports.wide_sheets(_replies(spark, data), hide_empty_rows))
-    text = F.array_join(F.concat(F.array("header"), "lines"), "\n")
+    contents = sheets.selectExpr("reply_id || '.csv' as report", r"array_join(array(header) || lines, '\n')")
     with Revisions(spark, ReportFolder(spark, output_dir).path("wide_reports")).new() as path:
-        sheets.select("reply_id", text).write.partitionBy("reply_id").text(path)
+        contents.write.partitionBy("report").text(path)
     return sheets.select("reply_id", "endpoint", "header", "column_count", F.size("lines").alias("row_count"))

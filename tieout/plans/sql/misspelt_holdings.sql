@@ -1,0 +1,16 @@
+-- uses: reconcile_positions
+WITH holdings AS (
+    SELECT account_id AS account, security_id AS security, bool_or(NOT (units_reconciled AND mv_reconciled)) AS broken,
+           coalesce(max(units_book), 0)::DECIMAL(32, 8) - coalesce(sum(units_custodian::DECIMAL(32, 8)), 0) AS units,
+           max(mv_book)::DECIMAL(32, 8) - sum(mv_custodian::DECIMAL(32, 8)) AS mv
+    FROM reconcile_positions
+    WHERE account_id IS NOT NULL AND security_id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT translate(trim(account, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS account_id,
+       translate(trim(security, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS security_id,
+       count(*) AS spellings, sum(units)::VARCHAR::DOUBLE AS units_gap, sum(mv)::VARCHAR::DOUBLE AS mv_gap,
+       abs(sum(units)) < 0.10 AND abs(sum(mv)) < 10 AS would_clear
+FROM holdings
+GROUP BY account_id, security_id
+HAVING bool_or(broken) AND spellings > 1

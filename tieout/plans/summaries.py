@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.concurrency import run_together
 from tieout.operators import hierarchy, summaries
 from tieout.operators.summaries import LEVEL_KEYS, SUMMARY_METRICS
 from tieout.plans.daily import reconcile_day, run_day
 from tieout.settings import DEFAULT_RULES, WHAT_IF_TOLERANCE, ReconRules
 from tieout.sources.feeds import Data, Feeds
-from tieout.sources.schemas import CUSTODIAN_ACCOUNTS, CUSTODIAN_CLIENTS
+from tieout.sources.schemas import CUSTODIAN_ACCOUNTS, CUSTODIAN_CLIENTS, CUSTODIAN_SECURITIES, EXTERNAL_RECON
 from tieout.storage.reports import Report, ReportFolder
 from tieout.storage.scratch import materialize
 
@@ -34,7 +36,9 @@ WHAT_IF = Report("what_if", ["household_id"], _TITLES)
 
 def masters(feeds: Feeds, day: date | None = None) -> tuple[DataFrame, DataFrame]:
     """The account and client masters. Each comes on days of its own, so each is taken at its latest."""
-    return feeds.latest(CUSTODIAN_ACCOUNTS, day), feeds.latest(CUSTODIAN_CLIENTS, day)
+    reads = [partial(feeds.latest, feed, day) for feed in (CUSTODIAN_ACCOUNTS, CUSTODIAN_CLIENTS)]
+    accounts, clients = run_together(feeds.spark, reads)
+    return accounts, clients
 
 
 def build_hierarchy(spark: SparkSession, data: Data, *, day: date | None = None) -> DataFrame:
@@ -90,3 +94,29 @@ def summarize_what_if(
     owners = hierarchy.weighted_hierarchy(*masters(feeds, day))
     summary = summaries.what_if(reconcile_day(feeds, day, rules), owners, what_if_tolerance)
     return ReportFolder(spark, output_dir).publish(WHAT_IF, summary, run_day(feeds, day))
+
+
+def summarize_external_recon(
+    spark: SparkSession,
+    data: Data,
+    *,
+    metrics: Sequence[str] = SUMMARY_METRICS,
+    what_if_tolerance: float = WHAT_IF_TOLERANCE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Make all five summary reports from the verdicts in the feed ``external_recon``; return the rollups.
+
+    This is for firms whose book reconciles by itself. Categories come from the latest security master.
+    """
+    feeds = Feeds.of(spark, data)
+    accounts, clients = masters(feeds)
+    owners = hierarchy.weighted_hierarchy(accounts, clients)
+    recon = materialize(summaries.categorize_external(feeds.read(EXTERNAL_RECON), feeds.latest(CUSTODIAN_SECURITIES)))
+    rollups = materialize(summaries.roll_up(recon, owners, metrics))
+    reports = [
+        (BY_CATEGORY, summaries.summarize_by_category(recon, hierarchy.build_hierarchy(accounts, clients), metrics)),
+        *[(report, summaries.rollup_level(rollups, level)) for level, report in LEVEL_REPORTS.items()],
+        (WHAT_IF, summaries.what_if(recon, owners, what_if_tolerance, metrics)),
+    ]
+    ReportFolder(spark, output_dir).write_all(reports)
+    return rollups

@@ -64,3 +64,17 @@ def explain_unit_breaks(
     gaps = triage.unit_gaps(reconcile_day(feeds, day, rules))
     transactions = current_transactions(feeds.read(CUSTODIAN_TRANSACTIONS))
     return triage.explain_unit_breaks(gaps, transactions, feeds.read(BOOK_TRANSACTIONS), rules)
+
+
+def suspected_splits(
+    spark: SparkSession, data: Data, *, day: date | None = None, rules: ReconRules = DEFAULT_RULES
+) -> DataFrame:
+    """Find stock splits that the book has missed, with their ratio, so that one booking fixes many breaks."""
+    return triage.suspected_splits(reconcile_day(Feeds.of(spark, data), day, rules))
+
+
+def misspelt_holdings(
+    spark: SparkSession, data: Data, *, day: date | None = None, rules: ReconRules = DEFAULT_RULES
+) -> DataFrame:
+    """Find breaks that come from an id written in another case or with spaces, and whether that is all."""
+    return triage.misspelt_holdings(reconcile_day(Feeds.of(spark, data), day, rules), rules)

@@ -8,7 +8,7 @@ from tieout.operators import flows, valuation
 from tieout.operators.hierarchy import account_households
 from tieout.operators.nav_history import account_nav, clean_nav
 from tieout.plans.summaries import masters
-from tieout.settings import BASE_ENVIRONMENT
+from tieout.settings import BASE_ENVIRONMENT, DEFAULT_VALUATION_RULES, ValuationRules
 from tieout.sources.feeds import Data, Feeds
 from tieout.sources.schemas import BOOK_TRANSACTIONS, FX_RATES, INSTRUMENTS, NAV_HISTORY, SECURITY_PRICES
 from tieout.storage.reports import Report, ReportFolder
@@ -30,50 +30,85 @@ TRANSFER_VALUES = Report(
 )
 
 
-def _valued(feeds: Feeds, base_currency: str = "USD") -> DataFrame:
-    inputs = [feeds.read(feed) for feed in (BOOK_TRANSACTIONS, INSTRUMENTS, SECURITY_PRICES, FX_RATES)]
-    return valuation.value_transfers(*inputs, base_currency)
+def _valued(feeds: Feeds, base_currency: str, rules: ValuationRules) -> DataFrame:
+    inputs = feeds.read_all(BOOK_TRANSACTIONS, INSTRUMENTS, SECURITY_PRICES, FX_RATES)
+    return valuation.value_transfers(*inputs, base_currency, rules)
 
 
 def value_transfers(
-    spark: SparkSession, data: Data, *, base_currency: str = "USD", output_dir: str | None = None
+    spark: SparkSession,
+    data: Data,
+    *,
+    base_currency: str = "USD",
+    valuation_rules: ValuationRules = DEFAULT_VALUATION_RULES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Give each cash or security transfer its signed value in trade currency, CAD and USD.
 
     ``base_currency`` is the one on which the firm's exchange rates are based. Writes ``transfer_values``.
     """
-    valued = _valued(Feeds.of(spark, data), base_currency).drop("fx_defaulted")
+    valued = _valued(Feeds.of(spark, data), base_currency, valuation_rules).drop("fx_defaulted")
     return ReportFolder(spark, output_dir).publish(TRANSFER_VALUES, valued)
 
 
-def value_transfers_cad_base(spark: SparkSession, data: Data, *, output_dir: str | None = None) -> DataFrame:
+def value_transfers_cad_base(
+    spark: SparkSession,
+    data: Data,
+    *,
+    valuation_rules: ValuationRules = DEFAULT_VALUATION_RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Value the transfers of a firm whose exchange rates are based on CAD."""
-    return value_transfers(spark, data, base_currency="CAD", output_dir=output_dir)
+    return value_transfers(spark, data, base_currency="CAD", valuation_rules=valuation_rules, output_dir=output_dir)
 
 
-def valuation_gaps(spark: SparkSession, data: Data, *, base_currency: str = "USD") -> DataFrame:
+def valuation_gaps(
+    spark: SparkSession,
+    data: Data,
+    *,
+    base_currency: str = "USD",
+    valuation_rules: ValuationRules = DEFAULT_VALUATION_RULES,
+) -> DataFrame:
     """List the transfers whose value is missing or rests on a defaulted exchange rate, with the reasons."""
-    return valuation.valuation_gaps(_valued(Feeds.of(spark, data), base_currency))
+    return valuation.valuation_gaps(_valued(Feeds.of(spark, data), base_currency, valuation_rules))
 
 
-def household_monthly_flows(spark: SparkSession, data: Data, *, base_currency: str = "USD") -> DataFrame:
+def household_monthly_flows(
+    spark: SparkSession,
+    data: Data,
+    *,
+    base_currency: str = "USD",
+    valuation_rules: ValuationRules = DEFAULT_VALUATION_RULES,
+) -> DataFrame:
     """Total the transfers into and out of each household per month, with a running net flow."""
     feeds = Feeds.of(spark, data)
-    return flows.household_monthly_flows(_valued(feeds, base_currency), account_households(*masters(feeds)))
+    households = account_households(*masters(feeds))
+    return flows.household_monthly_flows(_valued(feeds, base_currency, valuation_rules), households)
 
 
 def transfers_vs_nav_deposits(
-    spark: SparkSession, data: Data, *, base_currency: str = "USD", environment: str = BASE_ENVIRONMENT
+    spark: SparkSession,
+    data: Data,
+    *,
+    base_currency: str = "USD",
+    environment: str = BASE_ENVIRONMENT,
+    valuation_rules: ValuationRules = DEFAULT_VALUATION_RULES,
 ) -> DataFrame:
     """Check each account's cash transfers against the net deposits reported in its NAV history."""
     feeds = Feeds.of(spark, data)
     reported = account_nav(clean_nav(feeds.read(NAV_HISTORY)), environment)
-    return flows.check_against_nav(_valued(feeds, base_currency), reported)
+    return flows.check_against_nav(_valued(feeds, base_currency, valuation_rules), reported)
 
 
-def internal_transfer_imbalances(spark: SparkSession, data: Data, *, base_currency: str = "USD") -> DataFrame:
+def internal_transfer_imbalances(
+    spark: SparkSession,
+    data: Data,
+    *,
+    base_currency: str = "USD",
+    valuation_rules: ValuationRules = DEFAULT_VALUATION_RULES,
+) -> DataFrame:
     """Find internal transfers whose sending and receiving legs are incomplete or don't cancel out."""
-    return flows.internal_imbalances(_valued(Feeds.of(spark, data), base_currency))
+    return flows.internal_imbalances(_valued(Feeds.of(spark, data), base_currency, valuation_rules))
 
 
 def linked_account_groups(spark: SparkSession, data: Data) -> DataFrame:

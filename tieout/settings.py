@@ -44,16 +44,35 @@ class ReconRules:
 DEFAULT_RULES = ReconRules()
 
 
+@dataclass(frozen=True)
+class ValuationRules:
+    """Choices in valuing securities at market.
+
+    By default a trade has no price on a day on which nothing at all was quoted; ``price_on_any_day``
+    carries the last price into such days too. ``legacy_cross_rate`` reproduces older reports, which
+    read the cross rate as CAD per USD even where rates are based on CAD, and so converted upside down.
+    """
+
+    price_on_any_day: bool = False
+    legacy_cross_rate: bool = False
+
+
+DEFAULT_VALUATION_RULES = ValuationRules()
+
+
 @dataclass(frozen=True)
 class CsvLocation:
     """Where a feed is delivered as CSV.
 
-    ``path`` is a file, folder or glob in which ``{date}`` stands for the day as YYYYMMDD.
-    ``titles`` gives the header text of columns that the files name in their own way, and
-    ``absent`` the declared columns that they don't carry, which are read as null.
+    ``path`` is a file, folder or glob in which ``{date}`` stands for the day as YYYYMMDD; matches whose
+    name holds any text of ``exclude`` are left out. ``titles`` gives the header text of columns that
+    the files name in their own way, and ``absent`` the declared columns that they don't carry, which
+    are read as null. Without ``multiline``, no field may hold a line break, and in return a large
+    file can be split over tasks.
     """
 
     path: str
+    exclude: Sequence[str] = ()
     titles: Mapping[str, str] = field(default_factory=dict)
     absent: Sequence[str] = ()
     multiline: bool = True
@@ -66,6 +85,7 @@ class Profile:
     data_dir: str
     output_dir: str | None = None
     rules: ReconRules = DEFAULT_RULES
+    valuation_rules: ValuationRules = DEFAULT_VALUATION_RULES
     history_since: date = HISTORY_SINCE
     what_if_tolerance: float = WHAT_IF_TOLERANCE
     csv: Mapping[str, CsvLocation] = field(default_factory=dict)
@@ -75,5 +95,6 @@ class Profile:
         """Read a profile whose keys are the field names; an unknown key is an error."""
         values = tomllib.loads(text)
         rules = ReconRules(**values.pop("rules", {}))
+        valuation_rules = ValuationRules(**values.pop("valuation_rules", {}))
         csv = {feed: CsvLocation(**location) for feed, location in values.pop("csv", {}).items()}
-        return cls(rules=rules, csv=csv, **values)
+        return cls(rules=rules, valuation_rules=valuation_rules, csv=csv, **values)

@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tieout.settings import CsvLocation
 from tieout.sources.schemas import FeedSchema
 from tieout.storage import files
 from tieout.storage.reports import CSV_DIALECT, CSV_WRITE_OPTIONS
+from tieout.storage.tables import empty_frame
 
 DATE_PLACEHOLDER = "{date}"
 
@@ -60,26 +62,31 @@ class CsvFeed:
         """The days that were delivered, found by listing folders; no data is read."""
         prefix, _, rest = self.location.path.partition(DATE_PLACEHOLDER)
         digits_from = len(prefix.rpartition("/")[2])
-        names = [path.rpartition("/")[2] for path in files.glob(self.spark, prefix + "[0-9]" * 8 + rest.partition("/")[0])]
-        days = {date.fromisoformat(name[digits_from : digits_from + 8]) for name in names}
-        return sorted(day for day in days if self._header(dated_path(self.location.path, day)))
+        dated = files.glob(self.spark, prefix + "[0-9]" * 8 + rest.partition("/")[0])
+        days = {date.fromisoformat(path.rpartition("/")[2][digits_from : digits_from + 8]) for path in dated}
+        return sorted(day for day in days if any(map(self._header, self._paths(day))))
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The declared columns, then any others as text. Folders of other days stay unread."""
-        if self.is_dated:
-            paths = [dated_path(self.location.path, day) for day in (self.days() if days is None else days)]
-        else:
-            paths = [self.location.path]
+        deliveries = (self.days() if days is None else days) if self.is_dated else [None]
         by_header = defaultdict(list)
-        for path in paths:
+        for path in chain.from_iterable(map(self._paths, deliveries)):
             if header := self._header(path):
                 by_header[header].append(path)
         if not by_header and not self.is_dated:
             raise FeedError(f"Feed {self.schema.name} has no files at {self.location.path}.")
-        nothing = self.spark.read.schema(self.schema.ddl).csv([])
-        parts = [self._read_alike(header, alike) for header, alike in by_header.items()] or [nothing]
+        if not by_header:
+            return empty_frame(self.spark, self.schema.ddl)
+        parts = [self._read_alike(header, paths) for header, paths in by_header.items()]
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
+    def _paths(self, day: date | None) -> list[str]:
+        pattern, excluded = dated_path(self.location.path, day) if day else self.location.path, self.location.exclude
+        if not excluded:
+            return [pattern]
+        names = {path: path.rpartition("/")[2] for path in files.glob(self.spark, pattern)}
+        return [path for path, name in names.items() if not any(text in name for text in excluded)]
+
     def _header(self, path: str) -> tuple[str, ...]:
         line = files.first_line(self.spark, path)
         return tuple(next(csv.reader([line.lstrip("\ufeff")]))) if line else ()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tieout.functions.text import quoted
 from tieout.settings import CsvLocation, Profile
 from tieout.sources.csv_files import CsvFeed
 from tieout.sources.nav_files import NavFolder
+from tieout.sources.nav_store import STORE_FOLDER, NavStore
 from tieout.sources.schemas import NAV_HISTORY, FeedSchema
 from tieout.storage import files
 from tieout.storage.tables import PartitionedTable
@@ -42,7 +43,7 @@ class _PlainFeed:
 
 
 class LandedFeed(PartitionedTable):
-    """A feed in a landing store, where each day is the latest delivery for that day."""
+    """A feed in a landing store, where each day is its latest delivery, undeclared columns included."""
 
     def __init__(self, spark: SparkSession, client_root: str, schema: FeedSchema):
         super().__init__(spark, f"{client_root}/{schema.name}", schema.ddl, schema.day_column)
@@ -50,13 +51,24 @@ class LandedFeed(PartitionedTable):
     def days(self) -> list[date]:
         return [date.fromisoformat(day) for day in self.partitions()]
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        others = [quoted(column) for column in rows.columns if column not in self.schema.names]
+        return rows.select(*self.schema.names, *others)
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return super()._load(paths)
+        delivered = self.spark.read.option("basePath", self.root).parquet(*paths, mergeSchema=True)
+        return self._conform(delivered.drop("rev"))
+
 
 class Feeds:
     """Reads feeds with their declared columns and types, and fails if a column is missing.
 
     A feed is read from the CSV files that ``csv`` names for it, else from the Parquet file or folder
-    ``<root>/<feed>.parquet``, else from the landed table ``<root>/<feed>``. Undeclared columns
-    follow the declared ones.
+    ``<root>/<feed>.parquet``, else from the landed table ``<root>/<feed>``. The NAV history can also
+    be the downloads made into ``<root>/nav_history/<environment>``. Undeclared columns follow the
+    declared ones.
     """
 
     def __init__(self, spark: SparkSession, root: str, csv: Mapping[str, CsvLocation] | None = None):
@@ -83,6 +95,10 @@ class Feeds:
         """Like ``raw``, but with NaN as null, which is what every operator expects."""
         return feed.without_nan(self.raw(feed, days))
 
+    def read_all(self, *feeds: FeedSchema, days: Sequence[date] | None = None) -> list[DataFrame]:
+        """``read`` for several feeds, whose files are listed and checked side by side."""
+        return run_together(self.spark, [partial(self.read, feed, days) for feed in feeds])
+
     def days(self, feed: FeedSchema, since: date = date.min, until: date = date.max) -> list[date]:
         """The days on which the feed was delivered, oldest first."""
         if feed.name not in self._days:
@@ -116,7 +132,7 @@ class Feeds:
     def _find(self, feed: FeedSchema) -> _PlainFeed | CsvFeed | LandedFeed:
         if location := self.csv.get(feed.name):
             if feed is NAV_HISTORY:
-                return _PlainFeed(NavFolder(self.spark, location.path).rows(), feed)
+                return _PlainFeed(NavFolder.at(self.spark, location).rows(), feed)
             delivered = CsvFeed(self.spark, feed, location)
             return delivered if delivered.is_dated else _PlainFeed(delivered.read(), feed)
         path = f"{self.root}/{feed.name}.parquet"
@@ -125,6 +141,9 @@ class Feeds:
             return _PlainFeed(self.spark.read.parquet(path), feed, day_folders)
         if feed.day_column and files.exists(self.spark, f"{self.root}/{feed.name}"):
             return LandedFeed(self.spark, self.root, feed)
+        if feed is NAV_HISTORY and (stores := files.glob(self.spark, f"{self.root}/{feed.name}/*/{STORE_FOLDER}")):
+            downloads = [NavStore(self.spark, store).as_feed(environment=store.split("/")[-2]) for store in stores]
+            return _PlainFeed(reduce(DataFrame.union, downloads), feed)
         raise FeedError(f"Feed {feed.name} was not found in {self.root}.")
 
 

@@ -7,54 +7,68 @@ file's header gives.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.logic import all_of
-from tieout.functions.text import csv_fields
+from tieout.functions.numbers import nan_to_null
+from tieout.functions.text import csv_fields, percent_decode
 from tieout.operators.joins import lookup
 from tieout.operators.nav_history import COMBINED_FILE_TAG
-from tieout.sources.schemas import LEVEL_ID_TITLES, NAV_HISTORY, NAV_MEASURES
+from tieout.settings import CsvLocation
+from tieout.sources.schemas import LEVEL_ID_TITLES, NAV_HISTORY
 from tieout.storage import files
 from tieout.storage.reports import CSV_DIALECT
 from tieout.storage.scratch import materialize
 
-_FILE_COLUMNS = ["environment", "entity_level", "file_name", "file_header"]
-_FIELDS = ["entity_key", "nav_date", *NAV_MEASURES]
+_PATH_COLUMNS = ["environment", "entity_level", "file_name"]
 _ID_TITLES = [*LEVEL_ID_TITLES.values(), "Entity ID"]
 
 
-def _field_places(names: Column) -> Column:
-    """Where each field stands among a header's names, counted from 1; null if it does not."""
+@dataclass
+class NavFolder:
+    """The files below ``root`` whose relative path has all of ``include`` and none of ``exclude``.
 
-    def place(among: Column, title: str) -> Column:
-        return F.nullif(F.array_position(among, title), F.lit(0)).cast("int")
+    ``titles`` gives columns other header names; a column that the feed does not declare is a further
+    measure. Folders may also be named the way Spark names partitions, such as ``environment=staging``.
+    """
 
-    spelled = F.transform(names, lambda name: F.replace(F.lower(name), F.lit(" "), F.lit("_")))
-    return F.struct(
-        F.coalesce(*[place(names, title) for title in _ID_TITLES]).alias("entity_key"),
-        place(names, NAV_HISTORY.titles["nav_date"]).alias("nav_date"),
-        *[place(spelled, measure).alias(measure) for measure in NAV_MEASURES],
-    )
+    spark: SparkSession
+    root: str
+    include: Sequence[str] = (".csv",)
+    exclude: Sequence[str] = (COMBINED_FILE_TAG,)
+    titles: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: CsvLocation) -> NavFolder:
+        return cls(spark, location.path, exclude=[COMBINED_FILE_TAG, *location.exclude], titles=location.titles)
 
-class NavFolder:
-    """The files below ``root`` whose relative path has all of ``include`` and none of ``exclude``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        include: Sequence[str] = (".csv",),
-        exclude: Sequence[str] = (COMBINED_FILE_TAG,),
-    ):
-        self.spark = spark
-        self.root = root
-        self.include = include
-        self.exclude = exclude
+    def rows(self, strict: bool = True) -> DataFrame:
+        """All rows as a NAV history. An unreadable date or number is an error if ``strict``, else null."""
+        rows = self._typed_rows()
+        if strict:
+            rows = rows.where(F.assert_true("is_readable", F.concat(F.lit("Unreadable value in "), "file")).isNull())
+        numbers = {name: nan_to_null(name) for name, data_type in self._fields.items() if data_type == "double"}
+        return rows.select(*_PATH_COLUMNS, "file_header", *self._fields).withColumns(numbers)
+
+    def files(self) -> DataFrame:
+        """Each file, also one with just a header, with its ``row_count`` and whether it ``is_readable``."""
+        contents = (
+            self._typed_rows()
+            .groupBy("file")
+            .agg(F.count("*").alias("row_count"), F.bool_and("is_readable").alias("is_readable"))
+        )
+        listed = self._headers.select("file", *_PATH_COLUMNS, "file_header").join(contents, "file", "left")
+        return listed.fillna({"row_count": 0, "is_readable": True}).drop("file")
+
+    @cached_property
+    def _fields(self) -> dict[str, str]:
+        names = ["entity_key", *NAV_HISTORY.titles, *self.titles]
+        return {name: NAV_HISTORY.columns.get(name, "double") for name in names}
 
     def _relative(self, file_path: str) -> Column:
         return files.path_after(self.spark, f"{self.root}/", F.col(file_path))
@@ -66,50 +80,42 @@ class NavFolder:
         rows = reader.option("recursiveFileLookup", True).load(self.root).where(all_of(is_chosen))
         return rows.withColumn("file", F.col("_metadata.file_path"))
 
+    def _place_of(self, name: str) -> Column:
+        """Where a field stands among a header's ``names``, counted from 0; null if it does not."""
+        spelled = F.transform("names", lambda title: F.replace(F.lower(title), F.lit(" "), F.lit("_")))
+        title = {**NAV_HISTORY.titles, **self.titles}.get(name)
+        places = [F.array_position("names", each) for each in ([title] if title else _ID_TITLES)]
+        found = F.array_remove(F.array(*places, F.array_position(spelled, name)), 0)
+        return (F.get(found, 0) - 1).cast("int")
+
     @cached_property
     def _headers(self) -> DataFrame:
         def path_part(number: int) -> Column:
-            part = F.split_part(self._relative("file"), F.lit("/"), F.lit(number))
-            return F.regexp_replace(part, "^[a-z_]+=", "")
+            part, key = F.split_part(self._relative("file"), F.lit("/"), F.lit(number)), "^[a-z_]+="
+            return F.when(part.rlike(key), percent_decode(F.regexp_replace(part, key, ""))).otherwise(part)
 
         return materialize(
             self._scan(self.spark.read.format("text"))
             .where("_metadata.file_block_start = 0 and value != ''")
             .withColumn("line_no", F.monotonically_increasing_id())
             .groupBy("file")
-            .agg(F.min_by("value", "line_no").alias("file_header"))
-            .withColumn("names", csv_fields(F.col("file_header")))
+            .agg(csv_fields(F.min_by("value", "line_no")).alias("names"))
             .select(
                 "file",
-                *[path_part(number).alias(column) for number, column in enumerate(_FILE_COLUMNS[:3], 1)],
+                *[path_part(number).alias(column) for number, column in enumerate(_PATH_COLUMNS, 1)],
                 F.array_join("names", ",").alias("file_header"),
                 F.size("names").alias("width"),
-                _field_places(F.col("names")).alias("places"),
+                *[self._place_of(name).alias(f"place_of_{name}") for name in self._fields],
             )
         )
 
-    def _fields(self) -> DataFrame:
+    def _typed_rows(self) -> DataFrame:
         """Each data row with its file's columns, its typed fields, and whether all of them could be read."""
         width = self._headers.agg(F.max("width")).first()[0] or 1
         positions = [f"field_{place}" for place in range(width)]
         reader = self.spark.read.format("csv").schema(", ".join(f"{name} string" for name in positions))
         rows = lookup(self._scan(reader.options(**CSV_DIALECT, multiLine=True)), self._headers, ["file"], "inner")
-        text = F.array([F.get("by_position", F.col(f"places.{name}") - 1) for name in _FIELDS])
-        # The generator keeps Spark from gathering a row's fields anew for each use of them.
-        rows = rows.withColumn("by_position", F.array(*positions)).withColumn("text", F.explode(F.array(text)))
-        texts = {name: F.col("text")[index] for index, name in enumerate(_FIELDS)}
-        typed = rows.withColumns({name: field.try_cast(NAV_HISTORY.columns[name]) for name, field in texts.items()})
-        return typed.withColumn("is_readable", all_of(texts[name].isNull() | F.col(name).isNotNull() for name in _FIELDS))
-
-    def rows(self, strict: bool = True) -> DataFrame:
-        """All rows as a NAV history. An unreadable date or number is an error if ``strict``, else null."""
-        rows = self._fields()
-        if strict:
-            rows = rows.where(F.assert_true("is_readable", F.concat(F.lit("Unreadable value in "), "file")).isNull())
-        return NAV_HISTORY.without_nan(rows.select(*_FILE_COLUMNS, *_FIELDS))
-
-    def files(self) -> DataFrame:
-        """Each file, also one with just a header, with its ``row_count`` and whether it ``is_readable``."""
-        contents = self._fields().groupBy("file").agg(F.count("*").alias("row_count"), F.bool_and("is_readable").alias("is_readable"))
-        listed = self._headers.select("file", *_FILE_COLUMNS).join(contents, "file", "left")
-        return listed.fillna({"row_count": 0, "is_readable": True}).drop("file")
+        texts = {name: f"elt(place_of_{name} + 1, {', '.join(positions)})" for name in self._fields}
+        typed = {name: F.expr(f"try_cast({texts[name]} as {data_type})") for name, data_type in self._fields.items()}
+        is_readable = " and ".join(f"({name} is not null or {text} is null)" for name, text in texts.items())
+        return rows.withColumns(typed).withColumn("is_readable", F.expr(is_readable))

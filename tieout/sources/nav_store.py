@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from tieout.operators import entities as entity_ops
 from tieout.operators.entities import ENTITY_LIST, LISTED_ENTITY
 from tieout.operators.joins import drop_matching
+from tieout.operators.nav_comparison import level_id_title
 from tieout.operators.nested_reports import NAV_ROWS_TYPE, nav_rows, parse_replies
+from tieout.sources.schemas import NAV_HISTORY
 from tieout.sources.service import ReportService
 from tieout.storage.tables import AppendTable, SnapshotTable
 
+STORE_FOLDER = "nav_store"
+
 _ENTITY = "entity_level string, entity_key string, entity_id string"
+_REPLIES = f"{_ENTITY}, tries int, reply_id bigint, http_status int, outcome string, response_json string, run int"
+_HISTORIES = f"{_ENTITY}, reply_id bigint, run int, nav_rows {NAV_ROWS_TYPE}"
 
 
 class NavStore:
@@ -27,12 +33,8 @@ class NavStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self._listing = SnapshotTable(spark, f"{root}/entities", ENTITY_LIST)
-        self._replies = AppendTable(
-            spark,
-            f"{root}/replies",
-            f"{_ENTITY}, tries int, reply_id bigint, http_status int, outcome string, response_json string, run int",
-        )
-        self._histories = AppendTable(spark, f"{root}/histories", f"{_ENTITY}, reply_id bigint, run int, nav_rows {NAV_ROWS_TYPE}")
+        self._replies = AppendTable(spark, f"{root}/replies", _REPLIES)
+        self._histories = AppendTable(spark, f"{root}/histories", _HISTORIES)
 
     def listing(self, service: ReportService) -> DataFrame:
         """The saved entity list; the service is asked only if there is none."""
@@ -52,11 +54,13 @@ class NavStore:
     def flatten_saved_replies(self) -> None:
         """Store the histories of all usable replies that were saved since this last finished."""
         fetched, flattened = self._replies.mark or 0, self._histories.mark or 0
-        if flattened < fetched:
-            usable = self._replies.read().where((F.col("run") > flattened) & (F.col("outcome") == "ok"))
-            if fetched - flattened > 1:
-                usable = usable.join(usable.groupBy(*LISTED_ENTITY).agg(F.max("run").alias("run")), [*LISTED_ENTITY, "run"])
-            self._histories.append(parse_replies(self.pending(usable)).withColumn("nav_rows", nav_rows()), fetched)
+        if flattened == fetched:
+            return
+        usable = self._replies.read().where((F.col("run") > flattened) & (F.col("outcome") == "ok"))
+        if fetched - flattened > 1:
+            newest = usable.groupBy(*LISTED_ENTITY).agg(F.max("run").alias("run"))
+            usable = usable.join(newest, newest.columns)
+        self._histories.append(parse_replies(self.pending(usable)).withColumn("nav_rows", nav_rows()), fetched)
 
     def download(self, entities: DataFrame, service: ReportService, currency: str, report_date: date) -> None:
         """Store the history of each entity that has none. Those without a usable reply stay pending."""
@@ -72,6 +76,13 @@ class NavStore:
         """All stored histories as one time series."""
         return self._histories.read().select("entity_level", "entity_key", "reply_id", F.inline("nav_rows"))
 
+    def as_feed(self, environment: str) -> DataFrame:
+        """The stored histories as one environment's rows of the feed ``nav_history``."""
+        header = F.concat_ws(",", level_id_title(), F.lit(",".join(NAV_HISTORY.titles.values())))
+        file_name = F.concat("entity_key", F.lit(".csv"))
+        as_if_from_files = {"environment": F.lit(environment), "file_name": file_name, "file_header": header}
+        return self.history().withColumns(as_if_from_files).select(*NAV_HISTORY.columns)
+
     def inventory(self) -> DataFrame:
         """One row per stored entity: how much history it has, and which run brought it."""
         return self._histories.read().select(

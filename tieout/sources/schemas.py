@@ -192,6 +192,20 @@ FX_RATES = FeedSchema(
     },
 )
 
+# A reconciliation that the book's own system made, with its verdict on each holding.
+EXTERNAL_RECON = FeedSchema(
+    "external_recon",
+    {
+        "account": "string",
+        "instrument": "string",
+        "units_reconciled": "boolean",
+        "price_reconciled": "boolean",
+        "mv_clean_reconciled": "boolean",
+        "book_mv_clean": "double",
+        "custodian_mv_clean": "double",
+    },
+)
+
 # The measures of a NAV history and their header names, in report order.
 NAV_MEASURE_TITLES = {
     "net_deposits": "Net Deposits",

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.functions.text import percent_decode
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -26,8 +28,7 @@ def path_after(spark: SparkSession, prefix: str, file_path: Column) -> Column:
     file_system, located = _locate(spark, f"{prefix}x")
     uri = file_system.makeQualified(located).toUri()
     encoded = "/" + f"{uri.getRawAuthority() or ''}{uri.getRawPath()}".lstrip("/")[:-1]
-    rest = F.substr(file_path, F.instr(file_path, encoded) + len(encoded))
-    return F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))
+    return percent_decode(F.substr(file_path, F.instr(file_path, encoded) + len(encoded)))
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

@@ -16,9 +16,9 @@ from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tieout.functions.text import quoted
 from tieout.storage import files
 
 _MARKER = "_FINISHED"
@@ -43,8 +43,8 @@ def marked_day(mark: int | None) -> date | None:
     return None if mark is None else date(mark // 10_000, mark // 100 % 100, mark % 100)
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    return spark.read.schema(schema).parquet().limit(0)
 
 
 class Revisions:
@@ -80,8 +80,10 @@ class Revisions:
 
 
 class _ParquetTable(Revisions):
-    """The column ``partition_by``, if any, holds dates, integers or plain words, never null, and no
-    more different values than a folder listing can take: days, months or buckets.
+    """Revisions of Parquet files with one schema.
+
+    The column ``partition_by``, if any, holds dates, integers or plain words, never null, and no more
+    different values than a folder listing can take: days, months or buckets.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str, partition_by: str | None = None):
@@ -90,17 +92,14 @@ class _ParquetTable(Revisions):
         self.partition_by = partition_by
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.schema.names).to(self.schema)
+        return rows.select(*map(quoted, self.schema.names)).to(self.schema)
 
     def _commit(self, rows: DataFrame, mark: int | None, partitions: Iterable[object] = ()) -> None:
         if self.has_reached(mark):
             return
-        rows = self._conform(rows)
-        if self.partition_by:
-            # Unlike a repartition, a rebalance splits a large partition over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
         with self.new(mark) as path:
-            rows.write.parquet(path, partitionBy=self.partition_by)
+            # A write touches few partitions, so each task writes its own rows and nothing is shuffled.
+            self._conform(rows).write.parquet(path, partitionBy=self.partition_by)
             for value in partitions:
                 files.make_folder(self.spark, f"{path}/{self.partition_by}={value}")
 
@@ -108,7 +107,7 @@ class _ParquetTable(Revisions):
         if not paths:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(*paths).select(self.schema.names)
+        return reader.parquet(*paths).select(*map(quoted, self.schema.names))
 
     def _partition_folders(self) -> dict[str, list[str]]:
         """The finished folders of each partition, oldest first."""
@@ -138,6 +137,14 @@ class SnapshotTable(_ParquetTable):
     def read(self) -> DataFrame:
         return self._load([revision.path for revision in self.finished()[-1:]])
 
+    def read_before(self, mark: int) -> DataFrame:
+        """The content as it was before a mark was reached, which is the same in a replay."""
+        return self._load([revision.path for revision in self.finished() if revision.mark < mark][-1:])
+
+    def superseded(self) -> list[str]:
+        """The revision folders that are no longer read, for a retention policy to archive or remove."""
+        return [revision.path for revision in self.finished()[:-2]]
+
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The saved content; ``build`` is called only if there is none yet."""
         if not self.finished():
@@ -178,6 +185,11 @@ class PartitionedTable(_ParquetTable):
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         return self._load([folders[-1] for folders in self._folders_of(partitions)])
 
+    def superseded(self) -> list[str]:
+        """The revision folders that are no longer read, for a retention policy to archive or remove."""
+        in_use = {folders[-1].rpartition("/")[0] for folders in self._folders_of(None)}
+        return [revision.path for revision in self.finished()[:-1] if revision.path not in in_use]
+
     def replace(self, rows: DataFrame, partitions: Iterable[object] = (), mark: int | None = None) -> None:
         """Replace the partitions that the rows belong to, and also those named, rows or not."""
         self._commit(rows, mark, partitions)

@@ -77,22 +77,21 @@ class LatePostings(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._counts.has_reached(batch_id):
-            return
-        counts = self._counts.read()
-        (newest_micros,) = counts.agg(F.max(F.unix_micros("newest"))).first()
-        deadline = F.timestamp_micros(F.lit(newest_micros).cast("bigint") - self.allowed_delay // timedelta(microseconds=1))
-        is_late = (F.col("posted_at") < deadline).eqNullSafe(True)
+        earlier = self._counts.read_before(batch_id)
+        delay_micros = self.allowed_delay // timedelta(microseconds=1)
+        (deadline,) = earlier.selectExpr(f"unix_micros(max(newest)) - {delay_micros}").first()
+        is_late = (F.unix_micros("posted_at") < deadline).eqNullSafe(True)
         single_postings = batch.where("posted_at is not null").select(
             utc_hour_start(F.col("posted_at")), (~is_late).cast("bigint"), is_late.cast("bigint"), "posted_at"
         )
-        # The counts are written last, so that a replay still finds the deadline of the first attempt.
-        self._late_rows.append(batch.where(is_late), batch_id)
-        self._counts.write(
-            counts.union(single_postings)
+        counts = (
+            earlier.union(single_postings)
             .groupBy("hour_start")
-            .agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"), F.max("newest").alias("newest")),
-            batch_id,
+            .agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"), F.max("newest").alias("newest"))
+        )
+        self._side_by_side(
+            lambda: self._late_rows.append(batch.where(is_late), batch_id),
+            lambda: self._counts.write(counts, batch_id),
         )
 
     def hourly_counts(self) -> DataFrame:
