@@ -58,7 +58,9 @@ class OddFeeds:
             [*range(60), *[None] * 40],
             TEXTS,
         )
-        instruments = [(each, *self.pick(TEXTS, CURRENCIES, [1.0, 0.01, NAN, None])) for each in ("S1", "S2", "USD", "")]
+        instruments = [
+            (each, *self.pick(TEXTS, CURRENCIES, [1.0, 0.01, NAN, None])) for each in ("S1", "S2", "USD", "")
+        ]
         types = ["eq", "eq", "ca", "pe", "hf", "PE", None]
         return {
             "custodian_lots": self.positions(400, NUMBERS, PRICES, NUMBERS),
@@ -68,7 +70,17 @@ class OddFeeds:
             "custodian_accounts": self.rows(30, DAYS[:2], ACCOUNTS, TEXTS, ["North", "South", None], [*"1123", None]),
             "custodian_clients": self.rows(10, DAYS[2:4], ["1", "2", None], ["H1", "H1", "H2", None]),
             "custodian_transactions": self.rows(
-                70, DAYS, GUIDS, ACCOUNTS, SECURITIES, ["BUY", None], date_texts, number_texts, number_texts, [*moments, None], TEXTS
+                70,
+                DAYS,
+                GUIDS,
+                ACCOUNTS,
+                SECURITIES,
+                ["BUY", None],
+                date_texts,
+                number_texts,
+                number_texts,
+                [*moments, None],
+                TEXTS,
             ),
             "book_transactions": [(number, *row) for number, row in enumerate(transactions)],
             "instruments": instruments + instruments[:1],
@@ -98,7 +110,8 @@ class OddFeeds:
         rows = []
         for level, id_title in LEVEL_ID_TITLES.items():
             names = ["Date", id_title, *NAV_MEASURE_TITLES.values()]
-            headers = [names] * 5 + [names[::-1], [*names, "Extra"], names[:-1], [name.replace("G", "g") for name in names]]
+            misspelt = [name.replace("G", "g") for name in names]
+            headers = [names] * 5 + [names[::-1], [*names, "Extra"], names[:-1], misspelt]
             for key in ("007", "7", "A", "Zoë", "1", "H1", 'a,"b"', "concatenated"):
                 for environment in self.random.sample(["production", "staging"] * 3 + ["test"], 4)[:2] + ["production"]:
                     file = environment, level, f"{key}.csv", ",".join(self.random.choice(headers))
@@ -119,21 +132,31 @@ class OddFeeds:
         return category
 
     def item(self, depth: int) -> dict:
-        cells = [
-            {"category_id": category_id, "value": value} if has_value else {"category_id": category_id}
-            for category_id, value, has_value in self.rows(self.random.randrange(9), CATEGORY_IDS, CELL_VALUES, range(9))
-        ]
+        drawn = self.rows(self.random.randrange(9), CATEGORY_IDS, CELL_VALUES, range(9))
+        cells = [{"category_id": each} | ({"value": value} if has_value else {}) for each, value, has_value in drawn]
         item = {"data": cells}
         for children, chance in (("benchmarks", 0.2), ("items", 0.5)):
             if depth < 5 and self.random.random() < chance:
-                item[children] = [self.item(depth + 1) for _ in range(self.random.randrange(4))] or self.pick([[], None])[0]
+                below = [self.item(depth + 1) for _ in range(self.random.randrange(4))]
+                item[children] = below or self.random.choice([[], None])
         return item
 
     def report(self) -> str | None:
         categories = [self.category(1) for _ in range(self.random.randrange(8))]
         report = {"items": [self.item(1) for _ in range(self.random.randrange(4))], "categories": categories}
         text = json.dumps(report, indent=self.random.choice([None, 1]), ensure_ascii=self.random.random() < 0.5)
-        damaged = [None, "", " {} ", "[]", "null", text[:-1], text[:-9], f"{text} x", f"[{text}]", '{"categories":[],"items":{}}']
+        damaged = [
+            None,
+            "",
+            " {} ",
+            "[]",
+            "null",
+            text[:-1],
+            text[:-9],
+            f"{text} x",
+            f"[{text}]",
+            '{"categories":[],"items":{}}',
+        ]
         return text if self.random.random() < 0.7 else self.random.choice(damaged)
 
     def request(self) -> str:
@@ -157,7 +180,11 @@ class OddFeeds:
             entries = [{"firm_provided_key": key, "entity_id": each} for key, each in self.rows(5, ACCOUNTS, ids)]
             page = self.random.choice([json.dumps({"count": 1, "results": [*entries, {}]})] * 5 + ['{"results":null}'])
             replies.append(("entities", level, None, status, json.dumps({"limit": 1000, "offset": offset}), page))
-        replies += [("nav-history", level, "slow", 202, "{}", None) for level, tries in zip(levels, (99, 100, 101)) for _ in range(tries)]
+        replies += [
+            ("nav-history", level, "slow", 202, "{}", None)
+            for level, tries in zip(levels, (99, 100, 101))
+            for _ in range(tries)
+        ]
         for head in self.rows(90, ["nav-history", "holdings"], levels, ids, [200, 200, 200, 200, 202, 500]):
             replies.append((*head, self.request(), self.report()))
         return [(number, self.random.choice(moments), *reply) for number, reply in enumerate(replies)]

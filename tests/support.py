@@ -115,7 +115,9 @@ def sql_check_fixture(run_check: Callable[[SparkSession, str, str], None]):
             "sample": sample_dir("sf0.01"),
             "odd": write_feeds(tmp_path_factory.mktemp("odd"), **OddFeeds(seed=1).feeds()),
         }
-        tests = [test for test in request.session.items if test.module is request.module and "outcomes" in test.fixturenames]
+        tests = [
+            test for test in request.session.items if test.module is request.module and "outcomes" in test.fixturenames
+        ]
         cases = [(test.callspec.params["job"], test.callspec.params["data"]) for test in tests]
         pool = ThreadPoolExecutor(6)
         yield {(job, data): pool.submit(run_check, spark, job, folders[data]) for job, data in cases}

@@ -9,7 +9,8 @@ from tieout.cli import main
 
 def test_profile_and_options_reach_the_job(spark, tmp_path, out):
     profile = tmp_path / "firm.toml"
-    profile.write_text(f"data_dir = '{sample_dir('sf0.001')}'\noutput_dir = '{out}'\n[rules]\nunits_tolerance = 1e9\nmv_tolerance = 1e9\n")
+    lax_rules = "[rules]\nunits_tolerance = 1e9\nmv_tolerance = 1e9"
+    profile.write_text(f"data_dir = '{sample_dir('sf0.001')}'\noutput_dir = '{out}'\n{lax_rules}\n")
     main(["position_breaks", str(profile), "--day", "2025-03-20"])
     assert len(report_rows(f"{out}/2025-03-20/breaks_only")) == 1
 

@@ -44,7 +44,8 @@ def test_frequent_securities_keep_their_bounds(spark, data, recon, share):
     reported = rows_of(history.approx_frequent_break_securities(spark, data, share=share))
     assert set(counts[counts >= threshold].index) <= {security for security, _, _ in reported}
     for security, breaks, total in reported:
-        assert total == counts.sum() and counts[security] >= threshold / 2 and abs(breaks - counts[security]) <= threshold / 2
+        assert total == counts.sum() and counts[security] >= threshold / 2
+        assert abs(breaks - counts[security]) <= threshold / 2
 
 
 def test_distinct_counts_are_within_five_percent(spark, data):
@@ -56,14 +57,17 @@ def test_distinct_counts_are_within_five_percent(spark, data):
     estimated = rows_of(intake.approx_distinct_holdings(spark, data))
     assert [day for day, *_ in estimated] == sorted(set(lots.snapshot_date))
     for day, rows, *estimates in estimated:
-        today, so_far, both = lots[lots.snapshot_date == day], lots[lots.snapshot_date <= day], ("account_code", "security_id")
+        today, so_far = lots[lots.snapshot_date == day], lots[lots.snapshot_date <= day]
+        both = "account_code", "security_id"
         exact = [distinct(today, both[0]), distinct(today, both[1]), distinct(today, *both), distinct(so_far, *both)]
         assert rows == len(today) and estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_money_weighted_return_is_a_root_wherever_one_is_bracketed(spark, data):
     clean = run_sql(sql.statement("clean_nav_history"), data).to_pandas().sort_values("nav_date")
-    histories = {entity: rows for entity, rows in clean.groupby(["environment", "entity_level", "entity_key"]) if len(rows) > 1}
+    histories = {
+        entity: rows for entity, rows in clean.groupby(["environment", "entity_level", "entity_key"]) if len(rows) > 1
+    }
 
     def surplus(rows, rate):
         payments = [rows.market_value_eop.iloc[0], *rows.net_deposits.iloc[1:].fillna(0)]
@@ -81,7 +85,8 @@ def test_money_weighted_return_is_a_root_wherever_one_is_bracketed(spark, data):
 def test_accounts_lie_in_their_nearest_cluster_and_clusters_are_tight(spark, data, recon):
     found = history.cluster_break_profiles(spark, data).toPandas().set_index("account_id").sort_index()
     points = found[["units_rate", "mv_rate", "price_rate"]]
-    exact = (~recon.set_index("account_id")[["units_reconciled", "mv_reconciled", "price_reconciled"]]).groupby(level=0).mean()
+    failed = ~recon.set_index("account_id")[["units_reconciled", "mv_reconciled", "price_reconciled"]]
+    exact = failed.groupby(level=0).mean()
     assert list(points.index) == list(exact.index) and np.allclose(points, exact)
     assert set(found.cluster_id) <= set(range(5))
 
@@ -113,7 +118,8 @@ def breaks_that_harden():
 def test_clearance_model_beats_the_base_rate_and_never_sees_the_last_day(spark, tmp_path, out, breaks_that_harden):
     data = feeds_with_breaks(tmp_path / "feeds", breaks_that_harden)
     held_out = history.predict_break_clearance(spark, data, output_dir=out).toPandas().sort_values("account_id")
-    assert list(held_out.cleared) == [(DAYS[-1], account) not in set(breaks_that_harden) for account in held_out.account_id]
+    still_broken = [account for day, account in breaks_that_harden if day == DAYS[-1]]
+    assert (held_out.cleared != held_out.account_id.isin(still_broken)).all()
     assert ((held_out.clear_probability - held_out.cleared) ** 2).mean() < 0.8 * held_out.cleared.var()
 
     all_cleared = feeds_with_breaks(tmp_path / "other", [each for each in breaks_that_harden if each[0] != DAYS[-1]])
@@ -121,7 +127,7 @@ def test_clearance_model_beats_the_base_rate_and_never_sees_the_last_day(spark,
     assert again.cleared.all() and np.allclose(again.clear_probability, held_out.clear_probability)
 
     scored = history.score_open_breaks(spark, data, output_dir=out)
-    assert scored.count() == sum(day == DAYS[-1] for day, _ in breaks_that_harden)
+    assert scored.count() == len(still_broken)
     assert len(list(Path(out).glob("clearance_model/rev=*"))) == 1
 
 

@@ -19,7 +19,9 @@ def apply(spark):
 
     def evaluate(function, values, data_type="string"):
         column = F.explode(F.array([F.lit(value).cast(data_type) for value in values])).alias("value")
-        return [result for (result,) in spark.range(0, 1, 1, 1).select(column).select(function(F.col("value"))).collect()]
+        return [
+            result for (result,) in spark.range(0, 1, 1, 1).select(column).select(function(F.col("value"))).collect()
+        ]
 
     return evaluate
 

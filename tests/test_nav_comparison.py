@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, report_rows, rows_of, sample_dir
+from tests.support import assert_same_table, report_rows, rows_of, sample_dir, write_feeds
 from tieout import FeedError, Profile
 from tieout.operators import nav_comparison as operators
 from tieout.operators.nav_history import clean_nav
@@ -65,10 +65,13 @@ def test_environments_break_above_one_and_skip_what_cannot_be_compared(spark, pr
         ("emptied", date(2024, 1, 31), 5),
     ]
     header, *rows = report_rows(f"{out}/filtered_recon_accounts")
-    assert header[:5] == ["Account ID", "Date", *[f"1 - Net Deposits_{part}" for part in ("production", "staging", "recon")]]
+    assert header[:5] == [
+        "Account ID", "Date", *[f"1 - Net Deposits_{part}" for part in ("production", "staging", "recon")]
+    ]
     assert [row[:2] for row in rows] == [["007", "2024-02-29"], ["007", "2024-04-30"], ["emptied", "2024-01-31"]]
     skipped = spark.read.parquet(f"{out}/skipped_nav_files")
-    assert rows_of(skipped, "file_name", "reason") == [("lonely %+1.csv", "no_target"), ("narrow.csv", "bad_target_header")]
+    found = rows_of(skipped, "file_name", "reason")
+    assert found == [("lonely %+1.csv", "no_target"), ("narrow.csv", "bad_target_header")]
 
 
 def test_versions_break_on_a_cent_and_keep_one_sided_rows(spark, profile, out):
@@ -87,15 +90,39 @@ def test_versions_break_on_a_cent_and_keep_one_sided_rows(spark, profile, out):
 
 
 def test_unreadable_file_is_skipped_by_the_comparison_but_stops_the_combination(spark, tmp_path):
-    damaged = {"production/accounts/A.csv": [HEADER, "2024-01-31,A,1"], "staging/accounts/A.csv": [HEADER, "2024-01-31,A,n/a"]}
+    damaged = {
+        "production/accounts/A.csv": [HEADER, "2024-01-31,A,1"], "staging/accounts/A.csv": [HEADER, "2024-01-31,A,n/a"]
+    }
     profile = write_files(tmp_path, damaged)
-    assert rows_of(nav_comparison.skipped_nav_files(spark, profile)) == [("accounts", "A.csv", "unreadable_target", 1, 1)]
+    found = rows_of(nav_comparison.skipped_nav_files(spark, profile))
+    assert found == [("accounts", "A.csv", "unreadable_target", 1, 1)]
     with pytest.raises(Exception, match="Unreadable value in .*staging/accounts/A.csv"):
         nav_checks.combine_nav_files(spark, str(tmp_path))
     combined = nav_checks.combine_nav_files(spark, str(tmp_path), exclude=["staging/"])
     assert rows_of(combined, "environment", "entity_key", "gain", "fees") == [("production", "A", 1, None)]
 
 
+def test_profile_can_add_a_measure_to_the_version_comparison(spark, tmp_path):
+    files = {
+        f"{environment}/clients/1.csv": ["Date,Entity ID,Accrued Income", f"2024-01-31,1,{income}"]
+        for environment, income in {"production": 5, "staging": 7}.items()
+    }
+    write_files(tmp_path, files)
+    profile = Profile("", csv={NAV_HISTORY.name: CsvLocation(str(tmp_path), titles={"income": "Accrued Income"})})
+    assert rows_of(nav_comparison.version_breaks(spark, profile), "entity_key", "income_diff") == [("1", 2)]
+
+
+def test_rows_that_cannot_be_trusted_are_quarantined_with_their_reason(spark, tmp_path, out):
+    def row(key, day, deposits):
+        return "production", "accounts", "file.csv", HEADER, key, day and date(2024, 1, day), deposits
+
+    rows = [row("A", 1, 5), row("A", 1, 5), row("A", 2, 5), row("A", 2, None), row(None, 1, 5), row("A", None, 5)]
+    clean = nav_checks.clean_nav_history(spark, write_feeds(tmp_path / "feeds", nav_history=rows), output_dir=out)
+    assert rows_of(clean, "nav_date", "net_deposits") == [(date(2024, 1, 1), 5)]
+    reasons = [reason for (reason,) in rows_of(spark.read.parquet(f"{out}/rejected_nav"), "reason")]
+    assert reasons == ["conflicting", "conflicting", "no_entity_key", "no_nav_date"]
+
+
 def test_an_empty_side_is_an_error(spark):
     with pytest.raises(FeedError, match="target has no NAV rows"):
         nav_comparison.compare_versions(spark, sample_dir("sf0.001"), target="nowhere")

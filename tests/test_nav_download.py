@@ -10,7 +10,7 @@ import pytest
 from tests.support import report_rows, rows_of
 from tieout import FeedError
 from tieout.operators.entities import distinct_entities
-from tieout.plans import nav_download
+from tieout.plans import nav_comparison, nav_download
 from tieout.settings import REPORT_CURRENCY, REPORT_DATE
 from tieout.sources.nav_store import NavStore
 from tieout.sources.service import LiveService
@@ -41,7 +41,10 @@ class FakeService:
             if name in down or (name, try_no) == ("page3", 1):
                 return 502, "upstream unavailable"
             if is_listing:
-                page = [{"firm_provided_key": key, "entity_id": key} for key in keys[request["offset"] :][: request["limit"]]]
+                page = [
+                    {"firm_provided_key": key, "entity_id": key}
+                    for key in keys[request["offset"] :][: request["limit"]]
+                ]
                 return 200, json.dumps({"count": len(keys) if request["offset"] else 5, "results": page})
             if (name, try_no) == ("flaky", 1):
                 raise ConnectionError("reset")
@@ -51,7 +54,9 @@ class FakeService:
             report = json.dumps({"categories": [{"id": "gain"}], "items": items})
             return 200, {"empty": "{}", "cut": report[:-1]}.get(name, report)
 
-        return LiveService(self.spark, transport, ["clients"], page_size=3, connections=2, max_tries=4, first_pause_seconds=0)
+        return LiveService(
+            self.spark, transport, ["clients"], page_size=3, connections=2, max_tries=4, first_pause_seconds=0
+        )
 
 
 @pytest.fixture
@@ -73,7 +78,8 @@ def test_incomplete_listing_is_not_saved(spark, fake, out):
 
 
 def test_each_entity_gets_its_own_outcome(spark, fake):
-    assert rows_of(nav_download.fetch_entity_reports(spark, "", service=fake.connect()), "entity_key", "tries", "outcome") == [
+    outcomes = nav_download.fetch_entity_reports(spark, "", service=fake.connect())
+    assert rows_of(outcomes, "entity_key", "tries", "outcome") == [
         ("001", 1, "ok"),
         ("cut", 1, "unreadable"),
         ("down", 1, "failed"),
@@ -93,7 +99,9 @@ def test_rerun_requests_only_entities_that_are_not_stored(spark, fake, out):
     before = fake.calls()
     nav_download.ingest_nav_history(spark, "", service=fake.connect(down=()), output_dir=out)
     assert set(fake.calls() - before) == set(KEYS) - {"001", "new"}
-    assert [row[0] for row in report_rows(f"{out}/concatenated_clients")] == ["Client ID", "001", "down", "flaky", "slow"]
+    assert [row[0] for row in report_rows(f"{out}/concatenated_clients")] == [
+        "Client ID", "001", "down", "flaky", "slow"
+    ]
 
 
 def test_replies_saved_before_a_crash_are_flattened_without_asking_again(spark, fake, out):
@@ -109,3 +117,12 @@ def test_replies_saved_before_a_crash_are_flattened_without_asking_again(spark,
     store.download(entities, service, REPORT_CURRENCY, REPORT_DATE)
     assert set(fake.calls() - before) == set(KEYS) - set(STORABLE)
     assert rows_of(store.inventory(), "entity_key", "rows_stored") == [(key, int(key != "new")) for key in STORABLE]
+
+
+def test_two_environments_downloads_can_be_compared(spark, fake, tmp_path):
+    for environment, down in {"production": (), "staging": ("down",)}.items():
+        output_dir = f"{tmp_path}/nav_history/{environment}"
+        nav_download.ingest_nav_history(spark, "", service=fake.connect(down), output_dir=output_dir)
+    found = rows_of(nav_comparison.skipped_nav_files(spark, str(tmp_path)))
+    assert found == [("clients", "down.csv", "no_target", 1, 0)]
+    assert rows_of(nav_comparison.version_breaks(spark, str(tmp_path)), "entity_key", "gain_diff") == [("down", -4)]

@@ -12,11 +12,12 @@ from tieout.plans import nested_reports
 from tieout.sources.schemas import SERVICE_REPLIES
 
 EPOCH = datetime(1970, 1, 1)
+RECEIVED = datetime(2025, 3, 28, tzinfo=UTC)
 
 
 def reply(reply_id, categories, items, request=None):
     body = json.dumps({"categories": categories, "items": items})
-    return reply_id, datetime(2025, 3, 28, tzinfo=UTC), "holdings", "accounts", "e", 200, json.dumps(request or {}), body
+    return reply_id, RECEIVED, "holdings", "accounts", "e", 200, json.dumps(request or {}), body
 
 
 def category(category_id, value_type="decimal", **more):
@@ -55,7 +56,9 @@ def test_wide_export_indents_names_and_follows_the_requested_order(spark, tmp_pa
 
 def test_wide_export_equals_a_recursive_walk_of_odd_reports(spark, tmp_path, out):
     odd = OddFeeds(seed=2)
-    reports = [([category("name"), *[odd.category(1) for _ in range(5)]], [odd.item(1), odd.item(1)]) for _ in range(25)]
+    reports = [
+        ([category("name"), *[odd.category(1) for _ in range(5)]], [odd.item(1), odd.item(1)]) for _ in range(25)
+    ]
     data = write_feeds(tmp_path, service_replies=[reply(number, *report) for number, report in enumerate(reports)])
     nested_reports.export_wide_reports(spark, data, output_dir=out)
 
@@ -77,7 +80,9 @@ def test_wide_export_equals_a_recursive_walk_of_odd_reports(spark, tmp_path, out
 
     for number, (categories, items) in enumerate(reports):
         levels = range(1, 1 + max(depth for depth, is_benchmark, _ in walk(items) if not is_benchmark))
-        columns = [(each, level) for each in visible_ids(categories) for level in (levels if each == "name" else [None])]
+        columns = [
+            (each, level) for each in visible_ids(categories) for level in (levels if each == "name" else [None])
+        ]
         for fields, (depth, _, cells) in zip(sheet(out, number)[1:], walk(items), strict=True):
             for field, (category_id, level) in zip(fields, columns, strict=True):
                 assert shows(field, category_id, cells.get(category_id) if level in (None, depth) else None)

@@ -10,6 +10,7 @@ from tests.support import assert_same_table, feed_frame, report_rows, rows_of, w
 from tieout import FeedError, Profile, ReconRules
 from tieout.operators import positions
 from tieout.plans import audits, daily, history, overnight, summaries, triage
+from tieout.settings import CsvLocation
 from tieout.sources.schemas import CUSTODIAN_LOTS
 
 YESTERDAY, TODAY = date(2025, 3, 21), date(2025, 3, 24)
@@ -50,7 +51,9 @@ def cases_dir(tmp_path_factory):
         tmp_path_factory.mktemp("cases"),
         book_positions=[book(name, security, *position) for name, (security, position, _, _) in CASES.items()],
         custodian_lots=[
-            lot(name, security.replace("USD", "CASH-ID"), *each) for name, (security, _, lots, _) in CASES.items() for each in lots
+            lot(name, security.replace("USD", "CASH-ID"), *each)
+            for name, (security, _, lots, _) in CASES.items()
+            for each in lots
         ],
         custodian_securities=[(TODAY, code, code, code, code) for code in ("eq", "pe", "hf")],
     )
@@ -64,7 +67,9 @@ def two_days_dir(tmp_path_factory):
     load = {"load_date": TODAY, "load_file": "transactions.csv"}
     return write_feeds(
         tmp_path_factory.mktemp("two-days"),
-        book_positions=[book("ACC1", security, 6 if security in broken[day] else 5, day=day) for day, security in holdings]
+        book_positions=[
+            book("ACC1", security, 6 if security in broken[day] else 5, day=day) for day, security in holdings
+        ]
         + [book("ACC2", "fund", 1, mv=70)],
         custodian_lots=[lot("ACC1", security.replace("USD", "CASH-ID"), 5, day=day) for day, security in holdings]
         + [lot("ACC2", "fund", 2, mv=70)],
@@ -107,7 +112,9 @@ def test_break_report_is_dated_titled_and_sorted(spark, cases_dir, out):
 
 @pytest.mark.parametrize("listed_units, expected", [(5, [("USD", 5)]), (6, [("USD", 5), ("USD", 6)])])
 def test_cash_under_both_ids_is_one_position_only_if_equal(spark, listed_units, expected):
-    lots = feed_frame(spark, CUSTODIAN_LOTS, [lot("A", "CASH-ID", 2), lot("A", "CASH-ID", 3), lot("A", "USD", listed_units)])
+    lots = feed_frame(
+        spark, CUSTODIAN_LOTS, [lot("A", "CASH-ID", 2), lot("A", "CASH-ID", 3), lot("A", "USD", listed_units)]
+    )
     assert rows_of(positions.consolidate_lots(lots), "security_id", "units") == expected
 
 
@@ -117,12 +124,14 @@ def test_delta_reports_new_and_fixed_breaks_and_reuses_saved_reports(spark, two_
     assert len(report_rows(f"{out}/{YESTERDAY}/fixed_breaks")) == 1
 
     second = daily.break_delta(spark, two_days_dir, output_dir=out)
-    assert rows_of(second, "movement", "security_id", "position_date") == [("fixed", "a", YESTERDAY), ("new", "USD", TODAY)]
+    found = rows_of(second, "movement", "security_id", "position_date")
+    assert found == [("fixed", "a", YESTERDAY), ("new", "USD", TODAY)]
     assert len(list(Path(out).glob(f"{YESTERDAY}/breaks_only/rev=*"))) == 1
 
 
 def test_drill_down_finds_cash_under_the_custodians_id(spark, two_days_dir):
-    assert rows_of(daily.new_break_transactions(spark, two_days_dir), "transaction_guid", "source") == [("T1", "20250324")]
+    found = rows_of(daily.new_break_transactions(spark, two_days_dir), "transaction_guid", "source")
+    assert found == [("T1", "20250324")]
 
 
 def test_history_matrix_keeps_a_column_for_a_day_without_matching_lots(spark, tmp_path, out):
@@ -134,7 +143,8 @@ def test_history_matrix_keeps_a_column_for_a_day_without_matching_lots(spark, tm
 
 
 def test_summary_fills_the_grid_with_zeros(spark, two_days_dir):
-    assert rows_of(summaries.summarize_breaks(spark, two_days_dir), "account_id", "category", "positions", "any_breaks") == [
+    summary = summaries.summarize_breaks(spark, two_days_dir)
+    assert rows_of(summary, "account_id", "category", "positions", "any_breaks") == [
         ("ACC1", "Cashlike", 1, 1),
         ("ACC1", "Marketable", 2, 1),
         ("ACC1", "Non-marketable", 0, 0),
@@ -153,10 +163,35 @@ def test_account_without_a_custodian_still_counts_for_its_household(spark, two_d
     ]
 
 
+def test_another_systems_verdicts_are_summarized_and_judged_again(spark, two_days_dir, tmp_path, out):
+    flags = "units_reconciled,price_reconciled,mv_clean_reconciled"
+    verdicts = f"account,instrument,{flags},book_mv_clean,custodian_mv_clean\n"
+    verdicts += "ACC1,fund,True,True,False,49.99,\nACC1,a,True,False,True,100,50\n"
+    for name in ("recon.csv", "recon_archive.csv"):
+        (tmp_path / name).write_text(verdicts)
+    profile = Profile(two_days_dir, csv={"external_recon": CsvLocation(f"{tmp_path}/*.csv", exclude=["archive"])})
+    summaries.summarize_external_recon(spark, profile, output_dir=out)
+    assert [row[5] for row in report_rows(f"{out}/by_category")] == ["Security Type", "Marketable", "Non-marketable"]
+    assert report_rows(f"{out}/by_household")[1:] == [["H1", "2", "0", "1", "1", "2"]]
+    assert report_rows(f"{out}/what_if")[1:] == [["H1", "2", "0", "1", "1", "1"]]
+
+
+def test_splits_and_misspellings_are_told_from_other_breaks(spark, tmp_path):
+    data = write_feeds(
+        tmp_path,
+        book_positions=[book(account, "SPLIT", 10, price=30) for account in "ABC"] + [book("A", "S", 5, mv=50)],
+        custodian_lots=[lot(account, "SPLIT", units, price=10) for account, units in zip("ABC", (30, 30, 20))]
+        + [lot("A", "S", 2, mv=20), lot("A ", "s", 3, mv=30)],
+    )
+    assert rows_of(triage.suspected_splits(spark, data)) == [("SPLIT", 3, 2, 20)]
+    assert rows_of(triage.misspelt_holdings(spark, data)) == [("a", "s", 2, 0, 0, True)]
+
+
 def test_audit_writes_only_days_with_findings(spark, two_days_dir, out):
     assert audits.audit_loaded_transactions(spark, two_days_dir, day=YESTERDAY, output_dir=out).isEmpty()
     assert not Path(out).exists()
-    assert rows_of(audits.audit_loaded_transactions(spark, two_days_dir, output_dir=out), "transaction_guid") == [("T2",)]
+    found = rows_of(audits.audit_loaded_transactions(spark, two_days_dir, output_dir=out), "transaction_guid")
+    assert found == [("T2",)]
     assert [folder.name for folder in Path(out).glob("load_audit/*/day=*")] == [f"day={TODAY}"]
 
 
@@ -169,7 +204,8 @@ def test_offsetting_breaks_are_found_across_band_edges(spark, tmp_path):
         custodian_accounts=[(TODAY, account, None, None, "C") for account in gaps],
         custodian_clients=[(TODAY, "C", "H")],
     )
-    assert rows_of(triage.offsetting_breaks(spark, data), "under_account") == [("equal",), ("just above",), ("just below",)]
+    found = rows_of(triage.offsetting_breaks(spark, data), "under_account")
+    assert found == [("equal",), ("just above",), ("just below",)]
 
 
 def test_backfill_skips_finished_days_and_replaces_only_those_redone(spark, two_days_dir, tmp_path, out):
@@ -180,6 +216,13 @@ def test_backfill_skips_finished_days_and_replaces_only_those_redone(spark, two_
     assert_same_table(redone, whole.where(whole.snapshot_date == YESTERDAY))
 
 
+def test_with_a_profile_history_jobs_share_the_stored_history(spark, two_days_dir, out):
+    profile = Profile(two_days_dir, out)
+    assert rows_of(history.break_trend(spark, profile)) == [(YESTERDAY, 3, 2, 2, 0, 0), (TODAY, 4, 2, 1, 1, 1)]
+    assert rows_of(history.break_aging(spark, profile)) == [("North", 1, 1, 1, TODAY), ("North", 2, 1, 1, YESTERDAY)]
+    assert len(list(Path(out).glob("recon_history/rev=*"))) == 1
+
+
 def test_restarted_night_keeps_finished_reports_and_redoes_a_half_written_one(spark, two_days_dir, out):
     profile = Profile(two_days_dir, out)
     overnight.Night(spark, profile).run(overnight.RECON_REPORTS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, physical_plan, rows_of, sample_dir, spark_settings
 from tieout.operators import components, joins, sizing
-from tieout.operators.joins import hot_keys, lookup, pair_up
+from tieout.operators.joins import hot_keys, lookup, lookup_all, pair_up
 from tieout.operators.median import exact_median
 from tieout.plans import daily, history, nested_reports, triage, valuation
 from tieout.storage.reports import Report
@@ -38,6 +38,14 @@ def test_lookup_lets_spark_split_a_hot_key_even_against_an_aggregated_dimension(
         assert largest_share(lookup(facts, dimension, ["key"])) < 0.1
 
 
+def test_a_key_with_most_of_the_partners_is_split_too(spark):
+    facts = spark.range(-10, 30_000).toDF("key")
+    partners = spark.range(0, 30_000, 1, 16).selectExpr("if(id % 3 > 0, 0, id) as key", "sha1(string(id)) as payload")
+    with spark_settings(spark, AS_IF_LARGE):
+        assert largest_share(lookup_all(facts, partners, ["key"])) < 0.1
+        assert_same_table(lookup_all(facts, partners, ["key"]), facts.join(partners, "key", "left"))
+
+
 def test_salted_full_join_equals_the_plain_one(spark):
     def side(name, rows_per_key):
         keys = [key for key, rows in rows_per_key.items() for _ in range(rows)]
@@ -73,7 +81,10 @@ def test_a_report_with_one_sort_key_is_still_written_by_many_tasks(spark):
 @pytest.mark.parametrize("accuracy", [5, 10_000])
 def test_median_is_exact_however_rough_the_sketch(spark, accuracy):
     chance = random.Random(0)
-    groups = {size: [chance.choice([0.0, 1.0, chance.gauss(0, 1), chance.gauss(0, 9)]) for _ in range(size)] for size in (1, 2, 3, 4, 50)}
+    groups = {
+        size: [chance.choice([0.0, 1.0, chance.gauss(0, 1), chance.gauss(0, 9)]) for _ in range(size)]
+        for size in (1, 2, 3, 4, 50)
+    }
     groups |= {size: [chance.gauss(0, 1) for _ in range(size)] for size in (999, 5000)}
     pairs = [{"size": size, "value": value} for size, values in groups.items() for value in [*values, None]]
     medians = exact_median(spark.createDataFrame(pa.Table.from_pylist(pairs)), ["size"], "value", accuracy)

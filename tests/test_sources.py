@@ -48,7 +48,8 @@ def test_each_day_is_bound_by_its_own_header_and_earlier_days_stay_unread(spark,
     )
     feeds = csv_feeds(spark, CUSTODIAN_CLIENTS, root / "{date}/Client.csv*")
     latest = (date(2025, 3, 19), "007", "H2", "01")
-    assert rows_of(feeds.since(CUSTODIAN_CLIENTS, date(2025, 3, 18))) == [(date(2025, 3, 18), "007", "H1", None), latest]
+    found = rows_of(feeds.since(CUSTODIAN_CLIENTS, date(2025, 3, 18)))
+    assert found == [(date(2025, 3, 18), "007", "H1", None), latest]
     assert rows_of(feeds.latest(CUSTODIAN_CLIENTS)) == [latest]
     assert feeds.read(CUSTODIAN_CLIENTS, [date(2025, 3, 20)]).isEmpty()
     with pytest.raises(FeedError, match="20250317.* lacks the columns client_id, household_id"):
@@ -56,16 +57,32 @@ def test_each_day_is_bound_by_its_own_header_and_earlier_days_stay_unread(spark,
 
 
 def test_reordered_columns_within_one_delivery_fail_instead_of_being_swapped(spark, tmp_path):
-    deliver(tmp_path, {"a.csv": "InstrumentID,Name,Currency,UoM\nS,n,USD,1\n", "b.csv": "Name,InstrumentID,Currency,UoM\nn,T,USD,1\n"})
+    deliver(
+        tmp_path,
+        {
+            "a.csv": "InstrumentID,Name,Currency,UoM\nS,n,USD,1\n",
+            "b.csv": "Name,InstrumentID,Currency,UoM\nn,T,USD,1\n",
+        },
+    )
     with pytest.raises(Exception, match="b.csv"):
         csv_feeds(spark, INSTRUMENTS, tmp_path).read(INSTRUMENTS).collect()
 
 
 def test_loader_files_get_their_day_and_name_from_the_path(spark, tmp_path):
-    deliver(tmp_path, {"run-20250319/transactions 1.csv": "Source,Custodian Account ID\nT-1,007\n", "run-20250319/fees.csv": "x\n1\n"})
+    deliver(
+        tmp_path,
+        {
+            "run-20250319/transactions 1.csv": "Source,Custodian Account ID\nT-1,007\n",
+            "run-20250319/fees.csv": "x\n1\n",
+        },
+    )
     absent = [column for column in BOOK_TRANSACTIONS.columns if column not in ("origin_id", "custodian_account_id")]
-    feeds = csv_feeds(spark, BOOK_TRANSACTIONS, tmp_path / "run-{date}/*transactions*", titles={"origin_id": "Source"}, absent=absent)
-    loaded = rows_of(feeds.read(BOOK_TRANSACTIONS), "load_date", "load_file", "origin_id", "custodian_account_id", "amount")
+    feeds = csv_feeds(
+        spark, BOOK_TRANSACTIONS, tmp_path / "run-{date}/*transactions*", titles={"origin_id": "Source"}, absent=absent
+    )
+    loaded = rows_of(
+        feeds.read(BOOK_TRANSACTIONS), "load_date", "load_file", "origin_id", "custodian_account_id", "amount"
+    )
     assert loaded == [(date(2025, 3, 19), "transactions 1.csv", "T-1", "007", None)]
 
 
@@ -77,7 +94,8 @@ def test_reconciliation_runs_straight_from_the_senders_files(spark, tmp_path):
     }
     deliver(tmp_path, {f"20250319/{feed}.csv": text for feed, text in files.items()})
     profile = Profile("", csv={feed: CsvLocation(f"{tmp_path}/{{date}}/{feed}.csv") for feed in files})
-    assert rows_of(daily.position_breaks(spark, profile), "account_id", "security_name", "units_diff") == [("007", "Share", 1)]
+    found = rows_of(daily.position_breaks(spark, profile), "account_id", "security_name", "units_diff")
+    assert found == [("007", "Share", 1)]
 
 
 def test_a_missing_feed_is_named(spark, tmp_path):
@@ -87,7 +105,9 @@ def test_a_missing_feed_is_named(spark, tmp_path):
 
 def test_one_day_of_a_feed_divided_by_day_is_found_and_read_without_touching_the_others(spark, tmp_path):
     sample = sample_dir("sf0.001")
-    Feeds(spark, sample).raw(CUSTODIAN_LOTS).write.partitionBy("snapshot_date").parquet(f"{tmp_path}/custodian_lots.parquet")
+    Feeds(spark, sample).raw(CUSTODIAN_LOTS).write.partitionBy("snapshot_date").parquet(
+        f"{tmp_path}/custodian_lots.parquet"
+    )
     consolidated = daily.consolidate_lots(spark, str(tmp_path))
     assert "PartitionFilters: [isnotnull(snapshot_date" in physical_plan(consolidated)
     assert_same_table(consolidated, daily.consolidate_lots(spark, sample))
@@ -96,7 +116,9 @@ def test_one_day_of_a_feed_divided_by_day_is_found_and_read_without_touching_the
 def test_split_database_read_loses_and_repeats_no_row(spark, out):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    rows = spark.range(-3, 40).select(F.nullif(F.col("id") % 17, F.lit(5)).alias("TIER"), F.format_string(" é%d ", "id").alias("NAME"))
+    rows = spark.range(-3, 40).select(
+        F.nullif(F.col("id") % 17, F.lit(5)).alias("TIER"), F.format_string(" é%d ", "id").alias("NAME")
+    )
     rows.write.jdbc(url, "fees")
     assert read_database_table(spark, url, "fees", "TIER", connections=4).rdd.getNumPartitions() == 4
     assert_same_table(intake.load_database_table(spark, url, table="fees", split_column="TIER", output_dir=out), rows)

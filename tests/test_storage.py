@@ -11,7 +11,8 @@ from tests.support import assert_same_table, feed_frame, report_rows, rows_of, w
 from tieout.plans import daily, intake
 from tieout.plans.intake import CurrentTransactionTable, SecurityHistoryTable
 from tieout.plans.market_data import DailyPriceTable
-from tieout.sources.schemas import CUSTODIAN_SECURITIES, CUSTODIAN_TRANSACTIONS, SECURITY_PRICES
+from tieout.sources.landing import LandingStore
+from tieout.sources.schemas import CUSTODIAN_CLIENTS, CUSTODIAN_SECURITIES, CUSTODIAN_TRANSACTIONS, SECURITY_PRICES
 from tieout.storage.reports import Report, ReportFolder
 from tieout.storage.scratch import materialize
 from tieout.storage.tables import AppendTable, PartitionedTable
@@ -45,6 +46,9 @@ def test_a_partition_can_be_replaced_by_nothing(spark, out):
     table.replace(rows.limit(0), partitions=[1])
     assert rows_of(table.read()) == [(0, 0), (2, 0)]
     assert table.read([1]).isEmpty() and table.partitions() == ["0", "1"]
+    assert table.superseded() == []
+    table.replace(rows.where("part = 0"))
+    assert [Path(folder).name for folder in table.superseded()] == ["rev=000001"]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -88,6 +92,24 @@ def test_landing_a_day_again_replaces_only_that_day_and_an_empty_drop_nothing(sp
     assert rows_of(daily.consolidate_lots(spark, f"{out}/landed/north"), "units") == [(7,)]
 
 
+def test_landing_keeps_a_column_that_the_sender_adds_one_day(spark, out):
+    store = LandingStore(spark, out, "north")
+    before, after = (feed_frame(spark, CUSTODIAN_CLIENTS, [(day, "C", "H")]) for day in (MONDAY, TUESDAY))
+    for drop in (before, after.withColumn("Tier No.", F.lit("01"))):
+        store.land({"custodian_clients": drop})
+    assert rows_of(store.table("custodian_clients").read()) == [(MONDAY, "C", "H", None), (TUESDAY, "C", "H", "01")]
+    assert store.inventory().count() == 2
+
+
+def test_unusable_transactions_are_quarantined_with_their_raw_text(spark, tmp_path, out):
+    rows = [(MONDAY, guid, "A", "S", "BUY", day, " 5 ") for guid, day in (("G1", "20250317"), ("G2", "TBD"))]
+    data = write_feeds(tmp_path / "feeds", custodian_transactions=rows)
+    assert intake.validate_custodian_transactions(spark, data, output_dir=out).count() == 2
+    accepted, rejected = (spark.read.parquet(f"{out}/{kind}_transactions") for kind in ("accepted", "rejected"))
+    assert rows_of(accepted, "trade_date", "quantity") == [(MONDAY, 5)]
+    assert rows_of(rejected, "trade_date", "quantity", "problem") == [("TBD", " 5 ", "bad_date")]
+
+
 def test_late_quote_rewrites_only_its_month_and_a_replay_nothing(spark, out):
     january = date(2025, 1, 31)
     quotes = [("S", january, 10, at(january)), ("S", MONDAY, 20, at(MONDAY)), ("S", january, 11, at(TUESDAY))]

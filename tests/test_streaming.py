@@ -57,7 +57,8 @@ def test_versions_pass_once_across_a_crash_between_writing_and_checkpointing(spa
     with pytest.raises(Exception, match="power cut"):
         deliver_and_run(Crashing, "second", [(march(4), "G1", "A"), (march(4), "G2", None), (march(3), None, "A")])
     job = deliver_and_run(TransactionDeduplication, "third", [(march(28), "G2", None), (march(28), "G1", "corrected")])
-    assert rows_of(job.versions(), "transaction_guid", "account_code") == [("G1", "A"), ("G1", "corrected"), ("G2", None)]
+    found = rows_of(job.versions(), "transaction_guid", "account_code")
+    assert found == [("G1", "A"), ("G1", "corrected"), ("G2", None)]
     assert rows_of(job.quarantine(), "account_code", "copies") == [("A", 1), ("A", 2)]
 
 
@@ -73,9 +74,16 @@ def test_register_tells_reopened_breaks_from_those_that_span_batches(spark, tmp_
     broken_on = {"spans": (4, 5), "spans and reopens": (4, 5, 7), "reopens": (3, 5, 6, 7), "late": (7,)}
 
     def lots(*days):
-        return [(march(day), march(day), name, "S", 1) for name, broken in broken_on.items() for day in days if day in broken]
-
-    job = feed_each_twice(BreakRegister(spark, out, write_feeds(tmp_path / "feeds")), CUSTODIAN_LOTS, lots(3, 4), lots(4, 5, 6, 7))
+        return [
+            (march(day), march(day), name, "S", 1)
+            for name, broken in broken_on.items()
+            for day in days
+            if day in broken
+        ]
+
+    job = feed_each_twice(
+        BreakRegister(spark, out, write_feeds(tmp_path / "feeds")), CUSTODIAN_LOTS, lots(3, 4), lots(4, 5, 6, 7)
+    )
     assert rows_of(job.register().drop("security_id")) == [
         ("late", "open", 1, march(7), march(7), march(7), 1),
         ("reopens", "open", 2, march(3), march(5), march(7), 4),
@@ -93,7 +101,8 @@ def test_a_posting_is_late_only_against_earlier_batches(spark, out):
     job = feed_each_twice(LatePostings(spark, out), CUSTODIAN_TRANSACTIONS, first, second)
     assert rows_of(job.late_rows(), "transaction_guid") == [("late",)]
     hours_before_noon = (NOON.timestamp() - F.unix_seconds("hour_start")) / 3600
-    assert rows_of(job.hourly_counts().withColumn("hour_start", hours_before_noon)) == [(0, 1, 0), (24, 1, 0), (25, 0, 1), (216, 1, 0)]
+    found = rows_of(job.hourly_counts().withColumn("hour_start", hours_before_noon))
+    assert found == [(0, 1, 0), (24, 1, 0), (25, 0, 1), (216, 1, 0)]
 
 
 @pytest.mark.parametrize("order", ["book first", "custodian first"])
@@ -101,12 +110,16 @@ def test_load_audit_does_not_depend_on_which_stream_runs_ahead(spark, out, order
     def events(loads=(), originals=()):
         booked = [(number, march(day), "transactions.csv", origin) for number, day, origin in loads]
         delivered = [(march(day), guid) for day, guid in originals]
-        return LoadAudit.events(feed_frame(spark, BOOK_TRANSACTIONS, booked), feed_frame(spark, CUSTODIAN_TRANSACTIONS, delivered))
+        return LoadAudit.events(
+            feed_frame(spark, BOOK_TRANSACTIONS, booked), feed_frame(spark, CUSTODIAN_TRANSACTIONS, delivered)
+        )
 
     book = [events([(1, 8, "G-1"), (2, 8, "early-1"), (3, 8, None)]), events([(4, 9, "G-1"), (5, 9, "early-1")])]
     custodian = [events(originals=[(3, "G"), (8, None)]), events(originals=[(9, "early")])]
     straggler = events([(6, 7, "unknown-1"), (7, 7, "G-1")])
-    audit = apply_each_twice(LoadAudit(spark, out), [*(book + custodian if order == "book first" else custodian + book), straggler])
+    audit = apply_each_twice(
+        LoadAudit(spark, out), [*(book + custodian if order == "book first" else custodian + book), straggler]
+    )
     assert rows_of(audit.alerts(), "transaction_id") == [(2,), (3,), (6,)]
     audit.close()
     audit.close()
@@ -115,7 +128,12 @@ def test_load_audit_does_not_depend_on_which_stream_runs_ahead(spark, out, order
 
 def test_latest_price_averages_across_batches_and_ignores_older_dates(spark, out):
     first = [("S", march(4), 10, NOON), ("T", march(3), 1, NOON)]
-    second = [("S", march(4), 0, NOON), ("S", march(3), 99, NOON), ("T", march(5), 2, NOON), ("T", march(6), float("nan"), NOON)]
+    second = [
+        ("S", march(4), 0, NOON),
+        ("S", march(3), 99, NOON),
+        ("T", march(5), 2, NOON),
+        ("T", march(6), float("nan"), NOON),
+    ]
     job = feed_each_twice(LatestPrices(spark, out), SECURITY_PRICES, first, second)
     assert rows_of(job.current_prices()) == [("S", march(4), 5, 2), ("T", march(5), 2, 1)]
 
@@ -126,7 +144,9 @@ def test_back_dated_transfers_count_towards_the_running_flow(spark, tmp_path, ou
 
     market = write_feeds(tmp_path / "feeds", fx_rates=[(march(4), "USD", "CAD", 1.5)])
     job = TransferValuation(spark, out, market)
-    feed_each_twice(job, BOOK_TRANSACTIONS, [transfer(1, 4, "deposit"), transfer(2, 4, "buy")], [transfer(3, 1, "withdrawal")])
+    feed_each_twice(
+        job, BOOK_TRANSACTIONS, [transfer(1, 4, "deposit"), transfer(2, 4, "buy")], [transfer(3, 1, "withdrawal")]
+    )
     assert rows_of(job.account_flows()) == [("A", 2, 1, 150, 0, march(4))]
     assert rows_of(job.transfers(), "transaction_id") == [(1,), (3,)]
 

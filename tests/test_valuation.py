@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, feed_frame, report_rows, rows_of, sample_dir, write_feeds
+from tieout import ValuationRules
 from tieout.operators import market_data
 from tieout.operators import valuation as operators
 from tieout.plans import valuation
@@ -28,7 +29,13 @@ TRANSFERS = [
     (4, "deposit", "EUR", {}, (100, 156.25, 125)),
     (2, "deposit", "EUR", {}, (100, 125, 100)),
     (6, "deposit", "CAD", {}, (100, None, 100)),
-    (5, "transfer-security-in", "USD", {"security_id": "SEC2", "market_value": 200, "trade_fx_rate": 2}, (200, 320, 200)),
+    (
+        5,
+        "transfer-security-in",
+        "USD",
+        {"security_id": "SEC2", "market_value": 200, "trade_fx_rate": 2},
+        (200, 320, 200),
+    ),
     (4, "transfer-security-out", "CAD", {"security_id": "SEC1", "quantity": 10}, (-110, -110, -88)),
     (3, "transfer-security-in", "CAD", {"security_id": "SEC1", "quantity": 10}, (None, None, None)),
     (4, "transfer-security-in", "CAD", {"security_id": "SEC1", "quantity": 0}, None),
@@ -44,11 +51,19 @@ def data(tmp_path_factory):
     return write_feeds(
         tmp_path_factory.mktemp("transfers"),
         book_transactions=[
-            dict(usual, transaction_id=number, trade_date=january(day), transaction_type=kind, transaction_currency=currency) | more
+            dict(
+                usual,
+                transaction_id=number,
+                trade_date=january(day),
+                transaction_type=kind,
+                transaction_currency=currency,
+            ) | more
             for number, (day, kind, currency, more, _) in enumerate(TRANSFERS)
         ],
         instruments=[("SEC1", "First", "CAD", 1), ("SEC2", "Second", "USD", 1)],
-        security_prices=[("SEC1", january(2), 10, ARRIVED), ("SEC1", january(2), 12, ARRIVED), ("SEC2", january(4), 7, ARRIVED)],
+        security_prices=[
+            ("SEC1", january(2), 10, ARRIVED), ("SEC1", january(2), 12, ARRIVED), ("SEC2", january(4), 7, ARRIVED)
+        ],
         fx_rates=[
             (january(2), "USD", "CAD", 1.25),
             (january(5), "USD", "CAD", 1.6),
@@ -72,6 +87,19 @@ def test_market_value_is_the_same_with_rates_based_on_cad(spark, data):
     assert rows_of(valued, "value_cad", "value_usd") == [(-110, -88)]
 
 
+def test_rules_can_price_unquoted_days_and_reproduce_the_old_cross_rate(spark, data):
+    any_day = valuation.value_transfers(spark, data, valuation_rules=ValuationRules(price_on_any_day=True))
+    assert rows_of(any_day.where("transaction_id = 9"), "value_cad") == [(110,)]
+    legacy = valuation.value_transfers_cad_base(spark, data, valuation_rules=ValuationRules(legacy_cross_rate=True))
+    assert rows_of(legacy.where("transaction_id = 8"), "value_usd") == [(-137.5,)]
+
+
+def test_a_spike_is_off_both_neighbours_and_a_lasting_jump_is_none(spark):
+    quotes = [("S", january(day), price, ARRIVED) for day, price in enumerate([10, 1000, 11, 0, 12, 100, 101], 1)]
+    spikes = market_data.price_spikes(feed_frame(spark, SECURITY_PRICES, quotes), factor=5)
+    assert rows_of(spikes, "market_price") == [(0,), (1000,)]
+
+
 def test_gaps_name_their_reasons(spark, data):
     assert rows_of(valuation.valuation_gaps(spark, data), "transaction_id", "reason") == [
         (1, "unsupported_currency"),
@@ -105,7 +133,9 @@ def test_asof_price_on_quote_days_equals_a_join_with_the_filled_prices(spark):
     prices, trades = feeds.read(SECURITY_PRICES), feeds.read(BOOK_TRANSACTIONS).select("security_id", "trade_date")
     quotes, days = market_data.average_quotes(prices), market_data.quote_days(prices)
     filled = market_data.fill_prices(prices).withColumnRenamed("price_date", "trade_date")
-    assert_same_table(market_data.with_market_price(trades, quotes, "trade_date", days), trades.join(filled, trades.columns, "left"))
+    assert_same_table(
+        market_data.with_market_price(trades, quotes, "trade_date", days), trades.join(filled, trades.columns, "left")
+    )
 
 
 def test_filling_filled_rates_changes_nothing(spark, data):

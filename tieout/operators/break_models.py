@@ -64,13 +64,14 @@ def clearance_examples(history: DataFrame, days: Sequence[date]) -> DataFrame:
             F.max("mv_diff").alias("mv_diff"),
         )
     )
-    by_day, day_no = Window.partitionBy(*HOLDING).orderBy("day_no"), F.col("day_no")
+    day_no, units_diff = F.col("day_no"), F.col("units_diff")
+    by_day = Window.partitionBy(*HOLDING).orderBy(day_no)
     continues = F.lag("day_no").over(by_day).eqNullSafe(day_no - 1)
     breaks = with_calendar(holding_days.where("broken"), days).withColumns(
         {
             "age": day_no - F.max(F.when(~continues, day_no)).over(by_day),
             "earlier_breaks": F.row_number().over(by_day) - 1,
-            "is_stuck": continues & (F.col("units_diff") > 0) & (F.lag("units_diff").over(by_day) == F.col("units_diff")),
+            "is_stuck": continues & (units_diff > 0) & (F.lag(units_diff).over(by_day) == units_diff),
             "cleared": F.when(F.col("next_day").isNotNull(), ~F.lead("day_no").over(by_day).eqNullSafe(day_no + 1)),
         }
     )
@@ -85,10 +86,15 @@ def train_clearance_model(examples: DataFrame) -> LogisticRegressionModel:
 
     One featureless example of each outcome is added, so that without any others the model says 0.5.
     """
-    neutral = examples.sparkSession.range(0, 2, 1, 1).select(F.col("id") == 0, F.array_repeat(F.lit(0.0), len(_features())))
-    training = examples.where("cleared is not null").select("cleared", "features").union(neutral)
-    labelled = training.select(F.col("cleared").cast("double").alias("label"), array_to_vector("features").alias("features"))
-    return LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(labelled)
+    both_outcomes = examples.sparkSession.range(2, numPartitions=1)
+    neutral = both_outcomes.select(F.col("id") == 0, F.array_repeat(F.lit(0.0), len(_features())))
+    training = (
+        examples.where("cleared is not null")
+        .select("cleared", "features")
+        .union(neutral)
+        .select(F.col("cleared").cast("double").alias("label"), array_to_vector("features").alias("features"))
+    )
+    return LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(training)
 
 
 def with_clear_probability(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:

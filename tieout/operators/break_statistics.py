@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tieout.operators.positions import is_break
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_SKETCH_GROUPS = 64
 
 
 def size_quantiles(history: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -24,12 +25,17 @@ def frequent_securities(history: DataFrame, share: float = 0.001) -> DataFrame:
     """The securities behind at least ``share`` of all breaks, and none behind less than half of that.
 
     A frequent-items sketch of ``10 / share`` entries errs by less than a quarter of the share, so
-    cutting its estimates at three quarters of the share keeps both promises.
+    cutting its estimates at three quarters of the share keeps both promises. The tasks' sketches are
+    merged in two steps, so that no single task receives them all.
     """
-    top = F.call_function("approx_top_k", F.col("security_id"), F.lit(int(2 / share)), F.lit(int(10 / share)))
+    entries, most_reported = int(10 / share), int(2 / share)
     return (
         history.where(is_break() & F.col("security_id").isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("total_breaks"))
-        .select(F.inline("top").alias("security_id", "breaks"), "total_breaks")
+        .withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k_accumulate(security_id, {entries}) as sketch"), F.count("*").alias("breaks"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {entries}) as sketch"), F.sum("breaks").alias("total_breaks"))
+        .where("total_breaks > 0")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) as (security_id, breaks)", "total_breaks")
         .where(F.col("breaks") >= F.col("total_breaks") * share * 0.75)
     )

@@ -34,7 +34,11 @@ def list_entities(pages: DataFrame) -> DataFrame:
         .agg(F.min_by("entries", "reply_id").alias("entries"))
         .select("entity_level", "page_offset", F.posexplode("entries").alias("place", "entry"))
         .selectExpr(
-            "entity_level", "page_offset", "place + 1 as page_place", "entry.firm_provided_key as entity_key", "entry.entity_id"
+            "entity_level",
+            "page_offset",
+            "place + 1 as page_place",
+            "entry.firm_provided_key as entity_key",
+            "entry.entity_id",
         )
     )
 
@@ -84,7 +88,7 @@ def with_outcome(entities: DataFrame, final_replies: DataFrame) -> DataFrame:
         "empty": body.isNull() | F.trim(body).isin("", "{}"),
         "unreadable": parse_report(body).isNull(),
     }
-    judged = spread(final_replies, "reply_id").withColumn("outcome", first_that_applies(outcomes, "ok"))
+    judged = spread(final_replies, "entity_id").withColumn("outcome", first_that_applies(outcomes, "ok"))
     return lookup(entities, judged, SERVICE_ID).select(
         *LISTED_ENTITY,
         or_zero("tries").alias("tries"),

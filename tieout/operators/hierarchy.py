@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import lookup
+from tieout.operators.joins import lookup, lookup_all
 
 HIERARCHY_COLUMNS = ["account_id", "account_name", "custodian", "client_id", "household_id"]
 
 
-def _link(accounts: DataFrame, clients: DataFrame) -> DataFrame:
+def _link(accounts: DataFrame, clients: DataFrame, join: Callable[..., DataFrame] = lookup) -> DataFrame:
     named = accounts.withColumnsRenamed({"account_code": "account_id", "custodian_name": "custodian"})
-    return lookup(named, clients.withColumn("client_code", F.col("client_id")), ["client_code"], nulls_match=True)
+    return join(named, clients.withColumn("client_code", F.col("client_id")), ["client_code"], nulls_match=True)
 
 
 def build_hierarchy(accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """Each account row with each row of its client. Repeated master rows stay, and multiply."""
     accounts = accounts.select("account_code", "account_name", "custodian_name", "client_code")
-    return _link(accounts, clients.select("client_id", "household_id")).select(*HIERARCHY_COLUMNS)
+    return _link(accounts, clients.select("client_id", "household_id"), lookup_all).select(*HIERARCHY_COLUMNS)
 
 
 def weighted_hierarchy(accounts: DataFrame, clients: DataFrame) -> DataFrame:

@@ -53,6 +53,15 @@ def drop_matching(rows: DataFrame, known: DataFrame, keys: Sequence[str], nulls_
     return lookup(rows, known.select(*keys).distinct(), keys, "left_anti", nulls_match)
 
 
+def lookup_all(facts: DataFrame, partners: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
+    """A left join for partners of which one key may have very many.
+
+    Spark can split only the left side of a left join, but either side of an inner one.
+    """
+    matched = lookup(facts, partners, keys, "inner", nulls_match)
+    return matched.unionByName(drop_matching(facts, partners, keys, nulls_match), allowMissingColumns=True)
+
+
 def hot_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int | None = None
 ) -> DataFrame | None:

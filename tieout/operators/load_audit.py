@@ -100,9 +100,9 @@ def main_leg_loads(book_transactions: DataFrame) -> DataFrame:
 
 def _match_keys(guid: Column, spellings: list[Column], account: Column, security: Column) -> Column:
     """All ``(rule, key)`` under which a transaction can be found; a key is null if a part of it is."""
-    trade = [account, security, F.col("trade_date"), F.abs("amount")]
-    whole_trade = F.when(all_of(part.isNotNull() for part in trade), F.to_json(F.array([p.cast("string") for p in trade])))
-    keys = [("other_day", guid), *[("spelling", fold_spelling(text)) for text in spellings], ("same_trade", whole_trade)]
+    parts = [account, security, F.col("trade_date").cast("string"), F.abs("amount").cast("string")]
+    trade = F.when(all_of(part.isNotNull() for part in parts), F.to_json(F.array(parts)))
+    keys = [("other_day", guid), *[("spelling", fold_spelling(text)) for text in spellings], ("same_trade", trade)]
     return F.array_distinct(F.array([F.struct(F.lit(rule).alias("rule"), key.alias("key")) for rule, key in keys]))
 
 

@@ -19,7 +19,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str, accuracy: in
     """
     values = rows.select(*keys, F.col(column).alias("value")).where("value is not null")
     margin = min(2 / accuracy, 0.5)
-    brackets = values.groupBy(*keys).agg(F.percentile_approx("value", [0.5 - margin, 0.5 + margin], accuracy).alias("ends"))
+    ends = F.percentile_approx("value", [0.5 - margin, 0.5 + margin], accuracy)
+    brackets = values.groupBy(*keys).agg(ends.alias("ends"))
     clamped = F.least(F.greatest("value", F.col("ends")[0]), F.col("ends")[1])
     group = Window.partitionBy(*keys)
     ranked = (

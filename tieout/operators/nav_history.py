@@ -92,7 +92,9 @@ def check_against_accounts(clean: DataFrame, hierarchy: DataFrame, limit: float
         .dropna()
         .distinct()
     )
-    accounts = valued.where("entity_level = 'accounts'").drop("entity_level").withColumnRenamed("entity_key", "account_id")
+    accounts = valued.where("entity_level = 'accounts'").selectExpr(
+        "environment", "entity_key as account_id", "nav_date", "value"
+    )
     sums = (
         lookup(accounts, members, ["account_id"], "inner")
         .groupBy(*NAV_KEY)

@@ -263,7 +263,9 @@ def _sheet_layout() -> Column:
         title = F.coalesce(category["category_name"], category["category_id"])
         levels = F.sequence(F.lit(1), _name_levels(F.col("nodes")))
         per_level = F.transform(levels, lambda level: column(level, F.concat_ws(" ", title, level.cast("string"))))
-        return F.when(category["category_id"] == _NAME_CATEGORY, per_level).otherwise(F.array(column(F.lit(None), title)))
+        return F.when(category["category_id"] == _NAME_CATEGORY, per_level).otherwise(
+            F.array(column(F.lit(None), title))
+        )
 
     return F.flatten(F.transform(_display_columns(), columns_of))
 

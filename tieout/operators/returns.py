@@ -23,7 +23,8 @@ def linked_return_gap(clean: DataFrame, base: str, target: str) -> DataFrame:
     def return_in(environment: str) -> Column:
         return F.max(F.when(F.col("environment") == environment, F.col("total_return")))
 
-    so_far = Window.partitionBy("entity_key", "entity_level").orderBy("nav_date").rowsBetween(Window.unboundedPreceding, 0)
+    by_date = Window.partitionBy("entity_key", "entity_level").orderBy("nav_date")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     agrees = within_tolerance(F.col("target") - F.col("base"), VERSION_TOLERANCE_EXCEPTIONS["total_return"])
     return (
         clean.where(F.col("environment").isin(base, target))
@@ -53,8 +54,10 @@ def money_weighted_return(clean: DataFrame) -> DataFrame:
         return F.struct(amount.alias("amount"), (F.datediff(last["nav_date"], month["nav_date"]) / 365).alias("years"))
 
     def sign_of_surplus(rate: Column) -> Column:
-        grown = F.aggregate("payments", F.lit(0.0), lambda total, paid: total + paid["amount"] * F.pow(1 + rate, paid["years"]))
-        return F.signum(grown - F.col("closing_value"))
+        def add_grown(total: Column, paid: Column) -> Column:
+            return total + paid["amount"] * F.pow(1 + rate, paid["years"])
+
+        return F.signum(F.aggregate("payments", F.lit(0.0), add_grown) - F.col("closing_value"))
 
     def narrow(low: Column, step: Column) -> Column:
         return F.when(sign_of_surplus(low + step) == F.col("sign_at_lowest"), low + step).otherwise(low)

@@ -11,7 +11,7 @@ from tieout.functions.logic import all_of, any_of, first_that_applies
 from tieout.functions.numbers import abs_diff, or_zero, within_tolerance
 from tieout.functions.securities import NON_MARKETABLE, classify_security
 from tieout.operators.hierarchy import HIERARCHY_COLUMNS
-from tieout.operators.joins import lookup
+from tieout.operators.joins import lookup, lookup_all
 from tieout.storage.scratch import materialize
 
 SUMMARY_METRICS = ("units", "price", "mv")
@@ -76,7 +76,7 @@ def summarize_by_category(
     """The counts per account and security category, once for each of the account's hierarchy rows."""
     counts = count_breaks(recon, ["account_id", "category"], metrics).replace(_CATEGORY_LABELS, subset="category")
     grid = complete_grid(materialize(counts), count_columns(metrics))
-    return lookup(grid, hierarchy, ["account_id"]).select(*HIERARCHY_COLUMNS, "category", *count_columns(metrics))
+    return lookup_all(grid, hierarchy, ["account_id"]).select(*HIERARCHY_COLUMNS, "category", *count_columns(metrics))
 
 
 def _counts_in_hierarchy(recon: DataFrame, hierarchy: DataFrame, metrics: Sequence[str]) -> DataFrame:

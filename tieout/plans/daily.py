@@ -15,13 +15,7 @@ from tieout.operators import positions
 from tieout.operators.positions import HOLDING
 from tieout.settings import DEFAULT_RULES, HISTORY_SINCE, ReconRules
 from tieout.sources.feeds import Data, Feeds
-from tieout.sources.schemas import (
-    BOOK_POSITIONS,
-    CUSTODIAN_LOTS,
-    CUSTODIAN_SECURITIES,
-    CUSTODIAN_TRANSACTIONS,
-    FeedSchema,
-)
+from tieout.sources.schemas import BOOK_POSITIONS, CUSTODIAN_LOTS, CUSTODIAN_SECURITIES, CUSTODIAN_TRANSACTIONS
 from tieout.storage.reports import Report, ReportFolder
 from tieout.storage.scratch import materialize
 from tieout.storage.tables import empty_frame
@@ -52,8 +46,9 @@ def run_day(feeds: Feeds, day: date | None) -> date:
     return day or max(feeds.days(CUSTODIAN_LOTS), default=date.today())
 
 
-def previous_day(feeds: Feeds, day: date) -> date | None:
-    return max((earlier for earlier in feeds.days(CUSTODIAN_LOTS) if earlier < day), default=None)
+def _with_previous_day(feeds: Feeds, day: date) -> list[date]:
+    earlier = [each for each in feeds.days(CUSTODIAN_LOTS) if each < day]
+    return [*earlier[-1:], day]
 
 
 def reconcile_days(feeds: Feeds, days: Sequence[date], rules: ReconRules) -> DataFrame:
@@ -65,7 +60,7 @@ def reconcile_day(feeds: Feeds, day: date | None, rules: ReconRules) -> DataFram
     return reconcile_days(feeds, [run_day(feeds, day)], rules).drop("snapshot_date")
 
 
-def _of_day(rows: DataFrame, day: date | None) -> DataFrame:
+def _of_day(rows: DataFrame, day: date) -> DataFrame:
     return rows.where(F.col("snapshot_date") == day).drop("snapshot_date")
 
 
@@ -112,7 +107,7 @@ def position_breaks(
 
 def saved_break_delta(feeds: Feeds, output: ReportFolder, day: date, rules: ReconRules) -> DataFrame:
     """The delta between the two latest saved break reports up to ``day``, issuing them if they are missing."""
-    missing = [wanted for wanted in (previous_day(feeds, day), day) if wanted and not output.locate(BREAKS_ONLY, wanted)]
+    missing = [each for each in _with_previous_day(feeds, day) if not output.locate(BREAKS_ONLY, each)]
     if missing:
         breaks = materialize(positions.position_breaks(reconcile_days(feeds, missing, rules)))
         run_together(feeds.spark, [partial(output.write, BREAKS_ONLY, _of_day(breaks, each), each) for each in missing])
@@ -145,15 +140,9 @@ def break_delta(
     return delta
 
 
-def _drill_down(
-    feeds: Feeds, feed: FeedSchema, report: Report, day: date | None, since: date, rules: ReconRules, output: ReportFolder
-) -> DataFrame:
-    day = run_day(feeds, day)
-    days = [each for each in (previous_day(feeds, day), day) if each]
-    newly_broken = positions.newly_broken_holdings(reconcile_days(feeds, days, rules), day)
-    security_column = report.order[1]
-    rows = positions.break_drilldown(newly_broken, feeds.since(feed, since), security_column, rules.cash_id)
-    return output.publish(report, rows, day)
+def _drill_down(feeds: Feeds, history: DataFrame, security_column: str, day: date, rules: ReconRules) -> DataFrame:
+    newly_broken = positions.newly_broken_holdings(reconcile_days(feeds, _with_previous_day(feeds, day), rules), day)
+    return positions.break_drilldown(newly_broken, history, security_column, rules.cash_id)
 
 
 def new_break_transactions(
@@ -167,8 +156,10 @@ def new_break_transactions(
 ) -> DataFrame:
     """Pull the custodian's raw transactions for the holdings that broke today, to see what was booked."""
     report = Report("new_break_transactions", ["account_code", "security_id1", "source"], CUSTODIAN_TRANSACTIONS.titles)
-    feeds, output = Feeds.of(spark, data), ReportFolder(spark, output_dir)
-    return _drill_down(feeds, CUSTODIAN_TRANSACTIONS, report, day, history_since, rules, output)
+    feeds = Feeds.of(spark, data)
+    day = run_day(feeds, day)
+    rows = _drill_down(feeds, feeds.since(CUSTODIAN_TRANSACTIONS, history_since), "security_id1", day, rules)
+    return ReportFolder(spark, output_dir).publish(report, rows, day)
 
 
 def new_break_positions(
@@ -182,8 +173,10 @@ def new_break_positions(
 ) -> DataFrame:
     """Pull the custodian's raw lots for the holdings that broke today, to see when they changed."""
     report = Report("new_break_positions", ["account_code", "security_id", "source"], CUSTODIAN_LOTS.titles)
-    feeds, output = Feeds.of(spark, data), ReportFolder(spark, output_dir)
-    return _drill_down(feeds, CUSTODIAN_LOTS, report, day, history_since, rules, output)
+    feeds = Feeds.of(spark, data)
+    day = run_day(feeds, day)
+    rows = _drill_down(feeds, feeds.since(CUSTODIAN_LOTS, history_since), "security_id", day, rules)
+    return ReportFolder(spark, output_dir).publish(report, rows, day)
 
 
 def break_history_matrix(

@@ -1,4 +1,8 @@
-"""Jobs over all stored days: the reconciliation history, and how its breaks develop."""
+"""Jobs over all stored days: the reconciliation history, and how its breaks develop.
+
+Given a profile with an output folder, these jobs share the history table there, so each day is
+reconciled only once. Given a bare folder of feeds, they reconcile all days on the fly.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,7 @@ from tieout.operators import break_models, break_statistics, break_trends
 from tieout.operators.hierarchy import account_custodians
 from tieout.operators.positions import RECON
 from tieout.plans.daily import reconcile_days
-from tieout.settings import DEFAULT_RULES, ReconRules
+from tieout.settings import DEFAULT_RULES, Profile, ReconRules
 from tieout.sources.feeds import Data, Feeds
 from tieout.sources.schemas import CUSTODIAN_ACCOUNTS, CUSTODIAN_LOTS
 from tieout.storage.reports import ReportFolder
@@ -23,6 +27,8 @@ from tieout.storage.tables import PartitionedTable, Revisions
 def _all_days(spark: SparkSession, data: Data, rules: ReconRules) -> tuple[DataFrame, list[date]]:
     feeds = Feeds.of(spark, data)
     days = feeds.days(CUSTODIAN_LOTS)
+    if isinstance(data, Profile) and data.output_dir and rules == data.rules:
+        return reconcile_backfill(spark, feeds, rules=rules, output_dir=data.output_dir), days
     return reconcile_days(feeds, days, rules), days
 
 
@@ -64,9 +70,8 @@ def break_aging(
     rules: ReconRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Count each custodian's open breaks by how many days they have been open, to show what needs escalating."""
-    feeds = Feeds.of(spark, data)
-    custodians = account_custodians(feeds.latest(CUSTODIAN_ACCOUNTS))
-    return break_trends.break_aging(break_episodes(spark, feeds, rules=rules), custodians, band_starts)
+    custodians = account_custodians(Feeds.of(spark, data).latest(CUSTODIAN_ACCOUNTS))
+    return break_trends.break_aging(break_episodes(spark, data, rules=rules), custodians, band_starts)
 
 
 def break_trend(spark: SparkSession, data: Data, *, rules: ReconRules = DEFAULT_RULES) -> DataFrame:

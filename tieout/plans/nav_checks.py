@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.concurrency import run_together
 from tieout.operators import nav_history, returns
 from tieout.operators.hierarchy import weighted_hierarchy
 from tieout.operators.nav_history import COMBINED_FILE_TAG
@@ -18,7 +16,6 @@ from tieout.sources.nav_files import NavFolder
 from tieout.sources.schemas import NAV_HISTORY
 from tieout.storage.reports import Report, ReportFolder
 from tieout.storage.scratch import materialize
-from tieout.storage.tables import save_table
 
 COMBINED_NAV = Report(
     f"{COMBINED_FILE_TAG}_nav",
@@ -52,7 +49,7 @@ def clean_nav_history(spark: SparkSession, data: Data, *, output_dir: str | None
     nav, output = Feeds.of(spark, data).read(NAV_HISTORY), ReportFolder(spark, output_dir)
     verdicts = materialize(nav_history.nav_verdicts(nav))
     tables = {"clean_nav": nav_history.trusted_nav(verdicts), "rejected_nav": nav_history.rejected_nav(nav, verdicts)}
-    clean, _ = run_together(spark, [partial(save_table, rows, output.path(name)) for name, rows in tables.items()])
+    clean, _ = output.save_tables(tables)
     return clean
 
 

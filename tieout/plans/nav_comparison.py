@@ -28,11 +28,12 @@ def write_per_level(
     """Write ``<name>_<level>`` for each level. The usual three get a report even if it is only a header."""
     levels = {*LEVELS, *[level for (level,) in rows.select("entity_level").distinct().collect()]}
 
-    def report(level: str) -> Report:
+    def report_on(level: str) -> tuple[Report, DataFrame]:
         key_titles = {"entity_key": LEVEL_ID_TITLES.get(level, "Entity ID"), "nav_date": "Date"}
-        return Report.named_after(name, level, order=order, titles={**titles, **key_titles})
+        report = Report.named_after(name, level, order=order, titles={**titles, **key_titles})
+        return report, rows.where(F.col("entity_level") == level).drop("entity_level")
 
-    output.write_all((report(level), rows.where(F.col("entity_level") == level).drop("entity_level")) for level in levels)
+    output.write_all(map(report_on, levels))
 
 
 def _skipped_and_rows(feeds: Feeds, base: str, target: str, output: ReportFolder) -> tuple[DataFrame, DataFrame]:
@@ -129,7 +130,9 @@ def _version_comparison(spark: SparkSession, data: Data, base: str, target: str)
     return nav_comparison.compare_versions(environment_rows(nav, base), environment_rows(nav, target))
 
 
-def _publish_versions(output: ReportFolder, name: str, rows: DataFrame, base_label: str, target_label: str) -> DataFrame:
+def _publish_versions(
+    output: ReportFolder, name: str, rows: DataFrame, base_label: str, target_label: str
+) -> DataFrame:
     labels = {"base": base_label, "target": target_label, "diff": "Diff", "reconciled": "Reconciled"}
     titles = {
         f"{measure}_{part}": f"{NAV_MEASURE_TITLES.get(measure, measure)} - {label}"

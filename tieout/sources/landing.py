@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.concurrency import run_together
+from tieout.functions.text import quoted
 from tieout.sources.feeds import LandedFeed
 from tieout.sources.schemas import BOOK_POSITIONS, CUSTODIAN_FEEDS
 
@@ -41,11 +42,11 @@ class LandingStore:
         def count(feed: str) -> DataFrame:
             rows = self.table(feed).read()
             return (
-                rows.groupBy(*rows.columns)
+                rows.groupBy(*map(quoted, rows.columns))
                 .count()
                 .groupBy("snapshot_date")
                 .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
                 .select(F.lit(self.client).alias("client"), F.lit(feed).alias("feed"), "*")
             )
 
-        return reduce(DataFrame.unionByName, map(count, _DAILY_FEEDS))
+        return reduce(DataFrame.union, run_together(self.spark, [partial(count, feed) for feed in _DAILY_FEEDS]))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.errors import FeedError
@@ -26,6 +27,9 @@ NAV_ENDPOINT = "nav-history"
 MAX_TRIES = 101
 NOT_READY = 202
 
+# Bodies can be large, so a task hands them back to Spark a few at a time.
+_BODIES_IN_MEMORY = 64
+
 # Sends (endpoint, entity level, request JSON) and returns (HTTP status, body).
 Transport = Callable[[str, str, str], tuple[int, str | None]]
 
@@ -58,10 +62,13 @@ class RecordedService:
             .withColumn("try_no", F.row_number().over(Window.partitionBy(*SERVICE_ID).orderBy("reply_id")))
             .where(F.col("try_no") <= self.max_tries)
         )
-        try_no, reply_id = (
-            F.coalesce(F.min(F.when(F.col("is_answer"), F.col(column))), F.max(column)) for column in ("try_no", "reply_id")
+
+        def of_last_try(column: str) -> Column:
+            return F.coalesce(F.min(F.when(F.col("is_answer"), F.col(column))), F.max(column))
+
+        last_tries = tries.groupBy(*SERVICE_ID).agg(
+            of_last_try("try_no").alias("tries"), of_last_try("reply_id").alias("reply_id")
         )
-        last_tries = tries.groupBy(*SERVICE_ID).agg(try_no.alias("tries"), reply_id.alias("reply_id"))
         requested = keep_matching(last_tries, requests, SERVICE_ID)
         return replies.select("reply_id", "http_status", "response_json").join(requested, "reply_id")
 
@@ -88,28 +95,22 @@ class LiveService:
 
     def listing_pages(self) -> DataFrame:
         """Fetch each level's first page, then all further ones at once, until the count stops rising."""
-        waves, ends = [], dict.fromkeys(self.levels, 0)
-        counts = dict.fromkeys(self.levels, 1)
-        while missing := {level: count for level, count in counts.items() if count > ends[level]}:
-            waves.append(materialize(self._send(LISTING_ENDPOINT, self._page_requests(ends, missing))))
-            ends |= {level: -(-count // self.page_size) * self.page_size for level, count in missing.items()}
+        waves = []
+        next_offsets, counts = dict.fromkeys(self.levels, 0), dict.fromkeys(self.levels, 1)
+        while unfinished := [level for level, count in counts.items() if count > next_offsets[level]]:
+            offsets = {level: range(next_offsets[level], counts[level], self.page_size) for level in unfinished}
+            requests = reduce(DataFrame.union, starmap(self._page_requests, offsets.items()))
+            waves.append(materialize(self._send(LISTING_ENDPOINT, requests)))
+            next_offsets |= {level: fetched[-1] + self.page_size for level, fetched in offsets.items()}
             counts = self._listed_counts(waves[-1])
-        pages = waves.pop()
-        for wave in waves:
-            pages = pages.unionByName(wave)
-        return pages
-
-    def _page_requests(self, starts: dict[str, int], counts: dict[str, int]) -> DataFrame:
-        spans = json.dumps([{"entity_level": level, "first": starts[level], "last": count - 1} for level, count in counts.items()])
-        return (
-            self.spark.range(1)
-            .select(F.inline(F.from_json(F.lit(spans), "array<struct<entity_level: string, first: bigint, last: bigint>>")))
-            .withColumn("offset", F.explode(F.sequence("first", "last", F.lit(self.page_size))))
-            .select(
-                "entity_level",
-                F.lit(None).cast("string").alias("entity_id"),
-                F.to_json(F.struct(F.lit(self.page_size).alias("limit"), "offset")).alias("request_json"),
-            )
+        return reduce(DataFrame.union, waves)
+
+    def _page_requests(self, level: str, offsets: range) -> DataFrame:
+        page = F.struct(F.lit(self.page_size).alias("limit"), F.col("id").alias("offset"))
+        return self.spark.range(offsets.start, offsets.stop, offsets.step).select(
+            F.lit(level).alias("entity_level"),
+            F.lit(None).cast("string").alias("entity_id"),
+            F.to_json(page).alias("request_json"),
         )
 
     @staticmethod
@@ -142,18 +143,15 @@ class LiveService:
 
         def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                # Bodies can be large, so they are handed back a few at a time.
-                for start in range(0, len(batch), 64):
-                    asked = batch.iloc[start : start + 64]
-                    tries, statuses, bodies = zip(*map(ask, asked["entity_level"], asked["request_json"]))
-                    yield asked.assign(tries=tries, http_status=pd.array(statuses, "Int32"), response_json=bodies)
+                for start in range(0, len(batch), _BODIES_IN_MEMORY):
+                    some = batch.iloc[start : start + _BODIES_IN_MEMORY]
+                    tries, statuses, bodies = zip(*map(ask, some["entity_level"], some["request_json"]))
+                    yield some.assign(tries=tries, http_status=pd.array(statuses, "Int32"), response_json=bodies)
 
+        asked = "entity_level string, entity_id string, request_json string"
         return (
             requests.select("entity_level", "entity_id", "request_json")
             .repartition(self.connections, "entity_level", "request_json")
-            .mapInPandas(
-                ask_all,
-                "entity_level string, entity_id string, request_json string, tries int, http_status int, response_json string",
-            )
+            .mapInPandas(ask_all, f"{asked}, tries int, http_status int, response_json string")
             .withColumn("reply_id", F.xxhash64("entity_level", "request_json", "response_json"))
         )

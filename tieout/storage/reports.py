@@ -19,7 +19,7 @@ from tieout.concurrency import run_together
 from tieout.errors import FeedError
 from tieout.storage import files
 from tieout.storage.scratch import materialize, new_folder
-from tieout.storage.tables import Revisions
+from tieout.storage.tables import Revisions, save_table
 
 # Standard CSV, in which a quote is doubled, with text and time written exactly as they are.
 CSV_DIALECT = {
@@ -97,6 +97,10 @@ class ReportFolder:
             by_day = report.lay_out(rows.withColumn("day", F.col(day_column)), first_by=["day"])
             by_day.write.options(**CSV_WRITE_OPTIONS).partitionBy("day").csv(path)
 
+    def save_tables(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Store each result as a Parquet table of that name, and return them as stored."""
+        return run_together(self.spark, [partial(save_table, rows, self.path(name)) for name, rows in tables.items()])
+
     def _withdraw(self, report: Report, day: date | None) -> None:
         """Supersede an earlier issue, if there is one, whose findings no longer hold."""
         issues = self._issues(report, day)

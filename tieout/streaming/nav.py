@@ -51,7 +51,8 @@ class NavHistories(StreamJob):
     @staticmethod
     def _keep_newest(reports: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct("received_at", "reply_id", "nav_rows"), F.struct("received_at", "reply_id"))
-        return reports.groupBy(*SERVICE_ID, "bucket").agg(newest.alias("newest")).select(*SERVICE_ID, "newest.*", "bucket")
+        entity = [*SERVICE_ID, "bucket"]
+        return reports.groupBy(*entity).agg(newest.alias("newest")).select(*entity, "newest.*")
 
     def history(self) -> DataFrame:
         return self._histories.read().select("entity_level", "entity_id", "reply_id", F.inline("nav_rows"))
