@@ -1,13 +1,17 @@
 """Streaming jobs fed by hand, with every batch applied twice as after a crash."""
 
 import json
+import shutil
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import feed_frame, feed_table, rows_of, write_feeds
+from tests.odd_feeds import OddFeeds
+from tests.support import assert_same_table, feed_frame, feed_table, rows_of, write_feeds
+from tieout.plans.catalog import JOBS
 from tieout.sources.schemas import (
     BOOK_TRANSACTIONS,
     CUSTODIAN_LOTS,
@@ -163,3 +167,14 @@ def test_newest_report_replaces_a_history_even_with_nothing(spark, out):
     job = feed_each_twice(NavHistories(spark, out), SERVICE_REPLIES, first, second)
     assert rows_of(job.history(), "entity_id", "reply_id", "gain") == [("shrinks", 4, 4)]
     assert rows_of(job.quarantine(), "reply_id") == [(3,), (6,)]
+
+
+@pytest.mark.parametrize("job", [job for name, job in JOBS.items() if name.startswith("stream_")])
+def test_entry_point_drains_its_inbox_and_a_second_run_changes_nothing(spark, tmp_path, out, job):
+    data = Path(write_feeds(tmp_path / "feeds", **OddFeeds(seed=1).feeds()))
+    for file in data.glob("*.parquet"):
+        (data / "inbox" / file.stem).mkdir(parents=True)
+        shutil.copy(file, data / "inbox" / file.stem)
+    first = job(spark, str(data), output_dir=out)
+    assert not first.isEmpty()
+    assert_same_table(job(spark, str(data), output_dir=out), first)

@@ -1,4 +1,4 @@
-"""All batch jobs by name."""
+"""All jobs by name."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from tieout.plans import (
     nav_download,
     nested_reports,
     overnight,
+    streams,
     summaries,
     triage,
     valuation,
@@ -106,6 +107,14 @@ _JOBS = (
     nested_reports.holdings_report_table,
     nested_reports.report_subtotal_check,
     nested_reports.export_wide_reports,
+    streams.stream_land_lots,
+    streams.stream_break_register,
+    streams.stream_dedupe_transactions,
+    streams.stream_late_transactions,
+    streams.stream_load_audit,
+    streams.stream_latest_prices,
+    streams.stream_value_transfers,
+    streams.stream_nav_replies,
 )
 
 JOBS = {job.__name__: job for job in _JOBS}

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These can be set only as a session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Cash and omnibus accounts are always hot: split their joins even if that costs a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job here compiles a few hundred classes, which the default cache of 100 keeps evicting.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster, spark-submit or the caller says otherwise.
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Cash and omnibus accounts are always hot: split their joins even if that costs a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # De-duplication state is never expired, so it must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,6 +29,10 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(app_name: str = "tieout", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session; ``settings`` win over the recommended ones."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    """Start or reuse a session; ``settings`` win over all others."""
+    spark = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.conf.getAll
+    for key, value in _DEFAULT_SETTINGS.items():
+        if key not in chosen:
+            spark.conf.set(key, value)
+    return spark

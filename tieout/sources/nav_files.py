@@ -49,18 +49,24 @@ class NavFolder:
 
     def rows(self, strict: bool = True) -> DataFrame:
         """All rows as a NAV history. An unreadable date or number is an error if ``strict``, else null."""
-        rows = self._typed_rows()
-        if strict:
-            rows = rows.where(F.assert_true("is_readable", F.concat(F.lit("Unreadable value in "), "file")).isNull())
+        otherwise = "raise_error('Unreadable value in ' || file)" if strict else "null"
+        typed = [
+            f"coalesce(try_cast({name} as {data_type}), if({name} is null, null, {otherwise})) as {name}"
+            for name, data_type in self._fields.items()
+        ]
         numbers = {name: nan_to_null(name) for name, data_type in self._fields.items() if data_type == "double"}
-        return rows.select(*_PATH_COLUMNS, "file_header", *self._fields).withColumns(numbers)
+        return self._texts().selectExpr(*_PATH_COLUMNS, "file_header", *typed).withColumns(numbers)
 
     def files(self) -> DataFrame:
         """Each file, also one with just a header, with its ``row_count`` and whether it ``is_readable``."""
+        is_readable = " and ".join(
+            f"({name} is null or try_cast({name} as {data_type}) is not null)"
+            for name, data_type in self._fields.items()
+        )
         contents = (
-            self._typed_rows()
+            self._texts()
             .groupBy("file")
-            .agg(F.count("*").alias("row_count"), F.bool_and("is_readable").alias("is_readable"))
+            .agg(F.count("*").alias("row_count"), F.bool_and(F.expr(is_readable)).alias("is_readable"))
         )
         listed = self._headers.select("file", *_PATH_COLUMNS, "file_header").join(contents, "file", "left")
         return listed.fillna({"row_count": 0, "is_readable": True}).drop("file")
@@ -81,12 +87,12 @@ class NavFolder:
         return rows.withColumn("file", F.col("_metadata.file_path"))
 
     def _place_of(self, name: str) -> Column:
-        """Where a field stands among a header's ``names``, counted from 0; null if it does not."""
+        """Where a field stands among a header's ``names``, counted from 1; null if it does not."""
         spelled = F.transform("names", lambda title: F.replace(F.lower(title), F.lit(" "), F.lit("_")))
         title = {**NAV_HISTORY.titles, **self.titles}.get(name)
         places = [F.array_position("names", each) for each in ([title] if title else _ID_TITLES)]
         found = F.array_remove(F.array(*places, F.array_position(spelled, name)), 0)
-        return (F.get(found, 0) - 1).cast("int")
+        return F.get(found, 0).cast("int")
 
     @cached_property
     def _headers(self) -> DataFrame:
@@ -109,13 +115,11 @@ class NavFolder:
             )
         )
 
-    def _typed_rows(self) -> DataFrame:
-        """Each data row with its file's columns, its typed fields, and whether all of them could be read."""
+    def _texts(self) -> DataFrame:
+        """Each data row with its file's columns and its fields, still as text."""
         width = self._headers.agg(F.max("width")).first()[0] or 1
         positions = [f"field_{place}" for place in range(width)]
         reader = self.spark.read.format("csv").schema(", ".join(f"{name} string" for name in positions))
         rows = lookup(self._scan(reader.options(**CSV_DIALECT, multiLine=True)), self._headers, ["file"], "inner")
-        texts = {name: f"elt(place_of_{name} + 1, {', '.join(positions)})" for name in self._fields}
-        typed = {name: F.expr(f"try_cast({texts[name]} as {data_type})") for name, data_type in self._fields.items()}
-        is_readable = " and ".join(f"({name} is not null or {text} is null)" for name, text in texts.items())
-        return rows.withColumns(typed).withColumn("is_readable", F.expr(is_readable))
+        by_position = ", ".join(positions)
+        return rows.selectExpr("*", *[f"elt(place_of_{name}, {by_position}) as {name}" for name in self._fields])
