@@ -48,6 +48,13 @@ def test_frequent_securities_keep_their_bounds(spark, data, recon, share):
         assert abs(breaks - counts[security]) <= threshold / 2
 
 
+@pytest.mark.parametrize(
+    "job", [history.approx_frequent_break_securities, history.cluster_break_profiles, history.predict_break_clearance]
+)
+def test_no_history_gives_no_rows(spark, tmp_path, job):
+    assert job(spark, write_feeds(tmp_path)).isEmpty()
+
+
 def test_distinct_counts_are_within_five_percent(spark, data):
     lots = run_sql("FROM custodian_lots", data).to_pandas()
 

@@ -20,7 +20,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def first_that_applies(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first true condition; a null condition does not apply."""
-    return F.coalesce(*[F.when(applies, label) for label, applies in cases.items()], F.lit(otherwise))
+    (first_label, first_applies), *others = cases.items()
+    chain = F.when(first_applies, first_label)
+    for label, applies in others:
+        chain = chain.when(applies, label)
+    return chain.otherwise(otherwise)
 
 
 def is_one_of(value: Column, *allowed: str) -> Column:

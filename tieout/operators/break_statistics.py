@@ -34,8 +34,9 @@ def frequent_securities(history: DataFrame, share: float = 0.001) -> DataFrame:
         .withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(security_id, {entries}) as sketch"), F.count("*").alias("breaks"))
+        # Without a key, a task that has no rows would have to combine no sketches, which Spark cannot.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {entries}) as sketch"), F.sum("breaks").alias("total_breaks"))
-        .where("total_breaks > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) as (security_id, breaks)", "total_breaks")
         .where(F.col("breaks") >= F.col("total_breaks") * share * 0.75)
     )

@@ -20,8 +20,9 @@ from tieout.functions.securities import (
     to_custodian_id,
 )
 from tieout.functions.text import has_text
-from tieout.operators.joins import drop_matching, hot_keys, keep_matching, lookup, pair_up
+from tieout.operators.joins import drop_matching, hot_keys, lookup, pair_up
 from tieout.settings import DEFAULT_RULES, ReconRules
+from tieout.storage.scratch import materialize
 
 HOLDING = ["account_id", "security_id"]
 METRICS = ("units", "mv", "price")
@@ -187,7 +188,8 @@ def break_drilldown(breaks: DataFrame, history: DataFrame, security_column: str,
         F.col("account_id").alias("account_code"),
         to_custodian_id(F.col("security_id"), cash_id).alias(security_column),
     )
-    rows = keep_matching(history, wanted, wanted.columns, nulls_match=True)
+    # With the size of the keys known beforehand, the history is shuffled only if they are too many to broadcast.
+    rows = lookup(history, materialize(wanted.distinct()), wanted.columns, "left_semi", nulls_match=True)
     return rows.withColumn("source", compact_date("snapshot_date")).drop("snapshot_date")
 
 
@@ -205,35 +207,29 @@ def break_history(recon: DataFrame, lots: DataFrame, days: Sequence[date], cash_
 
     Holdings whose totals are all 0 are left out, since the custodian never had them.
     """
-    metrics = ("units", "mv")
-    broken = (
+    lot_columns = {"units": "units", "mv": "mv_local"}
+    broken = materialize(
         with_known_holding(recon.where(is_break()))
         .groupBy(F.col("account_id").alias("account_code"), F.col("security_id").alias("book_id"))
-        .agg(*[F.bool_or(~F.col(f"{metric}_reconciled")).alias(f"{metric}_broken") for metric in metrics])
+        .agg(*[F.bool_or(~F.col(f"{metric}_reconciled")).alias(f"{metric}_broken") for metric in lot_columns])
         .withColumn("security_id", to_custodian_id(F.col("book_id"), cash_id))
     )
-    by_holding = (
-        lookup(lots, broken, ["account_code", "security_id"], "inner")
-        .groupBy(*broken.columns, "snapshot_date")
-        .agg(F.struct(exact_total("units").alias("units"), exact_total("mv_local").alias("mv")).alias("totals"))
-        .groupBy(*broken.columns)
-        .agg(F.map_from_entries(F.collect_list(F.struct("snapshot_date", "totals"))).alias("by_day"))
-    )
 
-    def is_shown(metric: str) -> Column:
-        return F.col(f"{metric}_broken") & F.exists(F.map_values("by_day"), lambda totals: totals[metric] != 0)
+    def held_days(metric: str) -> Column:
+        day = F.struct("snapshot_date", F.col(metric).alias("total"))
+        return F.collect_list(F.when(F.col(f"{metric}_broken") & (F.col(metric) != 0), day)).alias(metric)
 
-    totals = F.try_element_at("by_day", "snapshot_date")
+    other_days = F.array_except(F.lit(list(days)).cast("array<date>"), "held.snapshot_date")
+    zeros = F.transform(other_days, lambda day: F.struct(day.alias("snapshot_date"), F.lit(0.0).alias("total")))
     return (
-        by_holding.withColumn("metric", F.explode(F.array_compact(F.array([F.when(is_shown(m), m) for m in metrics]))))
-        .withColumn("snapshot_date", F.explode(F.lit(list(days)).cast("array<date>")))
-        .select(
-            "metric",
-            F.col("account_code").alias("account_id"),
-            F.col("book_id").alias("security_id"),
-            "snapshot_date",
-            or_zero(F.when(F.col("metric") == "units", totals["units"]).otherwise(totals["mv"])).alias("total"),
-        )
+        lookup(lots, broken, ["account_code", "security_id"], "inner")
+        .groupBy(*broken.columns, "snapshot_date")
+        .agg(*[exact_total(column).alias(metric) for metric, column in lot_columns.items()])
+        .groupBy(F.col("account_code").alias("account_id"), F.col("book_id").alias("security_id"))
+        .agg(*map(held_days, lot_columns))
+        .unpivot(HOLDING, list(lot_columns), "metric", "held")
+        .where(F.size("held") > 0)
+        .select("metric", *HOLDING, F.inline(F.concat("held", zeros)))
     )
 
 

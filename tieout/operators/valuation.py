@@ -22,6 +22,7 @@ from tieout.functions.text import has_text, quoted
 from tieout.operators.joins import lookup
 from tieout.operators.market_data import average_quotes, fill_fx_daily, quote_days, with_market_price
 from tieout.settings import DEFAULT_VALUATION_RULES, ValuationRules
+from tieout.storage.scratch import materialize
 
 # The transaction types that move value into or out of an account.
 INFLOW_TYPES = (
@@ -71,7 +72,8 @@ class Market(NamedTuple):
         terms = instruments.selectExpr(
             "instrument_id as security_id", "instrument_name as security_name", "currency as security_currency", "uom"
         )
-        rates = fill_fx_daily(fx_rates.where(F.col("base_currency") == base_currency))
+        # Written out, the filled rates have a measured size, on which Spark can decide to broadcast them.
+        rates = materialize(fill_fx_daily(fx_rates.where(F.col("base_currency") == base_currency)))
         return cls(terms.distinct(), average_quotes(prices), quote_days(prices), rates)
 
 
