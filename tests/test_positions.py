@@ -223,7 +223,7 @@ def test_with_a_profile_history_jobs_share_the_stored_history(spark, two_days_di
     assert len(list(Path(out).glob("recon_history/rev=*"))) == 1
 
 
-def test_restarted_night_keeps_finished_reports_and_redoes_a_half_written_one(spark, two_days_dir, out):
+def test_restarted_night_keeps_finished_reports_and_redoes_a_half_written_one(spark, two_days_dir, tmp_path, out):
     profile = Profile(two_days_dir, out)
     overnight.Night(spark, profile).run(overnight.RECON_REPORTS)
     # What a run that died in the middle of a write leaves behind, made up for the test.
@@ -245,6 +245,10 @@ def test_restarted_night_keeps_finished_reports_and_redoes_a_half_written_one(sp
     }
     assert [path.parent.name for path in Path(out).glob("*/*/rev=000002")] == ["by_client"]
 
+    corrected = Profile(write_feeds(tmp_path / "corrected", custodian_lots=[lot("ACC1", "a", 0)]), out)
+    redone = overnight.overnight_run(spark, corrected, redo=True)
+    assert rows_of(redone.where("row_count > 0"), "report", "row_count") == [("fixed_breaks", 2)]
+
 
 def test_night_writes_nothing_if_any_feed_lacks_a_column(spark, tmp_path, out):
     data = write_feeds(tmp_path / "feeds", custodian_lots=[lot("A", "S", 1)])

@@ -3,13 +3,14 @@
 import random
 import re
 import statistics
+from datetime import date
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, physical_plan, rows_of, sample_dir, spark_settings
-from tieout.operators import components, joins, sizing
+from tests.support import assert_same_table, physical_plan, rows_of, sample_dir, spark_settings, write_feeds
+from tieout.operators import components, joins, positions, sizing
 from tieout.operators.joins import hot_keys, lookup, lookup_all, pair_up
 from tieout.operators.median import exact_median
 from tieout.plans import daily, history, nested_reports, triage, valuation
@@ -53,7 +54,7 @@ def test_salted_full_join_equals_the_plain_one(spark):
 
     left = side("a", {"left": 50, "right": 2, "both": 30, "left alone": 40, None: 35, "cold": 1, "cold left": 1})
     right = side("b", {"left": 2, "right": 50, "both": 30, "right alone": 40, None: 1, "cold": 2, "cold right": 1})
-    hot = hot_keys(left, right, ["key"], rows_per_task=3)
+    hot = hot_keys(left, right, ["key"], rows_per_piece=3)
     assert {key for (key,) in rows_of(hot, "key")} == {"left", "right", "both", "left alone", "right alone", None}
     assert_same_table(pair_up(left, right, ["key"], hot), pair_up(left, right, ["key"]))
 
@@ -62,14 +63,28 @@ def test_salting_spreads_even_identical_rows(spark):
     left = spark.range(0, 20_000, 1, 32).selectExpr("'hot' as key", "1 as a")
     right = spark.range(1).selectExpr("'hot' as key", "2 as b")
     with spark_settings(spark, AS_IF_LARGE):
-        assert largest_share(pair_up(left, right, ["key"], hot_keys(left, right, ["key"], rows_per_task=500))) < 0.4
+        assert largest_share(pair_up(left, right, ["key"], hot_keys(left, right, ["key"], rows_per_piece=500))) < 0.4
 
 
-def test_reconciliation_is_the_same_when_its_holdings_are_salted(spark, monkeypatch):
-    plain = daily.reconcile_positions(spark, sample_dir("sf0.001"))
+def test_reconciliation_salts_only_what_is_still_hot_after_aggregation(spark, tmp_path, monkeypatch):
+    day = date(2025, 3, 24)
+    data = write_feeds(
+        tmp_path,
+        book_positions=[(day, day, "A", "S", 1, units, 1, 1, "f") for units in range(1, 31)],
+        custodian_lots=[(day, day, "A", security, 1, 1, 1) for security in "ST" * 40],
+    )
+    plain = daily.reconcile_positions(spark, data)
+    pieces = []
+
+    def noting_pieces(left, right, keys, hot):
+        pieces.extend(rows_of(hot, "security_id", "_left_pieces", "_right_pieces"))
+        return pair_up(left, right, keys, hot)
+
     monkeypatch.setattr(sizing, "_SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
-    assert_same_table(daily.reconcile_positions(spark, sample_dir("sf0.001")), plain)
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 10)
+    monkeypatch.setattr(positions, "pair_up", noting_pieces)
+    assert_same_table(daily.reconcile_positions(spark, data), plain)
+    assert pieces == [("S", 3, 1)]
 
 
 def test_a_report_with_one_sort_key_is_still_written_by_many_tasks(spark):

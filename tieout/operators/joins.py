@@ -12,13 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.sizing import is_small
+from tieout.operators.sizing import is_small, shuffle_partitions
 from tieout.storage.scratch import materialize
 
-ROWS_PER_TASK = 200_000
+# A hot key is cut into pieces of this many rows, of which the sample that finds it sees about twenty.
+ROWS_PER_PIECE = 20_000
+_SAMPLED_PER_PIECE = 20
 
-# How many sampled rows stand for one task's worth when looking for hot keys.
-_SAMPLED_PER_TASK = 50
+# Pieces are hashed to shuffle partitions. A few for each evens them out; more only copies the other side.
+_PIECES_PER_PARTITION = 8
 
 
 def _other(key: str) -> str:
@@ -63,20 +65,23 @@ def lookup_all(facts: DataFrame, partners: DataFrame, keys: Sequence[str], nulls
 
 
 def hot_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_piece: int | None = None
 ) -> DataFrame | None:
     """The keys with too many rows for one task, and into how many pieces to cut each side's rows.
 
-    This shuffles only a thin sample of the key columns, and returns None if no key is hot. Small
-    inputs are not examined unless ``rows_per_task`` is given.
+    This shuffles only a thin sample of the key columns, and returns None if no key is hot. A key that
+    the sample misses is joined whole, with the same result. Small inputs are not examined unless
+    ``rows_per_piece`` is given.
     """
-    if rows_per_task is None and is_small(left) and is_small(right):
+    if rows_per_piece is None and is_small(left) and is_small(right):
         return None
-    rows_per_task = rows_per_task or ROWS_PER_TASK
-    fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
+    rows_per_piece = rows_per_piece or ROWS_PER_PIECE
+    fraction = min(1.0, _SAMPLED_PER_PIECE / rows_per_piece)
+    enough = _PIECES_PER_PARTITION * shuffle_partitions(left.sparkSession)
 
     def pieces(on_side: Column) -> Column:
-        return F.greatest(F.floor(F.count_if(on_side) / fraction / rows_per_task), F.lit(1)).cast("int")
+        needed = F.floor(F.count_if(on_side) / fraction / rows_per_piece)
+        return F.least(F.greatest(needed, F.lit(1)), F.lit(enough)).cast("int")
 
     both = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
     hot = materialize(
@@ -91,8 +96,8 @@ def hot_keys(
 def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame | None = None) -> DataFrame:
     """Full outer join in which null keys match; the sides share no columns but the keys.
 
-    ``hot`` comes from ``hot_keys`` on the same sides, or on the rows they were aggregated from. A hot
-    key's rows are cut into pieces, and its rows on the other side are copied to every piece.
+    ``hot`` comes from ``hot_keys`` on the same sides. A hot key's rows are cut into pieces, and its rows
+    on the other side are copied to every piece.
     """
     values = [column for column in left.columns + right.columns if column not in keys]
     if hot is None:

@@ -151,9 +151,11 @@ def reconcile(book: DataFrame, lots: DataFrame, securities: DataFrame, rules: Re
     is held on either side are left out.
     """
     live, lots = live_book_positions(book), _lots_under_book_ids(lots, rules.cash_id)
+    booked = live.distinct()
     held = _sum_lots(lots).withColumnsRenamed({metric: f"{metric}_custodian" for metric in METRICS})
-    hot = hot_keys(live, lots, _POSITION)
-    positions = _describe(pair_up(live.distinct(), held, _POSITION, hot), securities)
+    # The raw rows can be sampled without a shuffle. Only if they have a hot key may the aggregated sides.
+    hot = None if hot_keys(live, lots, _POSITION) is None else hot_keys(booked, held, _POSITION)
+    positions = _describe(pair_up(booked, held, _POSITION, hot), securities)
     verdicts = {name: value for item in rules.tolerances.items() for name, value in _judge(*item).items()}
     is_held = "units_book != 0 or units_custodian != 0 or mv_book != 0 or mv_custodian != 0"
     return positions.withColumns(verdicts).where(is_held).select("snapshot_date", *RECON_COLUMNS)

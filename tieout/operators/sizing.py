@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Below this, all of an input fits one task: no key in it can be too hot, and a shuffle is free.
 _SMALL_INPUT_BYTES = 16 * 2**20
@@ -17,6 +17,12 @@ def is_small(rows: DataFrame) -> bool:
     return sum(sizes) <= _SMALL_INPUT_BYTES
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle is cut, before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small input whose rows are costly, such as whole reports.
 

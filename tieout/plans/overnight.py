@@ -41,20 +41,23 @@ class Night:
         self.output = ReportFolder(spark, profile.output_dir)
         self.requested_day = day
         self.day = daily.run_day(self.feeds, day)
+        self._saved_recon = SnapshotTable(spark, self.output.path(f"{self.day}/reconciliation"), positions.RECON)
 
-    def run(self, reports: Sequence[Report] = NIGHT_REPORTS) -> None:
-        """Check that all feeds have their columns, then make those of the reports that are not finished."""
+    def run(self, reports: Sequence[Report] = NIGHT_REPORTS, redo: bool = False) -> None:
+        """Check that all feeds have their columns, then make those of the reports that are not finished.
+
+        ``redo`` starts from the feeds again and issues finished reports anew.
+        """
         self.feeds.check([*CUSTODIAN_FEEDS, BOOK_POSITIONS, BOOK_TRANSACTIONS], self.day)
-        missing = [report for report in reports if not self.output.locate(report, self.day)]
-        if not missing:
-            return
-        recon = self._recon
+        missing = [report for report in reports if redo or not self.output.locate(report, self.day)]
+        if redo or not self._saved_recon.finished():
+            self._saved_recon.write(daily.reconcile_day(self.feeds, self.day, self.profile.rules))
 
         def issue(group: Sequence[Report], compute: Callable[[], Sequence[DataFrame]]) -> None:
             if any(report in missing for report in group):
                 self.output.write_all([pair for pair in zip(group, compute()) if pair[0] in missing], self.day)
 
-        issue(RECON_REPORTS, lambda: [recon, positions.position_breaks(recon)])
+        issue(RECON_REPORTS, lambda: [self._recon, positions.position_breaks(self._recon)])
         independent = [
             (list(MOVEMENT_REPORTS.values()), self._movements),
             ([LOAD_AUDIT], self._audit),
@@ -74,12 +77,11 @@ class Night:
         ]
         return reduce(DataFrame.union, counts)
 
-    @cached_property
+    @property
     def _recon(self) -> DataFrame:
-        table = SnapshotTable(self.spark, self.output.path(f"{self.day}/reconciliation"), positions.RECON)
-        return table.read_or_build(lambda: daily.reconcile_day(self.feeds, self.day, self.profile.rules))
+        return self._saved_recon.read()
 
-    @property
+    @cached_property
     def _masters(self) -> tuple[DataFrame, DataFrame]:
         return masters(self.feeds, self.requested_day)
 
@@ -102,15 +104,19 @@ class Night:
         return [summaries.what_if(self._recon, owners, self.profile.what_if_tolerance)]
 
 
-def overnight_run(spark: SparkSession, data: str | Profile, *, day: date | None = None) -> DataFrame:
+def overnight_run(
+    spark: SparkSession, data: str | Profile, *, day: date | None = None, redo: bool = False
+) -> DataFrame:
     """Make all of the night's reports under the run date, and list them with their row counts.
 
     Staff wait for the reconciliation and its breaks, so a first pass stops after those two. The second
-    pass is an ordinary restart, which keeps whatever is finished and completes the rest.
+    pass is an ordinary restart, which keeps whatever is finished and completes the rest. After a feed
+    was corrected, ``redo`` issues all reports anew.
     """
     profile = data if isinstance(data, Profile) else Profile(data)
     profile = replace(profile, output_dir=ReportFolder(spark, profile.output_dir).root)
-    Night(spark, profile, day).run(RECON_REPORTS)
+    if not redo:
+        Night(spark, profile, day).run(RECON_REPORTS)
     restart = Night(spark, profile, day)
-    restart.run()
+    restart.run(redo=redo)
     return restart.manifest()
