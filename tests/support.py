@@ -102,7 +102,7 @@ def assert_same_table(result: DataFrame, expected: pa.Table | DataFrame) -> None
         assert all(map(_alike, got, wanted)), f"{got} != {wanted}"
 
 
-def sql_check_fixture(run_check: Callable[[SparkSession, str, str], None]):
+def concurrent_checks(run_check: Callable[[SparkSession, str, str], None]):
     """A fixture that starts ``run_check(spark, job, data_dir)`` for all selected tests of its module.
 
     On small data a job mostly waits for Spark to plan, so several run at once, and each test then

@@ -12,7 +12,7 @@ from tests.support import assert_same_table, feed_frame, physical_plan, rows_of,
 from tieout import FeedError, Profile
 from tieout.plans import daily, intake
 from tieout.settings import CsvLocation
-from tieout.sources.csv_files import write_csv
+from tieout.sources.csv_files import write_csv, write_dated_folders
 from tieout.sources.database import read_database_table
 from tieout.sources.feeds import Feeds
 from tieout.sources.schemas import BOOK_TRANSACTIONS, CUSTODIAN_CLIENTS, CUSTODIAN_LOTS, INSTRUMENTS
@@ -56,6 +56,15 @@ def test_each_day_is_bound_by_its_own_header_and_earlier_days_stay_unread(spark,
         feeds.read(CUSTODIAN_CLIENTS)
 
 
+def test_dated_folders_round_trip_and_are_never_overwritten(spark, tmp_path):
+    clients = feed_frame(spark, CUSTODIAN_CLIENTS, [(date(2025, 3, day), "007", None) for day in (17, 18, 18)])
+    template = f"{tmp_path}/{{date}}/clients"
+    write_dated_folders(clients, template, "snapshot_date")
+    with pytest.raises(FileExistsError, match="20250317/clients"):
+        write_dated_folders(clients, template, "snapshot_date")
+    assert_same_table(csv_feeds(spark, CUSTODIAN_CLIENTS, template).read(CUSTODIAN_CLIENTS), clients)
+
+
 def test_reordered_columns_within_one_delivery_fail_instead_of_being_swapped(spark, tmp_path):
     deliver(
         tmp_path,

@@ -9,8 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.odd_feeds import OddFeeds
-from tests.support import assert_same_table, feed_frame, feed_table, rows_of, write_feeds
+from tests.support import assert_same_table, concurrent_checks, feed_frame, feed_table, rows_of, write_feeds
 from tieout.plans.catalog import JOBS
 from tieout.sources.schemas import (
     BOOK_TRANSACTIONS,
@@ -169,12 +168,18 @@ def test_newest_report_replaces_a_history_even_with_nothing(spark, out):
     assert rows_of(job.quarantine(), "reply_id") == [(3,), (6,)]
 
 
-@pytest.mark.parametrize("job", [job for name, job in JOBS.items() if name.startswith("stream_")])
-def test_entry_point_drains_its_inbox_and_a_second_run_changes_nothing(spark, tmp_path, out, job):
-    data = Path(write_feeds(tmp_path / "feeds", **OddFeeds(seed=1).feeds()))
+@concurrent_checks
+def outcomes(spark, job, data_dir):
+    data = Path(shutil.copytree(data_dir, f"{data_dir}-{job}"))
     for file in data.glob("*.parquet"):
         (data / "inbox" / file.stem).mkdir(parents=True)
         shutil.copy(file, data / "inbox" / file.stem)
-    first = job(spark, str(data), output_dir=out)
+    first, second = (JOBS[job](spark, str(data), output_dir=str(data / "out")) for _ in range(2))
     assert not first.isEmpty()
-    assert_same_table(job(spark, str(data), output_dir=out), first)
+    assert_same_table(second, first)
+
+
+@pytest.mark.parametrize("data", ["odd"])
+@pytest.mark.parametrize("job", [job for job in JOBS if job.startswith("stream_")])
+def test_entry_point_drains_its_inbox_and_a_second_run_changes_nothing(outcomes, job, data):
+    outcomes[job, data].result()

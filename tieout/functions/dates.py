@@ -25,9 +25,9 @@ def parse_date(text: Column) -> Column:
     return parse_iso_date(dashed)
 
 
-def compact_date(day: Column | str) -> Column:
+def compact_date(day: str) -> Column:
     """The date as YYYYMMDD, the way dated folders are named."""
-    return F.date_format(day, "yyyyMMdd")
+    return F.replace(F.col(day).cast("string"), F.lit("-"))
 
 
 def month_start(day: Column | str) -> Column:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import lookup, lookup_all
@@ -45,3 +45,31 @@ def account_households(accounts: DataFrame, clients: DataFrame) -> DataFrame:
 def account_custodians(accounts: DataFrame) -> DataFrame:
     """One custodian for each account: the smallest name, where the master conflicts."""
     return accounts.groupBy(F.col("account_code").alias("account_id")).agg(F.min("custodian_name").alias("custodian"))
+
+
+def _changes(master: DataFrame, level: str, key: str, links: Mapping[str, str]) -> DataFrame:
+    by_day = Window.partitionBy("entity_key").orderBy("changed_on")
+    compared = [
+        F.struct(F.lit(link).alias("link"), F.lag(link).over(by_day).alias("before"), F.col(link).alias("after"))
+        for link in links
+    ]
+    return (
+        master.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("entity_key"), F.col("snapshot_date").alias("changed_on"))
+        .agg(*[F.min(column).alias(link) for link, column in links.items()])
+        .withColumns({"compared": F.array(compared), "last_listed_on": F.lag("changed_on").over(by_day)})
+        .where("last_listed_on is not null")
+        .select(F.lit(level).alias("entity_level"), "entity_key", "last_listed_on", "changed_on", F.inline("compared"))
+        .where("not before <=> after")
+    )
+
+
+def hierarchy_changes(accounts: DataFrame, clients: DataFrame) -> DataFrame:
+    """Each change of an account's custodian or client, or a client's household, over all master files.
+
+    An entity is compared with the last file that listed it. Of conflicting values the smallest counts.
+    """
+    of_accounts = _changes(
+        accounts, "accounts", "account_code", {"custodian": "custodian_name", "client": "client_code"}
+    )
+    return of_accounts.union(_changes(clients, "clients", "client_id", {"household": "household_id"}))

@@ -30,6 +30,7 @@ _JOBS = (
     daily.custodian_daily_totals,
     overnight.overnight_run,
     summaries.build_hierarchy,
+    summaries.hierarchy_changes,
     summaries.summarize_breaks,
     summaries.break_rollups,
     summaries.summarize_what_if,

@@ -46,6 +46,11 @@ def build_hierarchy(spark: SparkSession, data: Data, *, day: date | None = None)
     return hierarchy.build_hierarchy(*masters(Feeds.of(spark, data), day))
 
 
+def hierarchy_changes(spark: SparkSession, data: Data) -> DataFrame:
+    """List the accounts and clients that moved between master files, which explains jumps in the totals."""
+    return hierarchy.hierarchy_changes(*Feeds.of(spark, data).read_all(CUSTODIAN_ACCOUNTS, CUSTODIAN_CLIENTS))
+
+
 def summarize_breaks(
     spark: SparkSession,
     data: Data,

@@ -7,8 +7,10 @@ is first put in the order of the header, and Spark then checks every file's head
 from __future__ import annotations
 
 import csv
+import posixpath
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 from itertools import chain
@@ -16,8 +18,8 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.concurrency import run_together
 from tieout.errors import FeedError
+from tieout.functions.dates import compact_date
 from tieout.functions.text import quoted
 from tieout.settings import CsvLocation
 from tieout.sources.schemas import FeedSchema
@@ -40,13 +42,14 @@ def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     rows.write.options(**CSV_WRITE_OPTIONS).csv(path, compression=compression)
 
 
-def write_dated_folders(rows: DataFrame, template: str, day_column: str, days: Iterable[date]) -> None:
-    """Write each day's rows to its own new folder, whose name alone then holds the date."""
-    writes = [
-        partial(write_csv, rows.where(F.col(day_column) == day).drop(day_column), dated_path(template, day))
-        for day in days
-    ]
-    run_together(rows.sparkSession, writes)
+def write_dated_folders(rows: DataFrame, template: str, day_column: str) -> None:
+    """Write, in one pass, each day's rows to its own new folder, whose name alone then holds the date."""
+    spark = rows.sparkSession
+    staging = f"{posixpath.dirname(template.partition(DATE_PLACEHOLDER)[0])}/_staging-{uuid.uuid4().hex}"
+    by_day = rows.withColumn(day_column, compact_date(day_column))
+    by_day.write.options(**CSV_WRITE_OPTIONS).partitionBy(day_column).csv(staging)
+    for folder in files.glob(spark, f"{staging}/{day_column}=*"):
+        files.move_into_place(spark, folder, template.replace(DATE_PLACEHOLDER, folder.rpartition("=")[2]))
 
 
 class CsvFeed:

@@ -42,6 +42,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
+def move_into_place(spark: SparkSession, written: str, path: str) -> None:
+    """Give a folder that was just written its final name; fail if that is taken."""
+    file_system, target = _locate(spark, path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_locate(spark, written)[1], target):
+        raise FileExistsError(path)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it is there already."""
     file_system, located = _locate(spark, path)
