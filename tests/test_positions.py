@@ -5,13 +5,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support import assert_same_table, feed_frame, report_rows, rows_of, write_feeds
 from tieout import FeedError, Profile, ReconRules
 from tieout.operators import positions
 from tieout.plans import audits, daily, history, overnight, summaries, triage
 from tieout.settings import CsvLocation
-from tieout.sources.schemas import CUSTODIAN_LOTS
+from tieout.sources.schemas import BOOK_POSITIONS, CUSTODIAN_LOTS, CUSTODIAN_SECURITIES
 
 YESTERDAY, TODAY = date(2025, 3, 21), date(2025, 3, 24)
 
@@ -97,6 +99,28 @@ def test_rules_set_the_tolerances_and_the_cash_id(spark, cases_dir):
     assert rows_of(daily.position_breaks(spark, cases_dir, rules=rules), "security_id") == [("CASH-ID",), ("USD",)]
 
 
+def test_a_day_without_a_custodian_file_is_refused(spark, cases_dir):
+    with pytest.raises(FeedError, match="no lots for 2025-03-21"):
+        daily.reconcile_positions(spark, cases_dir, day=YESTERDAY)
+
+
+@settings(max_examples=4, deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(-(10**12), 10**12), min_size=1, max_size=5), min_size=1), st.integers(1, 7))
+def test_a_book_that_holds_the_sum_of_the_lots_never_breaks_however_they_are_partitioned(spark, holdings, partitions):
+    def position(make, account, millionths):
+        return make(str(account), "S", millionths / 1e6, mv=millionths / 1e4)
+
+    booked = [position(book, account, sum(lots)) for account, lots in enumerate(holdings)]
+    held = [position(lot, account, each) for account, lots in enumerate(holdings) for each in lots]
+    recon = positions.reconcile(
+        feed_frame(spark, BOOK_POSITIONS, booked),
+        feed_frame(spark, CUSTODIAN_LOTS, held).repartition(partitions),
+        feed_frame(spark, CUSTODIAN_SECURITIES, []),
+    )
+    differences = recon.selectExpr("units_book - units_custodian", "mv_book - mv_custodian")
+    assert rows_of(differences) == [(0, 0) for lots in holdings if sum(lots)]
+
+
 def test_break_report_is_dated_titled_and_sorted(spark, cases_dir, out):
     daily.position_breaks(spark, cases_dir, output_dir=out)
     header, *rows = report_rows(f"{out}/{TODAY}/breaks_only")

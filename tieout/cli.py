@@ -62,6 +62,7 @@ def run_job(spark: SparkSession, job: Callable[..., DataFrame], profile: Profile
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Parse the arguments, by default the process's own, and run the job that they name."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     job, source, output_dir, show = (options.pop(name) for name in ("job", "source", "output_dir", "show"))

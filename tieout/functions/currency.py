@@ -14,6 +14,8 @@ CROSS_CURRENCY = {"USD": "CAD", "CAD": "USD"}
 
 
 class Values(NamedTuple):
+    """One amount in the trade's currency, in CAD and in USD."""
+
     trade: Column
     cad: Column
     usd: Column
@@ -49,4 +51,5 @@ def mark_to_market(value: Column, currency: Column, trade_currency: Column, cros
 
 
 def sign_and_round(value: Column, is_outflow: Column) -> Column:
+    """The value as reported: negated for an outflow, whatever its sign, and rounded to four places."""
     return round_half_even(value * F.when(is_outflow, -1.0).otherwise(1.0), MONEY_PLACES)

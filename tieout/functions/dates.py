@@ -35,6 +35,7 @@ def month_start(day: Column | str) -> Column:
 
 
 def utc_hour_start(moment: Column) -> Column:
+    """The start of the moment's UTC hour; ``date_trunc`` would follow zones that are off by half an hour."""
     micros = F.unix_micros(moment)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
 

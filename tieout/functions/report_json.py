@@ -39,6 +39,7 @@ def parse_report(response_json: Column) -> Column:
 
 
 def parse_categories(texts: Column) -> Column:
+    """One level of categories as structs, hidden ones included."""
     return F.transform(texts, lambda text: F.from_json(text, _CATEGORY))
 
 
@@ -113,6 +114,7 @@ def shown_cells(cells: Column, visible_ids: Column) -> Column:
 
 
 def is_date_category(category_id: Column) -> Column:
+    """Whether the id is "date" in any case."""
     return (F.octet_length(category_id) == len("date")) & matches(category_id, "(?i)date")
 
 
@@ -155,5 +157,6 @@ def requested_metrics(request_json: Column) -> Column:
 
 
 def hides_empty_rows(request_json: Column) -> Column:
+    """Whether the request asks to hide rows without any number."""
     request = from_whole_json(request_json, "struct<display_data: struct<hide_empty_rows: boolean>>")
     return request["display_data"]["hide_empty_rows"].eqNullSafe(True)

@@ -24,6 +24,7 @@ TYPE_CODES = {
 
 
 def classify_security(type_code: Column) -> Column:
+    """The category of one of the custodian's security type codes; never null."""
     cases = {category: type_code.isin(*codes) for category, codes in TYPE_CODES.items()}
     return first_that_applies(cases, MARKETABLE)
 

@@ -98,6 +98,7 @@ def train_clearance_model(examples: DataFrame) -> LogisticRegressionModel:
 
 
 def with_clear_probability(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Each example's holding and outcome, with the model's probability that it clears overnight."""
     scored = model.transform(examples.withColumn("features", array_to_vector("features")))
     return scored.select(*HOLDING, "cleared", vector_to_array("probability")[1].alias("clear_probability"))
 

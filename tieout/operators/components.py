@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,27 +22,32 @@ from tieout.storage.scratch import materialize
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the node of least hash that it reaches by the edges of any one task."""
 
-    def contract_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
+    def link_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (local := list(batches)):
             return
-        local = pd.concat(frames)
-        codes, nodes = pd.factorize(np.concatenate([local["node"], local["neighbour"]]))
-        hashes = pd.util.hash_array(nodes, hash_key=f"{seed:016d}").view("int64")
+        both_ends = pa.concat_arrays([batch[end] for end in ("node", "neighbour") for batch in local])
+        encoded = both_ends.dictionary_encode()
+        codes = encoded.indices.to_numpy()
+        hashes = np.empty(len(encoded.dictionary), "int64")
+        hashes[codes] = np.concatenate([batch[end] for end in ("node_hash", "neighbour_hash") for batch in local])
+
+        # With nodes numbered in order of their hashes, hook each edge's greater root under its lesser one
+        # and shorten all paths to their root, until both ends of every edge have the same.
         by_hash = np.argsort(hashes)
-        ends = np.argsort(by_hash)[codes].reshape(2, -1)
-        root = np.arange(len(nodes))
+        ends, root = np.argsort(by_hash)[codes].reshape(2, -1), np.arange(len(hashes))
         while (ends[0] != ends[1]).any():
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
             while (root != root[root]).any():
                 root = root[root]
             ends = root[ends]
-        yield pd.DataFrame({"node": nodes[by_hash], "root": nodes[by_hash][root], "hash": hashes[by_hash][root]})
+        nodes = encoded.dictionary.take(by_hash)
+        yield pa.record_batch({"node": nodes, "root": nodes.take(root), "hash": hashes[by_hash][root]})
 
-    both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) as (node, neighbour)")
     return (
-        both_ways.hint("rebalance", "node")
-        .mapInPandas(contract_partition, "node string, root string, hash bigint")
+        edges.selectExpr("stack(2, node, neighbour, neighbour, node) as (node, neighbour)")
+        .hint("rebalance", "node")
+        .withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour")})
+        .mapInArrow(link_partition, "node string, root string, hash bigint")
         .groupBy("node")
         .agg(F.min(F.struct("hash", "root"))["root"].alias("component"))
     )

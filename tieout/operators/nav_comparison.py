@@ -26,6 +26,7 @@ VERSION_TOLERANCE_EXCEPTIONS = {"total_return": 0.0001}
 
 
 def environment_rows(nav: DataFrame, environment: str) -> DataFrame:
+    """The rows of one environment's entity files."""
     return without_combined_files(nav).where(F.col("environment") == environment)
 
 
@@ -135,6 +136,7 @@ def compare_versions(
 
 
 def compared_measures(comparison: DataFrame) -> list[str]:
+    """The names of the measures that a comparison holds."""
     return [column.removesuffix("_diff") for column in comparison.columns if column.endswith("_diff")]
 
 

@@ -19,6 +19,7 @@ COMBINED_FILE_TAG = "concatenated"
 
 
 def without_combined_files(nav: DataFrame) -> DataFrame:
+    """The rows of the entities' own files."""
     return nav.where(~F.col("file_name").contains(COMBINED_FILE_TAG))
 
 
@@ -41,6 +42,7 @@ def nav_verdicts(nav: DataFrame) -> DataFrame:
 
 
 def trusted_nav(verdicts: DataFrame) -> DataFrame:
+    """The ``nav_verdicts`` on which all rows agree."""
     return verdicts.where("agree").drop("agree")
 
 
@@ -58,6 +60,7 @@ def rejected_nav(nav: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def account_nav(clean: DataFrame, environment: str) -> DataFrame:
+    """One environment's histories of accounts, without those of clients and households."""
     return clean.where((F.col("environment") == environment) & (F.col("entity_level") == "accounts"))
 
 

@@ -198,7 +198,7 @@ def break_drilldown(breaks: DataFrame, history: DataFrame, security_column: str,
 def daily_totals(lots: DataFrame) -> DataFrame:
     """Each holding's number of lots, units and market value per day, under the custodian's ids."""
     return (
-        lots.where("account_code is not null and security_id is not null")
+        lots.where("account_code != '' and security_id != ''")
         .groupBy("snapshot_date", "account_code", "security_id")
         .agg(F.count("*").alias("lots"), exact_total("units").alias("units"), exact_total("mv_local").alias("mv"))
     )

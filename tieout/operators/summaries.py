@@ -27,6 +27,7 @@ _CATEGORY_LABELS = {NON_MARKETABLE: "Non-marketable"}
 
 
 def count_columns(metrics: Sequence[str] = SUMMARY_METRICS) -> list[str]:
+    """The names of the counts that ``count_breaks`` gives, in report order."""
     return ["positions", *[f"{metric}_breaks" for metric in metrics], "any_breaks"]
 
 

@@ -67,6 +67,7 @@ class Market(NamedTuple):
 
     @classmethod
     def of(cls, instruments: DataFrame, prices: DataFrame, fx_rates: DataFrame, base_currency: str) -> Market:
+        """Prepare the raw feeds; fails here if a currency has two rates for one date."""
         if base_currency not in CROSS_CURRENCY:
             raise ValueError(f"The base currency must be CAD or USD, not {base_currency!r}.")
         terms = instruments.selectExpr(

@@ -23,6 +23,7 @@ LOAD_AUDIT = Report(
 
 
 def orphans_of(feeds: Feeds, day: date | None) -> DataFrame:
+    """The loads without an original on one day or, for None, on any."""
     booked, delivered = feeds.read_all(BOOK_TRANSACTIONS, CUSTODIAN_TRANSACTIONS, days=[day] if day else None)
     return load_audit.orphan_loads(booked, delivered)
 

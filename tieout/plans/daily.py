@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.concurrency import run_together
+from tieout.errors import FeedError
 from tieout.operators import positions
 from tieout.operators.positions import HOLDING
 from tieout.settings import DEFAULT_RULES, HISTORY_SINCE, ReconRules
@@ -42,8 +43,14 @@ MOVEMENT_REPORTS = {movement: Report(f"{movement}_breaks", _BREAK_ORDER, RECON_T
 
 
 def run_day(feeds: Feeds, day: date | None) -> date:
-    """The day to work on: the one given, else the custodian's latest, else today."""
-    return day or max(feeds.days(CUSTODIAN_LOTS), default=date.today())
+    """The day to work on: the one given, else the custodian's latest, else today.
+
+    A day for which the custodian's file is missing is refused, since every holding would look broken.
+    """
+    delivered = feeds.days(CUSTODIAN_LOTS)
+    if day and delivered and day not in delivered:
+        raise FeedError(f"The custodian delivered no lots for {day}.")
+    return day or max(delivered, default=date.today())
 
 
 def _with_previous_day(feeds: Feeds, day: date) -> list[date]:
@@ -52,11 +59,13 @@ def _with_previous_day(feeds: Feeds, day: date) -> list[date]:
 
 
 def reconcile_days(feeds: Feeds, days: Sequence[date], rules: ReconRules) -> DataFrame:
+    """The reconciliation of the given days, each row with its ``snapshot_date``."""
     book, lots, securities = feeds.read_all(BOOK_POSITIONS, CUSTODIAN_LOTS, CUSTODIAN_SECURITIES, days=days)
     return positions.reconcile(book, lots, securities, rules)
 
 
 def reconcile_day(feeds: Feeds, day: date | None, rules: ReconRules) -> DataFrame:
+    """The reconciliation of one day, by default the latest."""
     return reconcile_days(feeds, [run_day(feeds, day)], rules).drop("snapshot_date")
 
 
@@ -117,6 +126,7 @@ def saved_break_delta(feeds: Feeds, output: ReportFolder, day: date, rules: Reco
 
 
 def movement(delta: DataFrame, which: str) -> DataFrame:
+    """The "new" or the "fixed" breaks of a delta."""
     return delta.where(F.col("movement") == which).drop("movement")
 
 

@@ -23,6 +23,7 @@ from tieout.storage.reports import ReportFolder
 
 
 def recorded_service(spark: SparkSession, data: Data) -> RecordedService:
+    """The service as the feed ``service_replies`` recorded it."""
     return RecordedService(Feeds.of(spark, data).read(SERVICE_REPLIES))
 
 

@@ -80,6 +80,7 @@ class Feeds:
 
     @classmethod
     def of(cls, spark: SparkSession, data: Data) -> Feeds:
+        """The feeds that a job's ``data`` argument stands for."""
         if isinstance(data, Profile):
             return cls(spark, data.data_dir, data.csv)
         return data if isinstance(data, Feeds) else cls(spark, data)

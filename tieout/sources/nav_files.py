@@ -45,6 +45,7 @@ class NavFolder:
 
     @classmethod
     def at(cls, spark: SparkSession, location: CsvLocation) -> NavFolder:
+        """The folder that a profile names."""
         return cls(spark, location.path, exclude=[COMBINED_FILE_TAG, *location.exclude], titles=location.titles)
 
     def rows(self, strict: bool = True) -> DataFrame:

@@ -58,6 +58,7 @@ class Report:
         return self.titles.get(column, column)
 
     def lay_out(self, rows: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
+        """The rows sorted, and under their titles."""
         # The input partition breaks ties, so that a long run of equal keys can be cut between tasks.
         order = [F.asc_nulls_last(column) for column in self.order]
         ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*first_by, *order, "_origin")
@@ -86,6 +87,7 @@ class ReportFolder:
             report.lay_out(rows).write.options(**CSV_WRITE_OPTIONS).csv(path)
 
     def write_all(self, reports: Iterable[tuple[Report, DataFrame]], day: date | None = None) -> None:
+        """Issue several reports side by side."""
         run_together(self.spark, [partial(self.write, report, rows, day) for report, rows in reports])
 
     def write_by_day(self, report: Report, rows: DataFrame, day_column: str) -> None:

@@ -40,6 +40,7 @@ def day_mark(day: date) -> int:
 
 
 def marked_day(mark: int | None) -> date | None:
+    """The date that ``day_mark`` turned into this mark."""
     return None if mark is None else date(mark // 10_000, mark // 100 % 100, mark % 100)
 
 
@@ -68,6 +69,7 @@ class Revisions:
         return max((revision.mark for revision in self.finished() if revision.mark is not None), default=None)
 
     def has_reached(self, mark: int | None) -> bool:
+        """Whether a write with this mark would be a replay."""
         return mark is not None and (reached := self.mark) is not None and mark <= reached
 
     @contextmanager

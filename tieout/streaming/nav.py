@@ -55,6 +55,7 @@ class NavHistories(StreamJob):
         return reports.groupBy(*entity).agg(newest.alias("newest")).select(*entity, "newest.*")
 
     def history(self) -> DataFrame:
+        """The rows of every entity's newest report."""
         return self._histories.read().select("entity_level", "entity_id", "reply_id", F.inline("nav_rows"))
 
     def quarantine(self) -> DataFrame:

@@ -54,9 +54,11 @@ class LotLanding(StreamJob):
         )
 
     def lots(self) -> DataFrame:
+        """Every lot that arrived, as it came."""
         return self._lots.read()
 
     def control_totals(self) -> DataFrame:
+        """The numbers of lots and of stale lots, and their units and value, per day and security."""
         return self._totals.read().withColumns({measure: F.col(measure).cast("double") for measure in ("units", "mv")})
 
 

@@ -54,6 +54,7 @@ class TransactionDeduplication(StreamJob):
             )
 
     def versions(self) -> DataFrame:
+        """Every version seen so far, once."""
         return self._versions.read()
 
     def quarantine(self) -> DataFrame:
@@ -95,9 +96,11 @@ class LatePostings(StreamJob):
         )
 
     def hourly_counts(self) -> DataFrame:
+        """The numbers of postings that came on time and late, by the hour in which they were posted."""
         return self._counts.read().drop("newest")
 
     def late_rows(self) -> DataFrame:
+        """The late rows, as they came."""
         return self._late_rows.read()
 
 
@@ -123,6 +126,7 @@ class LoadAudit(StreamJob):
 
     @staticmethod
     def events(book_transactions: DataFrame, custodian_transactions: DataFrame) -> DataFrame:
+        """Both streams as one, in which a row is a load if it has a ``load_date`` and else an original."""
         loads = audited_loads(book_transactions)
         loads = loads.select("transaction_id", "load_date", "custodian_account_id", "transaction_guid")
         originals = custodian_transactions.select("transaction_guid", "snapshot_date")
@@ -156,4 +160,5 @@ class LoadAudit(StreamJob):
         return loads_without_recent_original(loads, self._originals.read(window), self.lookback_days)
 
     def alerts(self) -> DataFrame:
+        """The loads judged so far that have no original."""
         return self._alerts.read().union(self._straggler_alerts.read())
