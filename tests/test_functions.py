@@ -1,5 +1,6 @@
 import csv
 import io
+import json
 from datetime import date
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tieout.functions import dates, numbers, text
 from tieout.functions.report_json import metric_label
 from tieout.functions.securities import classify_security
+from tieout.functions.trees import array_nesting
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +84,11 @@ def test_json_counts_only_if_all_of_it_is_well_formed(apply):
     assert apply(lambda value: text.from_whole_json(value, "struct<a: int>")["a"], texts) == [1, 1] + [None] * 6
 
 
+def test_array_nesting_ignores_siblings_and_brackets_in_text(apply):
+    values = [{}, [[], [], []], ["]]]", [['\\"[[[', "\\"]]], {"long": '"' * 20_000, "below": [[[[]]]]}]
+    assert apply(array_nesting, [json.dumps(value) for value in values]) == [0, 2, 3, 4]
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.lists(st.text('a ,"\\é'), min_size=1, max_size=4), min_size=1, max_size=6))
 def test_csv_lines_agree_with_the_csv_module(apply, records):

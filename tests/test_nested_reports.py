@@ -98,6 +98,13 @@ def test_very_deep_trees_are_flattened_to_the_bottom(spark):
     assert rows_of(operators.report_columns(replies), "depth", "category_id")[-1] == (300, "market-value")
 
 
+def test_a_report_of_several_megabytes_is_flattened_whole(spark):
+    groups = [item("group", 0, items=[item("leaf", 1)] * 9) for _ in range(3000)]
+    replies = feed_frame(spark, SERVICE_REPLIES, [reply(1, [category("market-value")], groups)])
+    found = rows_of(operators.holdings_table(replies).selectExpr("max(row_no)", "sum(market_value)"))
+    assert found == [(30_000, 27_000)]
+
+
 def test_subtotals_are_checked_against_leaves_and_not_against_groups_or_benchmarks(spark):
     wrong = item("Wrong", 100, items=[item("a", 4), item("b", None), item("c", "12.5")])
     total = item("Total", 11, items=[wrong, item("d", 6, benchmarks=[item("Index", 999)])])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import epoch_millis_to_timestamp, parse_date
 from tieout.functions.text import from_whole_json, matches
-from tieout.functions.trees import let, preorder
+from tieout.functions.trees import array_nesting, let, preorder
 
 _CATEGORY = "id string, name string, value_type string, options struct<hidden: boolean>, categories array<string>"
 _CELL = "struct<category_id: string, text: string, value: string>"
@@ -27,9 +27,9 @@ def _or_empty(elements: Column) -> Column:
     return F.coalesce(elements, F.array())
 
 
-def _count_arrays(nodes: Column) -> Column:
-    """The number of opening brackets in the nodes' text. A tree cannot have more levels than that."""
-    return let(F.array_join(nodes, ""), lambda text: F.octet_length(text) - F.octet_length(F.replace(text, F.lit("["))))
+def _levels_below(nodes: Column) -> Column:
+    """A bound on the levels below the nodes, since each one lies in an array of the level above."""
+    return array_nesting(F.array_join(nodes, ""))
 
 
 def parse_report(response_json: Column) -> Column:
@@ -65,7 +65,7 @@ def visible_categories(categories: Column) -> Column:
     def below(parent: Column) -> Column:
         return level(parent["children"], parent["depth"] + 1, parent["category_id"], parent["top_id"])
 
-    return preorder(level(categories, F.lit(1), F.lit(None).cast("string"), None), below, _count_arrays(categories))
+    return preorder(level(categories, F.lit(1), F.lit(None).cast("string"), None), below, _levels_below(categories))
 
 
 def item_nodes(items: Column) -> Column:
@@ -97,7 +97,7 @@ def item_nodes(items: Column) -> Column:
     # The texts are as the parser wrote them out: no spaces between tokens, and quotes in strings escaped.
     tagged = F.transform(items, lambda text: F.replace(text, F.lit('"value":"'), F.lit('"text":"')))
     roots = level(tagged, F.array().cast("array<int>"), F.lit(0), F.lit(False), F.size(items))
-    return preorder(roots, below, _count_arrays(items))
+    return preorder(roots, below, _levels_below(items))
 
 
 def last_cell(cells: Column, category_id: Column | str) -> Column:

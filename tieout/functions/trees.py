@@ -16,23 +16,34 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda kept, _: kept, body)
 
 
-def preorder(roots: Column, children: Callable[[Column], Column], most_levels: Column) -> Column:
+def array_nesting(json_text: Column) -> Column:
+    """How deeply the arrays in well-formed JSON text are nested."""
+    all_but_array_brackets = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]]++)++'
+    brackets = F.split(F.regexp_replace(json_text, all_but_array_brackets, ""), "")
+
+    def position(depth: Column, deepest: Column) -> Column:
+        return F.struct(depth.alias("depth"), F.greatest(depth, deepest).alias("deepest"))
+
+    def pass_bracket(before: Column, bracket: Column) -> Column:
+        return position(before["depth"] + F.when(bracket == "[", 1).otherwise(-1), before["deepest"])
+
+    return F.aggregate(brackets, position(F.lit(0), F.lit(0)), pass_bracket)["deepest"]
+
+
+def preorder(roots: Column, children: Callable[[Column], Column], levels_below: Column) -> Column:
     """All nodes of a forest as one array, each node directly before its subtrees.
 
     A schema cannot be recursive, so the tree is unfolded one level per step: every node whose field
     ``folded`` is true is replaced, in place, by itself and its ``children``. That keeps the order
-    without sorting and needs neither a shuffle nor a Spark job per level. ``most_levels`` may be
-    generous, since steps after the last useful one cost next to nothing.
+    without sorting and needs neither a shuffle nor a Spark job per level. Spark copies all nodes at
+    every step, so ``levels_below`` must be a close upper bound on the levels below the roots.
     """
 
     def unfold(node: Column) -> Column:
         opened = F.concat(F.array(node.withField("folded", F.lit(False))), children(node))
         return F.when(node["folded"], opened).otherwise(F.array(node))
 
-    def walk(nodes: Column) -> Column:
-        return F.struct(nodes.alias("nodes"), F.array_contains(nodes["folded"], True).alias("goes_deeper"))
-
-    def step(state: Column, _: Column) -> Column:
-        return F.when(state["goes_deeper"], let(F.flatten(F.transform(state["nodes"], unfold)), walk)).otherwise(state)
+    def step(nodes: Column, _: Column) -> Column:
+        return F.when(F.array_contains(nodes["folded"], True), F.flatten(F.transform(nodes, unfold))).otherwise(nodes)
 
-    return F.aggregate(F.sequence(F.lit(0), most_levels), let(roots, walk), step)["nodes"]
+    return F.aggregate(F.array_repeat(F.lit(0), levels_below), roots, step)
