@@ -45,7 +45,7 @@ def within_tolerance(difference: Column, tolerance: float) -> Column:
 
 
 def exact(value: Column | str, places: int = UNIT_PLACES) -> Column:
-    """The value as a decimal, on which addition does not depend on order. NaN gives null."""
+    """The value as a decimal, on which addition does not depend on order. NaN and infinity give null."""
     return _column(value).cast(f"decimal({_EXACT_DIGITS},{places})")
 
 
