@@ -16,9 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import lookup
+from tieout.shipping import ship_package
 from tieout.storage.scratch import materialize
 
 
+def link_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's least reachable node, given its ``root`` so far and more edges as two rows of ``ends``."""
+    # Hook each edge's greater root under its lesser one and shorten all paths, until both ends have the same.
+    root, ends = root.copy(), root[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the node of least hash that it reaches by the edges of any one task."""
 
@@ -30,24 +43,18 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
         codes = encoded.indices.to_numpy()
         hashes = np.empty(len(encoded.dictionary), "int64")
         hashes[codes] = np.concatenate([batch[end] for end in ("node_hash", "neighbour_hash") for batch in local])
-
-        # With nodes numbered in order of their hashes, hook each edge's greater root under its lesser one
-        # and shorten all paths to their root, until both ends of every edge have the same.
         by_hash = np.argsort(hashes)
-        ends, root = np.argsort(by_hash)[codes].reshape(2, -1), np.arange(len(hashes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
+        root = link_roots(np.arange(len(hashes)), np.argsort(by_hash)[codes].reshape(2, -1))
         nodes = encoded.dictionary.take(by_hash)
         yield pa.record_batch({"node": nodes, "root": nodes.take(root), "hash": hashes[by_hash][root]})
 
+    ship_package(edges.sparkSession)
+    node_type = edges.schema["node"].dataType.simpleString()
     return (
         edges.selectExpr("stack(2, node, neighbour, neighbour, node) as (node, neighbour)")
         .hint("rebalance", "node")
         .withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour")})
-        .mapInArrow(link_partition, "node string, root string, hash bigint")
+        .mapInArrow(link_partition, f"node {node_type}, root {node_type}, hash bigint")
         .groupBy("node")
         .agg(F.min(F.struct("hash", "root"))["root"].alias("component"))
     )
@@ -59,7 +66,7 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the text pairs ``(node, neighbour)`` with a label of its ``component``.
+    """Each ``node`` of the pairs ``(node, neighbour)`` with a label of its ``component``.
 
     A task holds only its own share of the edges, which the rebalance keeps to the advisory partition
     size even around a hub.

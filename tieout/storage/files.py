@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system's scheme, which means the same to every process."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def path_after(spark: SparkSession, prefix: str, file_path: Column) -> Column:
     """What follows a prefix, such as a folder and its slash, in a file's ``_metadata.file_path``."""
     # A closing letter keeps the prefix's own end from being normalized away.
@@ -50,10 +58,11 @@ def move_into_place(spark: SparkSession, written: str, path: str) -> None:
         raise FileExistsError(path)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fail if it is there already."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file; fail if it is there already."""
     file_system, located = _locate(spark, path)
-    file_system.create(located, False).close()
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(content)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -78,7 +78,7 @@ class Revisions:
         used = [_revision_number(path) for path in files.glob(self.spark, f"{self.root}/rev=*")]
         path = f"{self.root}/rev={max(used, default=0) + 1:06d}"
         yield path
-        files.create_marker(self.spark, f"{path}/{_MARKER}" + ("" if mark is None else f"_{mark}"))
+        files.create_file(self.spark, f"{path}/{_MARKER}" + ("" if mark is None else f"_{mark}"))
 
 
 class _ParquetTable(Revisions):
