@@ -177,17 +177,17 @@ class _SentencePieceEncoder(Encoder):
 
     @cached_property
     def _processor(self) -> sentencepiece.SentencePieceProcessor:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=self._model)
-        if self._spaces:
-            processor.override_normalizer_spec(add_dummy_prefix=False)
-        return processor
+        return sentencepiece.SentencePieceProcessor(model_proto=self._model)
 
     def _prepare(self, texts: pa.Array) -> pa.Array:
-        """Put the model's leading space before each text, since it must not come before each piece."""
+        """Spell out the space that the model puts before a text, so that every piece starts with one."""
         if not self._spaces:
             return texts
         texts = texts.cast(pa.string())
         return pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
 
     def _library_ids(self, pieces: list[str]) -> list[list[int]]:
-        return self._processor.encode(pieces, num_threads=1) if pieces else []
+        texts = [piece[len(self._spaces) :] for piece in pieces]
+        encoded = self._processor.encode(texts, num_threads=1) if texts else []
+        # The model puts each piece's space back, unless nothing else is left of the piece.
+        return [ids if text else [self._processor.piece_to_id("▁")] for text, ids in zip(texts, encoded)]
