@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from tests.odd_feeds import TEXTS
 from tests.support import assert_same_table, feed_frame, report_rows, rows_of, write_feeds
+from tieout import FeedError
 from tieout.plans import daily, intake
 from tieout.plans.intake import CurrentTransactionTable, SecurityHistoryTable
 from tieout.plans.market_data import DailyPriceTable
 from tieout.sources.landing import LandingStore
 from tieout.sources.schemas import CUSTODIAN_CLIENTS, CUSTODIAN_SECURITIES, CUSTODIAN_TRANSACTIONS, SECURITY_PRICES
+from tieout.storage import files
 from tieout.storage.reports import Report, ReportFolder
 from tieout.storage.scratch import materialize
-from tieout.storage.tables import AppendTable, PartitionedTable
+from tieout.storage.tables import AppendTable, MergedTable, PartitionedTable
 
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (date(2025, 3, day) for day in range(17, 21))
 
@@ -155,3 +157,70 @@ def test_security_history_is_the_same_day_by_day_as_all_at_once(spark, out):
         ("renamed", TUESDAY, THURSDAY),
         ("renamed", THURSDAY, None),
     ]
+
+
+def test_a_late_or_changed_security_master_is_refused_until_the_history_is_rebuilt(spark, tmp_path, out):
+    def run(name, listed, **options):
+        data = write_feeds(tmp_path / name, custodian_securities=listed)
+        history = intake.security_master_history(spark, data, output_dir=out, **options)
+        return rows_of(history, "valid_from", "valid_to", "security_name")
+
+    on_time, late = [(MONDAY, "S", "Old"), (WEDNESDAY, "S", "New")], (TUESDAY, "S", "New")
+    assert run("first", on_time) == [(MONDAY, WEDNESDAY, "Old"), (WEDNESDAY, None, "New")]
+    for name, row in {"late": late, "second file": (WEDNESDAY, "T", "More")}.items():
+        with pytest.raises(FeedError, match=f"of {row[0]} came late or has changed"):
+            run(name, [*on_time, row])
+    assert run("rebuilt", [*on_time, late], rebuild=True) == [(MONDAY, TUESDAY, "Old"), (TUESDAY, None, "New")]
+
+
+def test_quotes_that_arrived_together_count_whichever_batch_brings_them(spark, out):
+    def offer(price, **options):
+        table = DailyPriceTable(spark, out)
+        table.merge(feed_frame(spark, SECURITY_PRICES, [("S", MONDAY, price, at(MONDAY))]), **options)
+        return rows_of(table.read(), "quotes", "mean_price")
+
+    assert [offer(10), offer(20), offer(20)] == [[(1, 10)], [(2, 15)], [(2, 15)]]
+    assert offer(20, delivery="second vendor") == [(3, 50 / 3)]
+
+
+def test_a_batch_recorded_just_before_a_crash_is_merged_by_the_next_run(spark, out, monkeypatch):
+    quotes = feed_frame(spark, SECURITY_PRICES, [("S", MONDAY, 0.1, at(MONDAY))] * 3)
+    with monkeypatch.context() as crashing, pytest.raises(TypeError):
+        crashing.setattr(PartitionedTable, "upsert", None)
+        DailyPriceTable(spark, out).merge(quotes)
+    restarted = DailyPriceTable(spark, out)
+    restarted.merge(quotes)
+    assert rows_of(restarted.read(), "quotes", "mean_price") == [(3, 0.3 / 3)]
+
+
+def test_a_late_day_and_a_second_file_of_transactions_are_merged(spark, tmp_path, out):
+    rows = [(day, guid, "A", "S", "BUY", "20250317", "5") for day, guid in [(TUESDAY, "G1"), (MONDAY, "G1")]]
+    for name, delivered in {"first": rows[:1], "more": [*rows, rows[0], (TUESDAY, "G2", *rows[0][2:])]}.items():
+        data = write_feeds(tmp_path / name, custodian_transactions=delivered)
+        current = intake.upsert_custodian_transactions(spark, data, output_dir=out)
+    assert rows_of(current, "transaction_guid", "first_seen", "deliveries") == [("G1", MONDAY, 3), ("G2", TUESDAY, 1)]
+
+
+def test_a_small_batch_writes_only_its_keys_and_revisions_are_merged_in_tiers(spark, out):
+    def totals():
+        return MergedTable(spark, out, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(total), fan_in=2)
+
+    total, rows_written = F.sum("n").alias("n"), []
+    for batch, keys in enumerate([100, 1, 1, 1, 1, 1, 1]):
+        for _ in range(2):
+            totals().add(spark.range(keys).withColumn("n", F.lit(1)), batch)
+        rows_written.append(spark.read.parquet(totals().latest().path).count())
+    assert rows_written == [100, 100, 1, 100, 1, 1, 1]
+    assert rows_of(totals().read()) == [(0, 7), *[(key, 1) for key in range(1, 100)]]
+    assert [Path(folder).name for folder in totals().superseded()] == [f"rev=00000{number}" for number in (1, 2, 3, 5)]
+
+
+def test_a_commit_never_looks_at_earlier_revisions(spark, out, monkeypatch):
+    table, listed, glob = AppendTable(spark, out, "id bigint, part int", "part"), [], files.glob
+    table.append(spark.range(1).withColumn("part", F.lit(0)), 0)
+    monkeypatch.setattr(files, "glob", lambda session, pattern: listed.append(pattern) or glob(session, pattern))
+    for mark in (1, 2):
+        table.append(spark.range(mark, mark + 1).withColumn("part", F.lit(1)), mark)
+        assert rows_of(table.read_at(mark)) == [(mark, 1)]
+    assert rows_of(table.read([1])) == [(1, 1), (2, 1)]
+    assert not any("rev=*" in pattern or "rev=000001" in pattern for pattern in listed)

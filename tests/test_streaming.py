@@ -93,6 +93,8 @@ def test_register_tells_reopened_breaks_from_those_that_span_batches(spark, tmp_
         ("spans", "fixed", 1, march(4), march(4), march(5), 2),
         ("spans and reopens", "open", 2, march(4), march(7), march(7), 3),
     ]
+    set_aside = rows_of(job.late_lots(), "snapshot_date", "account_code")
+    assert set_aside == [(march(4), "spans"), (march(4), "spans and reopens")]
 
 
 def test_a_posting_is_late_only_against_earlier_batches(spark, out):

@@ -13,6 +13,9 @@ MONEY_PLACES = 4
 # Leaves room below Spark's 38 digits to add and subtract totals without losing decimal places.
 _EXACT_DIGITS = 32
 
+# Values below this can be added up exactly by the thousand. Doubles this large are whole numbers anyway.
+EXACT_BELOW = 1e20
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -49,6 +52,12 @@ def exact(value: Column | str, places: int = UNIT_PLACES) -> Column:
     return _column(value).cast(f"decimal({_EXACT_DIGITS},{places})")
 
 
+def exact_times(value: Column | str, count: Column | str) -> Column:
+    """An ``exact`` value times a whole number. As one product, Spark would give up decimal places for width."""
+    whole, count = F.floor(exact(value)), _column(count).cast("decimal(12,0)")
+    return exact(exact(whole * count) + exact((exact(value) - whole).cast(f"decimal(9,{UNIT_PLACES})") * count))
+
+
 def exact_sum(value: Column | str, places: int = UNIT_PLACES) -> Column:
     """Aggregate: the decimal sum, 0 if there are no values."""
     return exact(F.coalesce(F.sum(exact(value, places)), F.lit(0)), places)

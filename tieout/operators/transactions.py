@@ -15,10 +15,11 @@ from tieout.functions.numbers import exact_sum
 from tieout.functions.text import parse_number
 from tieout.operators.series import calendar, with_calendar
 
-CURRENT_TRANSACTIONS = (
+ACCEPTED_TRANSACTIONS = (
     "transaction_guid string, account_code string, security_id1 string, transaction_code string, trade_date date, "
-    "quantity double, amount double, posted_at timestamp, first_seen date, deliveries bigint, snapshot_date date"
+    "quantity double, amount double, posted_at timestamp, snapshot_date date"
 )
+CURRENT_TRANSACTIONS = f"{ACCEPTED_TRANSACTIONS}, first_seen date, deliveries bigint"
 
 # Of a transaction's versions, the greatest by these columns is the current one.
 _PRECEDENCE = (
@@ -83,9 +84,9 @@ def rejected(raw: DataFrame) -> DataFrame:
     return raw.withColumn("problem", _problem()).where("problem is not null")
 
 
-def as_versions(raw: DataFrame) -> DataFrame:
-    """Each usable row as a transaction that was delivered once, ready for ``merge_versions``."""
-    return accepted(raw).withColumns({"first_seen": F.col("snapshot_date"), "deliveries": F.lit(1).cast("bigint")})
+def as_versions(usable: DataFrame, deliveries: Column) -> DataFrame:
+    """Each ``accepted`` row as a transaction of its own, ready for ``merge_versions``."""
+    return usable.withColumns({"first_seen": F.col("snapshot_date"), "deliveries": deliveries.cast("bigint")})
 
 
 def merge_versions(versions: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def merge_versions(versions: DataFrame) -> DataFrame:
 
 def current_transactions(raw: DataFrame) -> DataFrame:
     """One row per transaction, with resends and corrections absorbed."""
-    return merge_versions(as_versions(raw))
+    return merge_versions(as_versions(accepted(raw), F.lit(1)))
 
 
 def roll_forward(lots: DataFrame, transactions: DataFrame, days: Sequence[date], tolerance: float) -> DataFrame:

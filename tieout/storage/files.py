@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from pyspark.sql import Column, SparkSession
@@ -40,9 +41,24 @@ def path_after(spark: SparkSession, prefix: str, file_path: Column) -> Column:
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The matching paths in lexical order. Meant for folders and markers, not for data files."""
+    """The matching paths in lexical order."""
     file_system, located = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(located) or [])
+    if not (statuses := file_system.globStatus(located)):
+        return []
+    # Joined in the JVM, the paths cost one call instead of three each.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listed = _java_class(spark, "java.util.Arrays").asList(paths)
+    return sorted(_java_class(spark, "org.apache.hadoop.util.StringUtils").join("\0\0", listed).split("\0\0"))
+
+
+def literal(path: str) -> str:
+    """The path as a pattern that matches nothing else."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, located = _locate(spark, path)
+    return file_system.isDirectory(located)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -74,28 +90,8 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(located)
 
 
-def first_line(spark: SparkSession, pattern: str) -> str | None:
-    """The first line, decompressed, of the first data file at or below a path or glob."""
-    file_system, located = _locate(spark, pattern)
-    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
-
-    def search(statuses) -> str | None:
-        for status in statuses or []:
-            path = status.getPath()
-            if not path.getName().startswith(("_", ".")):
-                line = search(file_system.listStatus(path)) if status.isDirectory() else read(path)
-                if line is not None:
-                    return line
-        return None
-
-    def read(path) -> str | None:
-        stream, codec = file_system.open(path), codecs.getCodec(path)
-        try:
-            if codec is not None:
-                stream = codec.createInputStream(stream)
-            text = _java_class(spark, "java.io.InputStreamReader")(stream, "UTF-8")
-            return _java_class(spark, "java.io.BufferedReader")(text).readLine()
-        finally:
-            stream.close()
-
-    return search(file_system.globStatus(located))
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes())

@@ -106,7 +106,7 @@ class ReportFolder:
     def _withdraw(self, report: Report, day: date | None) -> None:
         """Supersede an earlier issue, if there is one, whose findings no longer hold."""
         issues = self._issues(report, day)
-        if issues.finished():
+        if issues.latest():
             with issues.new() as path:
                 files.make_folder(self.spark, path)
 
@@ -118,8 +118,8 @@ class ReportFolder:
 
     def locate(self, report: Report, day: date | None = None) -> str | None:
         """The folder of the report's latest finished issue."""
-        issues = self._issues(report, day).finished()
-        return issues[-1].path if issues else None
+        issue = self._issues(report, day).latest()
+        return issue and issue.path
 
     def days(self, report: Report, until: date = date.max) -> list[date]:
         """The days for which the report was finished, oldest first."""

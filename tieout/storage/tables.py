@@ -4,16 +4,19 @@ Each write is one folder ``rev=NNNNNN`` with a marker file that is created last.
 a *mark*: a rising number, such as a batch id or a date, that says how far the input has been taken
 in. Since data and mark become visible together, a write whose mark the table has reached already is
 a replay and is skipped. A table has one writer at a time.
+
+Each revision of a table also holds a manifest of the revisions that make up its content. Only the newest
+manifest is read, so a commit costs the same however many came before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import date
-from itertools import groupby
-from operator import itemgetter
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +25,10 @@ from tieout.functions.text import quoted
 from tieout.storage import files
 
 _MARKER = "_FINISHED"
+_MANIFEST = "_manifest.json"
+
+# The one partition of a table that is not divided.
+_WHOLE = ""
 
 
 class Revision(NamedTuple):
@@ -54,102 +61,155 @@ class Revisions:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._last_used: int | None = None
 
-    def finished(self) -> list[Revision]:
-        """The revisions that were written to the end, oldest first."""
-        found = []
-        for marker in files.glob(self.spark, f"{self.root}/rev=*/{_MARKER}*"):
-            path, _, mark = marker.rpartition(f"/{_MARKER}")
-            found.append(Revision(_revision_number(path), path, int(mark.lstrip("_")) if mark else None))
-        return sorted(found)
+    def _path(self, number: int) -> str:
+        return f"{self.root}/rev={number:06d}"
 
-    @property
-    def mark(self) -> int | None:
-        """How far the input has been taken in."""
-        return max((revision.mark for revision in self.finished() if revision.mark is not None), default=None)
+    def _last_number(self) -> int:
+        """The highest number in use. The root is listed once; after that only the next number is looked for."""
+        number = self._last_used
+        if number is None:
+            number = max(map(_revision_number, files.glob(self.spark, f"{self.root}/rev=*")), default=0)
+        while files.exists(self.spark, self._path(number + 1)):
+            number += 1
+        self._last_used = number
+        return number
 
-    def has_reached(self, mark: int | None) -> bool:
-        """Whether a write with this mark would be a replay."""
-        return mark is not None and (reached := self.mark) is not None and mark <= reached
+    def _finished_among(self, folders: str) -> list[Revision]:
+        markers = (marker.rpartition(f"/{_MARKER}") for marker in files.glob(self.spark, f"{folders}/{_MARKER}*"))
+        return sorted(Revision(_revision_number(path), path, int(end[1:]) if end else None) for path, _, end in markers)
+
+    def finished(self) -> list[Revision]:
+        """All revisions that were written to the end, oldest first."""
+        return self._finished_among(f"{self.root}/rev=*")
+
+    def latest(self) -> Revision | None:
+        """The newest revision that was written to the end."""
+        for number in range(self._last_number(), 0, -1):
+            if found := self._finished_among(self._path(number)):
+                return found[0]
+        return None
 
     @contextmanager
     def new(self, mark: int | None = None) -> Iterator[str]:
         """Yield an unused folder, and mark it as finished unless the block raises."""
-        used = [_revision_number(path) for path in files.glob(self.spark, f"{self.root}/rev=*")]
-        path = f"{self.root}/rev={max(used, default=0) + 1:06d}"
+        path = self._path(self._last_number() + 1)
         yield path
         files.create_file(self.spark, f"{path}/{_MARKER}" + ("" if mark is None else f"_{mark}"))
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """A table as of revision ``number``. ``spans`` lists each partition's revisions as pairs of first and last."""
+
+    number: int = 0
+    mark: int | None = None
+    spans: dict[str, list[list[int]]] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def revisions_of(self, partition: str) -> list[int]:
+        return [number for first, last in self.spans.get(partition, ()) for number in range(first, last + 1)]
+
+
 class _ParquetTable(Revisions):
     """Revisions of Parquet files with one schema.
 
     The column ``partition_by``, if any, holds dates, integers or plain words, never null, and no more
-    different values than a folder listing can take: days, months or buckets.
+    different values than a folder listing can take: days or months. ``notes`` are small JSON values that
+    are committed together with the rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str, partition_by: str | None = None):
         super().__init__(spark, root)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self._known = _Manifest()
+
+    @property
+    def _manifest(self) -> _Manifest:
+        if self._known.number != self._last_number() and (latest := self.latest()):
+            self._known = _Manifest(**json.loads(files.read_file(self.spark, f"{latest.path}/{_MANIFEST}")))
+        return self._known
+
+    @property
+    def mark(self) -> int | None:
+        """How far the input has been taken in."""
+        return self._manifest.mark
+
+    @property
+    def notes(self) -> Mapping[str, Any]:
+        """The last value that was committed under each name."""
+        return self._manifest.notes
+
+    def has_reached(self, mark: int | None) -> bool:
+        """Whether a write with this mark would be a replay."""
+        return mark is not None and (reached := self.mark) is not None and mark <= reached
+
+    def partitions(self) -> list[str]:
+        """The partitions that were written, as text and in order, even if they hold no rows."""
+        return sorted(self._manifest.spans)
+
+    def partitions_in(self, rows: DataFrame) -> set[str]:
+        """The partitions to which the rows belong."""
+        return {str(value) for (value,) in rows.select(self.partition_by).distinct().collect()}
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        manifest = self._manifest
+        wanted = sorted(manifest.spans if partitions is None else set(map(str, partitions)))
+        return self._load([self._folder(number, each) for each in wanted for number in manifest.revisions_of(each)])
+
+    def superseded(self) -> list[str]:
+        """The revision folders that are no longer read, for a retention policy to archive or remove."""
+        manifest = self._manifest
+        in_use = {number for partition in manifest.spans for number in manifest.revisions_of(partition)}
+        return [revision.path for revision in self.finished()[:-1] if revision.number not in in_use]
+
+    def _folder(self, number: int, partition: str) -> str:
+        return f"{self._path(number)}/{self.partition_by}={partition}" if self.partition_by else self._path(number)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(quoted, self.schema.names)).to(self.schema)
 
-    def _commit(self, rows: DataFrame, mark: int | None, partitions: Iterable[object] = ()) -> None:
-        if self.has_reached(mark):
-            return
-        with self.new(mark) as path:
-            # A write touches few partitions, so each task writes its own rows and nothing is shuffled.
-            self._conform(rows).write.parquet(path, partitionBy=self.partition_by)
-            for value in partitions:
-                files.make_folder(self.spark, f"{path}/{self.partition_by}={value}")
-
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
         return reader.parquet(*paths).select(*map(quoted, self.schema.names))
 
-    def _partition_folders(self) -> dict[str, list[str]]:
-        """The finished folders of each partition, oldest first."""
-        numbers = {revision.path: revision.number for revision in self.finished()}
-        written = []
-        for folder in files.glob(self.spark, f"{self.root}/rev=*/{self.partition_by}=*"):
-            revision, _, value = folder.rpartition(f"/{self.partition_by}=")
-            if revision in numbers:
-                written.append((value, numbers[revision], folder))
-        return {value: [folder for *_, folder in group] for value, group in groupby(sorted(written), itemgetter(0))}
-
-    def _folders_of(self, partitions: Iterable[object] | None) -> list[list[str]]:
-        wanted = None if partitions is None else set(map(str, partitions))
-        return [folders for value, folders in self._partition_folders().items() if wanted is None or value in wanted]
+    def _spans_with(self, spans: list[list[int]], number: int, notes: Mapping[str, Any]) -> list[list[int]]:
+        """A partition's revisions after one more was written to it. By default that replaces the others."""
+        return [[number, number]]
 
-    def partitions(self) -> list[str]:
-        """The partitions that were written, as text and in order, even if they hold no rows."""
-        return list(self._partition_folders())
+    def _commit(
+        self, rows: DataFrame, mark: int | None, notes: Mapping[str, Any] | None, partitions: Iterable[object] = ()
+    ) -> None:
+        if self.has_reached(mark):
+            return
+        before = self._manifest
+        with self.new(mark) as path:
+            # A write touches few partitions, so each task writes its own rows and nothing is shuffled.
+            self._conform(rows).write.parquet(path, partitionBy=self.partition_by)
+            number, written, notes = _revision_number(path), [_WHOLE], {**before.notes, **(notes or {})}
+            if self.partition_by:
+                for value in partitions:
+                    files.make_folder(self.spark, self._folder(number, str(value)))
+                written = [folder.rpartition("=")[2] for folder in files.glob(self.spark, self._folder(number, "*"))]
+            spans = {each: self._spans_with(before.spans.get(each, []), number, notes) for each in written}
+            manifest = _Manifest(number, before.mark if mark is None else mark, before.spans | spans, notes)
+            files.create_file(self.spark, f"{path}/{_MANIFEST}", json.dumps(vars(manifest)).encode())
+        self._known = manifest
 
 
 class SnapshotTable(_ParquetTable):
     """A table whose every write replaces the whole content."""
 
-    def write(self, rows: DataFrame, mark: int | None = None) -> None:
-        self._commit(rows, mark)
-
-    def read(self) -> DataFrame:
-        return self._load([revision.path for revision in self.finished()[-1:]])
-
-    def read_before(self, mark: int) -> DataFrame:
-        """The content as it was before a mark was reached, which is the same in a replay."""
-        return self._load([revision.path for revision in self.finished() if revision.mark < mark][-1:])
-
-    def superseded(self) -> list[str]:
-        """The revision folders that are no longer read, for a retention policy to archive or remove."""
-        return [revision.path for revision in self.finished()[:-2]]
+    def write(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        self._commit(rows, None, notes)
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The saved content; ``build`` is called only if there is none yet."""
-        if not self.finished():
+        if not self.latest():
             self.write(build())
         return self.read()
 
@@ -164,37 +224,68 @@ def save_table(rows: DataFrame, root: str) -> DataFrame:
 class AppendTable(_ParquetTable):
     """A table to which every write adds rows."""
 
-    def append(self, rows: DataFrame, mark: int | None = None) -> None:
-        self._commit(rows, mark)
-
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        if partitions is None:
-            return self._load([revision.path for revision in self.finished()])
-        return self._load([folder for folders in self._folders_of(partitions) for folder in folders])
+    def append(self, rows: DataFrame, mark: int | None = None, notes: Mapping[str, Any] | None = None) -> None:
+        self._commit(rows, mark, notes)
 
     def read_at(self, mark: int) -> DataFrame:
-        """The rows that were appended under one mark."""
+        """The rows that were appended under one mark. The newest are found without a listing."""
+        if (latest := self.latest()) and latest.mark == mark:
+            return self._load([latest.path])
         return self._load([revision.path for revision in self.finished() if revision.mark == mark])
 
+    def _spans_with(self, spans: list[list[int]], number: int, notes: Mapping[str, Any]) -> list[list[int]]:
+        if spans and spans[-1][1] == number - 1:
+            return [*spans[:-1], [spans[-1][0], number]]
+        return [*spans, [number, number]]
 
-class PartitionedTable(_ParquetTable):
-    """A table whose every write replaces some partitions and leaves the others where they are."""
 
-    def partitions_in(self, rows: DataFrame) -> set[str]:
-        """The partitions to which the rows belong."""
-        return {str(value) for (value,) in rows.select(self.partition_by).distinct().collect()}
+class MergedTable(_ParquetTable):
+    """Keyed state to which a batch adds only the keys that it changes.
+
+    ``merge`` reduces rows to one per key, and must give the same result when it is applied to its own results.
+    Whenever ``fan_in`` revisions hold equally many batches, they are merged into one. So a row is rewritten only
+    logarithmically often, and a reader merges only logarithmically many revisions.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, merge: Callable[[DataFrame], DataFrame], fan_in: int = 8
+    ):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2.")
+        super().__init__(spark, root, schema)
+        self._merge = merge
+        self._fan_in = fan_in
+
+    def add(self, changes: DataFrame, mark: int) -> None:
+        """Take in rows that are shaped like the table's."""
+        manifest, absorbed = self._manifest, self._fan_in - 1
+        kept, batches = manifest.notes.get("batches", []), 1
+        while kept[-absorbed:] == [batches] * absorbed:
+            kept, batches = kept[:-absorbed], batches * self._fan_in
+        rows = self._conform(changes)
+        if numbers := manifest.revisions_of(_WHOLE)[len(kept) :]:
+            rows = rows.union(self._load(list(map(self._path, numbers))))
+        self._commit(self._merge(rows), mark, {"batches": [*kept, batches]})
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        return self._load([folders[-1] for folders in self._folders_of(partitions)])
+        return self._merge(super().read(partitions))
 
-    def superseded(self) -> list[str]:
-        """The revision folders that are no longer read, for a retention policy to archive or remove."""
-        in_use = {folders[-1].rpartition("/")[0] for folders in self._folders_of(None)}
-        return [revision.path for revision in self.finished()[:-1] if revision.path not in in_use]
+    def _spans_with(self, spans: list[list[int]], number: int, notes: Mapping[str, Any]) -> list[list[int]]:
+        return [*spans[: len(notes["batches"]) - 1], [number, number]]
 
-    def replace(self, rows: DataFrame, partitions: Iterable[object] = (), mark: int | None = None) -> None:
+
+class PartitionedTable(_ParquetTable):
+    """A table whose every write replaces some partitions and leaves the others where they are."""
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[object] = (),
+        mark: int | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
         """Replace the partitions that the rows belong to, and also those named, rows or not."""
-        self._commit(rows, mark, partitions)
+        self._commit(rows, mark, notes, partitions)
 
     def upsert(
         self,

@@ -10,7 +10,7 @@ from tieout.operators.nested_reports import NAV_ROWS_TYPE, nav_rows, parse_repli
 from tieout.sources.schemas import SERVICE_REPLIES
 from tieout.sources.service import NAV_ENDPOINT
 from tieout.storage.scratch import cached
-from tieout.storage.tables import AppendTable, PartitionedTable
+from tieout.storage.tables import AppendTable, MergedTable
 from tieout.streaming.job import StreamJob
 
 
@@ -21,14 +21,13 @@ class NavHistories(StreamJob):
     is stored too, or an older one that arrives later would take its place.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
-        super().__init__(spark, root, buckets)
-        self._histories = PartitionedTable(
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._histories = MergedTable(
             spark,
             f"{self.root}/histories",
-            "entity_level string, entity_id string, received_at timestamp, reply_id bigint, "
-            f"nav_rows {NAV_ROWS_TYPE}, bucket int",
-            "bucket",
+            f"entity_level string, entity_id string, received_at timestamp, reply_id bigint, nav_rows {NAV_ROWS_TYPE}",
+            self._keep_newest,
         )
         self._quarantine = AppendTable(spark, f"{self.root}/quarantine", SERVICE_REPLIES.ddl)
 
@@ -37,22 +36,20 @@ class NavHistories(StreamJob):
         flattened = {
             "nav_rows": F.when(is_usable, nav_rows()),
             "response_json": F.when(~is_usable, F.col("response_json")),
-            "bucket": self._bucket_of(*SERVICE_ID),
         }
         return parse_replies(stream.where(F.col("endpoint") == NAV_ENDPOINT)).withColumns(flattened).drop("report")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as replies:
             self._side_by_side(
-                lambda: self._histories.upsert(replies.where("nav_rows is not null"), self._keep_newest, batch_id),
+                lambda: self._histories.add(replies.where("nav_rows is not null"), batch_id),
                 lambda: self._quarantine.append(replies.where("nav_rows is null"), batch_id),
             )
 
     @staticmethod
     def _keep_newest(reports: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct("received_at", "reply_id", "nav_rows"), F.struct("received_at", "reply_id"))
-        entity = [*SERVICE_ID, "bucket"]
-        return reports.groupBy(*entity).agg(newest.alias("newest")).select(*entity, "newest.*")
+        return reports.groupBy(*SERVICE_ID).agg(newest.alias("newest")).select(*SERVICE_ID, "newest.*")
 
     def history(self) -> DataFrame:
         """The rows of every entity's newest report."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.numbers import exact, exact_sum
@@ -14,7 +14,7 @@ from tieout.operators.series import distinct_days
 from tieout.settings import DEFAULT_RULES, ReconRules
 from tieout.sources.feeds import Data, Feeds
 from tieout.sources.schemas import BOOK_POSITIONS, CUSTODIAN_LOTS, CUSTODIAN_SECURITIES
-from tieout.storage.tables import AppendTable, PartitionedTable, day_mark, marked_day
+from tieout.storage.tables import AppendTable, MergedTable, day_mark, marked_day
 from tieout.streaming.job import StreamJob
 
 
@@ -24,12 +24,12 @@ class LotLanding(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._lots = AppendTable(spark, f"{self.root}/lots", CUSTODIAN_LOTS.ddl, "snapshot_date")
-        self._totals = PartitionedTable(
+        self._totals = MergedTable(
             spark,
             f"{self.root}/control_totals",
             "snapshot_date date, security_id string, lots bigint, stale_lots bigint, "
             "units decimal(32,8), mv decimal(32,8)",
-            "snapshot_date",
+            self._add_up,
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -43,7 +43,7 @@ class LotLanding(StreamJob):
         )
         self._side_by_side(
             lambda: self._lots.append(batch, batch_id),
-            lambda: self._totals.upsert(single_lots, self._add_up, batch_id),
+            lambda: self._totals.add(single_lots, batch_id),
         )
 
     @staticmethod
@@ -66,28 +66,33 @@ class BreakRegister(StreamJob):
     """Reconciles each day as its lots arrive, and keeps one row for every holding that ever broke.
 
     Days must arrive whole and in order, and after the same day's book and security master, which are
-    read from ``data``. A day that the register has passed is ignored, however it comes back.
+    read from ``data``. Lots of a day that the register has passed, be it a late day, a second file or a
+    day sent again, cannot change it. They are set aside in ``late_lots``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, data: Data, rules: ReconRules = DEFAULT_RULES, buckets: int = 8):
-        super().__init__(spark, root, buckets)
+    def __init__(self, spark: SparkSession, root: str, data: Data, rules: ReconRules = DEFAULT_RULES):
+        super().__init__(spark, root)
         self.data = data
         self.rules = rules
-        self._register = PartitionedTable(
+        self._late_lots = AppendTable(spark, f"{self.root}/late_lots", CUSTODIAN_LOTS.ddl, "snapshot_date")
+        # ``follows`` is the previous batch's last day, for an entry that starts on its own batch's first.
+        self._register = MergedTable(
             spark,
             f"{self.root}/register",
             "account_id string, security_id string, times_opened int, first_opened_on date, last_opened_on date, "
-            "last_seen_on date, days_broken int, bucket int",
-            "bucket",
+            "last_seen_on date, days_broken int, follows date",
+            self._merge,
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         last_day = marked_day(self._register.mark)
-        days = [day for day in distinct_days(batch, "snapshot_date") if day > (last_day or date.min)]
-        if not days:
+        is_late = (F.col("snapshot_date") <= last_day).eqNullSafe(True)
+        # This comes first, rows or not, so that a replay cannot take its own days for late ones.
+        self._late_lots.append(batch.where(is_late), batch_id)
+        lots = CUSTODIAN_LOTS.without_nan(batch.where(~is_late))
+        if not (days := distinct_days(lots, "snapshot_date")):
             return
         feeds = Feeds.of(self.spark, self.data)
-        lots = CUSTODIAN_LOTS.without_nan(batch).where(F.col("snapshot_date").isin(*days))
         recon = reconcile(feeds.read(BOOK_POSITIONS, days), lots, feeds.read(CUSTODIAN_SECURITIES, days), self.rules)
         episodes = break_episodes(recon, days).select(
             *HOLDING,
@@ -96,28 +101,41 @@ class BreakRegister(StreamJob):
             F.col("opened_on").alias("last_opened_on"),
             "last_seen_on",
             F.col("days_open").alias("days_broken"),
-            self._bucket_of(*HOLDING).alias("bucket"),
-        )
-        # A day's breaks fall into all buckets, so it would not pay to reconcile twice to find out which.
-        self._register.upsert(
-            episodes, lambda rows: self._merge(rows, last_day, days[0]), day_mark(days[-1]), range(self.buckets)
+            F.when(F.col("opened_on") == days[0], last_day).cast("date").alias("follows"),
         )
+        self._register.add(episodes, day_mark(days[-1]))
 
-    def _merge(self, entries: DataFrame, last_old_day: date | None, first_new_day: date) -> DataFrame:
-        """Add new episodes to the stored entries; one that carries on from the last old day is no opening."""
-        opened_on = F.col("last_opened_on")
-        carries_on = F.bool_or(F.col("last_seen_on").eqNullSafe(last_old_day)) & F.bool_or(opened_on == first_new_day)
-        last_other_opening = F.max(F.when(opened_on != first_new_day, opened_on))
-        return entries.groupBy(*HOLDING, "bucket").agg(
-            (F.sum("times_opened") - carries_on.cast("int")).cast("int").alias("times_opened"),
-            F.min("first_opened_on").alias("first_opened_on"),
-            F.when(carries_on, last_other_opening).otherwise(F.max(opened_on)).alias("last_opened_on"),
-            F.max("last_seen_on").alias("last_seen_on"),
+    @staticmethod
+    def _merge(entries: DataFrame) -> DataFrame:
+        """Join a holding's entries. One that carries on where another was last seen opens once less."""
+
+        def with_openings(entry: Column) -> Column:
+            carries_on = F.array_contains("last_days", entry["follows"]).eqNullSafe(True)
+            return entry.withField("times_opened", entry["times_opened"] - carries_on.cast("int"))
+
+        opening = F.filter(F.transform("entries", with_openings), lambda entry: entry["times_opened"] > 0)
+        holdings = entries.groupBy(*HOLDING).agg(
+            F.collect_list(F.struct("times_opened", "last_opened_on", "follows")).alias("entries"),
+            F.collect_list("last_seen_on").alias("last_days"),
+            F.min(F.struct("first_opened_on", "follows")).alias("first"),
             F.sum("days_broken").cast("int").alias("days_broken"),
         )
+        return holdings.select(
+            *HOLDING,
+            F.aggregate(opening, F.lit(0), lambda total, entry: total + entry["times_opened"]).alias("times_opened"),
+            "first.first_opened_on",
+            F.array_max(opening["last_opened_on"]).alias("last_opened_on"),
+            F.array_max("last_days").alias("last_seen_on"),
+            "days_broken",
+            "first.follows",
+        )
 
     def register(self) -> DataFrame:
         """Every holding that ever broke; its ``status`` is open if it was broken on the last day seen."""
         status = F.when(F.col("last_seen_on") == marked_day(self._register.mark), "open").otherwise("fixed")
-        entries = self._register.read().drop("bucket")
+        entries = self._register.read().drop("follows")
         return entries.select(*HOLDING, status.alias("status"), *entries.columns[len(HOLDING) :])
+
+    def late_lots(self) -> DataFrame:
+        """The lots that came after their day had been reconciled."""
+        return self._late_lots.read()

@@ -12,7 +12,7 @@ from tieout.operators.load_audit import audited_loads, loads_without_recent_orig
 from tieout.operators.series import distinct_days
 from tieout.sources.schemas import CUSTODIAN_TRANSACTIONS
 from tieout.storage.scratch import cached
-from tieout.storage.tables import AppendTable, SnapshotTable, day_mark, marked_day
+from tieout.storage.tables import AppendTable, MergedTable, day_mark, marked_day
 from tieout.streaming.job import StreamJob
 
 # Rows that are equal in these columns are the same version of a transaction.
@@ -35,19 +35,19 @@ class TransactionDeduplication(StreamJob):
         self._quarantine = AppendTable(spark, f"{self.root}/quarantine", f"{CUSTODIAN_TRANSACTIONS.ddl}, copies bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # The batch's time identifies it, also in a replay. A row without a guid is never the same as one
-        # of another batch, so its key is the whole row together with that time.
-        stamped = stream.withColumn("batch_time", F.current_timestamp())
-        unidentified = F.when(F.col("transaction_guid").isNull(), F.struct(*stamped.columns)).alias("unidentified")
-        return stamped.groupBy(*_VERSION, unidentified).agg(
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"), F.count("*").alias("copies")
-        )
+        # The batch's time identifies it, also in a replay.
+        identified = stream.where("transaction_guid is not null").withColumn("batch_time", F.current_timestamp())
+        versions = identified.groupBy(*_VERSION).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        # A row without a guid is never the same as one of another batch, so it goes past the state.
+        unidentified = stream.where("transaction_guid is null").withColumn("is_new", F.lit(True))
+        return versions.unionByName(unidentified, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.where("is_new")) as new:
             # The state moves on only if the whole batch is computed, even where both writes are replays.
             new.count()
-            unidentified = new.where("transaction_guid is null").select("unidentified.*", "copies")
+            alike = new.where("transaction_guid is null").groupBy(*CUSTODIAN_TRANSACTIONS.columns)
+            unidentified = alike.agg(F.count("*").alias("copies"))
             self._side_by_side(
                 lambda: self._versions.append(new.where("transaction_guid is not null"), batch_id),
                 lambda: self._quarantine.append(unidentified, batch_id),
@@ -73,26 +73,24 @@ class LatePostings(StreamJob):
         super().__init__(spark, root)
         self.allowed_delay = allowed_delay
         self._late_rows = AppendTable(spark, f"{self.root}/late_rows", CUSTODIAN_TRANSACTIONS.ddl)
-        self._counts = SnapshotTable(
-            spark, f"{self.root}/hourly_counts", "hour_start timestamp, on_time bigint, late bigint, newest timestamp"
-        )
+        hour = "hour_start timestamp, on_time bigint, late bigint, newest timestamp"
+        self._counts = MergedTable(spark, f"{self.root}/hourly_counts", hour, self._add_up)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._counts.read_before(batch_id)
         delay_micros = self.allowed_delay // timedelta(microseconds=1)
-        (deadline,) = earlier.selectExpr(f"unix_micros(max(newest)) - {delay_micros}").first()
+        (deadline,) = self._counts.read().selectExpr(f"unix_micros(max(newest)) - {delay_micros}").first()
         is_late = (F.unix_micros("posted_at") < deadline).eqNullSafe(True)
         single_postings = batch.where("posted_at is not null").select(
             utc_hour_start(F.col("posted_at")), (~is_late).cast("bigint"), is_late.cast("bigint"), "posted_at"
         )
-        counts = (
-            earlier.union(single_postings)
-            .groupBy("hour_start")
-            .agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"), F.max("newest").alias("newest"))
-        )
-        self._side_by_side(
-            lambda: self._late_rows.append(batch.where(is_late), batch_id),
-            lambda: self._counts.write(counts, batch_id),
+        # The counts move the deadline, so they are written last.
+        self._late_rows.append(batch.where(is_late), batch_id)
+        self._counts.add(single_postings.toDF(*self._counts.schema.names), batch_id)
+
+    @staticmethod
+    def _add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("hour_start").agg(
+            F.sum("on_time").alias("on_time"), F.sum("late").alias("late"), F.max("newest").alias("newest")
         )
 
     def hourly_counts(self) -> DataFrame:
