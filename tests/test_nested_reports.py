@@ -5,6 +5,8 @@ import json
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pytest
+
 from tests.odd_feeds import OddFeeds
 from tests.support import feed_frame, rows_of, write_feeds
 from tieout.operators import nested_reports as operators
@@ -13,6 +15,7 @@ from tieout.sources.schemas import SERVICE_REPLIES
 
 EPOCH = datetime(1970, 1, 1)
 RECEIVED = datetime(2025, 3, 28, tzinfo=UTC)
+DEEP_NAME = 'Zoë "leaf" \\ ]} \n'
 
 
 def reply(reply_id, categories, items, request=None):
@@ -88,14 +91,36 @@ def test_wide_export_equals_a_recursive_walk_of_odd_reports(spark, tmp_path, out
                 assert shows(field, category_id, cells.get(category_id) if level in (None, depth) else None)
 
 
-def test_very_deep_trees_are_flattened_to_the_bottom(spark):
-    node, column = item("leaf", 7), category("market-value")
-    for _ in range(299):
-        node, column = item("group", 7, items=[node]), category("group", categories=[column])
-    replies = feed_frame(spark, SERVICE_REPLIES, [reply(1, [column], [node])])
+def deep_body(levels):
+    """Built as text, since Python's own JSON writer does not go this deep either."""
+    group, column = json.dumps(item("group", 7))[:-1], json.dumps(category("group"))[:-1]
+    items = f'{group}, "items" : [' * (levels - 1) + json.dumps(item(DEEP_NAME, "7")) + "]}" * (levels - 1)
+    columns = f'{column}, "categories": [' * (levels - 1) + json.dumps(category("market-value")) + "]}" * (levels - 1)
+    return f'{{"categories": [{json.dumps(category("name"))}, {columns}], "items": [{items}]}}'
+
+
+@pytest.mark.parametrize("levels", [300, 499, 600, 950])
+def test_very_deep_trees_are_flattened_to_the_bottom(spark, levels):
+    replies = feed_frame(spark, SERVICE_REPLIES, [(*reply(1, [], [])[:-1], deep_body(levels))])
     flat = rows_of(operators.flatten_items(replies), "row_no", "parent_row_no", "depth")
-    assert flat == [(number, number - 1 or None, number) for number in range(1, 301)]
-    assert rows_of(operators.report_columns(replies), "depth", "category_id")[-1] == (300, "market-value")
+    assert flat == [(number, number - 1 or None, number) for number in range(1, levels + 1)]
+    assert rows_of(operators.report_columns(replies), "depth", "category_id")[-1] == (levels, "market-value")
+    lowest = operators.report_cells(replies).where(f"row_no >= {levels - 1}")
+    found = [cell[2:] for cell in rows_of(lowest, "row_no", "category_id", "value_number", "value_text")]
+    assert found == [(7, None), (None, "group"), (None, "7"), (None, DEEP_NAME)]
+
+
+def test_a_deep_body_that_is_damaged_anywhere_is_no_report(spark):
+    body = deep_body(600)
+    damaged = [body[:-1], body[: len(body) // 2], f"{body}]", body.replace('"value": "7"', '"value" "7"')]
+    replies = feed_frame(spark, SERVICE_REPLIES, [(*reply(1, [], [])[:-1], each) for each in damaged])
+    assert rows_of(operators.parse_replies(replies), "report") == [(None,)] * 4
+
+
+def test_a_cell_with_a_text_key_of_its_own_keeps_its_value(spark):
+    cells = [{"category_id": "a", "value": 5, "text": "five"}, {"category_id": "b", "value": "real", "text": "other"}]
+    replies = feed_frame(spark, SERVICE_REPLIES, [reply(1, [category("a"), category("b")], [{"data": cells}])])
+    assert rows_of(operators.report_cells(replies), "value_number", "value_text") == [(5, None), (None, "real")]
 
 
 def test_a_report_of_several_megabytes_is_flattened_whole(spark):

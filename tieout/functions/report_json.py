@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import epoch_millis_to_timestamp, parse_date
+from tieout.functions.deep_json import in_layers, may_be_too_deep
 from tieout.functions.text import from_whole_json, matches
 from tieout.functions.trees import array_nesting, let, preorder
 
@@ -27,15 +28,31 @@ def _or_empty(elements: Column) -> Column:
     return F.coalesce(elements, F.array())
 
 
-def _levels_below(nodes: Column) -> Column:
-    """A bound on the levels below the nodes, since each one lies in an array of the level above."""
-    return array_nesting(F.array_join(nodes, ""))
+def _levels_below(report: Column, tree: str) -> Column:
+    """A bound on the levels below the top of a tree, since each one lies in an array of the level above."""
+    return F.coalesce(report["levels"], array_nesting(F.array_join(report[tree], "")))
+
+
+def _tag_texts(json_text: Column) -> Column:
+    """Rename the key of every ``value`` that is a string to ``text``, after any key of that name is out of the way."""
+    cleared = F.regexp_replace(json_text, r'"text"\s*:', '"_":')
+    return F.regexp_replace(cleared, r'"value"\s*:\s*"', '"text":"')
 
 
 def parse_report(response_json: Column) -> Column:
-    """The texts of the top-level ``categories`` and ``items``; null unless the body is an object with both arrays."""
-    body = from_whole_json(response_json, "struct<categories: array<string>, items: array<string>>")
-    return let(body, lambda found: F.when(found["categories"].isNotNull() & found["items"].isNotNull(), found))
+    """The texts of the top-level ``categories`` and ``items``; null unless the body is an object with both arrays.
+
+    A body that is too deep to parse at once is parsed in layers, and then has a bound on its ``levels``.
+    """
+
+    def parse(text: Column, levels: Column) -> Column:
+        def if_complete(body: Column) -> Column:
+            return F.when(body["categories"].isNotNull() & body["items"].isNotNull(), body.withField("levels", levels))
+
+        return let(from_whole_json(text, "struct<categories: array<string>, items: array<string>>"), if_complete)
+
+    deep = let(in_layers(response_json, _tag_texts), lambda json: parse(json["text"], F.shiftright(json["deepest"], 1)))
+    return F.coalesce(parse(response_json, F.lit(None).cast("int")), F.when(may_be_too_deep(response_json), deep))
 
 
 def parse_categories(texts: Column) -> Column:
@@ -43,7 +60,7 @@ def parse_categories(texts: Column) -> Column:
     return F.transform(texts, lambda text: F.from_json(text, _CATEGORY))
 
 
-def visible_categories(categories: Column) -> Column:
+def visible_categories(report: Column) -> Column:
     """The categories outside hidden subtrees, parents first; ``top_id`` is their top-level ancestor."""
 
     def level(texts: Column, depth: Column, parent_id: Column, top_id: Column | None) -> Column:
@@ -65,10 +82,11 @@ def visible_categories(categories: Column) -> Column:
     def below(parent: Column) -> Column:
         return level(parent["children"], parent["depth"] + 1, parent["category_id"], parent["top_id"])
 
-    return preorder(level(categories, F.lit(1), F.lit(None).cast("string"), None), below, _levels_below(categories))
+    roots = level(report["categories"], F.lit(1), F.lit(None).cast("string"), None)
+    return preorder(roots, below, _levels_below(report, "categories"))
 
 
-def item_nodes(items: Column) -> Column:
+def item_nodes(report: Column) -> Column:
     """All rows of a report in reading order: a node, then its items, then its benchmarks.
 
     ``path`` holds a node's place among its siblings at every level. A benchmark stands at the depth
@@ -94,10 +112,9 @@ def item_nodes(items: Column) -> Column:
     def below(node: Column) -> Column:
         return level(node["children"], node["path"], node["depth"], node["is_benchmark"], node["item_count"])
 
-    # The texts are as the parser wrote them out: no spaces between tokens, and quotes in strings escaped.
-    tagged = F.transform(items, lambda text: F.replace(text, F.lit('"value":"'), F.lit('"text":"')))
-    roots = level(tagged, F.array().cast("array<int>"), F.lit(0), F.lit(False), F.size(items))
-    return preorder(roots, below, _levels_below(items))
+    tagged = F.transform(report["items"], _tag_texts)
+    roots = level(tagged, F.array().cast("array<int>"), F.lit(0), F.lit(False), F.size(report["items"]))
+    return preorder(roots, below, _levels_below(report, "items"))
 
 
 def last_cell(cells: Column, category_id: Column | str) -> Column:

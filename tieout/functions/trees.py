@@ -34,14 +34,15 @@ def preorder(roots: Column, children: Callable[[Column], Column], levels_below:
     """All nodes of a forest as one array, each node directly before its subtrees.
 
     A schema cannot be recursive, so the tree is unfolded one level per step: every node whose field
-    ``folded`` is true is replaced, in place, by itself and its ``children``. That keeps the order
-    without sorting and needs neither a shuffle nor a Spark job per level. Spark copies all nodes at
-    every step, so ``levels_below`` must be a close upper bound on the levels below the roots.
+    ``folded`` is true is replaced, in place, by itself and its ``children``, whose text it then drops.
+    That keeps the order without sorting and needs neither a shuffle nor a Spark job per level. Spark
+    copies all nodes at every step, so ``levels_below`` must be a close upper bound on the levels below
+    the roots.
     """
 
     def unfold(node: Column) -> Column:
-        opened = F.concat(F.array(node.withField("folded", F.lit(False))), children(node))
-        return F.when(node["folded"], opened).otherwise(F.array(node))
+        opened = node.withField("folded", F.lit(False)).withField("children", F.lit(None).cast("array<string>"))
+        return F.when(node["folded"], F.concat(F.array(opened), children(node))).otherwise(F.array(node))
 
     def step(nodes: Column, _: Column) -> Column:
         return F.when(F.array_contains(nodes["folded"], True), F.flatten(F.transform(nodes, unfold))).otherwise(nodes)

@@ -17,7 +17,6 @@ from tieout.functions.numbers import MONEY_PLACES, exact, exact_sum
 from tieout.functions.report_json import cell_integer, cell_number, is_date_category, last_cell, typed_cell
 from tieout.functions.text import csv_line, parse_number
 from tieout.functions.trees import let
-from tieout.operators.sizing import spread
 from tieout.sources.schemas import NAV_MEASURES
 
 # The category that holds a row's label, and the value types that count as numbers.
@@ -38,10 +37,15 @@ def _category_of(measure: str) -> str:
     return measure.replace("_", "-")
 
 
+@cache
+def parsed_body() -> Column:
+    """The report in ``response_json``, or null if it holds none."""
+    return report_json.parse_report(F.col("response_json"))
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """The successful replies with their parsed ``report``, which is null if the body is none."""
-    successful = spread(replies.where("http_status = 200"), "reply_id")
-    return _compute_once(successful, report=report_json.parse_report(F.col("response_json")))
+    return _compute_once(replies.where("http_status = 200"), report=parsed_body())
 
 
 def _reports(replies: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def _reports(replies: DataFrame) -> DataFrame:
 
 @cache
 def _visible_categories() -> Column:
-    return report_json.visible_categories(F.col("report.categories"))
+    return report_json.visible_categories(F.col("report"))
 
 
 def _visible_ids() -> Column:
@@ -59,7 +63,7 @@ def _visible_ids() -> Column:
 
 @cache
 def _nodes() -> Column:
-    return report_json.item_nodes(F.col("report.items"))
+    return report_json.item_nodes(F.col("report"))
 
 
 def _explode_nodes(reports: DataFrame, nodes: Column, *kept: str) -> DataFrame:
