@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, physical_plan, rows_of, sample_dir, spark_settings, write_feeds
-from tieout.operators import components, joins, positions, sizing
+from tieout.operators import components, positions
 from tieout.operators.joins import hot_keys, lookup, lookup_all, pair_up
 from tieout.operators.median import exact_median
 from tieout.plans import daily, history, nested_reports, triage, valuation
+from tieout.sources.feeds import Feeds
+from tieout.sources.schemas import BOOK_POSITIONS, CUSTODIAN_LOTS, CUSTODIAN_SECURITIES
 from tieout.storage.reports import Report
 
 # Makes small inputs behave like large ones: nothing is broadcast, and a few rows fill a partition.
@@ -80,10 +82,9 @@ def test_reconciliation_salts_only_what_is_still_hot_after_aggregation(spark, tm
         pieces.extend(rows_of(hot, "security_id", "_left_pieces", "_right_pieces"))
         return pair_up(left, right, keys, hot)
 
-    monkeypatch.setattr(sizing, "_SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 10)
     monkeypatch.setattr(positions, "pair_up", noting_pieces)
-    assert_same_table(daily.reconcile_positions(spark, data), plain)
+    inputs = Feeds(spark, data).read_all(BOOK_POSITIONS, CUSTODIAN_LOTS, CUSTODIAN_SECURITIES)
+    assert_same_table(positions.reconcile(*inputs, rows_per_piece=10).drop("snapshot_date"), plain)
     assert pieces == [("S", 3, 1)]
 
 
@@ -137,7 +138,6 @@ def test_the_day_is_pushed_into_all_scans_and_the_top_list_is_cut_per_task(spark
     assert re.search(r"row_number\(\), 20, Partial", plan)
 
 
-def test_large_inputs_of_reports_are_flattened_without_a_shuffle(spark, monkeypatch):
-    monkeypatch.setattr(sizing, "_SMALL_INPUT_BYTES", 0)
+def test_reports_are_flattened_without_a_shuffle(spark):
     plan = physical_plan(nested_reports.report_cells(spark, sample_dir("sf0.001")))
     assert "Exchange" not in plan and "request_json" not in plan

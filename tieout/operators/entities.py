@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tieout.functions.logic import first_that_applies
 from tieout.functions.numbers import or_zero
-from tieout.functions.report_json import parse_report
 from tieout.functions.text import from_whole_json
 from tieout.operators.joins import drop_matching, lookup
-from tieout.operators.sizing import spread
+from tieout.operators.nested_reports import parsed_body
 
 LISTED_ENTITY = ["entity_level", "entity_key", "entity_id"]
 SERVICE_ID = ["entity_id", "entity_level"]
@@ -79,16 +78,18 @@ def nav_requests(entities: DataFrame, currency: str, report_date: date) -> DataF
 
 
 def with_outcome(entities: DataFrame, final_replies: DataFrame) -> DataFrame:
-    """Each entity with its final reply, and whether that is a usable report or why not."""
+    """Each entity with its final reply, and whether that is a usable report or why not.
+
+    A request that the transport could not deliver has no status, and has ``failed``.
+    """
     status, body = F.col("http_status"), F.col("response_json")
     outcomes = {
-        "no_reply": status.isNull(),
         "not_ready": status == 202,
-        "failed": status != 200,
+        "failed": ~status.eqNullSafe(200),
         "empty": body.isNull() | F.trim(body).isin("", "{}"),
-        "unreadable": parse_report(body).isNull(),
+        "unreadable": parsed_body().isNull(),
     }
-    judged = spread(final_replies, "entity_id").withColumn("outcome", first_that_applies(outcomes, "ok"))
+    judged = final_replies.withColumn("outcome", first_that_applies(outcomes, "ok"))
     return lookup(entities, judged, SERVICE_ID).select(
         *LISTED_ENTITY,
         or_zero("tries").alias("tries"),

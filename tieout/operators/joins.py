@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.sizing import is_small, shuffle_partitions
-from tieout.storage.scratch import materialize
+from tieout.operators.sizing import shuffle_partitions
 
 # A hot key is cut into pieces of this many rows, of which the sample that finds it sees about twenty.
 ROWS_PER_PIECE = 20_000
@@ -65,17 +64,14 @@ def lookup_all(facts: DataFrame, partners: DataFrame, keys: Sequence[str], nulls
 
 
 def hot_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_piece: int | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE
 ) -> DataFrame | None:
     """The keys with too many rows for one task, and into how many pieces to cut each side's rows.
 
-    This shuffles only a thin sample of the key columns, and returns None if no key is hot. A key that
-    the sample misses is joined whole, with the same result. Small inputs are not examined unless
-    ``rows_per_piece`` is given.
+    This shuffles only a thin sample of the key columns, and returns None if no key is hot. It lists no more
+    keys than there can be pieces, since a further one fills but a fraction of an average partition. A key
+    that is not listed is joined whole, with the same result.
     """
-    if rows_per_piece is None and is_small(left) and is_small(right):
-        return None
-    rows_per_piece = rows_per_piece or ROWS_PER_PIECE
     fraction = min(1.0, _SAMPLED_PER_PIECE / rows_per_piece)
     enough = _PIECES_PER_PARTITION * shuffle_partitions(left.sparkSession)
 
@@ -84,13 +80,14 @@ def hot_keys(
         return F.least(F.greatest(needed, F.lit(1)), F.lit(enough)).cast("int")
 
     both = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    hot = materialize(
+    hot = (
         both.sample(fraction, seed=0)
         .groupBy(*keys)
         .agg(pieces(F.col("is_left")).alias("_left_pieces"), pieces(~F.col("is_left")).alias("_right_pieces"))
         .where("_left_pieces > 1 or _right_pieces > 1")
     )
-    return None if hot.isEmpty() else hot
+    hottest = hot.orderBy(F.expr("-_left_pieces - _right_pieces")).limit(enough).toArrow()
+    return left.sparkSession.createDataFrame(hottest) if hottest.num_rows else None
 
 
 def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame | None = None) -> DataFrame:

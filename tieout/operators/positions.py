@@ -20,7 +20,7 @@ from tieout.functions.securities import (
     to_custodian_id,
 )
 from tieout.functions.text import has_text
-from tieout.operators.joins import drop_matching, hot_keys, lookup, pair_up
+from tieout.operators.joins import ROWS_PER_PIECE, drop_matching, hot_keys, lookup, pair_up
 from tieout.settings import DEFAULT_RULES, ReconRules
 from tieout.storage.scratch import materialize
 
@@ -143,18 +143,25 @@ def _judge(metric: str, tolerance: float) -> Mapping[str, Column]:
     }
 
 
-def reconcile(book: DataFrame, lots: DataFrame, securities: DataFrame, rules: ReconRules = DEFAULT_RULES) -> DataFrame:
+def reconcile(
+    book: DataFrame,
+    lots: DataFrame,
+    securities: DataFrame,
+    rules: ReconRules = DEFAULT_RULES,
+    rows_per_piece: int = ROWS_PER_PIECE,
+) -> DataFrame:
     """Compare the book with the custodian on units, market value and price, for any number of days.
 
     Each ``snapshot_date`` is reconciled by itself. A position on one side only is compared with 0,
     and lots at two prices are each compared with the book's whole position. Rows in which nothing
-    is held on either side are left out.
+    is held on either side are left out. A position with more than ``rows_per_piece`` rows is joined in pieces.
     """
     live, lots = live_book_positions(book), _lots_under_book_ids(lots, rules.cash_id)
     booked = live.distinct()
     held = _sum_lots(lots).withColumnsRenamed({metric: f"{metric}_custodian" for metric in METRICS})
     # The raw rows can be sampled without a shuffle. Only if they have a hot key may the aggregated sides.
-    hot = None if hot_keys(live, lots, _POSITION) is None else hot_keys(booked, held, _POSITION)
+    may_be_hot = hot_keys(live, lots, _POSITION, rows_per_piece) is not None
+    hot = hot_keys(booked, held, _POSITION, rows_per_piece) if may_be_hot else None
     positions = _describe(pair_up(booked, held, _POSITION, hot), securities)
     verdicts = {name: value for item in rules.tolerances.items() for name, value in _judge(*item).items()}
     is_held = "units_book != 0 or units_custodian != 0 or mv_book != 0 or mv_custodian != 0"

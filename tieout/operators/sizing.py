@@ -1,31 +1,11 @@
-"""Choices that depend on how large an input is. They change the plan, never the result."""
+"""How finely the session cuts its work."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-# Below this, all of an input fits one task: no key in it can be too hot, and a shuffle is free.
-_SMALL_INPUT_BYTES = 16 * 2**20
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind the rows are small in total. Inputs of unknown size are not."""
-    if rows.isStreaming:
-        return False
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
-    return sum(sizes) <= _SMALL_INPUT_BYTES
+from pyspark.sql import SparkSession
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions a shuffle is cut, before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a small input whose rows are costly, such as whole reports.
-
-    A large input already has enough splits and is not shuffled.
-    """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key) if is_small(rows) else rows
