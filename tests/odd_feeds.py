@@ -92,6 +92,7 @@ class OddFeeds:
             ],
             "nav_history": self.nav_history(),
             "service_replies": self.service_replies(moments),
+            "baseline_replies": self.service_replies(moments),
         }
 
     def pick(self, *choices: list) -> tuple:

@@ -112,6 +112,30 @@ def test_profile_can_add_a_measure_to_the_version_comparison(spark, tmp_path):
     assert rows_of(nav_comparison.version_breaks(spark, profile), "entity_key", "income_diff") == [("1", 2)]
 
 
+def test_every_numeric_column_of_the_base_files_is_compared(spark, tmp_path):
+    files = {
+        "production/clients/1.csv": ["Date,Client ID,Income,Note,Tax No. 2", "2024-01-31,1,5,text,3"],
+        "staging/clients/1.csv": ["Date,Client ID,Added,Income", "2024-01-31,1,9,700"],
+    }
+    breaks = nav_comparison.version_breaks(spark, write_files(tmp_path, files))
+    assert operators.compared_measures(breaks)[7:] == ["income", "tax_no._2"]
+    assert rows_of(breaks, "income_diff", "`tax_no._2_diff`") == [(695, -3)]
+
+
+def test_one_run_writes_all_reports_of_its_level_and_of_no_other(spark, profile, out):
+    listed = nav_comparison.nav_comparison_run(spark, profile, level="accounts", output_dir=out)
+    assert rows_of(listed, "report", "row_count", "entities") == [
+        ("environment_breaks", 3, 2),
+        ("environment_counts", 2, 2),
+        ("environment_full", 6, 2),
+        ("skipped_files", 2, None),
+        ("version_breaks", 7, 3),
+        ("version_full", 9, 4),
+    ]
+    assert [folder.name.rpartition("_")[2] for folder in Path(out).iterdir()] == ["accounts"] * 6
+    assert nav_comparison.compare_environments(spark, profile, level="clients").isEmpty()
+
+
 def test_rows_that_cannot_be_trusted_are_quarantined_with_their_reason(spark, tmp_path, out):
     def row(key, day, deposits):
         return "production", "accounts", "file.csv", HEADER, key, day and date(2024, 1, day), deposits

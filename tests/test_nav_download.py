@@ -3,6 +3,9 @@
 import json
 import uuid
 from collections import Counter
+from dataclasses import replace
+from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,12 +14,15 @@ from tests.support import report_rows, rows_of
 from tieout import FeedError
 from tieout.operators.entities import distinct_entities
 from tieout.plans import nav_comparison, nav_download
-from tieout.settings import REPORT_CURRENCY, REPORT_DATE
-from tieout.sources.nav_store import NavStore
+from tieout.settings import REPORT_CURRENCY
+from tieout.sources.nav_store import STORE_FOLDER, NavStore
 from tieout.sources.service import LiveService
 
 KEYS = ["001", "slow", "flaky", "stuck", "down", "empty", "cut", "new"]
 STORABLE = ["001", "flaky", "new", "slow"]
+REPORT_DATE = date(2025, 6, 30)
+
+ingest = partial(nav_download.ingest_nav_history, report_date=REPORT_DATE)
 
 
 class FakeService:
@@ -29,8 +35,8 @@ class FakeService:
     def calls(self) -> Counter:
         return Counter(path.stem for path in self.folder.iterdir())
 
-    def connect(self, down=("down",)) -> LiveService:
-        folder, keys = self.folder, KEYS
+    def connect(self, down=("down",), keys=KEYS, dies_after=None, more_columns=None) -> LiveService:
+        folder = self.folder
 
         def transport(endpoint, level, request_json):
             request = json.loads(request_json)
@@ -38,6 +44,8 @@ class FakeService:
             name = f"page{request['offset']}" if is_listing else request["control"]["selected_entities"][level][0]
             (folder / f"{name}.{uuid.uuid4().hex}").touch()
             try_no = len(list(folder.glob(f"{name}.*")))
+            if dies_after and len(list(folder.iterdir())) > dies_after:
+                raise KeyboardInterrupt("power cut")
             if name in down or (name, try_no) == ("page3", 1):
                 return 502, "upstream unavailable"
             if is_listing:
@@ -46,12 +54,14 @@ class FakeService:
                     for key in keys[request["offset"] :][: request["limit"]]
                 ]
                 return 200, json.dumps({"count": len(keys) if request["offset"] else 5, "results": page})
-            if (name, try_no) == ("flaky", 1):
+            if (name, try_no) == ("flaky", 1) or name == "unreachable":
                 raise ConnectionError("reset")
             if name == "stuck" or (name == "slow" and try_no < 3):
                 return 202, None
-            items = [] if name == "new" else [{"data": [{"category_id": "gain", "value": len(name)}]}]
-            report = json.dumps({"categories": [{"id": "gain"}], "items": items})
+            values = {"gain": len(name), **(more_columns or {})}
+            cells = [{"category_id": category_id, "value": value} for category_id, value in values.items()]
+            categories = [{"id": category_id, "value_type": "decimal"} for category_id in values]
+            report = json.dumps({"categories": categories, "items": [] if name == "new" else [{"data": cells}]})
             return 200, {"empty": "{}", "cut": report[:-1]}.get(name, report)
 
         return LiveService(
@@ -78,7 +88,7 @@ def test_incomplete_listing_is_not_saved(spark, fake, out):
 
 
 def test_each_entity_gets_its_own_outcome(spark, fake):
-    outcomes = nav_download.fetch_entity_reports(spark, "", service=fake.connect())
+    outcomes = nav_download.fetch_entity_reports(spark, "", service=fake.connect(), report_date=REPORT_DATE)
     assert rows_of(outcomes, "entity_key", "tries", "outcome") == [
         ("001", 1, "ok"),
         ("cut", 1, "unreadable"),
@@ -93,11 +103,11 @@ def test_each_entity_gets_its_own_outcome(spark, fake):
 
 def test_rerun_requests_only_entities_that_are_not_stored(spark, fake, out):
     allowed = spark.sql("select 'clients' as entity_level, explode(array('001', 'new', 'down')) as entity_key")
-    first = nav_download.ingest_nav_history(spark, "", service=fake.connect(), allow_list=allowed, output_dir=out)
+    first = ingest(spark, "", service=fake.connect(), allow_list=allowed, output_dir=out)
     assert rows_of(first, "entity_key", "gain") == [("001", 3)]
 
     before = fake.calls()
-    nav_download.ingest_nav_history(spark, "", service=fake.connect(down=()), output_dir=out)
+    ingest(spark, "", service=fake.connect(down=()), output_dir=out)
     assert set(fake.calls() - before) == set(KEYS) - {"001", "new"}
     assert [row[0] for row in report_rows(f"{out}/concatenated_clients")] == [
         "Client ID", "001", "down", "flaky", "slow"
@@ -122,7 +132,63 @@ def test_replies_saved_before_a_crash_are_flattened_without_asking_again(spark,
 def test_two_environments_downloads_can_be_compared(spark, fake, tmp_path):
     for environment, down in {"production": (), "staging": ("down",)}.items():
         output_dir = f"{tmp_path}/nav_history/{environment}"
-        nav_download.ingest_nav_history(spark, "", service=fake.connect(down), output_dir=output_dir)
+        ingest(spark, "", service=fake.connect(down), output_dir=output_dir)
     found = rows_of(nav_comparison.skipped_nav_files(spark, str(tmp_path)))
     assert found == [("clients", "down.csv", "no_target", 1, 0)]
     assert rows_of(nav_comparison.version_breaks(spark, str(tmp_path)), "entity_key", "gain_diff") == [("down", -4)]
+
+
+def test_a_download_that_is_cut_off_keeps_its_finished_slices(spark, fake, out):
+    keys, store = [f"key{number}" for number in range(24)], NavStore(spark, f"{out}/{STORE_FOLDER}")
+    with pytest.raises(Exception, match="power cut"):
+        ingest(spark, "", service=fake.connect(keys=keys, dies_after=9 + 20), output_dir=out)
+    stored, before = {key for (key,) in rows_of(store.inventory(), "entity_key")}, fake.calls()
+    assert len(keys) / 4 <= len(stored) < len(keys)
+
+    ingest(spark, "", service=replace(fake.connect(keys=keys), connections=8), output_dir=out)
+    assert fake.calls() - before == Counter(set(keys) - stored)
+    runs = rows_of(store.inventory(), "entity_key", "stored_in_run")
+    assert runs == sorted((key, 1 if key in stored else 2) for key in keys)
+
+
+def test_a_stuck_entity_waits_while_the_others_are_asked_and_stored(spark, fake, out):
+    keys = ["stuck", "unreachable", "slow", *"abcdef"]
+    service = replace(fake.connect(keys=keys), connections=16, quick_tries=2)
+    ingest(spark, "", service=service, output_dir=out)
+    outcomes = rows_of(NavStore(spark, f"{out}/{STORE_FOLDER}").outcomes(), "slice", "entity_key", "tries", "outcome")
+    assert outcomes[:6] == [(1, key, 1, "ok") for key in "abcdef"]
+    assert outcomes[9:] == [(2, "slow", 3, "ok"), (2, "stuck", 4, "not_ready"), (2, "unreachable", 4, "failed")]
+
+
+def test_one_connection_asks_for_all_others_before_it_asks_again(spark, fake):
+    service = replace(fake.connect(keys=["stuck", "slow", *"abcdef"]), connections=1, first_pause_seconds=0.05)
+    nav_download.fetch_entity_reports(spark, "", service=service, report_date=REPORT_DATE)
+    calls = sorted(fake.folder.glob("[!p]*"), key=lambda call: call.stat().st_mtime_ns)
+    assert len({call.stem for call in calls[:8]}) == 8
+
+
+def test_a_live_download_needs_a_date_and_a_folder_keeps_to_one(spark, fake, out):
+    with pytest.raises(ValueError, match="needs a report_date"):
+        nav_download.ingest_nav_history(spark, "", service=fake.connect(), output_dir=out)
+    assert not fake.calls()
+    ingest(spark, "", service=fake.connect(keys=["a"]), output_dir=out)
+    with pytest.raises(FeedError, match="holds reports in CAD for 2025-06-30"):
+        ingest(spark, "", service=fake.connect(), report_date=date(2025, 7, 31), output_dir=out)
+
+
+def test_every_column_that_the_base_reports_is_kept_and_compared(spark, fake, tmp_path):
+    compared = nav_download.download_and_compare_nav(
+        spark,
+        "",
+        levels=["clients"],
+        report_date=REPORT_DATE,
+        base_service=fake.connect(keys=["a"], more_columns={"income.net": 5, "total-return": 0.01}),
+        target_service=fake.connect(keys=["a"], more_columns={"income.net": "700", "total-return": 0.011, "new": 1}),
+        output_dir=f"{tmp_path}/nav_history",
+    )
+    verdicts = rows_of(compared, "measure", "value_base", "value_target", "reconciled")
+    assert verdicts == [("gain", 1, 1, True), ("income.net", 5, 700, False), ("total-return", 0.01, 0.011, False)]
+    breaks = report_rows(tmp_path / "nav_history/filtered_measures_base_target_clients")
+    assert [row[2] for row in breaks] == ["Measure", "income.net", "total-return"]
+    wide = nav_comparison.version_breaks(spark, str(tmp_path), base="base", target="target")
+    assert rows_of(wide, "`income.net_diff`") == [(695,)] and "new_diff" not in wide.columns

@@ -19,8 +19,8 @@ from tieout.functions.text import from_whole_json, matches
 from tieout.functions.trees import array_nesting, let, preorder
 
 _CATEGORY = "id string, name string, value_type string, options struct<hidden: boolean>, categories array<string>"
-_CELL = "struct<category_id: string, text: string, value: string>"
-_ITEM = f"data array<{_CELL}>, items array<string>, benchmarks array<string>"
+CELL_TYPE = "struct<category_id: string, text: string, value: string>"
+_ITEM = f"data array<{CELL_TYPE}>, items array<string>, benchmarks array<string>"
 _METRIC = "struct<slug: string, order: double, date_range: struct<start_date: string, end_date: string>>"
 
 

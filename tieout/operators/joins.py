@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.text import quoted
 from tieout.operators.sizing import shuffle_partitions
 
 # A hot key is cut into pieces of this many rows, of which the sample that finds it sees about twenty.
@@ -96,7 +97,7 @@ def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFra
     ``hot`` comes from ``hot_keys`` on the same sides. A hot key's rows are cut into pieces, and its rows
     on the other side are copied to every piece.
     """
-    values = [column for column in left.columns + right.columns if column not in keys]
+    values = [quoted(column) for column in left.columns + right.columns if column not in keys]
     if hot is None:
         paired = _join(left, right, keys, "full")
     else:
@@ -111,9 +112,9 @@ def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFra
 def _salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], side: str, other_side: str) -> DataFrame:
     own_pieces, other_pieces = (F.coalesce(f"_{name}_pieces", F.lit(1)) for name in (side, other_side))
     # Hashing content and input partition spreads identical rows too, and repeats on a retried task.
-    spread = rows.withColumn("_hash", F.xxhash64(*rows.columns, F.spark_partition_id()))
+    spread = rows.withColumn("_hash", F.xxhash64(*map(quoted, rows.columns), F.spark_partition_id()))
     return lookup(spread, hot, keys, nulls_match=True).select(
-        *rows.columns,
+        *map(quoted, rows.columns),
         F.pmod("_hash", own_pieces).cast("int").alias(f"_{side}_piece"),
         F.explode(F.sequence(F.lit(0), other_pieces - 1)).alias(f"_{other_side}_piece"),
         (other_pieces > 1).alias(f"_{side}_copied"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from tieout.errors import FeedError
 from tieout.functions.logic import all_of, any_of, first_that_applies
 from tieout.functions.numbers import MONEY_PLACES, abs_diff, or_zero, within_tolerance
+from tieout.functions.text import quoted
 from tieout.operators.joins import drop_matching, hot_keys, pair_up
 from tieout.operators.nav_history import without_combined_files
+from tieout.operators.nested_reports import category_of, nav_value
 from tieout.sources.schemas import LEVEL_ID_TITLES, NAV_HISTORY, NAV_MEASURES
 
 COMPARISON_KEY = ["entity_level", "entity_key", "nav_date"]
@@ -23,6 +26,18 @@ OPENING_BALANCE_DATE = date(2020, 12, 31)
 # Two versions must agree to within a cent, and on returns to within a basis point.
 VERSION_TOLERANCE = 0.01
 VERSION_TOLERANCE_EXCEPTIONS = {"total_return": 0.0001}
+_DOWNLOAD_TOLERANCES = {category_of(measure): limit for measure, limit in VERSION_TOLERANCE_EXCEPTIONS.items()}
+
+_VERDICT = "struct<measure: string, value_base: double, value_target: double, diff: double, reconciled: boolean>"
+
+
+def _named(column: str) -> Column:
+    return F.col(quoted(column))
+
+
+def of_level(rows: DataFrame, level: str | None) -> DataFrame:
+    """The rows of one level, or all if none is given."""
+    return rows if level is None else rows.where(F.col("entity_level") == level)
 
 
 def environment_rows(nav: DataFrame, environment: str) -> DataFrame:
@@ -78,9 +93,11 @@ def skipped_files(files: DataFrame, base: str, target: str) -> DataFrame:
 
 def align(base: DataFrame, target: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Put each measure's ``_base`` and ``_target`` side by side; what a side lacks counts as 0."""
-    left = base.select(*keys, *[F.col(measure).alias(f"{measure}_base") for measure in measures])
-    right = target.select(*keys, *[F.col(measure).alias(f"{measure}_target") for measure in measures])
-    return pair_up(left, right, keys, hot_keys(left, right, keys)).fillna(0.0)
+    left = base.select(*keys, *[_named(measure).alias(f"{measure}_base") for measure in measures])
+    right = target.select(*keys, *[_named(measure).alias(f"{measure}_target") for measure in measures])
+    paired = pair_up(left, right, keys, hot_keys(left, right, keys))
+    values = map(quoted, paired.columns[len(keys) :])
+    return paired.selectExpr(*keys, *[f"coalesce(nanvl({value}, null), 0) as {value}" for value in values])
 
 
 def compare_environments(
@@ -109,32 +126,66 @@ def environment_break_counts(comparison: DataFrame, limit: float = 1) -> DataFra
     return comparison.where("entity_key is not null").groupBy("entity_level", "entity_key").agg(*counts)
 
 
+def _require_rows(base: DataFrame, target: DataFrame) -> None:
+    """An empty side is an error, as it means that a download failed and not that every figure changed."""
+    for side, rows in (("base", base), ("target", target)):
+        if rows.isEmpty():
+            raise FeedError(f"The {side} has no NAV rows to compare.")
+
+
+def without_unused_measures(nav: DataFrame) -> DataFrame:
+    """Leave out the undeclared columns in which these rows hold no number, such as another environment's."""
+    further = [name for name, data_type in nav.dtypes if data_type == "double" and name not in NAV_HISTORY.columns]
+    numbers = nav.agg(*[F.count(_named(name)) for name in further]).first() if further else ()
+    return nav.drop(*[name for name, count in zip(further, numbers) if not count])
+
+
 def compare_versions(
     base: DataFrame,
     target: DataFrame,
+    level: str | None = None,
     tolerance: float = VERSION_TOLERANCE,
     exceptions: Mapping[str, float] = VERSION_TOLERANCE_EXCEPTIONS,
 ) -> DataFrame:
-    """Target minus base, and a pass flag, for every double column of the base.
+    """Target minus base, and a pass flag, for every double column of the base, at one level or at all.
 
-    A measure that the target has lost counts as 0. An empty side is an error, as it means that a
-    download failed and not that every figure changed.
+    A measure that the target has lost counts as 0. A side without rows at any level is an error.
     """
-    for side, rows in (("base", base), ("target", target)):
-        if rows.isEmpty():
-            raise FeedError(f"The {side} has no NAV rows to compare.")
+    _require_rows(base, target)
     measures = [column for column, data_type in base.dtypes if data_type == "double"]
     lost = {measure: F.lit(0.0) for measure in measures if measure not in target.columns}
-    aligned = align(base, target.withColumns(lost), ["entity_key", "nav_date", "entity_level"], measures)
+    sides = of_level(base, level), of_level(target, level).withColumns(lost)
+    aligned = align(*sides, ["entity_key", "nav_date", "entity_level"], measures)
 
     def block(measure: str) -> list[Column]:
-        before, after = F.col(f"{measure}_base"), F.col(f"{measure}_target")
+        before, after = _named(f"{measure}_base"), _named(f"{measure}_target")
         passes = within_tolerance(after - before, exceptions.get(measure, tolerance))
         return [before, after, (after - before).alias(f"{measure}_diff"), passes.alias(f"{measure}_reconciled")]
 
     return aligned.select(*COMPARISON_KEY, *[column for measure in measures for column in block(measure)])
 
 
+def compare_downloads(base: DataFrame, target: DataFrame, measures: Sequence[tuple[str, str]]) -> DataFrame:
+    """``compare_versions`` for the rows of two downloads, with one row per pair of rows and measure of its level.
+
+    ``measures`` pairs levels with the ids of their report columns. Rows are paired before they are multiplied.
+    """
+    _require_rows(base, target)
+    names = {category_id: f"m{number}" for number, category_id in enumerate(sorted({each for _, each in measures}))}
+    values = [nav_value(category_id).alias(name) for category_id, name in names.items()]
+    sides = [rows.select(*COMPARISON_KEY, *values) for rows in (base, target)]
+    aligned = align(*sides, COMPARISON_KEY, list(names.values()))
+
+    def judge(category_id: str, name: str) -> Column:
+        before, after = F.col(f"{name}_base"), F.col(f"{name}_target")
+        passes = within_tolerance(after - before, _DOWNLOAD_TOLERANCES.get(category_id, VERSION_TOLERANCE))
+        is_reported = F.col("entity_level").isin([level for level, each in measures if each == category_id])
+        return F.when(is_reported, F.struct(F.lit(category_id), before, after, after - before, passes).cast(_VERDICT))
+
+    verdicts = F.array_compact(F.array(*starmap(judge, names.items()))).cast(f"array<{_VERDICT}>")
+    return aligned.select(*COMPARISON_KEY, F.inline(verdicts))
+
+
 def compared_measures(comparison: DataFrame) -> list[str]:
     """The names of the measures that a comparison holds."""
     return [column.removesuffix("_diff") for column in comparison.columns if column.endswith("_diff")]
@@ -142,14 +193,14 @@ def compared_measures(comparison: DataFrame) -> list[str]:
 
 def version_breaks(comparison: DataFrame) -> DataFrame:
     """The rows of ``compare_versions`` in which any measure fails."""
-    return comparison.where(~all_of(F.col(f"{measure}_reconciled") for measure in compared_measures(comparison)))
+    return comparison.where(~all_of(_named(f"{measure}_reconciled") for measure in compared_measures(comparison)))
 
 
 def drift_by_measure(comparison: DataFrame) -> DataFrame:
     """For each level, month and measure: how many rows changed, by how much, and whose the most."""
 
     def drift(measure: str) -> Column:
-        size = F.when(~F.col(f"{measure}_reconciled"), F.abs(f"{measure}_diff"))
+        size = F.when(~_named(f"{measure}_reconciled"), F.abs(_named(f"{measure}_diff")))
         worst = F.min(F.when(size.isNotNull(), F.struct((-size).alias("rank"), "entity_key")))
         return F.struct(
             F.lit(measure).alias("measure"),

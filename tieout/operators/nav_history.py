@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.errors import FeedError
 from tieout.functions.dates import month_start
 from tieout.functions.logic import all_of
 from tieout.functions.numbers import MONEY_PLACES, exact, exact_sum, or_zero
 from tieout.operators.joins import keep_matching, lookup
-from tieout.sources.schemas import NAV_MEASURES
+from tieout.sources.schemas import MAX_NAV_MEASURES, NAV_MEASURES
 
 ENTITY = ["environment", "entity_level", "entity_key"]
 NAV_KEY = [*ENTITY, "nav_date"]
@@ -23,6 +24,14 @@ def without_combined_files(nav: DataFrame) -> DataFrame:
     return nav.where(~F.col("file_name").contains(COMBINED_FILE_TAG))
 
 
+def distinct_measures(named: DataFrame) -> list[tuple[str, ...]]:
+    """The distinct rows of a table that names measures, in order."""
+    found = named.dropna().distinct().take(MAX_NAV_MEASURES + 1)
+    if len(found) > MAX_NAV_MEASURES:
+        raise FeedError(f"The NAV histories name more than {MAX_NAV_MEASURES} different columns.")
+    return sorted(map(tuple, found))
+
+
 def _has_key() -> Column:
     return F.col("entity_key").isNotNull() & F.col("nav_date").isNotNull()
 

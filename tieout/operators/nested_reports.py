@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tieout.functions import report_json
 from tieout.functions.dates import epoch_millis_to_date, epoch_millis_to_timestamp, parse_iso_date
 from tieout.functions.numbers import MONEY_PLACES, exact, exact_sum
-from tieout.functions.report_json import cell_integer, cell_number, is_date_category, last_cell, typed_cell
+from tieout.functions.report_json import CELL_TYPE, cell_integer, cell_number, is_date_category, last_cell, typed_cell
 from tieout.functions.text import csv_line, parse_number
 from tieout.functions.trees import let
 from tieout.sources.schemas import NAV_MEASURES
@@ -25,7 +25,9 @@ _NUMERIC_TYPES = ("decimal", "integer")
 
 HOLDINGS_MEASURES = ("market_value", "quantity", "return_mtd", "return_ytd")
 
-NAV_ROWS_TYPE = f"array<struct<row_no: int, nav_date: date, {', '.join(f'{m}: double' for m in NAV_MEASURES)}>>"
+_NAV_MEASURE_FIELDS = ", ".join(f"{measure}: double" for measure in NAV_MEASURES)
+NAV_ROWS_TYPE = f"array<struct<row_no: int, nav_date: date, {_NAV_MEASURE_FIELDS}, other_cells: array<{CELL_TYPE}>>>"
+NAV_COLUMNS_TYPE = "array<struct<category_id: string, category_name: string, is_numeric: boolean>>"
 
 
 def _compute_once(rows: DataFrame, **values: Column) -> DataFrame:
@@ -33,7 +35,8 @@ def _compute_once(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
 
 
-def _category_of(measure: str) -> str:
+def category_of(measure: str) -> str:
+    """The id of the report column that a measure's column is named after."""
     return measure.replace("_", "-")
 
 
@@ -148,7 +151,7 @@ def _holdings_nodes(replies: DataFrame) -> DataFrame:
 
 
 def _measure(name: str) -> Column:
-    return cell_number(last_cell(F.col("shown"), _category_of(name)))
+    return cell_number(last_cell(F.col("shown"), category_of(name)))
 
 
 def holdings_table(replies: DataFrame) -> DataFrame:
@@ -223,40 +226,67 @@ def hide_empty_items(replies: DataFrame) -> DataFrame:
     )
 
 
+def _nav_number(cell: Column) -> Column:
+    return F.coalesce(cell_number(cell), parse_number(cell["text"], signs="-"))
+
+
 @cache
 def nav_rows() -> Column:
-    """The nodes of a NAV ``report`` as an array of dated measures; numbers may come as text."""
+    """The nodes of a NAV ``report`` as an array of dated measures; numbers may come as text.
+
+    The cells of all further visible columns are kept as they are, in ``other_cells``.
+    """
 
     def read_date(cell: Column) -> Column:
         return F.coalesce(let(cell_integer(cell), epoch_millis_to_date), parse_iso_date(cell["text"]))
 
-    def read_number(cell: Column) -> Column:
-        return F.coalesce(cell_number(cell), parse_number(cell["text"], signs="-"))
+    def read_node(cells: Column, place: Column, ids: Column) -> Column:
+        def cells_of(category_ids: Column) -> Column:
+            return F.filter(cells, lambda cell: F.array_contains(category_ids, cell["category_id"]))
 
-    def read_node(cells: Column, place: Column, date_ids: Column, measure_ids: Column) -> Column:
-        dates = F.filter(cells, lambda cell: F.array_contains(date_ids, cell["category_id"]))
         return let(
-            F.transform(measure_ids, lambda category_id: let(last_cell(cells, category_id), read_number)),
+            F.transform(ids["measures"], lambda category_id: let(last_cell(cells, category_id), _nav_number)),
             lambda numbers: F.struct(
                 (place + 1).alias("row_no"),
-                let(F.try_element_at(dates, F.lit(-1)), read_date).alias("nav_date"),
+                let(F.try_element_at(cells_of(ids["dates"]), F.lit(-1)), read_date).alias("nav_date"),
                 *[numbers[index].alias(measure) for index, measure in enumerate(NAV_MEASURES)],
+                cells_of(ids["others"]).alias("other_cells"),
             ),
         )
 
     def wanted_among(visible_ids: Column) -> Column:
-        measure_ids = F.lit([_category_of(measure) for measure in NAV_MEASURES])
+        measure_ids = F.lit([category_of(measure) for measure in NAV_MEASURES])
         return F.struct(
             F.filter(visible_ids, is_date_category).alias("dates"),
             F.transform(measure_ids, lambda each: F.when(F.array_contains(visible_ids, each), each)).alias("measures"),
+            F.array_except(visible_ids, measure_ids).alias("others"),
         )
 
     def read_nodes(ids: Column) -> Column:
-        return F.transform(_nodes(), lambda node, place: read_node(node["cells"], place, ids["dates"], ids["measures"]))
+        return F.transform(_nodes(), lambda node, place: read_node(node["cells"], place, ids))
 
     return let(let(_visible_ids(), wanted_among), read_nodes)
 
 
+@cache
+def nav_columns() -> Column:
+    """The visible columns of a NAV ``report``, in order."""
+
+    def describe(category: Column) -> Column:
+        named = [category[name].alias(name) for name in ("category_id", "category_name")]
+        return F.struct(*named, category["value_type"].isin(*_NUMERIC_TYPES).alias("is_numeric"))
+
+    return F.transform(_visible_categories(), describe)
+
+
+def nav_value(category_id: str) -> Column:
+    """The number that one of the ``nav_rows``, spread over columns, holds under any category."""
+    fixed = {category_of(measure): measure for measure in NAV_MEASURES}
+    if category_id in fixed:
+        return F.col(fixed[category_id])
+    return let(last_cell(F.col("other_cells"), category_id), _nav_number)
+
+
 def _sheet_layout() -> Column:
     """A report's spreadsheet columns: each one's category, its title, and for names the level it shows."""
 

@@ -83,6 +83,7 @@ _JOBS = (
     nav_download.build_report_requests,
     nav_download.fetch_entity_reports,
     nav_download.ingest_nav_history,
+    nav_download.download_and_compare_nav,
     nav_download.pending_entities,
     nav_comparison.skipped_nav_files,
     nav_comparison.compare_environments,
@@ -90,6 +91,7 @@ _JOBS = (
     nav_comparison.environment_break_counts,
     nav_comparison.compare_versions,
     nav_comparison.version_breaks,
+    nav_comparison.nav_comparison_run,
     nav_comparison.version_drift_by_measure,
     nav_checks.combine_nav_files,
     nav_checks.clean_nav_history,

@@ -1,14 +1,19 @@
-"""Jobs that compare NAV histories between environments or software versions."""
+"""Jobs that compare NAV histories between environments or software versions.
+
+Given a ``level``, a job reads and replaces only that level's rows and reports.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.concurrency import run_together
 from tieout.operators import nav_comparison
-from tieout.operators.nav_comparison import environment_rows
+from tieout.operators.nav_comparison import environment_rows, of_level
 from tieout.settings import BASE_ENVIRONMENT, TARGET_ENVIRONMENT
 from tieout.sources.feeds import Data, Feeds
 from tieout.sources.nav_files import NavFolder
@@ -17,39 +22,47 @@ from tieout.storage.reports import Report, ReportFolder
 from tieout.storage.scratch import materialize
 from tieout.storage.tables import save_table
 
+_BY_ENTITY_AND_DATE = ("entity_key", "nav_date")
+
+
+def _level_report(name: str, level: str, titles: Mapping[str, str], order: Sequence[str]) -> Report:
+    key_titles = {"entity_key": LEVEL_ID_TITLES.get(level, "Entity ID"), "nav_date": "Date"}
+    return Report.named_after(name, level, order=order, titles={**titles, **key_titles})
+
 
 def write_per_level(
     output: ReportFolder,
     name: str,
     rows: DataFrame,
     titles: Mapping[str, str],
-    order: Sequence[str] = ("entity_key", "nav_date"),
+    order: Sequence[str] = _BY_ENTITY_AND_DATE,
+    levels: Sequence[str] | None = None,
 ) -> None:
-    """Write ``<name>_<level>`` for each level. The usual three get a report even if it is only a header."""
-    levels = {*LEVELS, *[level for (level,) in rows.select("entity_level").distinct().collect()]}
+    """Write ``<name>_<level>`` for the given levels, even if only as a header; by default for all, and the usual."""
+    levels = levels or {*LEVELS, *[level for (level,) in rows.select("entity_level").distinct().collect()]}
+    output.write_all(
+        (_level_report(name, level, titles, order), of_level(rows, level).drop("entity_level")) for level in levels
+    )
 
-    def report_on(level: str) -> tuple[Report, DataFrame]:
-        key_titles = {"entity_key": LEVEL_ID_TITLES.get(level, "Entity ID"), "nav_date": "Date"}
-        report = Report.named_after(name, level, order=order, titles={**titles, **key_titles})
-        return report, rows.where(F.col("entity_level") == level).drop("entity_level")
 
-    output.write_all(map(report_on, levels))
-
-
-def _skipped_and_rows(feeds: Feeds, base: str, target: str, output: ReportFolder) -> tuple[DataFrame, DataFrame]:
-    """Record the files that cannot be compared in the table ``skipped_nav_files``; return it and all rows."""
+def _files_and_rows(feeds: Feeds) -> tuple[DataFrame, DataFrame]:
+    """The entity files, and their rows with whatever cannot be read in them as null."""
     if location := feeds.csv.get(NAV_HISTORY.name):
         folder = NavFolder.at(feeds.spark, location)
-        files, rows = folder.files(), folder.rows(strict=False)
-    else:
-        rows = feeds.read(NAV_HISTORY)
-        files = nav_comparison.list_files(rows)
-    return save_table(nav_comparison.skipped_files(files, base, target), output.path("skipped_nav_files")), rows
+        return folder.files(), folder.rows(strict=False)
+    rows = feeds.read(NAV_HISTORY)
+    return nav_comparison.list_files(rows), rows
+
+
+def _record_skipped(files: DataFrame, base: str, target: str, level: str | None, output: ReportFolder) -> DataFrame:
+    name = Report.named_after("skipped_nav_files", *filter(None, [level]), order=(), titles={}).name
+    return save_table(nav_comparison.skipped_files(of_level(files, level), base, target), output.path(name))
 
 
-def _environment_comparison(feeds: Feeds, base: str, target: str, output: ReportFolder) -> DataFrame:
-    skipped, rows = _skipped_and_rows(feeds, base, target, output)
-    return nav_comparison.compare_environments(rows, skipped, base, target)
+def _environment_comparison(feeds: Feeds, base: str, target: str, level: str | None, output: ReportFolder) -> DataFrame:
+    files, rows = _files_and_rows(feeds)
+    skipped = _record_skipped(files, base, target, level, output)
+    return nav_comparison.compare_environments(of_level(rows, level), skipped, base, target)
 
 
 def _environment_titles(base: str, target: str) -> dict[str, str]:
@@ -66,11 +79,12 @@ def skipped_nav_files(
     *,
     base: str = BASE_ENVIRONMENT,
     target: str = TARGET_ENVIRONMENT,
+    level: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Report the entity files that the comparison of two environments has to skip, and why."""
-    skipped, _ = _skipped_and_rows(Feeds.of(spark, data), base, target, ReportFolder(spark, output_dir))
-    return skipped
+    files, _ = _files_and_rows(Feeds.of(spark, data))
+    return _record_skipped(files, base, target, level, ReportFolder(spark, output_dir))
 
 
 def compare_environments(
@@ -79,6 +93,7 @@ def compare_environments(
     *,
     base: str = BASE_ENVIRONMENT,
     target: str = TARGET_ENVIRONMENT,
+    level: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Give the absolute differences in all NAV measures between two environments, per entity and date.
@@ -86,8 +101,8 @@ def compare_environments(
     Files on one side only or in bad shape are recorded and skipped. Writes ``full_recon_<level>``.
     """
     output = ReportFolder(spark, output_dir)
-    comparison = materialize(_environment_comparison(Feeds.of(spark, data), base, target, output))
-    write_per_level(output, "full_recon", comparison, _environment_titles(base, target))
+    comparison = materialize(_environment_comparison(Feeds.of(spark, data), base, target, level, output))
+    write_per_level(output, "full_recon", comparison, _environment_titles(base, target), levels=level and [level])
     return comparison
 
 
@@ -97,14 +112,15 @@ def environment_breaks(
     *,
     base: str = BASE_ENVIRONMENT,
     target: str = TARGET_ENVIRONMENT,
+    level: str | None = None,
     limit: float = 1,
     output_dir: str | None = None,
 ) -> DataFrame:
     """List the entity dates on which two environments differ by more than a limit, as ``filtered_recon_<level>``."""
     output = ReportFolder(spark, output_dir)
-    comparison = _environment_comparison(Feeds.of(spark, data), base, target, output)
+    comparison = _environment_comparison(Feeds.of(spark, data), base, target, level, output)
     breaks = materialize(nav_comparison.environment_breaks(comparison, limit))
-    write_per_level(output, "filtered_recon", breaks, _environment_titles(base, target))
+    write_per_level(output, "filtered_recon", breaks, _environment_titles(base, target), levels=level and [level])
     return breaks
 
 
@@ -114,33 +130,37 @@ def environment_break_counts(
     *,
     base: str = BASE_ENVIRONMENT,
     target: str = TARGET_ENVIRONMENT,
+    level: str | None = None,
     limit: float = 1,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Count, per entity and measure, the dates on which two environments disagree, as ``break_count_<level>``."""
     output = ReportFolder(spark, output_dir)
-    comparison = _environment_comparison(Feeds.of(spark, data), base, target, output)
+    comparison = _environment_comparison(Feeds.of(spark, data), base, target, level, output)
     counts = materialize(nav_comparison.environment_break_counts(comparison, limit))
-    write_per_level(output, "break_count", counts, _environment_titles(base, target), order=["entity_key"])
+    write_per_level(output, "break_count", counts, _environment_titles(base, target), ["entity_key"], level and [level])
     return counts
 
 
-def _version_comparison(spark: SparkSession, data: Data, base: str, target: str) -> DataFrame:
-    nav = Feeds.of(spark, data).read(NAV_HISTORY)
-    return nav_comparison.compare_versions(environment_rows(nav, base), environment_rows(nav, target))
+def _version_comparison(nav: DataFrame, base: str, target: str, level: str | None = None) -> DataFrame:
+    base_rows = nav_comparison.without_unused_measures(environment_rows(nav, base))
+    return nav_comparison.compare_versions(base_rows, environment_rows(nav, target), level)
 
 
-def _publish_versions(
-    output: ReportFolder, name: str, rows: DataFrame, base_label: str, target_label: str
-) -> DataFrame:
+def _version_titles(comparison: DataFrame, base_label: str, target_label: str) -> dict[str, str]:
     labels = {"base": base_label, "target": target_label, "diff": "Diff", "reconciled": "Reconciled"}
-    titles = {
+    return {
         f"{measure}_{part}": f"{NAV_MEASURE_TITLES.get(measure, measure)} - {label}"
-        for measure in nav_comparison.compared_measures(rows)
+        for measure in nav_comparison.compared_measures(comparison)
         for part, label in labels.items()
     }
+
+
+def _publish_versions(
+    output: ReportFolder, name: str, rows: DataFrame, labels: tuple[str, str], level: str | None
+) -> DataFrame:
     result = materialize(rows)
-    write_per_level(output, f"{name}_{base_label}_{target_label}", result, titles)
+    write_per_level(output, "_".join([name, *labels]), result, _version_titles(rows, *labels), levels=level and [level])
     return result
 
 
@@ -150,6 +170,7 @@ def compare_versions(
     *,
     base: str = BASE_ENVIRONMENT,
     target: str = TARGET_ENVIRONMENT,
+    level: str | None = None,
     base_version: str | None = None,
     target_version: str | None = None,
     output_dir: str | None = None,
@@ -158,8 +179,9 @@ def compare_versions(
 
     The version labels, by default the environments' names, stand in the reports' names and headers.
     """
-    comparison, output = _version_comparison(spark, data, base, target), ReportFolder(spark, output_dir)
-    return _publish_versions(output, "reconciliation", comparison, base_version or base, target_version or target)
+    comparison = _version_comparison(Feeds.of(spark, data).read(NAV_HISTORY), base, target, level)
+    labels = base_version or base, target_version or target
+    return _publish_versions(ReportFolder(spark, output_dir), "reconciliation", comparison, labels, level)
 
 
 def version_breaks(
@@ -168,18 +190,66 @@ def version_breaks(
     *,
     base: str = BASE_ENVIRONMENT,
     target: str = TARGET_ENVIRONMENT,
+    level: str | None = None,
     base_version: str | None = None,
     target_version: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """List the entity dates on which two software versions disagree in any measure."""
-    breaks = nav_comparison.version_breaks(_version_comparison(spark, data, base, target))
-    output = ReportFolder(spark, output_dir)
-    return _publish_versions(output, "filtered_reconciliation", breaks, base_version or base, target_version or target)
+    comparison = _version_comparison(Feeds.of(spark, data).read(NAV_HISTORY), base, target, level)
+    breaks, labels = nav_comparison.version_breaks(comparison), (base_version or base, target_version or target)
+    return _publish_versions(ReportFolder(spark, output_dir), "filtered_reconciliation", breaks, labels, level)
 
 
 def version_drift_by_measure(
     spark: SparkSession, data: Data, *, base: str = BASE_ENVIRONMENT, target: str = TARGET_ENVIRONMENT
 ) -> DataFrame:
     """Show which measures and months a new version changed, how much, and for which entity most."""
-    return nav_comparison.drift_by_measure(_version_comparison(spark, data, base, target))
+    return nav_comparison.drift_by_measure(_version_comparison(Feeds.of(spark, data).read(NAV_HISTORY), base, target))
+
+
+def nav_comparison_run(
+    spark: SparkSession,
+    data: Data,
+    *,
+    base: str = BASE_ENVIRONMENT,
+    target: str = TARGET_ENVIRONMENT,
+    level: str | None = None,
+    base_version: str | None = None,
+    target_version: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write all six comparison reports of a level, from one join for the environments and one for the versions.
+
+    Without a level, each of the usual three has its run. Returns, for each report written, the numbers of rows
+    and of entities in its files.
+    """
+    output, labels = ReportFolder(spark, output_dir), (base_version or base, target_version or target)
+    files, rows = _files_and_rows(Feeds.of(spark, data))
+
+    def run(level: str) -> list[DataFrame]:
+        versions = materialize(_version_comparison(rows, base, target, level))
+        skipped = materialize(nav_comparison.skipped_files(of_level(files, level), base, target))
+        full = materialize(nav_comparison.compare_environments(of_level(rows, level), skipped, base, target))
+
+        def issue(kind: str, name: str, content: DataFrame, order: Sequence[str] = _BY_ENTITY_AND_DATE) -> DataFrame:
+            is_of_versions = kind.startswith("version")
+            titles = _version_titles(versions, *labels) if is_of_versions else _environment_titles(base, target)
+            report = _level_report("_".join([name, *labels]) if is_of_versions else name, level, titles, order)
+            output.write(report, content.drop("entity_level"))
+            entities = F.count_distinct("first_field") if "entity_key" in order else F.lit(None).cast("bigint")
+            counts = output.first_fields(report).agg(F.count("*").alias("row_count"), entities.alias("entities"))
+            return counts.select(F.lit(level).alias("entity_level"), F.lit(kind).alias("report"), "*")
+
+        reports = [
+            ("environment_full", "full_recon", full),
+            ("environment_breaks", "filtered_recon", nav_comparison.environment_breaks(full)),
+            ("environment_counts", "break_count", nav_comparison.environment_break_counts(full), ["entity_key"]),
+            ("skipped_files", "skipped_files", skipped, ["file_name"]),
+            ("version_full", "reconciliation", versions),
+            ("version_breaks", "filtered_reconciliation", nav_comparison.version_breaks(versions)),
+        ]
+        return run_together(spark, [partial(issue, *report) for report in reports])
+
+    runs = run_together(spark, [partial(run, each) for each in ([level] if level else LEVELS)])
+    return reduce(DataFrame.union, [counts for listed in runs for counts in listed])

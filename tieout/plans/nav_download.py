@@ -1,30 +1,41 @@
 """Jobs that download NAV histories from the reporting service.
 
-``service`` is the source of replies: a ``LiveService``, or by default the log of one night's replies
-in the feed ``service_replies``. Keep one output folder per environment, currency and report date. Other
-jobs read the downloads in ``<feeds>/nav_history/<environment>`` as the feed ``nav_history``.
+``service`` is the source of replies: a ``LiveService``, which needs a ``report_date``, or by default the log
+of one night's replies in the feed ``service_replies``. An output folder holds one environment, currency and
+report date. Other jobs read the downloads in ``<feeds>/nav_history/<environment>`` as the feed ``nav_history``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.concurrency import run_together
 from tieout.operators import entities
+from tieout.operators.nav_comparison import compare_downloads
 from tieout.plans.nav_comparison import write_per_level
-from tieout.settings import BASE_ENVIRONMENT, REPORT_CURRENCY, REPORT_DATE, TARGET_ENVIRONMENT
+from tieout.settings import BASE_ENVIRONMENT, REPLAY_DATE, REPORT_CURRENCY, TARGET_ENVIRONMENT
 from tieout.sources.feeds import Data, Feeds
 from tieout.sources.nav_store import STORE_FOLDER, NavStore
-from tieout.sources.schemas import NAV_HISTORY, SERVICE_REPLIES
+from tieout.sources.schemas import BASELINE_REPLIES, NAV_HISTORY, SERVICE_REPLIES, FeedSchema
 from tieout.sources.service import RecordedService, ReportService
 from tieout.storage.reports import ReportFolder
+from tieout.storage.scratch import materialize
 
 
-def recorded_service(spark: SparkSession, data: Data) -> RecordedService:
-    """The service as the feed ``service_replies`` recorded it."""
-    return RecordedService(Feeds.of(spark, data).read(SERVICE_REPLIES))
+def recorded_service(spark: SparkSession, data: Data, log: FeedSchema = SERVICE_REPLIES) -> RecordedService:
+    """The service as a feed recorded it."""
+    return RecordedService(Feeds.of(spark, data).read(log))
+
+
+def _date_to_request(report_date: date | None, service: ReportService | None) -> date:
+    if report_date is None and service is not None and not isinstance(service, RecordedService):
+        raise ValueError("A download from a live service needs a report_date.")
+    return report_date or REPLAY_DATE
 
 
 def list_entities(
@@ -40,10 +51,11 @@ def build_report_requests(
     data: Data,
     *,
     currency: str = REPORT_CURRENCY,
-    report_date: date = REPORT_DATE,
+    report_date: date | None = None,
     service: ReportService | None = None,
 ) -> DataFrame:
     """Build the request for each listed entity's monthly NAV report since inception."""
+    report_date = _date_to_request(report_date, service)
     listing = entities.list_entities((service or recorded_service(spark, data)).listing_pages())
     return entities.nav_requests(listing, currency, report_date)
 
@@ -53,12 +65,12 @@ def fetch_entity_reports(
     data: Data,
     *,
     currency: str = REPORT_CURRENCY,
-    report_date: date = REPORT_DATE,
+    report_date: date | None = None,
     service: ReportService | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fetch and save one raw NAV report per entity, retrying while it is not ready; return the outcomes."""
-    service = service or recorded_service(spark, data)
+    service, report_date = service or recorded_service(spark, data), _date_to_request(report_date, service)
     store = NavStore(spark, ReportFolder(spark, output_dir).path(STORE_FOLDER))
     return store.fetch(entities.distinct_entities(store.listing(service)), service, currency, report_date)
 
@@ -68,17 +80,18 @@ def ingest_nav_history(
     data: Data,
     *,
     currency: str = REPORT_CURRENCY,
-    report_date: date = REPORT_DATE,
+    report_date: date | None = None,
     allow_list: DataFrame | None = None,
     service: ReportService | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Download every listed entity's nested NAV report and flatten all into one time series.
 
-    Entities that are already stored are not requested again, and those without a usable reply are
-    recorded and left for the next run. ``allow_list`` restricts the run by ``entity_level`` and
-    ``entity_key``. Writes the reports ``concatenated_<level>`` beside the store.
+    Entities are stored slice by slice as the download goes, and no run requests a stored one again. Those
+    without a usable reply are recorded and left for the next run. ``allow_list`` restricts the run by
+    ``entity_level`` and ``entity_key``. Writes the reports ``concatenated_<level>`` beside the store.
     """
+    report_date = _date_to_request(report_date, service)
     service, output = service or recorded_service(spark, data), ReportFolder(spark, output_dir)
     store = NavStore(spark, output.path(STORE_FOLDER))
     wanted = entities.distinct_entities(store.listing(service))
@@ -90,6 +103,46 @@ def ingest_nav_history(
     return history
 
 
+def download_and_compare_nav(
+    spark: SparkSession,
+    data: Data,
+    *,
+    levels: Sequence[str] | None = None,
+    currency: str = REPORT_CURRENCY,
+    report_date: date | None = None,
+    base_version: str = "base",
+    target_version: str = "target",
+    base_service: ReportService | None = None,
+    target_service: ReportService | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Download two environments side by side, and compare every numeric column that the base reports.
+
+    The services default to the feeds ``baseline_replies`` and ``service_replies``. Each has its own store, in
+    ``base`` and ``target``, from which a stopped run resumes. Writes the comparison and its breaks per level.
+    """
+    output = ReportFolder(spark, output_dir)
+
+    def download(side: str, service: ReportService | None, log: FeedSchema) -> NavStore:
+        day, service = _date_to_request(report_date, service), service or recorded_service(spark, data, log)
+        store = NavStore(spark, output.path(f"{side}/{STORE_FOLDER}"))
+        listed = entities.distinct_entities(store.listing(service))
+        store.download(listed.where(F.col("entity_level").isin(*levels)) if levels else listed, service, currency, day)
+        return store
+
+    sides = [("base", base_service, BASELINE_REPLIES), ("target", target_service, SERVICE_REPLIES)]
+    base, target = run_together(spark, [partial(download, *side) for side in sides])
+    measures = [(level, category_id) for level, category_id in base.measures() if not levels or level in levels]
+    comparison = materialize(compare_downloads(base.rows(), target.rows(), measures))
+
+    titles = {"value_base": f"Value - {base_version}", "value_target": f"Value - {target_version}"}
+    titles |= {column: column.capitalize() for column in ("measure", "diff", "reconciled")}
+    for name, rows in {"measures": comparison, "filtered_measures": comparison.where("not reconciled")}.items():
+        order = ["entity_key", "nav_date", "measure"]
+        write_per_level(output, f"{name}_{base_version}_{target_version}", rows, titles, order, levels)
+    return comparison
+
+
 def pending_entities(
     spark: SparkSession,
     data: Data,

@@ -14,9 +14,11 @@ HISTORY_SINCE = date(2025, 3, 19)
 BASE_ENVIRONMENT = "production"
 TARGET_ENVIRONMENT = "staging"
 
-# What NAV reports are requested in and for, unless a job is told otherwise.
+# What NAV reports are requested in, unless a job is told otherwise.
 REPORT_CURRENCY = "CAD"
-REPORT_DATE = date(2025, 3, 28)
+
+# The date that requests carry when recorded replies are replayed. A live service always has to be given one.
+REPLAY_DATE = date(2025, 3, 28)
 
 # The market value tolerance whose effect the what-if summary shows.
 WHAT_IF_TOLERANCE = 50.0

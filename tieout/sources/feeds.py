@@ -144,7 +144,7 @@ class Feeds:
             return LandedFeed(self.spark, self.root, feed)
         if feed is NAV_HISTORY and (stores := files.glob(self.spark, f"{self.root}/{feed.name}/*/{STORE_FOLDER}")):
             downloads = [NavStore(self.spark, store).as_feed(environment=store.split("/")[-2]) for store in stores]
-            return _PlainFeed(reduce(DataFrame.union, downloads), feed)
+            return _PlainFeed(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), downloads), feed)
         raise FeedError(f"Feed {feed.name} was not found in {self.root}.")
 
 

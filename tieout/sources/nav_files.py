@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tieout.functions.logic import all_of
 from tieout.functions.numbers import nan_to_null
-from tieout.functions.text import csv_fields, percent_decode
+from tieout.functions.text import csv_fields, percent_decode, quoted
 from tieout.operators.joins import lookup
-from tieout.operators.nav_history import COMBINED_FILE_TAG
+from tieout.operators.nav_history import COMBINED_FILE_TAG, distinct_measures
 from tieout.settings import CsvLocation
 from tieout.sources.schemas import LEVEL_ID_TITLES, NAV_HISTORY
 from tieout.storage import files
@@ -29,12 +29,17 @@ _PATH_COLUMNS = ["environment", "entity_level", "file_name"]
 _ID_TITLES = [*LEVEL_ID_TITLES.values(), "Entity ID"]
 
 
+def _spelled(title: Column) -> Column:
+    return F.translate(F.lower(title), " -", "__")
+
+
 @dataclass
 class NavFolder:
     """The files below ``root`` whose relative path has all of ``include`` and none of ``exclude``.
 
-    ``titles`` gives columns other header names; a column that the feed does not declare is a further
-    measure. Folders may also be named the way Spark names partitions, such as ``environment=staging``.
+    ``titles`` gives columns other header names. Every further column of any header is a measure too, under
+    its title in lower case with underscores, and is null wherever it holds no number. Folders may also be
+    named the way Spark names partitions, such as ``environment=staging``.
     """
 
     spark: SparkSession
@@ -55,8 +60,9 @@ class NavFolder:
             f"coalesce(try_cast({name} as {data_type}), if({name} is null, null, {otherwise})) as {name}"
             for name, data_type in self._fields.items()
         ]
-        numbers = {name: nan_to_null(name) for name, data_type in self._fields.items() if data_type == "double"}
-        return self._texts().selectExpr(*_PATH_COLUMNS, "file_header", *typed).withColumns(numbers)
+        further = [f"try_cast({name} as double) as {name}" for name in map(quoted, self._further_measures)]
+        rows = self._texts.selectExpr(*_PATH_COLUMNS, "file_header", *typed, *further)
+        return rows.withColumns({name: nan_to_null(name) for name, data_type in rows.dtypes if data_type == "double"})
 
     def files(self) -> DataFrame:
         """Each file, also one with just a header, with its ``row_count`` and whether it ``is_readable``."""
@@ -64,11 +70,8 @@ class NavFolder:
             f"({name} is null or try_cast({name} as {data_type}) is not null)"
             for name, data_type in self._fields.items()
         )
-        contents = (
-            self._texts()
-            .groupBy("file")
-            .agg(F.count("*").alias("row_count"), F.bool_and(F.expr(is_readable)).alias("is_readable"))
-        )
+        counts = [F.count("*").alias("row_count"), F.bool_and(F.expr(is_readable)).alias("is_readable")]
+        contents = self._texts.groupBy("file").agg(*counts)
         listed = self._headers.select("file", *_PATH_COLUMNS, "file_header").join(contents, "file", "left")
         return listed.fillna({"row_count": 0, "is_readable": True}).drop("file")
 
@@ -77,6 +80,13 @@ class NavFolder:
         names = ["entity_key", *NAV_HISTORY.titles, *self.titles]
         return {name: NAV_HISTORY.columns.get(name, "double") for name in names}
 
+    @cached_property
+    def _further_measures(self) -> list[str]:
+        known_titles = [*_ID_TITLES, *NAV_HISTORY.titles.values(), *self.titles.values()]
+        titles = self._names.select(F.explode("names").alias("title")).where(~F.col("title").isin("", *known_titles))
+        names = distinct_measures(titles.select(_spelled(F.col("title")).alias("name")))
+        return [name for (name,) in names if name not in {"file", *NAV_HISTORY.columns, *self._fields}]
+
     def _relative(self, file_path: str) -> Column:
         return files.path_after(self.spark, f"{self.root}/", F.col(file_path))
 
@@ -89,38 +99,45 @@ class NavFolder:
 
     def _place_of(self, name: str) -> Column:
         """Where a field stands among a header's ``names``, counted from 1; null if it does not."""
-        spelled = F.transform("names", lambda title: F.replace(F.lower(title), F.lit(" "), F.lit("_")))
         title = {**NAV_HISTORY.titles, **self.titles}.get(name)
-        places = [F.array_position("names", each) for each in ([title] if title else _ID_TITLES)]
+        titles = [title] if title else _ID_TITLES if name == "entity_key" else []
+        spelled, places = F.transform("names", _spelled), [F.array_position("names", each) for each in titles]
         found = F.array_remove(F.array(*places, F.array_position(spelled, name)), 0)
         return F.get(found, 0).cast("int")
 
     @cached_property
-    def _headers(self) -> DataFrame:
-        def path_part(number: int) -> Column:
-            part, key = F.split_part(self._relative("file"), F.lit("/"), F.lit(number)), "^[a-z_]+="
-            return F.when(part.rlike(key), percent_decode(F.regexp_replace(part, key, ""))).otherwise(part)
-
+    def _names(self) -> DataFrame:
+        """Each ``file`` with the ``names`` in its header."""
         return materialize(
             self._scan(self.spark.read.format("text"))
             .where("_metadata.file_block_start = 0 and value != ''")
             .withColumn("line_no", F.monotonically_increasing_id())
             .groupBy("file")
             .agg(csv_fields(F.min_by("value", "line_no")).alias("names"))
-            .select(
-                "file",
-                *[path_part(number).alias(column) for number, column in enumerate(_PATH_COLUMNS, 1)],
-                F.array_join("names", ",").alias("file_header"),
-                F.size("names").alias("width"),
-                *[self._place_of(name).alias(f"place_of_{name}") for name in self._fields],
-            )
         )
 
+    @cached_property
+    def _headers(self) -> DataFrame:
+        def path_part(number: int) -> Column:
+            part, key = F.split_part(self._relative("file"), F.lit("/"), F.lit(number)), "^[a-z_]+="
+            return F.when(part.rlike(key), percent_decode(F.regexp_replace(part, key, ""))).otherwise(part)
+
+        return self._names.select(
+            "file",
+            *[path_part(number).alias(column) for number, column in enumerate(_PATH_COLUMNS, 1)],
+            F.array_join("names", ",").alias("file_header"),
+            F.array(*map(self._place_of, [*self._fields, *self._further_measures])).alias("places"),
+        )
+
+    @cached_property
     def _texts(self) -> DataFrame:
-        """Each data row with its file's columns and its fields, still as text."""
-        width = self._headers.agg(F.max("width")).first()[0] or 1
+        """Each data row with its file's columns and its fields, still as text. The files are parsed only once."""
+        width = self._names.agg(F.max(F.size("names"))).first()[0] or 1
         positions = [f"field_{place}" for place in range(width)]
         reader = self.spark.read.format("csv").schema(", ".join(f"{name} string" for name in positions))
         rows = lookup(self._scan(reader.options(**CSV_DIALECT, multiLine=True)), self._headers, ["file"], "inner")
-        by_position = ", ".join(positions)
-        return rows.selectExpr("*", *[f"elt(place_of_{name}, {by_position}) as {name}" for name in self._fields])
+        fields = [
+            F.elt(F.col("places")[number], *positions).alias(name)
+            for number, name in enumerate([*self._fields, *self._further_measures])
+        ]
+        return materialize(rows.select("file", *_PATH_COLUMNS, "file_header", *fields))

@@ -2,33 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.errors import FeedError
 from tieout.operators import entities as entity_ops
-from tieout.operators.entities import ENTITY_LIST, LISTED_ENTITY
+from tieout.operators.entities import ENTITY_LIST, LISTED_ENTITY, SERVICE_ID
 from tieout.operators.joins import drop_matching
 from tieout.operators.nav_comparison import level_id_title
-from tieout.operators.nested_reports import NAV_ROWS_TYPE, nav_rows, parse_replies
+from tieout.operators.nav_history import distinct_measures
+from tieout.operators.nested_reports import (
+    NAV_COLUMNS_TYPE,
+    NAV_ROWS_TYPE,
+    nav_columns,
+    nav_rows,
+    nav_value,
+    parse_replies,
+)
 from tieout.sources.schemas import NAV_HISTORY
-from tieout.sources.service import ReportService
+from tieout.sources.service import NOT_READY, ReportService
 from tieout.storage.tables import AppendTable, SnapshotTable
 
 STORE_FOLDER = "nav_store"
 
 _ENTITY = "entity_level string, entity_key string, entity_id string"
-_REPLIES = f"{_ENTITY}, tries int, reply_id bigint, http_status int, outcome string, response_json string, run int"
-_HISTORIES = f"{_ENTITY}, reply_id bigint, run int, nav_rows {NAV_ROWS_TYPE}"
+_OUTCOME = f"{_ENTITY}, tries int, reply_id bigint, http_status int, outcome string"
+_REPLIES = f"{_OUTCOME}, response_json string, run int, slice int"
+_HISTORIES = f"{_ENTITY}, reply_id bigint, run int, nav_columns {NAV_COLUMNS_TYPE}, nav_rows {NAV_ROWS_TYPE}"
+
+
+def _slices(entities: DataFrame, sizes: Iterator[int]) -> Iterator[DataFrame]:
+    """The entities in ranges of a hash, each with about as many as the next size says."""
+    count, start = entities.count(), 0
+    while start < count:
+        stop = start + next(sizes)
+        yield entities.where(F.pmod(F.xxhash64(*SERVICE_ID), F.lit(count)).between(start, stop - 1))
+        start = stop
 
 
 class NavStore:
     """The entity list, raw replies and flattened histories of one environment, currency and report date.
 
-    Each call of ``fetch`` is a *run*. Its replies are saved before they are flattened, so that a
-    failure later on never costs another call to the service. An entity's history is a single row of
-    a revision that appears all at once, so it is stored either wholly or not at all.
+    Each call of ``fetch`` or ``download`` is a *run*. A download commits one *slice* of its entities after the
+    other, so a stop loses only the slice under way. A slice's replies are saved before they are flattened, so
+    that a failure later on never costs another call to the service. An entity's history is a single row of a
+    revision that appears all at once, so it is stored either wholly or not at all.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -45,43 +66,75 @@ class NavStore:
         return drop_matching(entities, self._histories.read(), LISTED_ENTITY)
 
     def fetch(self, entities: DataFrame, service: ReportService, currency: str, report_date: date) -> DataFrame:
-        """Request each entity's report, save the final replies and return their outcomes."""
-        run = (self._replies.mark or 0) + 1
-        replies = service.final_replies(entity_ops.nav_requests(entities, currency, report_date))
-        self._replies.append(entity_ops.with_outcome(entities, replies).withColumn("run", F.lit(run)), run)
-        return self.outcomes().where(F.col("run") == run).drop("run")
-
-    def flatten_saved_replies(self) -> None:
-        """Store the histories of all usable replies that were saved since this last finished."""
-        fetched, flattened = self._replies.mark or 0, self._histories.mark or 0
-        if flattened == fetched:
-            return
-        usable = self._replies.read().where((F.col("run") > flattened) & (F.col("outcome") == "ok"))
-        if fetched - flattened > 1:
-            newest = usable.groupBy(*LISTED_ENTITY).agg(F.max("run").alias("run"))
-            usable = usable.join(newest, newest.columns)
-        self._histories.append(parse_replies(self.pending(usable)).withColumn("nav_rows", nav_rows()), fetched)
+        """Request each entity's report in one slice, save the final replies and return their outcomes."""
+        saved = self._fetch_slice(entities, service, currency, report_date, self._next_run(currency, report_date))
+        return saved.drop("response_json", "run", "slice")
 
     def download(self, entities: DataFrame, service: ReportService, currency: str, report_date: date) -> None:
         """Store the history of each entity that has none. Those without a usable reply stay pending."""
-        self.flatten_saved_replies()
-        self.fetch(self.pending(entities), service, currency, report_date)
-        self.flatten_saved_replies()
+        run = self._next_run(currency, report_date)
+        self._flatten_leftovers()
+        waiting = self.pending(entities)
+        for asked in service.passes():
+            slices_before = self._replies.mark or 0
+            for some in _slices(waiting, asked.slice_sizes()):
+                self._flatten(self._fetch_slice(some, asked, currency, report_date, run))
+            is_unanswered = (F.col("tries") > 0) & (F.coalesce("http_status", F.lit(NOT_READY)) == NOT_READY)
+            waiting = self.outcomes().where((F.col("slice") > slices_before) & is_unanswered).select(*LISTED_ENTITY)
+
+    def _next_run(self, currency: str, report_date: date) -> int:
+        notes = self._replies.notes
+        if notes and notes["report"] != [currency, str(report_date)]:
+            raise FeedError("This folder holds reports in {} for {}; download into another.".format(*notes["report"]))
+        return notes.get("run", 0) + 1
+
+    def _fetch_slice(
+        self, entities: DataFrame, service: ReportService, currency: str, report_date: date, run: int
+    ) -> DataFrame:
+        number = (self._replies.mark or 0) + 1
+        replies = service.final_replies(entity_ops.nav_requests(entities, currency, report_date))
+        judged = entity_ops.with_outcome(entities, replies).withColumns({"run": F.lit(run), "slice": F.lit(number)})
+        self._replies.append(judged, number, {"run": run, "report": [currency, str(report_date)]})
+        return self._replies.read_at(number)
+
+    def _flatten(self, replies: DataFrame) -> None:
+        reports = parse_replies(replies.where("outcome = 'ok'"))
+        flattened = reports.withColumns({"nav_columns": nav_columns(), "nav_rows": nav_rows()})
+        self._histories.append(flattened, self._replies.mark)
+
+    def _flatten_leftovers(self) -> None:
+        """Store the newest usable reply of each entity for which earlier runs only saved replies."""
+        flattened = self._histories.mark or 0
+        if flattened < (self._replies.mark or 0):
+            usable = self.outcomes().where((F.col("slice") > flattened) & (F.col("outcome") == "ok"))
+            newest = self.pending(usable).groupBy(*LISTED_ENTITY).agg(F.max("slice").alias("slice"))
+            self._flatten(self._replies.read().where(F.col("slice") > flattened).join(newest, newest.columns))
 
     def outcomes(self) -> DataFrame:
-        """What came of every request of every run."""
+        """What came of every request of every slice."""
         return self._replies.read().drop("response_json")
 
-    def history(self) -> DataFrame:
-        """All stored histories as one time series."""
+    def rows(self) -> DataFrame:
+        """All stored histories as one time series, with the cells of further columns in ``other_cells``."""
         return self._histories.read().select("entity_level", "entity_key", "reply_id", F.inline("nav_rows"))
 
+    def history(self) -> DataFrame:
+        """The ``rows`` with the usual measures alone."""
+        return self.rows().drop("other_cells")
+
+    def measures(self) -> list[tuple[str, str]]:
+        """Each level with each id of a numeric column that any of its reports has."""
+        columns = self._histories.read().select("entity_level", F.inline("nav_columns"))
+        return distinct_measures(columns.where("is_numeric").select("entity_level", "category_id"))
+
     def as_feed(self, environment: str) -> DataFrame:
-        """The stored histories as one environment's rows of the feed ``nav_history``."""
+        """The stored histories as one environment's rows of the feed ``nav_history``, further measures last."""
         header = F.concat_ws(",", level_id_title(), F.lit(",".join(NAV_HISTORY.titles.values())))
         file_name = F.concat("entity_key", F.lit(".csv"))
         as_if_from_files = {"environment": F.lit(environment), "file_name": file_name, "file_header": header}
-        return self.history().withColumns(as_if_from_files).select(*NAV_HISTORY.columns)
+        ids = {category_id.lower().replace("-", "_"): category_id for _, category_id in self.measures()}
+        further = [nav_value(ids[name]).alias(name) for name in ids if name not in NAV_HISTORY.columns]
+        return self.rows().withColumns(as_if_from_files).select(*NAV_HISTORY.columns, *further)
 
     def inventory(self) -> DataFrame:
         """One row per stored entity: how much history it has, and which run brought it."""

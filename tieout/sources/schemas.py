@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -218,6 +218,9 @@ NAV_MEASURE_TITLES = {
 }
 NAV_MEASURES = tuple(NAV_MEASURE_TITLES)
 
+# Histories may bring further measures. With more than this many, their headers must be data and not names.
+MAX_NAV_MEASURES = 1000
+
 # The levels of the hierarchy, and the header name of the entity's id in each one's NAV files.
 LEVEL_ID_TITLES = {"accounts": "Account ID", "clients": "Client ID", "households": "Household ID"}
 LEVELS = tuple(LEVEL_ID_TITLES)
@@ -250,6 +253,9 @@ SERVICE_REPLIES = FeedSchema(
     },
 )
 
+# The same night's log from the environment that runs the older version.
+BASELINE_REPLIES = replace(SERVICE_REPLIES, name="baseline_replies")
+
 CUSTODIAN_FEEDS = (
     CUSTODIAN_LOTS,
     CUSTODIAN_SECURITIES,

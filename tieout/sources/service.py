@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import heapq
 import time
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import starmap
+from itertools import islice, repeat, starmap
 from typing import Protocol
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tieout.errors import FeedError
 from tieout.functions.text import from_whole_json
 from tieout.operators.entities import SERVICE_ID
 from tieout.operators.joins import keep_matching
+from tieout.operators.sizing import shuffle_partitions
+from tieout.shipping import ship_package
 from tieout.sources.schemas import LEVELS
 from tieout.storage.scratch import materialize
 
@@ -30,6 +34,10 @@ NOT_READY = 202
 # Bodies can be large, so a task hands them back to Spark a few at a time.
 _BODIES_IN_MEMORY = 64
 
+_REQUEST = ["entity_level", "entity_id", "request_json"]
+_ANSWER = {"tries": pa.int32(), "http_status": pa.int32(), "response_json": pa.string()}
+_REPLY = pa.schema(dict.fromkeys(_REQUEST, pa.string()) | _ANSWER)
+
 # Sends (endpoint, entity level, request JSON) and returns (HTTP status, body).
 Transport = Callable[[str, str, str], tuple[int, str | None]]
 
@@ -43,6 +51,12 @@ class ReportService(Protocol):
     def final_replies(self, requests: DataFrame) -> DataFrame:
         """For each request that was answered: its level and id, the number of ``tries``, and the last reply."""
 
+    def slice_sizes(self) -> Iterator[int]:
+        """For a download, how many entities to ask for before each commit. Never ends."""
+
+    def passes(self) -> Sequence[ReportService]:
+        """For a download, who is asked in turn for the entities that are still without an answer."""
+
 
 @dataclass(frozen=True)
 class RecordedService:
@@ -50,6 +64,14 @@ class RecordedService:
 
     log: DataFrame
     max_tries: int = MAX_TRIES
+    # Every slice reads the log again, and a lost one is cheap to repeat.
+    slice_size: int = 1_000_000
+
+    def slice_sizes(self) -> Iterator[int]:
+        return repeat(self.slice_size)
+
+    def passes(self) -> Sequence[ReportService]:
+        return [self]
 
     def listing_pages(self) -> DataFrame:
         return self.log.where(F.col("endpoint") == LISTING_ENDPOINT)
@@ -70,7 +92,48 @@ class RecordedService:
             of_last_try("try_no").alias("tries"), of_last_try("reply_id").alias("reply_id")
         )
         requested = keep_matching(last_tries, requests, SERVICE_ID)
-        return replies.select("reply_id", "http_status", "response_json").join(requested, "reply_id")
+        # Bodies cost far more to parse than their bytes suggest, so the join's partitions must not be merged.
+        bodies = replies.repartition(shuffle_partitions(replies.sparkSession), "reply_id")
+        return bodies.select("reply_id", "http_status", "response_json").join(requested, "reply_id")
+
+
+@dataclass(frozen=True)
+class _Connection:
+    """Sends one task's requests. A request that has to wait for its next try gives way to the others."""
+
+    transport: Transport
+    endpoint: str
+    tries: range
+    first_pause_seconds: float
+    longest_pause_seconds: float
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            replies = self._replies(batch.to_pylist())
+            while some := list(islice(replies, _BODIES_IN_MEMORY)):
+                yield pa.RecordBatch.from_pylist(some, _REPLY)
+
+    def _replies(self, requests: list[dict]) -> Iterator[dict]:
+        queue = [(time.monotonic(), place, self.tries[0]) for place in range(len(requests))]
+        while queue:
+            due, place, try_no = heapq.heappop(queue)
+            time.sleep(max(0.0, due - time.monotonic()))
+            status, body = self._ask(requests[place])
+            if self._is_final(status) or try_no == self.tries[-1]:
+                yield requests[place] | {"tries": try_no, "http_status": status, "response_json": body}
+            else:
+                pause = min(self.longest_pause_seconds, self.first_pause_seconds * 2 ** min(try_no - 1, 30))
+                heapq.heappush(queue, (time.monotonic() + pause, place, try_no + 1))
+
+    def _ask(self, request: dict) -> tuple[int | None, str | None]:
+        try:
+            return self.transport(self.endpoint, request["entity_level"], request["request_json"])
+        except Exception as error:
+            return None, repr(error)
+
+    def _is_final(self, status: int | None) -> bool:
+        # A lost page would drop a thousand entities unnoticed, so the listing also outwaits server errors.
+        return status not in (None, NOT_READY) and (status < 500 or self.endpoint != LISTING_ENDPOINT)
 
 
 @dataclass(frozen=True)
@@ -79,6 +142,10 @@ class LiveService:
 
     The ``transport`` holds the address and the login, and must be picklable. Spark may repeat a task,
     so requests must be safe to repeat. A transport that raises costs one try, not the job.
+
+    A download's slices double from one entity per connection up to ``largest_slice``, so a stop loses at
+    most that many replies, and never more than about half of them. In its first pass a request gets only
+    ``quick_tries``, so that a few slow entities cannot keep a slice open; those get the rest in a second.
     """
 
     spark: SparkSession
@@ -89,6 +156,20 @@ class LiveService:
     max_tries: int = MAX_TRIES
     first_pause_seconds: float = 0.1
     longest_pause_seconds: float = 10.0
+    largest_slice: int = 10_000
+    quick_tries: int = 5
+    first_try: int = 1
+
+    def slice_sizes(self) -> Iterator[int]:
+        size = self.connections
+        while True:
+            yield (size := min(size, self.largest_slice))
+            size *= 2
+
+    def passes(self) -> Sequence[ReportService]:
+        if self.quick_tries >= self.max_tries:
+            return [self]
+        return [replace(self, max_tries=self.quick_tries), replace(self, first_try=self.quick_tries + 1)]
 
     def final_replies(self, requests: DataFrame) -> DataFrame:
         return self._send(NAV_ENDPOINT, requests).drop("request_json")
@@ -124,34 +205,12 @@ class LiveService:
         return {level: greatest for level, greatest, _ in levels}
 
     def _send(self, endpoint: str, requests: DataFrame) -> DataFrame:
-        transport, max_tries = self.transport, self.max_tries
-        first_pause, longest_pause = self.first_pause_seconds, self.longest_pause_seconds
-
-        def is_final(status: int | None) -> bool:
-            # A lost page would drop a thousand entities unnoticed, so the listing also outwaits server errors.
-            return status not in (None, NOT_READY) and (status < 500 or endpoint != LISTING_ENDPOINT)
-
-        def ask(level: str, request_json: str) -> tuple[int, int | None, str | None]:
-            for try_no in range(1, max_tries + 1):
-                try:
-                    status, body = transport(endpoint, level, request_json)
-                except Exception as error:
-                    status, body = None, repr(error)
-                if is_final(status) or try_no == max_tries:
-                    return try_no, status, body
-                time.sleep(min(longest_pause, first_pause * 2 ** min(try_no - 1, 30)))
-
-        def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for start in range(0, len(batch), _BODIES_IN_MEMORY):
-                    some = batch.iloc[start : start + _BODIES_IN_MEMORY]
-                    tries, statuses, bodies = zip(*map(ask, some["entity_level"], some["request_json"]))
-                    yield some.assign(tries=tries, http_status=pd.array(statuses, "Int32"), response_json=bodies)
-
-        asked = "entity_level string, entity_id string, request_json string"
+        ship_package(self.spark)
+        tries = range(self.first_try, self.max_tries + 1)
+        connection = _Connection(self.transport, endpoint, tries, self.first_pause_seconds, self.longest_pause_seconds)
         return (
-            requests.select("entity_level", "entity_id", "request_json")
+            requests.select(*_REQUEST)
             .repartition(self.connections, "entity_level", "request_json")
-            .mapInPandas(ask_all, f"{asked}, tries int, http_status int, response_json string")
+            .mapInArrow(connection, from_arrow_schema(_REPLY))
             .withColumn("reply_id", F.xxhash64("entity_level", "request_json", "response_json"))
         )

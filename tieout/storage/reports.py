@@ -19,7 +19,7 @@ from tieout.concurrency import run_together
 from tieout.errors import FeedError
 from tieout.storage import files
 from tieout.storage.scratch import materialize, new_folder
-from tieout.storage.tables import Revisions, save_table
+from tieout.storage.tables import Revisions, empty_frame, save_table
 
 # Standard CSV, in which a quote is doubled, with text and time written exactly as they are.
 CSV_DIALECT = {
@@ -136,9 +136,12 @@ class ReportFolder:
         reader = self.spark.read.schema(titled).options(**_CSV_READ_BACK_OPTIONS, mode="FAILFAST")
         return reader.csv(path).toDF(*schema.names)
 
-    def row_count(self, report: Report, day: date | None = None) -> DataFrame:
-        """One row whose ``row_count`` is the number of data rows in the report's files, if any."""
+    def first_fields(self, report: Report, day: date | None = None) -> DataFrame:
+        """The ``first_field`` of each data row in the report's files, if there are any. An empty one is null."""
         path = self.locate(report, day)
         reader = self.spark.read.schema("first_field string").options(**CSV_DIALECT, multiLine=True)
-        rows = reader.csv(path) if path else self.spark.range(0)
-        return rows.agg(F.count("*").alias("row_count"))
+        return reader.csv(path) if path else empty_frame(self.spark, "first_field string")
+
+    def row_count(self, report: Report, day: date | None = None) -> DataFrame:
+        """One row whose ``row_count`` is the number of data rows in the report's files, if any."""
+        return self.first_fields(report, day).agg(F.count("*").alias("row_count"))

@@ -53,7 +53,8 @@ class NavHistories(StreamJob):
 
     def history(self) -> DataFrame:
         """The rows of every entity's newest report."""
-        return self._histories.read().select("entity_level", "entity_id", "reply_id", F.inline("nav_rows"))
+        rows = self._histories.read().select("entity_level", "entity_id", "reply_id", F.inline("nav_rows"))
+        return rows.drop("other_cells")
 
     def quarantine(self) -> DataFrame:
         """The replies that claimed success but hold no report, or name no entity."""
