@@ -65,16 +65,34 @@ def test_dated_folders_round_trip_and_are_never_overwritten(spark, tmp_path):
     assert_same_table(csv_feeds(spark, CUSTODIAN_CLIENTS, template).read(CUSTODIAN_CLIENTS), clients)
 
 
-def test_reordered_columns_within_one_delivery_fail_instead_of_being_swapped(spark, tmp_path):
-    deliver(
-        tmp_path,
-        {
-            "a.csv": "InstrumentID,Name,Currency,UoM\nS,n,USD,1\n",
-            "b.csv": "Name,InstrumentID,Currency,UoM\nn,T,USD,1\n",
-        },
-    )
-    with pytest.raises(Exception, match="b.csv"):
-        csv_feeds(spark, INSTRUMENTS, tmp_path).read(INSTRUMENTS).collect()
+INSTRUMENT_FILES = {
+    "a.csv": "InstrumentID,Name,Currency,UoM\nS,n,USD,1\n",
+    "more/b [1] 100%.csv": 'Name,InstrumentID,UoM,Currency\n"two\nlines",T,100,CAD\n',
+    "archive/a.csv": "not,a,header\n",
+    "notes.txt": "not,a,header\n",
+}
+
+
+def test_files_are_chosen_by_their_path_below_the_root_and_bound_by_their_own_header(spark, tmp_path):
+    def read(**options):
+        feeds = csv_feeds(spark, INSTRUMENTS, tmp_path / "archive", include=[".csv"], exclude=["archive"], **options)
+        return rows_of(feeds.read(INSTRUMENTS))
+
+    deliver(tmp_path / "archive", INSTRUMENT_FILES)
+    # Reading this one would fail, since it is not compressed.
+    (tmp_path / "archive/archive/old.csv.gz").write_text("plain text")
+    assert read() == [("S", "n", "USD", 1), ("T", "two\nlines", "CAD", 100)]
+    assert read(first_only=True) == [("S", "n", "USD", 1)]
+
+
+def test_a_large_file_is_split_over_tasks_unless_a_field_spans_lines(spark, tmp_path):
+    header, rows = "Date,AccountCode,SecurityID,Current,Price,MV_Local\n", '2025-03-19,"A,""1",S,4,2,8\n' * 2000
+    deliver(tmp_path, {"20250319/lots.csv": header + rows, "20250320/lots.csv": f'{header}{rows},"two\nlines",S,1,1,1\n'})
+    feeds = csv_feeds(spark, CUSTODIAN_LOTS, tmp_path / "{date}/lots.csv")
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        plain, multiline = (feeds.read(CUSTODIAN_LOTS, [date(2025, 3, day)]) for day in (19, 20))
+        assert (plain.rdd.getNumPartitions(), len(plain.collect())) == (6, 2000)
+        assert (multiline.rdd.getNumPartitions(), len(multiline.collect())) == (1, 2001)
 
 
 def test_loader_files_get_their_day_and_name_from_the_path(spark, tmp_path):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tieout.functions.logic import all_of
 from tieout.functions.trees import let
 
 
@@ -20,6 +22,11 @@ def has_text(value: Column, part: str) -> Column:
     return F.coalesce(value.contains(part), F.lit(False))
 
 
+def has_texts(value: Column, include: Sequence[str], exclude: Sequence[str]) -> Column:
+    """Whether the value holds every text of ``include`` and none of ``exclude``."""
+    return all_of([F.lit(True), *map(value.contains, include), *[~value.contains(text) for text in exclude]])
+
+
 def has_suffix(value: Column, suffix: str) -> Column:
     """Whether the value ends in ``suffix``; null does not."""
     return F.coalesce(value.endswith(suffix), F.lit(False))

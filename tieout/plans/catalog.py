@@ -61,6 +61,7 @@ _JOBS = (
     audits.position_roll_forward,
     intake.land_daily_drop,
     intake.load_database_table,
+    intake.read_loader_delivery,
     intake.feed_quality_report,
     intake.approx_distinct_holdings,
     intake.validate_custodian_transactions,

@@ -66,18 +66,19 @@ DEFAULT_VALUATION_RULES = ValuationRules()
 class CsvLocation:
     """Where a feed is delivered as CSV.
 
-    ``path`` is a file, folder or glob in which ``{date}`` stands for the day as YYYYMMDD; matches whose
-    name holds any text of ``exclude`` are left out. ``titles`` gives the header text of columns that
-    the files name in their own way, and ``absent`` the declared columns that they don't carry, which
-    are read as null. Without ``multiline``, no field may hold a line break, and in return a large
-    file can be split over tasks.
+    ``path`` is a file, folder or glob in which ``{date}`` stands for the day as YYYYMMDD. Of the files at or
+    below its matches, those are read whose path below the fixed folders of ``path`` holds every text of
+    ``include`` and none of ``exclude``; with ``first_only``, just the first such path of each delivery. A folder
+    of part files counts as one file. ``titles`` gives the header text of columns that the files name in their own
+    way, and ``absent`` the declared columns that a file need not carry, which are then read as null.
     """
 
     path: str
+    include: Sequence[str] = ()
     exclude: Sequence[str] = ()
+    first_only: bool = False
     titles: Mapping[str, str] = field(default_factory=dict)
     absent: Sequence[str] = ()
-    multiline: bool = True
 
 
 @dataclass(frozen=True)

@@ -1,26 +1,28 @@
 """Headered CSV feeds, plain or compressed, bound by header name and read with declared types.
 
-Spark binds a declared schema by position and would silently swap reordered columns. So the schema
-is first put in the order of the header, and Spark then checks every file's header against it.
+Spark binds a declared schema by position and would silently swap reordered columns. So the executors first
+skim the files as plain text, for each one's header and for whether any of its fields holds a line break. Files
+that are alike in both are then parsed together, and those without line breaks are split over tasks.
 """
 
 from __future__ import annotations
 
 import csv
 import posixpath
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
-from itertools import chain
+from functools import cached_property, partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.errors import FeedError
 from tieout.functions.dates import compact_date
-from tieout.functions.text import quoted
+from tieout.functions.text import has_texts, quoted
 from tieout.settings import CsvLocation
 from tieout.sources.schemas import FeedSchema
 from tieout.storage import files
@@ -29,8 +31,9 @@ from tieout.storage.tables import empty_frame
 
 DATE_PLACEHOLDER = "{date}"
 
-# The column that takes the name of the row's file, in feeds that declare it.
+# The columns that take the name and the path of the row's file, in feeds that declare them.
 _FILE_COLUMN = "load_file"
+_PATH_COLUMN = "file_path"
 
 
 def dated_path(template: str, day: date) -> str:
@@ -53,7 +56,7 @@ def write_dated_folders(rows: DataFrame, template: str, day_column: str) -> None
 
 
 class CsvFeed:
-    """One feed's CSV files. If they lie in dated folders, each day may have its own column order."""
+    """One feed's CSV files. Each may have its own choice and order of columns."""
 
     def __init__(self, spark: SparkSession, schema: FeedSchema, location: CsvLocation):
         self.spark = spark
@@ -62,37 +65,71 @@ class CsvFeed:
         self.is_dated = DATE_PLACEHOLDER in location.path
 
     def days(self) -> list[date]:
-        """The days that were delivered, found by listing folders; no data is read."""
-        prefix, _, rest = self.location.path.partition(DATE_PLACEHOLDER)
-        digits_from = len(prefix.rpartition("/")[2])
-        dated = files.glob(self.spark, prefix + "[0-9]" * 8 + rest.partition("/")[0])
-        days = {date.fromisoformat(path.rpartition("/")[2][digits_from : digits_from + 8]) for path in dated}
-        return sorted(day for day in days if any(map(self._header, self._paths(day))))
+        """The days that were delivered, found by listing files; no data is read."""
+        listed = self._chosen("binaryFile", self._matches(None))
+        return sorted(day for (day,) in listed.select(self._day()).distinct().collect()) if listed else []
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The declared columns, then any others as text. Folders of other days stay unread."""
-        deliveries = (self.days() if days is None else days) if self.is_dated else [None]
-        by_header = defaultdict(list)
-        for path in chain.from_iterable(map(self._paths, deliveries)):
-            if header := self._header(path):
-                by_header[header].append(path)
-        if not by_header and not self.is_dated:
+        """The declared columns, then any others as text. Files that are not chosen, or of other days, stay unread."""
+        layouts = self._layouts(self._matches(days))
+        if not layouts and not self.is_dated:
             raise FeedError(f"Feed {self.schema.name} has no files at {self.location.path}.")
-        if not by_header:
+        if not layouts:
             return empty_frame(self.spark, self.schema.ddl)
-        parts = [self._read_alike(header, paths) for header, paths in by_header.items()]
+        parts = [self._read_alike(header, multiline, paths) for (header, multiline), paths in layouts.items()]
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
-    def _paths(self, day: date | None) -> list[str]:
-        pattern, excluded = dated_path(self.location.path, day) if day else self.location.path, self.location.exclude
-        if not excluded:
-            return [pattern]
-        names = {path: path.rpartition("/")[2] for path in files.glob(self.spark, pattern)}
-        return [path for path, name in names.items() if not any(text in name for text in excluded)]
-
-    def _header(self, path: str) -> tuple[str, ...]:
-        line = files.first_line(self.spark, path)
-        return tuple(next(csv.reader([line.lstrip("\ufeff")]))) if line else ()
+    @cached_property
+    def _root(self) -> str:
+        """The fixed folders of the location, which play no part in choosing files."""
+        fixed = re.split(r"[*?\[{]", self.location.path)[0]
+        is_folder = fixed == self.location.path and files.is_folder(self.spark, fixed)
+        return (fixed if is_folder else posixpath.dirname(fixed) or ".").rstrip("/")
+
+    def _path(self) -> Column:
+        """The path of a row's file below the root. A part file has that of its folder."""
+        below_root = files.path_after(self.spark, f"{self._root}/", F.col("_metadata.file_path"))
+        return F.regexp_replace(below_root, r"/part-\d{5}[^/]*\z", "")
+
+    def _day(self) -> Column:
+        prefix, _, _ = self.location.path.partition(DATE_PLACEHOLDER)
+        dated_part = files.path_after(self.spark, prefix, F.col("_metadata.file_path"))
+        return F.to_date(F.substring(dated_part, 1, 8), "yyyyMMdd")
+
+    def _matches(self, days: Sequence[date] | None) -> list[str]:
+        patterns = [self.location.path.replace(DATE_PLACEHOLDER, "[0-9]" * 8)]
+        if self.is_dated and days is not None:
+            patterns = [dated_path(self.location.path, day) for day in days]
+        return [files.literal(path) for pattern in patterns for path in files.glob(self.spark, pattern)]
+
+    def _chosen(self, file_format: str, matches: list[str]) -> DataFrame | None:
+        """The files at or below the matches. The filter prunes files, so the others are never opened."""
+        if not matches:
+            return None
+        found = self.spark.read.format(file_format).option("recursiveFileLookup", True).load(matches)
+        return found.where(has_texts(self._path(), self.location.include, self.location.exclude))
+
+    def _layouts(self, matches: list[str]) -> dict[tuple[tuple[str, ...], bool], list[str]]:
+        """The chosen files, by their header and by whether a field spans lines."""
+        if not (lines := self._chosen("text", matches)):
+            return {}
+        if self.location.first_only:
+            deliveries = self._chosen("binaryFile", matches).groupBy(*[self._day()] * self.is_dated)
+            first_paths = [row.path for row in deliveries.agg(F.min(self._path()).alias("path")).collect()]
+            lines = lines.where(self._path().isin(first_paths))
+        # A line that ends inside a quoted field has an odd number of quotes.
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        line_no = F.when(F.expr("_metadata.file_block_start = 0 and value != ''"), F.monotonically_increasing_id())
+        skimmed = (
+            lines.select("_metadata.file_path", "value", line_no.alias("line_no"))
+            .where(F.col("line_no").isNotNull() | (quotes % 2 == 1))
+            .groupBy("file_path")
+            .agg(F.min_by("value", "line_no"), F.bool_or(quotes % 2 == 1))
+        )
+        layouts = defaultdict(list)
+        for file, line, multiline in sorted(skimmed.collect()):
+            layouts[tuple(next(csv.reader([line.lstrip("\ufeff")]))), multiline].append(unquote(file))
+        return layouts
 
     def _bind(self, header: Sequence[str]) -> dict[str, str]:
         """Map header names to declared columns: by title, else by the column's name in any case."""
@@ -104,21 +141,19 @@ class CsvFeed:
         }
         return {title: column for column, title in found.items() if title is not None}
 
-    def _read_alike(self, header: Sequence[str], paths: list[str]) -> DataFrame:
+    def _read_alike(self, header: Sequence[str], multiline: bool, paths: list[str]) -> DataFrame:
         declared, bound = self.schema.columns, self._bind(header)
         supplied = {column: F.lit(None).cast(declared[column]) for column in self.location.absent}
+        supplied[_PATH_COLUMN] = self._path()
         if self.is_dated:
-            prefix, _, _ = self.location.path.partition(DATE_PLACEHOLDER)
-            dated_part = files.path_after(self.spark, prefix, F.col("_metadata.file_path"))
-            supplied[self.schema.day_column] = F.to_date(F.substring(dated_part, 1, 8), "yyyyMMdd")
-            supplied[_FILE_COLUMN] = F.substring_index(dated_part, "/", -1)
+            supplied |= {self.schema.day_column: self._day(), _FILE_COLUMN: F.substring_index(self._path(), "/", -1)}
         missing = [column for column in declared if column not in supplied and column not in bound.values()]
         if missing:
             raise FeedError(f"Feed {self.schema.name} at {paths[0]} lacks the columns {', '.join(missing)}.")
 
         as_delivered = ", ".join(f"{quoted(title)} {declared.get(bound.get(title), 'string')}" for title in header)
-        options = {**CSV_DIALECT, "multiLine": self.location.multiline, "enforceSchema": False, "mode": "FAILFAST"}
-        rows = self.spark.read.schema(as_delivered).options(**options).csv(paths)
+        options = {**CSV_DIALECT, "multiLine": multiline, "enforceSchema": False, "mode": "FAILFAST"}
+        rows = self.spark.read.schema(as_delivered).options(**options).csv(list(map(files.literal, paths)))
         supplied |= {column: F.col(quoted(title)) for title, column in bound.items()}
         others = [quoted(title) for title in header if title not in bound]
         return rows.select(*[supplied[column].alias(column) for column in declared], *others)

@@ -14,9 +14,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.logic import all_of
 from tieout.functions.numbers import nan_to_null
-from tieout.functions.text import csv_fields, percent_decode, quoted
+from tieout.functions.text import csv_fields, has_texts, percent_decode, quoted
 from tieout.operators.joins import lookup
 from tieout.operators.nav_history import COMBINED_FILE_TAG, distinct_measures
 from tieout.settings import CsvLocation
@@ -51,7 +50,8 @@ class NavFolder:
     @classmethod
     def at(cls, spark: SparkSession, location: CsvLocation) -> NavFolder:
         """The folder that a profile names."""
-        return cls(spark, location.path, exclude=[COMBINED_FILE_TAG, *location.exclude], titles=location.titles)
+        include, exclude = [".csv", *location.include], [COMBINED_FILE_TAG, *location.exclude]
+        return cls(spark, location.path, include, exclude, location.titles)
 
     def rows(self, strict: bool = True) -> DataFrame:
         """All rows as a NAV history. An unreadable date or number is an error if ``strict``, else null."""
@@ -92,9 +92,8 @@ class NavFolder:
 
     def _scan(self, reader: DataFrameReader) -> DataFrame:
         """The chosen files' rows with their ``file``. The filter prunes files, so others stay unopened."""
-        path = self._relative("_metadata.file_path")
-        is_chosen = [F.lit(True), *map(path.contains, self.include), *[~path.contains(text) for text in self.exclude]]
-        rows = reader.option("recursiveFileLookup", True).load(self.root).where(all_of(is_chosen))
+        is_chosen = has_texts(self._relative("_metadata.file_path"), self.include, self.exclude)
+        rows = reader.option("recursiveFileLookup", True).load(self.root).where(is_chosen)
         return rows.withColumn("file", F.col("_metadata.file_path"))
 
     def _place_of(self, name: str) -> Column:
