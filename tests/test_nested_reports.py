@@ -32,7 +32,7 @@ def item(name, value=None, **more):
 
 
 def sheet(out, reply_id):
-    (file,) = Path(out).glob(f"wide_reports/*/report={reply_id}.csv/part-*")
+    (file,) = Path(out).glob(f"wide_reports/*/{reply_id}.csv")
     with file.open(newline="", encoding="utf-8") as text:
         return list(csv.reader(text))
 

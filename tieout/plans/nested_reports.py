@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tieout.operators import nested_reports
 from tieout.sources.feeds import Data, Feeds
 from tieout.sources.schemas import SERVICE_REPLIES
+from tieout.storage.named_files import write_named_files
 from tieout.storage.reports import ReportFolder
-from tieout.storage.scratch import materialize
 from tieout.storage.tables import Revisions, save_table
 
 
@@ -63,11 +62,14 @@ def export_wide_reports(
 ) -> DataFrame:
     """Export each report as its own wide CSV, with its own ordered columns and a name column per level.
 
-    The files go to ``wide_reports/rev=NNNNNN/report=<reply id>.csv``, all in one Spark job. Returns one
+    The executors write the files ``wide_reports/rev=NNNNNN/<reply id>.csv``, all in one pass. Returns one
     row per report with its header and size. ``hide_empty_rows`` honours the requests that ask for that.
     """
-    sheets = materialize(nested_reports.wide_sheets(_replies(spark, data), hide_empty_rows))
-    contents = sheets.selectExpr("reply_id || '.csv' as report", r"array_join(array(header) || lines, '\n')")
+    sheets = nested_reports.wide_sheets(_replies(spark, data), hide_empty_rows).selectExpr(
+        "* except (lines)",
+        "size(lines) as row_count",
+        "reply_id || '.csv' as file_name",
+        r"array_join(array(header) || lines, '\n') || '\n' as content",
+    )
     with Revisions(spark, ReportFolder(spark, output_dir).path("wide_reports")).new() as path:
-        contents.write.partitionBy("report").text(path)
-    return sheets.select("reply_id", "endpoint", "header", "column_count", F.size("lines").alias("row_count"))
+        return write_named_files(sheets, path)
