@@ -21,6 +21,8 @@ NUMBERS = [0.0, -0.0, 1.0, -1.0, 0.1, 0.096, 9.995, 10.0, 10.05, -10.0, 50.0, 12
 PRICES = [10.0, 10.0, 10.0, 10.004, 10.01, 0.0, NAN, None]
 GUIDS = ["G1", "g1", " G1 ", "G2", "G3", "G4", "G5", "G6", "G7", "G8", "G9-1", "", None]
 TEXTS = ["plain", " padded ", 'a "quote", a comma', "two\r\nlines", "back\\slash\\", "確認", "\U0001f600", "～", "", None]
+FLAGS = [True, True, False, None]
+RECON_FILES = ["recon.csv", "recon.csv", "recon_2.csv", "archive/recon.csv", "breaking.csv"]
 CATEGORY_IDS = ["name", "date", "DATE", "gain", "fees", "market-value", "quantity", "x-custom-period"]
 PERIOD_ID = "x-custom-period|from_2024-01-31_to_2024-02-29"
 CELL_VALUES = [0, 0.0, 7, -2.5, 1e21, 1706659200000, -1, 1706659200000.0, "", "12.5", "+1", "2024-02-29", "2023-02-29"]
@@ -93,6 +95,7 @@ class OddFeeds:
             "nav_history": self.nav_history(),
             "service_replies": self.service_replies(moments),
             "baseline_replies": self.service_replies(moments),
+            "external_recon": self.rows(120, RECON_FILES, ACCOUNTS, SECURITIES, *[FLAGS] * 3, NUMBERS, NUMBERS),
         }
 
     def pick(self, *choices: list) -> tuple:

@@ -22,7 +22,6 @@ from tieout.sources import schemas
 from tieout.sources.schemas import FeedSchema
 
 ALL_FEEDS = [value for value in vars(schemas).values() if isinstance(value, FeedSchema)]
-ALL_FEEDS.remove(schemas.EXTERNAL_RECON)
 
 _ARROW_TYPES = {
     "string": pa.string(),

@@ -211,6 +211,68 @@ def test_splits_and_misspellings_are_told_from_other_breaks(spark, tmp_path):
     assert rows_of(triage.misspelt_holdings(spark, data)) == [("a", "s", 2, 0, 0, True)]
 
 
+def test_a_misspelling_clears_only_if_the_corrected_feeds_have_no_break(spark, tmp_path):
+    def feeds(spelt):
+        booked = [book(account, "S", 5, mv=50) for account in ("prices", "old")] + [book("short", "S", -5, mv=-50)]
+        lots = [lot("prices", "S", 2, price=10, mv=20), lot("prices", spelt, 3, price=11, mv=30)]
+        lots += [(TODAY, YESTERDAY, "old", spelt, 5, 1, 50), lot("short", spelt, -5, mv=-50)]
+        return write_feeds(tmp_path / f"spelt {spelt}.", book_positions=booked, custodian_lots=lots)
+
+    found = rows_of(triage.misspelt_holdings(spark, feeds("s ")), "account_id", "units_gap", "mv_gap", "would_clear")
+    assert found == [("old", 0, 0, False), ("prices", 0, 0, False), ("short", 0, 0, True)]
+    still_broken = daily.position_breaks(spark, feeds("S")).select("account_id").distinct()
+    assert rows_of(still_broken) == [("old",), ("prices",)]
+
+
+def test_a_short_position_is_not_hidden_by_the_zero_of_a_one_sided_row(spark, tmp_path):
+    lots = [(TODAY, YESTERDAY, "A", "S", -1, 1, -10), lot("A", "s", -4, mv=-40)]
+    data = write_feeds(tmp_path, book_positions=[book("A", "S", -5, mv=-50)], custodian_lots=lots)
+    assert rows_of(triage.misspelt_holdings(spark, data)) == [("a", "s", 2, 0, 0, False)]
+
+
+def test_saved_results_are_judged_again_when_the_rules_change(spark, tmp_path, out):
+    data = write_feeds(tmp_path, book_positions=[book("A", "S", 1, mv=120)], custodian_lots=[lot("A", "S", 1, mv=100)])
+    for tolerance, breaks in ((10, 1), (50, 0)):
+        profile = Profile(data, out, ReconRules(mv_tolerance=tolerance))
+        assert history.break_episodes(spark, profile, rules=profile.rules).count() == breaks
+        assert daily.break_delta(spark, profile, rules=profile.rules, output_dir=out).count() == breaks
+        overnight.Night(spark, profile).run([summaries.BY_CATEGORY])
+        assert report_rows(f"{out}/{TODAY}/by_category")[1][-1] == str(breaks)
+
+
+def test_external_summary_counts_a_holding_once_and_takes_any_flag(spark, tmp_path):
+    (tmp_path / "recon.csv").write_text(
+        "account,instrument,units_reconciled,price_reconciled,mv_clean_reconciled,mv_dirty_reconciled,"
+        "book_mv_clean,custodian_mv_clean\nA,S,true,true,true,False,1,1\n"
+    )
+    data = write_feeds(
+        tmp_path / "feeds",
+        custodian_securities=[(TODAY, "S", name, None, "eq") for name in ("Share", "Share", "Renamed")],
+        custodian_accounts=[(TODAY, "A", "Name", "North", "C")],
+        custodian_clients=[(TODAY, "C", "H")],
+    )
+    profile = Profile(data, csv={"external_recon": CsvLocation(f"{tmp_path}/recon.csv")})
+    rollups = summaries.summarize_external_recon(spark, profile, metrics=["mv_clean", "mv_dirty"])
+    assert rows_of(rollups, "positions", "mv_clean_breaks", "mv_dirty_breaks", "any_breaks") == [(1, 0, 1, 0)] * 3
+
+
+def test_verdicts_are_disputed_where_just_one_side_sees_a_break(spark, tmp_path):
+    theirs = [("full.csv", "A", "S", True, True, None), ("full.csv", "A", "S", None, False, None)]
+    theirs += [("full.csv", "A", "T", True, True, False), ("archive/full.csv", "A", "S", False, True, False)]
+    data = write_feeds(
+        tmp_path,
+        book_positions=[book("A", "S", 2, mv=200)],
+        custodian_lots=[lot("A", "S", 1, mv=100)],
+        external_recon=[*theirs, ("later.csv", "A", "S", False), ("full.csv", None, "S", False)],
+    )
+    assert rows_of(summaries.disputed_verdicts(spark, data).drop("account_id")) == [
+        ("S", "mv", "broken", "unjudged"),
+        ("S", "price", "reconciled", "broken"),
+        ("S", "units", "broken", "reconciled"),
+        ("T", "mv", "absent", "broken"),
+    ]
+
+
 def test_audit_writes_only_days_with_findings(spark, two_days_dir, out):
     assert audits.audit_loaded_transactions(spark, two_days_dir, day=YESTERDAY, output_dir=out).isEmpty()
     assert not Path(out).exists()

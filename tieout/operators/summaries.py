@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.logic import all_of, any_of, first_that_applies
 from tieout.functions.numbers import abs_diff, or_zero, within_tolerance
-from tieout.functions.securities import NON_MARKETABLE, classify_security
+from tieout.functions.securities import NON_MARKETABLE
 from tieout.operators.hierarchy import HIERARCHY_COLUMNS
 from tieout.operators.joins import lookup, lookup_all
 from tieout.storage.scratch import materialize
@@ -31,30 +31,19 @@ def count_columns(metrics: Sequence[str] = SUMMARY_METRICS) -> list[str]:
     return ["positions", *[f"{metric}_breaks" for metric in metrics], "any_breaks"]
 
 
-def categorize_external(recon: DataFrame, securities: DataFrame) -> DataFrame:
-    """Make a reconciliation from another system countable, with categories from the security master."""
-    types = securities.selectExpr("security_id as instrument", "security_type_code")
-    return lookup(recon, types, ["instrument"], nulls_match=True).select(
-        F.col("account").alias("account_id"),
-        classify_security(F.col("security_type_code")).alias("category"),
-        "units_reconciled",
-        "price_reconciled",
-        F.col("mv_clean_reconciled").alias("mv_reconciled"),
-        F.col("book_mv_clean").alias("mv_book"),
-        F.col("custodian_mv_clean").alias("mv_custodian"),
-    )
-
-
 def count_breaks(recon: DataFrame, keys: Sequence[str], metrics: Sequence[str] = SUMMARY_METRICS) -> DataFrame:
-    """Count the rows that have an account, and their failures per metric. Here price counts too."""
-    failed = {metric: ~F.col(f"{metric}_reconciled") for metric in SUMMARY_METRICS}
+    """Count the rows that have an account, and their failures per metric.
+
+    A metric is any column ``<metric>_reconciled``. ``any_breaks`` always means units, price or market value.
+    """
+    failed = {metric: ~F.col(f"{metric}_reconciled") for metric in (*SUMMARY_METRICS, *metrics)}
     return (
         recon.where("account_id is not null")
         .groupBy(*keys)
         .agg(
             F.count("*").alias("positions"),
             *[F.count_if(failed[metric]).alias(f"{metric}_breaks") for metric in metrics],
-            F.count_if(any_of(failed.values())).alias("any_breaks"),
+            F.count_if(any_of(failed[metric] for metric in SUMMARY_METRICS)).alias("any_breaks"),
         )
     )
 

@@ -8,10 +8,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.logic import all_of, first_that_applies
-from tieout.functions.numbers import exact, exact_sum, or_zero, round_half_even, within_tolerance
+from tieout.functions.logic import first_that_applies
+from tieout.functions.numbers import EXACT_BELOW, exact, exact_sum, exact_times, or_zero, round_half_even
 from tieout.functions.securities import to_custodian_id
-from tieout.functions.text import fold_spelling
 from tieout.operators.hierarchy import account_custodians
 from tieout.operators.joins import lookup
 from tieout.operators.load_audit import main_leg_loads
@@ -153,23 +152,27 @@ def explain_unit_breaks(
     ``transactions`` holds the current version of each of the custodian's transactions.
     """
     custodian_holding = ["account_id", "security_id1"]
-    # With these widths the product still has all its decimal places.
-    missing_units = F.expr("cast(quantity as decimal(25, 8)) * cast(missing_loads as decimal(12, 0))")
+    # Validation lets through a quantity of any length. What no decimal could add up is added as doubles.
+    roughly = F.col("quantity") * F.col("missing_loads")
+    missing_units = F.when(F.abs(roughly) < EXACT_BELOW, exact_times("quantity", "missing_loads"))
+    enormous = F.sum(F.when(F.abs(roughly) >= EXACT_BELOW, roughly)).alias("enormous")
     misloaded = (
         lookup(transactions, main_leg_loads(book_transactions), ["transaction_guid"])
         .withColumns({"account_id": F.col("account_code"), "missing_loads": 1 - or_zero("loads")})
         .where("missing_loads != 0")
         .groupBy(*custodian_holding)
-        .agg(F.count("*").alias("suspects"), exact_sum(missing_units).alias("expected"))
+        .agg(F.count("*").alias("suspects"), exact_sum(missing_units).alias("expected"), enormous)
     )
     gaps = gaps.withColumn("security_id1", to_custodian_id(F.col("security_id"), rules.cash_id))
     gap, expected, suspects = -F.col("surplus"), or_zero("expected"), or_zero("suspects")
+    expected_gap = expected.cast("double") + or_zero("enormous")
+    is_close = F.when(or_zero("enormous") == 0, F.abs(gap - expected) < _exact_tolerance(rules))
     return lookup(gaps, misloaded, custodian_holding).select(
         *HOLDING,
         gap.cast("double").alias("gap_units"),
-        expected.cast("double").alias("expected_gap"),
+        expected_gap.alias("expected_gap"),
         suspects.alias("suspects"),
-        ((suspects > 0) & (F.abs(gap - expected) < _exact_tolerance(rules))).alias("explained"),
+        ((suspects > 0) & is_close.otherwise(gap.cast("double") == expected_gap)).alias("explained"),
     )
 
 
@@ -189,30 +192,3 @@ def suspected_splits(recon: DataFrame, least_change: float = 0.05, value_slack:
         .groupBy("security_id", "split_ratio")
         .agg(F.count("*").alias("accounts"), exact_sum("units_book").cast("double").alias("units_book"))
     )
-
-
-def misspelt_holdings(recon: DataFrame, rules: ReconRules = DEFAULT_RULES) -> DataFrame:
-    """Broken holdings that occur under ids differing only in case or outer spaces.
-
-    The gaps are the book's total less the custodian's over all spellings, and ``would_clear`` says
-    whether correcting the ids is all that it takes. A book position that was compared with lots at
-    several prices counts once.
-    """
-    folded = [fold_spelling(F.col(key)).alias(key) for key in HOLDING]
-    tolerances = {"units": rules.units_tolerance, "mv": rules.mv_tolerance}
-    gaps = {metric: exact(or_zero(F.max(f"{metric}_book"))) - exact_sum(f"{metric}_custodian") for metric in tolerances}
-    is_close = [within_tolerance(F.col(f"{metric}_gap"), tolerance) for metric, tolerance in tolerances.items()]
-    return (
-        with_known_holding(recon)
-        .groupBy(*HOLDING)
-        .agg(F.bool_or(is_break()).alias("broken"), *[gap.alias(metric) for metric, gap in gaps.items()])
-        .groupBy(*folded)
-        .agg(
-            F.count("*").alias("spellings"),
-            *[exact_sum(metric).cast("double").alias(f"{metric}_gap") for metric in tolerances],
-            F.bool_or("broken").alias("broken"),
-        )
-        .where("broken and spellings > 1")
-        .withColumn("would_clear", all_of(is_close))
-        .drop("broken")
-    )

@@ -35,6 +35,7 @@ _JOBS = (
     summaries.break_rollups,
     summaries.summarize_what_if,
     summaries.summarize_external_recon,
+    summaries.disputed_verdicts,
     triage.break_causes,
     triage.household_break_exposure,
     triage.top_breaks_per_custodian,

@@ -111,15 +111,20 @@ def position_breaks(
     feeds = Feeds.of(spark, data)
     day = run_day(feeds, day)
     breaks = positions.position_breaks(reconcile_day(feeds, day, rules))
-    return ReportFolder(spark, output_dir).publish(BREAKS_ONLY, breaks, day)
+    return ReportFolder(spark, output_dir).publish(BREAKS_ONLY.stamped(rules.stamp), breaks, day)
 
 
 def saved_break_delta(feeds: Feeds, output: ReportFolder, day: date, rules: ReconRules) -> DataFrame:
-    """The delta between the two latest saved break reports up to ``day``, issuing them if they are missing."""
-    missing = [each for each in _with_previous_day(feeds, day) if not output.locate(BREAKS_ONLY, each)]
+    """The delta between the two latest saved break reports up to ``day``, issuing them if they are missing.
+
+    The day's own report is issued anew if the rules have changed. The earlier one stays as its readers saw it.
+    """
+    report = BREAKS_ONLY.stamped(rules.stamp)
+    needed = dict.fromkeys(_with_previous_day(feeds, day), BREAKS_ONLY) | {day: report}
+    missing = [each for each, wanted in needed.items() if not output.is_current(wanted, each)]
     if missing:
         breaks = materialize(positions.position_breaks(reconcile_days(feeds, missing, rules)))
-        run_together(feeds.spark, [partial(output.write, BREAKS_ONLY, _of_day(breaks, each), each) for each in missing])
+        run_together(feeds.spark, [partial(output.write, report, _of_day(breaks, each), each) for each in missing])
     schema = StructType.fromDDL(positions.BREAKS)
     saved = [output.read(BREAKS_ONLY, schema, saved_on) for saved_on in output.days(BREAKS_ONLY, until=day)[-2:]]
     return positions.break_delta(saved[-1], saved[0] if len(saved) == 2 else empty_frame(feeds.spark, schema))

@@ -43,17 +43,19 @@ def reconcile_backfill(
 ) -> DataFrame:
     """Reconcile every stored day into the table ``recon_history``, which is divided by day.
 
-    Days that the table already holds are skipped, except those in ``redo``, which are replaced. A
-    stop loses at most ``days_per_commit`` days of work.
+    Days that the table already holds are skipped, except those in ``redo`` and those judged under other
+    rules, which are replaced. A stop loses at most ``days_per_commit`` days of work.
     """
     feeds = Feeds.of(spark, data)
     path = ReportFolder(spark, output_dir).path("recon_history")
     table = PartitionedTable(spark, path, f"snapshot_date date, {RECON}", "snapshot_date")
-    finished = set(table.partitions())
+    finished = {day for day, stamp in table.notes.items() if stamp == rules.stamp}
+    if lost := set(table.notes) - finished - set(map(str, feeds.days(CUSTODIAN_LOTS))):
+        raise FeedError(f"The days {', '.join(sorted(lost))} were judged under other rules, and their lots are gone.")
     open_days = [day for day in feeds.days(CUSTODIAN_LOTS) if str(day) not in finished or day in redo]
     for start in range(0, len(open_days), days_per_commit):
         days = open_days[start : start + days_per_commit]
-        table.replace(reconcile_days(feeds, days, rules), days)
+        table.replace(reconcile_days(feeds, days, rules), days, notes={str(day): rules.stamp for day in days})
     return table.read()
 
 

@@ -46,16 +46,18 @@ class Night:
     def run(self, reports: Sequence[Report] = NIGHT_REPORTS, redo: bool = False) -> None:
         """Check that all feeds have their columns, then make those of the reports that are not finished.
 
-        ``redo`` starts from the feeds again and issues finished reports anew.
+        ``redo`` starts from the feeds again and issues finished reports anew, as does a change of the rules.
         """
         self.feeds.check([*CUSTODIAN_FEEDS, BOOK_POSITIONS, BOOK_TRANSACTIONS], self.day)
-        missing = [report for report in reports if redo or not self.output.locate(report, self.day)]
-        if redo or not self._saved_recon.finished():
-            self._saved_recon.write(daily.reconcile_day(self.feeds, self.day, self.profile.rules))
+        stamp = self.profile.rules.stamp
+        missing = [report for report in reports if redo or not self.output.is_current(report.stamped(stamp), self.day)]
+        if redo or self._saved_recon.notes.get("rules") != stamp:
+            self._saved_recon.write(daily.reconcile_day(self.feeds, self.day, self.profile.rules), {"rules": stamp})
 
         def issue(group: Sequence[Report], compute: Callable[[], Sequence[DataFrame]]) -> None:
             if any(report in missing for report in group):
-                self.output.write_all([pair for pair in zip(group, compute()) if pair[0] in missing], self.day)
+                due = [(report.stamped(stamp), rows) for report, rows in zip(group, compute()) if report in missing]
+                self.output.write_all(due, self.day)
 
         issue(RECON_REPORTS, lambda: [self._recon, positions.position_breaks(self._recon)])
         independent = [

@@ -1,12 +1,12 @@
--- The verdicts travel as CSV, in which an empty id is no id.
--- uses: reconcile_positions, build_hierarchy
+-- uses: external_verdicts, build_hierarchy
 WITH counted AS (
     SELECT h.*, units_reconciled AS units_ok, price_reconciled AS price_ok, mv_reconciled AS mv_ok
-    FROM reconcile_positions r
+    FROM external_verdicts r
     JOIN build_hierarchy h USING (account_id)
-    LEFT JOIN (SELECT * FROM custodian_securities QUALIFY snapshot_date = max(snapshot_date) OVER ()) s
-      ON nullif(r.security_id, '') IS NOT DISTINCT FROM s.security_id
-    WHERE account_id <> ''
+    LEFT JOIN (
+        SELECT DISTINCT security_id, security_type_code FROM custodian_securities
+        WHERE snapshot_date = (SELECT max(snapshot_date) FROM custodian_securities)
+    ) s ON r.security_id IS NOT DISTINCT FROM s.security_id
 )
 SELECT entity_level, account_id, account_name, custodian, client_id, household_id, count(*) AS positions,
        count(*) FILTER (NOT units_ok) AS units_breaks, count(*) FILTER (NOT price_ok) AS price_breaks,

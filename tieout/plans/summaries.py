@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.concurrency import run_together
-from tieout.operators import hierarchy, summaries
+from tieout.operators import external_recon, hierarchy, summaries
+from tieout.operators.external_recon import EXTRACT_TAGS
 from tieout.operators.summaries import LEVEL_KEYS, SUMMARY_METRICS
 from tieout.plans.daily import reconcile_day, run_day
 from tieout.settings import DEFAULT_RULES, WHAT_IF_TOLERANCE, ReconRules
@@ -18,6 +20,11 @@ from tieout.sources.schemas import CUSTODIAN_ACCOUNTS, CUSTODIAN_CLIENTS, CUSTOD
 from tieout.storage.reports import Report, ReportFolder
 from tieout.storage.scratch import materialize
 
+
+def _count_titles(metrics: Sequence[str]) -> dict[str, str]:
+    return {f"{metric}_breaks": f"{metric.capitalize()} Breaks" for metric in metrics}
+
+
 _TITLES = {
     "account_id": "Account ID",
     "account_name": "Account Name",
@@ -26,7 +33,7 @@ _TITLES = {
     "household_id": "Household ID",
     "category": "Security Type",
     "positions": "Positions",
-    **{f"{metric}_breaks": f"{metric.capitalize()} Breaks" for metric in (*SUMMARY_METRICS, "any")},
+    **_count_titles([*SUMMARY_METRICS, "any"]),
 }
 
 BY_CATEGORY = Report("by_category", ["account_id", "category"], _TITLES)
@@ -106,22 +113,40 @@ def summarize_external_recon(
     data: Data,
     *,
     metrics: Sequence[str] = SUMMARY_METRICS,
+    exclude: Sequence[str] = EXTRACT_TAGS,
     what_if_tolerance: float = WHAT_IF_TOLERANCE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Make all five summary reports from the verdicts in the feed ``external_recon``; return the rollups.
 
-    This is for firms whose book reconciles by itself. Categories come from the latest security master.
+    This is for firms whose book reconciles by itself. The first file whose path holds no text of ``exclude``
+    counts, and ``metrics`` may name any of its flags. Categories come from the latest security master.
     """
     feeds = Feeds.of(spark, data)
     accounts, clients = masters(feeds)
     owners = hierarchy.weighted_hierarchy(accounts, clients)
-    recon = materialize(summaries.categorize_external(feeds.read(EXTERNAL_RECON), feeds.latest(CUSTODIAN_SECURITIES)))
+    verdicts = external_recon.external_verdicts(feeds.read(EXTERNAL_RECON), exclude)
+    recon = materialize(external_recon.with_category(verdicts, feeds.latest(CUSTODIAN_SECURITIES)))
     rollups = materialize(summaries.roll_up(recon, owners, metrics))
     reports = [
         (BY_CATEGORY, summaries.summarize_by_category(recon, hierarchy.build_hierarchy(accounts, clients), metrics)),
         *[(report, summaries.rollup_level(rollups, level)) for level, report in LEVEL_REPORTS.items()],
         (WHAT_IF, summaries.what_if(recon, owners, what_if_tolerance, metrics)),
     ]
-    ReportFolder(spark, output_dir).write_all(reports)
+    titles = _TITLES | _count_titles(metrics)
+    ReportFolder(spark, output_dir).write_all((replace(report, titles=titles), rows) for report, rows in reports)
     return rollups
+
+
+def disputed_verdicts(
+    spark: SparkSession,
+    data: Data,
+    *,
+    day: date | None = None,
+    exclude: Sequence[str] = EXTRACT_TAGS,
+    rules: ReconRules = DEFAULT_RULES,
+) -> DataFrame:
+    """List the holdings that the day's reconciliation calls broken and another system's does not, and the reverse."""
+    feeds = Feeds.of(spark, data)
+    theirs = external_recon.external_verdicts(feeds.read(EXTERNAL_RECON), exclude)
+    return external_recon.disputed_verdicts(reconcile_day(feeds, day, rules), theirs)

@@ -6,14 +6,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import triage
+from tieout.operators import spelling, triage
 from tieout.operators.hierarchy import account_households
 from tieout.operators.transactions import current_transactions
 from tieout.plans.daily import reconcile_day, run_day
 from tieout.plans.summaries import masters
 from tieout.settings import DEFAULT_RULES, ReconRules
 from tieout.sources.feeds import Data, Feeds
-from tieout.sources.schemas import BOOK_TRANSACTIONS, CUSTODIAN_ACCOUNTS, CUSTODIAN_TRANSACTIONS, FX_RATES, INSTRUMENTS
+from tieout.sources.schemas import (
+    BOOK_POSITIONS,
+    BOOK_TRANSACTIONS,
+    CUSTODIAN_ACCOUNTS,
+    CUSTODIAN_LOTS,
+    CUSTODIAN_SECURITIES,
+    CUSTODIAN_TRANSACTIONS,
+    FX_RATES,
+    INSTRUMENTS,
+)
 from tieout.storage.scratch import materialize
 
 
@@ -77,4 +86,6 @@ def misspelt_holdings(
     spark: SparkSession, data: Data, *, day: date | None = None, rules: ReconRules = DEFAULT_RULES
 ) -> DataFrame:
     """Find breaks that come from an id written in another case or with spaces, and whether that is all."""
-    return triage.misspelt_holdings(reconcile_day(Feeds.of(spark, data), day, rules), rules)
+    feeds = Feeds.of(spark, data)
+    inputs = feeds.read_all(BOOK_POSITIONS, CUSTODIAN_LOTS, CUSTODIAN_SECURITIES, days=[run_day(feeds, day)])
+    return spelling.misspelt_holdings(*inputs, rules)

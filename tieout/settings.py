@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -42,6 +43,12 @@ class ReconRules:
         """The tolerance of each metric, in the order in which reports show them."""
         return {"units": self.units_tolerance, "mv": self.mv_tolerance, "price": self.price_tolerance}
 
+    @property
+    def stamp(self) -> str:
+        """A short text that is saved with results, and differs if they were made under other rules."""
+        settings = [*map(float, self.tolerances.values()), self.cash_id]
+        return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+
 
 DEFAULT_RULES = ReconRules()
 

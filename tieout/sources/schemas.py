@@ -192,10 +192,12 @@ FX_RATES = FeedSchema(
     },
 )
 
-# A reconciliation that the book's own system made, with its verdict on each holding.
+# The files of a reconciliation that another system made, with its verdicts on each holding. Any further column
+# named ``<metric>_reconciled`` is a verdict too.
 EXTERNAL_RECON = FeedSchema(
     "external_recon",
     {
+        "file_path": "string",
         "account": "string",
         "instrument": "string",
         "units_reconciled": "boolean",

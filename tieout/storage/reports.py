@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -41,19 +41,24 @@ class Report:
     """How a result is laid out for people.
 
     Rows are sorted by ``order``, ascending with nulls last. ``titles`` gives the header text of
-    columns. With ``skip_empty``, a result without rows leaves no files, not even a header.
+    columns. With ``skip_empty``, a result without rows leaves no files, not even a header. A ``stamp``
+    of the settings behind the rows is saved with each issue, and ``is_current`` checks it.
     """
 
     name: str
     order: Sequence[str]
     titles: Mapping[str, str] = field(default_factory=dict)
     skip_empty: bool = False
+    stamp: str | None = None
 
     @classmethod
     def named_after(cls, *parts: str, order: Sequence[str], titles: Mapping[str, str]) -> Report:
         """A report whose name is made of labels or data, which must not be able to leave the folder."""
         return cls(re.sub(r"[^\w.-]", lambda unsafe: f"~{ord(unsafe[0]):x}", "_".join(parts)), order, titles)
 
+    def stamped(self, stamp: str) -> Report:
+        return replace(self, stamp=stamp)
+
     def title(self, column: str) -> str:
         return self.titles.get(column, column)
 
@@ -85,6 +90,8 @@ class ReportFolder:
             return
         with self._issues(report, day).new() as path:
             report.lay_out(rows).write.options(**CSV_WRITE_OPTIONS).csv(path)
+            if report.stamp:
+                files.create_file(self.spark, f"{path}/_STAMP_{report.stamp}")
 
     def write_all(self, reports: Iterable[tuple[Report, DataFrame]], day: date | None = None) -> None:
         """Issue several reports side by side."""
@@ -121,6 +128,11 @@ class ReportFolder:
         issue = self._issues(report, day).latest()
         return issue and issue.path
 
+    def is_current(self, report: Report, day: date | None = None) -> bool:
+        """Whether the report was issued, and last under its present stamp if it has one."""
+        path = self.locate(report, day)
+        return bool(path) and (not report.stamp or files.exists(self.spark, f"{path}/_STAMP_{report.stamp}"))
+
     def days(self, report: Report, until: date = date.max) -> list[date]:
         """The days for which the report was finished, oldest first."""
         issues = Revisions(self.spark, self.path(f"{_DATED_FOLDER}/{report.name}")).finished()
