@@ -41,7 +41,7 @@ def preorder(roots: Column, children: Callable[[Column], Column], levels_below:
     """
 
     def unfold(node: Column) -> Column:
-        opened = node.withField("folded", F.lit(False)).withField("children", F.lit(None).cast("array<string>"))
+        opened = node.withField("folded", F.lit(False)).withField("children", F.array().cast("array<string>"))
         return F.when(node["folded"], F.concat(F.array(opened), children(node))).otherwise(F.array(node))
 
     def step(nodes: Column, _: Column) -> Column:

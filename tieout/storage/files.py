@@ -47,8 +47,8 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
         return []
     # Joined in the JVM, the paths cost one call instead of three each.
     paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    listed = _java_class(spark, "java.util.Arrays").asList(paths)
-    return sorted(_java_class(spark, "org.apache.hadoop.util.StringUtils").join("\0\0", listed).split("\0\0"))
+    listed = _java_class(spark, "scala.runtime.ScalaRunTime").genericWrapArray(paths)
+    return sorted(listed.mkString("\0").split("\0"))
 
 
 def literal(path: str) -> str:
