@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests.support import rows_of, write_feeds
 from tieout.session import build_session
 
 
@@ -24,3 +25,9 @@ def spark():
 def out(tmp_path) -> str:
     """An unused output folder."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a job on just the given rows of each feed, and returns its rows in order."""
+    return lambda job, **rows_by_feed: rows_of(job(spark, write_feeds(tmp_path / "feeds", **rows_by_feed)))

@@ -25,6 +25,7 @@ ALL_FEEDS = [value for value in vars(schemas).values() if isinstance(value, Feed
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "date": pa.date32(),
     "double": pa.float64(),
     "bigint": pa.int64(),

@@ -135,6 +135,10 @@ def test_clearance_model_beats_the_base_rate_and_never_sees_the_last_day(spark,
 
     scored = history.score_open_breaks(spark, data, output_dir=out)
     assert scored.count() == len(still_broken)
+    ranked = scored.toPandas()
+    is_old = ranked.account_id.isin([account for day, account in breaks_that_harden if day == DAYS[-2]])
+    assert ranked.clear_probability[is_old].max() < ranked.clear_probability[~is_old].min()
+    assert list(ranked.clear_probability.groupby(is_old).mean()) == pytest.approx([0.75, 0.1], abs=0.1)
     assert len(list(Path(out).glob("clearance_model/rev=*"))) == 1
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_feeds import OddFeeds
-from tests.support import assert_same_table, feed_frame, physical_plan, rows_of, sample_dir
+from tests.support import assert_same_table, feed_frame, physical_plan, rows_of, sample_dir, spark_settings
 from tieout import FeedError, Profile
 from tieout.plans import daily, intake
 from tieout.settings import CsvLocation
@@ -150,3 +150,14 @@ def test_split_database_read_loses_and_repeats_no_row(spark, out):
     assert read_database_table(spark, url, "fees", "TIER", connections=4).rdd.getNumPartitions() == 4
     assert_same_table(intake.load_database_table(spark, url, table="fees", split_column="TIER", output_dir=out), rows)
     assert_same_table(read_database_table(spark, url, "fees"), rows)
+
+
+def test_database_connections_are_released_after_an_error(spark, out):
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    spark.range(9).toDF("TIER").write.jdbc(url, "fees")
+    sessions = "(select xid from syscs_diag.transaction_table where type = 'UserTransaction') sessions"
+    before = read_database_table(spark, url, sessions).count()
+    with pytest.raises(Exception, match="divide by zero"):
+        intake.load_database_table(spark, url, table="(select 1 / (TIER - 5) as RATE from fees) f", output_dir=out)
+    assert read_database_table(spark, url, sessions).count() == before
