@@ -34,11 +34,16 @@ def combine_nav_files(
     *,
     include: Sequence[str] = (".csv",),
     exclude: Sequence[str] = (COMBINED_FILE_TAG,),
+    all_measures: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Read a tree of per-entity NAV files into one table and report, binding each by its own header."""
-    rows = NavFolder(spark, nav_dir, include, exclude).rows().drop("file_name", "file_header")
-    return ReportFolder(spark, output_dir).publish(COMBINED_NAV, rows)
+    """Read a tree of per-entity NAV files into one table and report, binding each by its own header.
+
+    ``all_measures`` adds the files' further columns to the usual seven.
+    """
+    rows = NavFolder(spark, nav_dir, include, exclude).rows()
+    wanted = rows if all_measures else rows.select(*NAV_HISTORY.columns)
+    return ReportFolder(spark, output_dir).publish(COMBINED_NAV, wanted.drop("file_name", "file_header"))
 
 
 def clean_nav_history(spark: SparkSession, data: Data, *, output_dir: str | None = None) -> DataFrame:
