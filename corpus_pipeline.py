@@ -6,6 +6,8 @@ last return rows of their input with all their columns, whatever these are calle
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tieout.llm.packing import pack_documents
 from tieout.llm.simhash import find_near_copies
 from tieout.llm.survivors import keep_rows
 from tieout.llm.tokenizer import tokenizer_file
+from tieout.session import build_session
 from tieout.storage.scratch import materialize
 
 MIN_LANGUAGE_SCORE = 0.8
@@ -70,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the pieces of the sequences")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
