@@ -230,6 +230,13 @@ def test_a_short_position_is_not_hidden_by_the_zero_of_a_one_sided_row(spark, tm
     assert rows_of(triage.misspelt_holdings(spark, data)) == [("a", "s", 2, 0, 0, False)]
 
 
+def test_drill_down_takes_the_new_breaks_from_the_saved_reports(spark, two_days_dir, out, monkeypatch):
+    reconciled_anew = daily.new_break_positions(spark, two_days_dir)
+    daily.break_delta(spark, two_days_dir, output_dir=out)
+    monkeypatch.setattr(positions, "reconcile", None)
+    assert_same_table(daily.new_break_positions(spark, two_days_dir, output_dir=out), reconciled_anew)
+
+
 def test_saved_results_are_judged_again_when_the_rules_change(spark, tmp_path, out):
     data = write_feeds(tmp_path, book_positions=[book("A", "S", 1, mv=120)], custodian_lots=[lot("A", "S", 1, mv=100)])
     for tolerance, breaks in ((10, 1), (50, 0)):
@@ -238,6 +245,8 @@ def test_saved_results_are_judged_again_when_the_rules_change(spark, tmp_path, o
         assert daily.break_delta(spark, profile, rules=profile.rules, output_dir=out).count() == breaks
         overnight.Night(spark, profile).run([summaries.BY_CATEGORY])
         assert report_rows(f"{out}/{TODAY}/by_category")[1][-1] == str(breaks)
+    with pytest.raises(FeedError, match=f"{TODAY} were judged under other rules"):
+        history.reconcile_backfill(spark, write_feeds(tmp_path / "emptied"), output_dir=out)
 
 
 def test_external_summary_counts_a_holding_once_and_takes_any_flag(spark, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, physical_plan, rows_of, sample_dir, spark_settings, write_feeds
 from tieout.operators import components, positions
-from tieout.operators.joins import hot_keys, lookup, lookup_all, pair_up
+from tieout.operators.joins import hot_keys, lookup, lookup_all, lookup_optional, pair_up
 from tieout.operators.median import exact_median
 from tieout.plans import daily, history, nested_reports, triage, valuation
 from tieout.sources.feeds import Feeds
@@ -41,6 +41,14 @@ def test_lookup_lets_spark_split_a_hot_key_even_against_an_aggregated_dimension(
         assert largest_share(lookup(facts, dimension, ["key"])) < 0.1
 
 
+def test_facts_without_a_key_are_spread_even_without_adaptive_execution(spark):
+    facts = spark.range(0, 30_000, 1, 16).selectExpr("id", "if(id % 3 > 0, null, string(id)) as key")
+    dimension = spark.range(-1, 30_000).selectExpr("nullif(string(id), '-1') as key", "id as found")
+    with spark_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": False}):
+        assert largest_share(lookup_optional(facts, dimension, ["key"], "id")) < 0.15
+        assert_same_table(lookup_optional(facts, dimension, ["key"], "id"), lookup(facts, dimension, ["key"]))
+
+
 def test_a_key_with_most_of_the_partners_is_split_too(spark):
     facts = spark.range(-10, 30_000).toDF("key")
     partners = spark.range(0, 30_000, 1, 16).selectExpr("if(id % 3 > 0, 0, id) as key", "sha1(string(id)) as payload")

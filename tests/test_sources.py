@@ -87,7 +87,8 @@ def test_files_are_chosen_by_their_path_below_the_root_and_bound_by_their_own_he
 
 def test_a_large_file_is_split_over_tasks_unless_a_field_spans_lines(spark, tmp_path):
     header, rows = "Date,AccountCode,SecurityID,Current,Price,MV_Local\n", '2025-03-19,"A,""1",S,4,2,8\n' * 2000
-    deliver(tmp_path, {"20250319/lots.csv": header + rows, "20250320/lots.csv": f'{header}{rows},"two\nlines",S,1,1,1\n'})
+    spanning = ',"two\nlines",S,1,1,1\n'
+    deliver(tmp_path, {"20250319/lots.csv": header + rows, "20250320/lots.csv": header + rows + spanning})
     feeds = csv_feeds(spark, CUSTODIAN_LOTS, tmp_path / "{date}/lots.csv")
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
         plain, multiline = (feeds.read(CUSTODIAN_LOTS, [date(2025, 3, day)]) for day in (19, 20))
@@ -150,6 +151,7 @@ def test_split_database_read_loses_and_repeats_no_row(spark, out):
     assert read_database_table(spark, url, "fees", "TIER", connections=4).rdd.getNumPartitions() == 4
     assert_same_table(intake.load_database_table(spark, url, table="fees", split_column="TIER", output_dir=out), rows)
     assert_same_table(read_database_table(spark, url, "fees"), rows)
+    assert read_database_table(spark, url, "fees").rdd.getNumPartitions() == 8
 
 
 def test_database_connections_are_released_after_an_error(spark, out):

@@ -80,7 +80,7 @@ def test_version_drift_by_measure(run):
 
 def test_nav_roll_forward_check(run):
     values = {1: 100, 2: 116, 3: 132.0001, 5: 999, 6: None, 7: 5}
-    rows = [nav("A", month(number), market_value_eop=value, net_additions=10, gain=5) for number, value in values.items()]
+    rows = [nav("A", month(n), market_value_eop=value, net_additions=10, gain=5) for n, value in values.items()]
     found = run(nav_checks.nav_roll_forward_check, nav_history=rows)
     assert found == [("production", "accounts", "A", month(3), 116, 132.0001, 1.0001)]
 
@@ -143,8 +143,10 @@ def test_order_report_columns(run):
 
 
 def test_report_cells(run):
-    categories = [{"id": "DATE"}, {"id": "a"}, {"id": "top", "options": {"hidden": True}, "categories": [{"id": "low"}]}]
-    items = [item(("DATE", 86_400_000), ("a", 1), ("a", None), ("low", 1), ("A", 1)), item(("DATE", 5.0), ("a", "12.5"))]
+    hidden = {"id": "top", "options": {"hidden": True}, "categories": [{"id": "low"}]}
+    categories = [{"id": "DATE"}, {"id": "a"}, hidden]
+    items = [item(("DATE", 86_400_000), ("a", 1), ("a", None), ("low", 1), ("A", 1))]
+    items += [item(("DATE", 5.0), ("a", "12.5"))]
     first, *others = run(nested_reports.report_cells, service_replies=[report(categories, items)])
     assert first[:5] == (1, 1, "DATE", None, None) and first[5].astimezone(UTC) == datetime(1970, 1, 2, tzinfo=UTC)
     assert others == [(1, 1, "a", None, None, None), (1, 2, "DATE", 5, None, None), (1, 2, "a", None, "12.5", None)]
@@ -167,7 +169,8 @@ def test_hide_empty_items(run):
     number = {"id": "n", "value_type": "integer", "options": {"hidden": True}}
     items = [item(("n", 0), items=[item(("n", "0"))]), item(("n", 1), ("n", ""), ("nested", 1)), item(("n", -1))]
     hiding = {"display_data": {"hide_empty_rows": True}}
-    replies = [report([label, number], items, hiding), report([label], items, hiding, 2), report([number], items, None, 3)]
+    replies = [report([label, number], items, hiding), report([label], items, hiding, 2)]
+    replies += [report([number], items, None, 3)]
     found = run(nested_reports.hide_empty_items, service_replies=replies)
     assert found[:2] == [(1, 2, 2, 1), (1, 4, 1, 2)]
     assert found[2:] == [(reply_id, row, 2 if row == 2 else 1, row) for reply_id in (2, 3) for row in range(1, 5)]

@@ -46,7 +46,7 @@ def test_build_hierarchy(run):
 
 
 def test_hierarchy_changes(run):
-    accounts = [(EARLY, "A", "n", "North", "C"), (TODAY, "A", "renamed", "South", "C"), (TODAY, "new", "n", "North", "C")]
+    accounts = [(EARLY, "A", "n", "North", "C"), (TODAY, "A", "renamed", "South", "C"), (TODAY, "new", "n", "West")]
     clients = [(EARLY, "C", "H1"), (YESTERDAY, "C", "H1"), (YESTERDAY, "C", "H2"), (TODAY, "C", None)]
     assert run(summaries.hierarchy_changes, custodian_accounts=accounts, custodian_clients=clients) == [
         ("accounts", "A", EARLY, TODAY, "custodian", "North", "South"),
@@ -84,10 +84,11 @@ def test_explain_unit_breaks(run):
     quantities = {"lost": "5.09", "near miss": "5.1", "doubled": "-5", "loaded": "5", "long": "1" + "0" * 18}
     quantities["endless"] = "1" + "0" * 40
     origins = [("doubled-1", "f"), ("doubled-1", "f"), ("loaded-1", "f"), ("loaded-2", "f"), ("lost-1", "t")]
+    deposits = [(TODAY, name, name, "CASH-ID", "DEP", "20250320", each) for name, each in quantities.items()]
     found = run(
         triage.explain_unit_breaks,
         custodian_lots=[lot(account, "CASH-ID", 5, 5) for account in quantities],
-        custodian_transactions=[(TODAY, name, name, "CASH-ID", "DEP", "20250320", each) for name, each in quantities.items()],
+        custodian_transactions=deposits,
         book_transactions=[{"origin_id": origin, "is_cancelled": flag} for origin, flag in origins],
     )
     assert found == [
@@ -102,9 +103,10 @@ def test_explain_unit_breaks(run):
 
 def test_household_break_exposure(run):
     rates = [(date(2020, 1, 1), 0.5), (YESTERDAY, NAN), (TODAY, 0), (date(2025, 3, 21), 4)]
+    lots = [lot("A", "euro", 1, 30), lot("A", "euro", 1, 20, price=2), lot("A", "?", 1, 9), lot("B", "usd", 1, 7)]
     found = run(
         triage.household_break_exposure,
-        custodian_lots=[lot("A", "euro", 1, 30), lot("A", "euro", 1, 20, 2), lot("A", "?", 1, 9), lot("B", "usd", 1, 7)],
+        custodian_lots=lots,
         custodian_accounts=[(TODAY, "A", None, None, "C")],
         custodian_clients=[(TODAY, "C", household) for household in ("H2", "H1", None)],
         instruments=[("euro", None, "EUR"), ("usd", None, "USD")],

@@ -27,7 +27,8 @@ def traded(guid, account="A", day=FRIDAY, quantity="1", amount=None, security="S
 def test_unloaded_custodian_transactions(run):
     delivered = [(FRIDAY, "lost", "b"), (MONDAY, "lost", "B"), (MONDAY, "lost", None), (MONDAY, None, "A")]
     delivered += [(MONDAY, guid, None) for guid in ("fee only", "cancelled")]
-    loads = booked({"origin_id": "LOST-1"}, {"origin_id": "fee only-2"}, {"origin_id": "cancelled-1", "is_cancelled": "t"})
+    cancelled = {"origin_id": "cancelled-1", "is_cancelled": "t"}
+    loads = booked({"origin_id": "LOST-1"}, {"origin_id": "fee only-2"}, cancelled)
     found = run(audits.unloaded_custodian_transactions, custodian_transactions=delivered, book_transactions=loads)
     assert found == [("cancelled", None, MONDAY, 1, 0), ("lost", "B", FRIDAY, 3, 3)]
 
@@ -60,7 +61,8 @@ def test_match_orphan_transactions(run):
 def test_position_roll_forward(run):
     closing = {"explained": 15.09, "at tolerance": 15.1, "early trade": 15}
     lots = [(FRIDAY, FRIDAY, account, "S", 10) for account in [*closing, "vanished"]]
-    lots += [(MONDAY, None, account, "S", units) for account, units in closing.items()] + [(MONDAY, MONDAY, None, "S", 9)]
+    lots += [(MONDAY, None, account, "S", units) for account, units in closing.items()]
+    lots += [(MONDAY, MONDAY, None, "S", 9)]
     days = {"explained": SUNDAY, "at tolerance": MONDAY, "early trade": FRIDAY, "no lots": MONDAY}
     trades = [traded(account, account, day, "5") for account, day in days.items()]
     assert run(audits.position_roll_forward, custodian_lots=lots, custodian_transactions=trades) == [
@@ -81,7 +83,8 @@ def test_asof_trade_prices(run):
 
 
 def test_custodian_price_check(run):
-    prices = {"usual": [12, 10, 12], "tied": [11, 10, NAN, NAN], "stale": [1], "unquoted": [1], "CASH-ID": [1], None: [1]}
+    prices = {"usual": [12, 10, 12], "tied": [11, 10, NAN, NAN], "stale": [1], "unquoted": [1]}
+    prices |= {"CASH-ID": [1], None: [1]}
     lots = [(SUNDAY, SUNDAY, "A", security, 1, price) for security, listed in prices.items() for price in listed]
     quotes = [("usual", SUNDAY, 12.004), ("tied", SUNDAY, 10.006), ("stale", FRIDAY, 9), ("unquoted", MONDAY, 1)]
     assert run(market_data.custodian_price_check, custodian_lots=lots, security_prices=quotes) == [
@@ -111,7 +114,7 @@ def test_household_monthly_flows(run):
 def test_transfers_vs_nav_deposits(run):
     deposits = {"at limit": 21, "beyond": 21.0001, "unvalued": 5, "blank": None}
     nav = [("production", "accounts", "f.csv", "", account, FRIDAY, value) for account, value in deposits.items()]
-    transfers = [transfer(account, "deposit", 10, currency="EUR" if account == "unvalued" else "USD") for account in deposits]
+    transfers = [transfer(each, "deposit", 10, currency="EUR" if each == "unvalued" else "USD") for each in deposits]
     assert run(valuation.transfers_vs_nav_deposits, nav_history=nav, book_transactions=booked(*transfers)) == [
         ("at limit", MARCH, 20, 21, 1, "ok"),
         ("beyond", MARCH, 20, 21.0001, 1.0001, "break"),
@@ -125,7 +128,8 @@ def test_internal_transfer_imbalances(run):
         return transfer("A", f"internal-transfer-cash-{direction}", amount, ref=ref, **more)
 
     sent = [leg(ref, "out", 10, day=FRIDAY) for ref in (1, 2, 3, 4, 5, None)]
-    received = [leg(1, "in", 11), leg(2, "in", 11.0001), leg(3, "in", 5), leg(3, "in", 5), leg(4, "in", 10, currency="EUR")]
+    received = [leg(1, "in", 11), leg(2, "in", 11.0001), leg(3, "in", 5), leg(3, "in", 5)]
+    received += [leg(4, "in", 10, currency="EUR")]
     transfers = booked(*sent, *received, leg(5, "in", 10) | {"is_cancelled": "t"})
     assert run(valuation.internal_transfer_imbalances, book_transactions=transfers) == [
         (2, 1, 1, 1.0001, FRIDAY, MONDAY, "unbalanced"),

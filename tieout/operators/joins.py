@@ -45,6 +45,17 @@ def lookup(
     return _join(facts, dimension, keys, how).drop(*map(_other, keys))
 
 
+def lookup_optional(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """A left ``lookup`` for facts of which very many lack the first key, a text.
+
+    They can match nothing, so they cross the shuffle under their ``spread_by`` instead of meeting in one task.
+    """
+    route = F.coalesce(keys[0], F.col(spread_by).cast("string"))
+    renamed = dimension.withColumnsRenamed({key: _other(key) for key in keys})
+    alike = [route.eqNullSafe(F.col(_other(keys[0]))), *[F.col(key) == F.col(_other(key)) for key in keys[1:]]]
+    return facts.join(renamed, [F.col(keys[0]).isNotNull(), *alike], "left").drop(*map(_other, keys))
+
+
 def keep_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The rows whose key occurs in ``wanted``, each as often as it came."""
     return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi", nulls_match)

@@ -19,7 +19,7 @@ from tieout.functions.currency import (
 )
 from tieout.functions.logic import any_of, first_that_applies, is_one_of
 from tieout.functions.text import has_text, quoted
-from tieout.operators.joins import lookup
+from tieout.operators.joins import lookup, lookup_optional
 from tieout.operators.market_data import average_quotes, fill_fx_daily, quote_days, with_market_price
 from tieout.settings import DEFAULT_VALUATION_RULES, ValuationRules
 from tieout.storage.scratch import materialize
@@ -144,8 +144,9 @@ def value_routed_transfers(
 ) -> DataFrame:
     """``value_transfers`` on prepared inputs, for callers that value many batches against the same ones."""
     priced_days = None if rules.price_on_any_day else market.quote_days
-    known = with_market_price(transfers, market.quotes, "trade_date", only_on=priced_days)
-    known = _with_rates(lookup(known, market.terms, ["security_id"]), market.rates, base_currency)
+    known = with_market_price(transfers, market.quotes, "trade_date", priced_days, "transaction_id")
+    known = lookup_optional(known, market.terms, ["security_id"], "transaction_id")
+    known = _with_rates(known, market.rates, base_currency)
     passed_through = [quoted(column) for column in transfers.columns if column != "route"]
     return known.withColumns(_valuation(base_currency, rules)).select(*passed_through, *_VALUATION_COLUMNS)
 

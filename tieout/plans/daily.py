@@ -155,9 +155,12 @@ def break_delta(
     return delta
 
 
-def _drill_down(feeds: Feeds, history: DataFrame, security_column: str, day: date, rules: ReconRules) -> DataFrame:
-    newly_broken = positions.newly_broken_holdings(reconcile_days(feeds, _with_previous_day(feeds, day), rules), day)
-    return positions.break_drilldown(newly_broken, history, security_column, rules.cash_id)
+def _newly_broken(feeds: Feeds, output: ReportFolder, day: date, rules: ReconRules) -> DataFrame:
+    """The holdings that broke on the day: from the two saved break reports if these rules made both, else anew."""
+    days = _with_previous_day(feeds, day)
+    if all(output.is_current(BREAKS_ONLY.stamped(rules.stamp), each) for each in days):
+        return movement(saved_break_delta(feeds, output, day, rules), "new")
+    return positions.newly_broken_holdings(reconcile_days(feeds, days, rules), day)
 
 
 def new_break_transactions(
@@ -171,10 +174,10 @@ def new_break_transactions(
 ) -> DataFrame:
     """Pull the custodian's raw transactions for the holdings that broke today, to see what was booked."""
     report = Report("new_break_transactions", ["account_code", "security_id1", "source"], CUSTODIAN_TRANSACTIONS.titles)
-    feeds = Feeds.of(spark, data)
-    day = run_day(feeds, day)
-    rows = _drill_down(feeds, feeds.since(CUSTODIAN_TRANSACTIONS, history_since), "security_id1", day, rules)
-    return ReportFolder(spark, output_dir).publish(report, rows, day)
+    feeds, output = Feeds.of(spark, data), ReportFolder(spark, output_dir)
+    day, history = run_day(feeds, day), feeds.since(CUSTODIAN_TRANSACTIONS, history_since)
+    rows = positions.break_drilldown(_newly_broken(feeds, output, day, rules), history, "security_id1", rules.cash_id)
+    return output.publish(report, rows, day)
 
 
 def new_break_positions(
@@ -188,10 +191,10 @@ def new_break_positions(
 ) -> DataFrame:
     """Pull the custodian's raw lots for the holdings that broke today, to see when they changed."""
     report = Report("new_break_positions", ["account_code", "security_id", "source"], CUSTODIAN_LOTS.titles)
-    feeds = Feeds.of(spark, data)
-    day = run_day(feeds, day)
-    rows = _drill_down(feeds, feeds.since(CUSTODIAN_LOTS, history_since), "security_id", day, rules)
-    return ReportFolder(spark, output_dir).publish(report, rows, day)
+    feeds, output = Feeds.of(spark, data), ReportFolder(spark, output_dir)
+    day, history = run_day(feeds, day), feeds.since(CUSTODIAN_LOTS, history_since)
+    rows = positions.break_drilldown(_newly_broken(feeds, output, day, rules), history, "security_id", rules.cash_id)
+    return output.publish(report, rows, day)
 
 
 def break_history_matrix(
