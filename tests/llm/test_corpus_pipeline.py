@@ -34,7 +34,9 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-@pytest.mark.parametrize(("stage", "dropped"), [("language_id", {60}), ("exact_dedup", {0}), ("simhash_near_dedup", {61, 62})])
+@pytest.mark.parametrize(
+    ("stage", "dropped"), [("language_id", {60}), ("exact_dedup", {0}), ("simhash_near_dedup", {61, 62})]
+)
 def test_a_filter_drops_what_was_planted_and_nothing_else(spark, folder, stage, dropped):
     kept = STAGES[stage](spark, documents(spark, planted_rows()), folder)
     assert rows_of(kept) == [row for row in planted_rows() if row[0] not in dropped]

@@ -40,7 +40,7 @@ def forest(spark):
 
 
 def test_statistics_by_hand():
-    found = {name: values[1] for name, values in document_statistics(pa.array(["go on", "GO on 42 #\nGO on.\n"])).items()}
+    found = document_statistics(pa.array(["go on", "GO on 42 #\nGO on.\n"]))
     expected = {
         "bytes": 18,
         "words": 6,
@@ -55,7 +55,7 @@ def test_statistics_by_hand():
         "repeated_word_pair_share": 0,
         "finished_line_share": 1 / 2,
     }
-    assert {name: found[name] for name in expected} == pytest.approx(expected)
+    assert {name: found[name][1] for name in expected} == pytest.approx(expected)
 
 
 def test_statistics_do_not_depend_on_the_other_texts_of_a_batch():
@@ -73,7 +73,8 @@ def test_trees_learn_an_interaction_and_flat_arrays_equal_a_recursive_walk():
     def walk(row, tree, node=0):
         if node >= fitted.features.shape[1]:
             return fitted.leaves[tree, node - fitted.features.shape[1]]
-        return walk(row, tree, 2 * node + (2 if row[fitted.features[tree, node]] > fitted.thresholds[tree, node] else 1))
+        goes_right = row[fitted.features[tree, node]] > fitted.thresholds[tree, node]
+        return walk(row, tree, 2 * node + (2 if goes_right else 1))
 
     walked = [1 / (1 + math.exp(-fitted.base - sum(walk(row, tree) for tree in range(40)))) for row in rows[:50]]
     assert fitted.probabilities(rows[:50]) == pytest.approx(walked)

@@ -50,7 +50,8 @@ def test_exact_copies_match_sql(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least_recall"), [(queries.toxicity_scores, "toxic", 0.85), (queries.quality_scores, "quality", 0.99)]
+    ("query", "label", "least_recall"),
+    [(queries.toxicity_scores, "toxic", 0.85), (queries.quality_scores, "quality", 0.99)],
 )
 def test_held_out_labels_are_predicted(spark, query, label, least_recall):
     scored = query(spark, sample_dir("sf0.1")).where("held_out").toArrow().to_pandas()

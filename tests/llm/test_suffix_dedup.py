@@ -98,4 +98,5 @@ def test_odd_rows(spark):
 
 def test_an_empty_table_and_one_without_a_long_enough_text(spark):
     assert found_by_spark(documents(spark, [])) == []
-    assert found_by_spark(documents(spark, [(1, "a" * 30), (2, "a" * 30)], 1)) == [(n, 30, [], b"a" * 30) for n in (1, 2)]
+    short = documents(spark, [(1, "a" * 30), (2, "a" * 30)], 1)
+    assert found_by_spark(short) == [(n, 30, [], b"a" * 30) for n in (1, 2)]

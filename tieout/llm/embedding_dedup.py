@@ -211,7 +211,8 @@ def find_similar_vectors(
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = with_components(distinct.drop("unit").join(links, "node", "left"), found.where("node != neighbour"))
-    linked = attach_groups(directed.drop("unit"), materialize(classes), "direction", "vec_id").select(
-        "vec_id", F.expr("members - 1 + coalesce(links, 0) as n_links"), "component_id", represents("vec_id").alias("kept")
+    classes = materialize(classes.withColumn("n_links", F.expr("members - 1 + coalesce(links, 0)")))
+    linked = attach_groups(directed.drop("unit"), classes, "direction", "vec_id").select(
+        "vec_id", "n_links", "component_id", represents("vec_id").alias("kept")
     )
     return linked.union(units.where("direction is null").selectExpr("vec_id", "0", "vec_id", "true"))

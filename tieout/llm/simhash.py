@@ -10,8 +10,10 @@ and a task returns a spanning forest of the links that it found, never the pairs
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, islice, repeat
+from itertools import chain, combinations, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +32,23 @@ from tieout.storage.scratch import materialize
 _BITS = 64
 _SHINGLES_AT_ONCE = 2**15
 
+# A long text is split into words a stretch at a time.
+_WHOLE_WORDS = re.compile(rb".{1,100000}\S*", re.DOTALL)
+
 # Blocks are made finer until unrelated fingerprints put about this many in a bucket.
 _MEAN_BUCKET = 256
 
 
-def _fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
+def _shingles(text: bytes, shingle_words: int) -> Iterator[bytes]:
     # On bytes, these two methods know only A to Z and the six white space characters of ASCII.
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
+    words = chain.from_iterable(stretch[0].lower().split() for stretch in _WHOLE_WORDS.finditer(text))
+    first = list(islice(words, shingle_words))
+    shifted = (islice(copy, skip, None) for skip, copy in enumerate(tee(chain(first, words), len(first))))
+    return map(b" ".join, zip(*shifted))
+
+
+def _fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
+    shingles = _shingles(text, shingle_words)
     hashes, votes, count = map(xxh64_intdigest, shingles, repeat(seed)), np.zeros(_BITS, np.int64), 0
     while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
         votes += np.unpackbits(some.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
