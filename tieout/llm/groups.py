@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from tieout.operators.components import connected_components
 from tieout.storage.scratch import materialize
 
-# Any group beyond the largest this many holds less than a 4,096th of the rows.
-_BROADCAST_GROUPS = 4096
+# A group is large if it holds more than one in this many of all members, so fewer than this many can be.
+_BROADCAST_GROUPS = 10_000
 
 
 def attach_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Give each row the columns of its group. ``groups`` has one row per key, null too, with its ``members``.
 
-    A fixed number of the largest groups is broadcast. Their rows then pass through the join with all other
-    groups under a hash of ``spread_by`` instead of their key, which scatters them over the tasks.
+    The few large groups are broadcast. Their rows then pass through the join with all other groups under a hash
+    of ``spread_by`` instead of their key, which scatters them over the tasks.
     """
     values = [column for column in groups.columns if column != key]
-    largest = groups.orderBy(F.desc("members"), key).limit(_BROADCAST_GROUPS)
+    largest = groups.where(F.col("members") * _BROADCAST_GROUPS > groups.agg(F.sum("members")).scalar())
     largest = largest.select(F.col(key).alias("_large_key"), F.struct(*values).alias("_large"))
     others = groups.select(F.col(key).alias("_other_key"), F.struct(*values).alias("_other"))
     scattered = F.xxhash64(spread_by).cast("string").cast(groups.schema[key].dataType)

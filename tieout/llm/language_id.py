@@ -123,6 +123,19 @@ def _count_longest_grams(order: int, batches: Batches) -> Batches:
                     yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "gram": distinct, "n": counts})
 
 
+def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
+    """The grams with the greatest share of their language. A histogram leaves out most others before the sort."""
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("members"))
+    shares = attach_groups(counts, materialize(totals), "lang", "gram").withColumn("share", F.expr("n / total"))
+    band, grams_above, lowest = F.floor(F.log2("share")), 0, 0
+    for lowest, grams in sorted(shares.groupBy(band).count().collect(), reverse=True):
+        if (grams_above := grams_above + grams) >= max_grams:
+            break
+    # A gram is never more frequent than its shorter gram, which also sorts first, so pruning leaves whole trees.
+    ranked = shares.where(band >= lowest).orderBy(F.desc("share"), "gram", "lang")
+    return ranked.limit(max_grams).select("lang", "gram", "n")
+
+
 def fit_languages(docs: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> LanguageModel:
     """Count contexts of up to ``order`` bytes in the whole ``text`` of every row whose ``lang`` is not null.
 
@@ -143,10 +156,7 @@ def fit_languages(docs: DataFrame, order: int = 4, max_grams: int = 1_000_000) -
         .groupBy("lang", F.expr("gram % lead + lead as gram"))
         .agg(F.sum("n").alias("n"))
     )
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("members"))
-    # A gram is never more frequent than its shorter gram, which also sorts first, so pruning leaves whole trees.
-    kept = attach_groups(counts, totals, "lang", "gram").orderBy(F.expr("-n / total"), "gram", "lang").limit(max_grams)
-    table = kept.select("lang", "gram", "n").toArrow().sort_by("gram")
+    table = _most_frequent(counts, max_grams).toArrow().sort_by("gram")
     by_language = {name: table.filter(pc.field("lang") == name) for name in sorted(table["lang"].unique().to_pylist())}
     return LanguageModel(
         order, {name: ContextTree.of(own["gram"].to_numpy(), own["n"].to_numpy()) for name, own in by_language.items()}

@@ -130,7 +130,8 @@ def find_near_copies(
     fingerprints = materialize(with_fingerprints(texts, shingle_words, seed).drop("text"))
     distinct = materialize(collapse_copies(fingerprints, "fingerprint", "doc_id"))
     cells = _cells(distinct, max_distance, tile_rows).repartition("cell").sortWithinPartitions("cell")
-    edges = map_batches(cells, partial(_link_cells, max_distance), "node bigint, neighbour bigint")
+    # A repeated task may return another forest, so its edges are stored whole before any of them is used.
+    edges = materialize(map_batches(cells, partial(_link_cells, max_distance), "node bigint, neighbour bigint"))
     classes = materialize(with_components(distinct, edges))
     return attach_groups(fingerprints, classes, "fingerprint", "doc_id").select(
         "doc_id", "fingerprint", "component_id", represents("doc_id").alias("kept"), "text_key"
