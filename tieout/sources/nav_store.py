@@ -98,8 +98,9 @@ class NavStore:
         return self._replies.read_at(number)
 
     def _flatten(self, replies: DataFrame) -> None:
-        reports = parse_replies(replies.where("outcome = 'ok'"))
-        flattened = reports.withColumns({"nav_columns": nav_columns(), "nav_rows": nav_rows()})
+        # Saved bodies compress into few splits, and shuffling one costs far less than flattening it.
+        usable = replies.where("outcome = 'ok'").repartition(shuffle_partitions(replies.sparkSession), *LISTED_ENTITY)
+        flattened = parse_replies(usable).withColumns({"nav_columns": nav_columns(), "nav_rows": nav_rows()})
         self._histories.append(flattened, self._replies.mark)
 
     def _flatten_leftovers(self) -> None:
