@@ -18,7 +18,7 @@ from tieout.storage.scratch import materialize
 def write_named_files(rows: DataFrame, folder: str) -> DataFrame:
     """Write each row's ``content`` to its ``file_name`` in a new folder, and return the rows' other columns.
 
-    Spark's own writers would make a folder per row and commit each on the driver. The folder must be on a file
+    Spark's own writers would make a folder per row and commit them one by one. The folder must be on a file
     system that Arrow reaches from every executor: a shared mount, HDFS, S3, Google Cloud Storage or Azure. A file
     gets its name only when it is complete, so a task may run twice.
     """
