@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import balanced_slices, runs
@@ -16,6 +16,10 @@ from tieout.shipping import ship_package
 # Bytes of text that a task works on at a time. Temporary arrays are a small multiple of this.
 BATCH_BYTES = 2 * 2**20
 
+# Spark ends a transfer at the first row past this size, which then just fills two batches.
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 4_000_000
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -25,18 +29,36 @@ def by_bytes(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[pa.Array]:
     return (texts[part] for part in balanced_slices(pc.binary_length(texts).to_numpy(), limit))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code and, unless the session says otherwise, make the batches that reach Python smaller.
+
+    Spark's default of 64 MB is held several times over, by the JVM and by the worker, outside the executor's heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    """``mapInArrow``, with memory handed back to the system after each batch, since workers outlive their tasks."""
+    _prepare(rows.sparkSession)
+
+    def releasing(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(lambda batches: function(releasing(batches)), schema)
 
 
 def with_computed(
     rows: DataFrame, inputs: Iterable[str], compute: Callable[..., dict[str, np.ndarray | pa.Array]], schema: str
 ) -> DataFrame:
     """Append the columns that ``compute`` makes from Arrow arrays of the inputs. Other columns stay in the JVM."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def apply(*arrays: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         return pa.record_batch(compute(*arrays)).to_struct_array()
 
     # Spark would run a deterministic function a second time for any filter on its result.
