@@ -54,7 +54,7 @@ def test_cutting_texts_never_changes_their_ids(name, texts):
 
 
 def test_forgetting_pieces_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokenizer, "_REMEMBERED_PIECES", 10)
+    monkeypatch.setattr(tokenizer, "_MEMORY_BYTES", 400)
     text = prose(random.Random(1), 2000)
     (ids,) = load_encoder(tokenizer_file(BYTE_LEVEL), batch_bytes=500).encode(pa.array([text])).to_pylist()
     assert unpack(ids) == library(BYTE_LEVEL)(text)

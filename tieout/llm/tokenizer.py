@@ -12,10 +12,10 @@ import json
 import os
 import string
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,16 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from tieout.llm.arrays import binary_array, flat_bytes, offsets_of
+from tieout.llm.arrays import binary_array, find, flat_bytes, offsets_of
 from tieout.llm.batches import BATCH_BYTES
 
 ID_BYTES = 4
 
-# A worker remembers the ids of this many pieces of at most this many bytes: about 70 MB.
-_REMEMBERED_PIECES = 500_000
-_REMEMBERED_BYTES = 64
+# A worker's memory of pieces and their ids.
+_MEMORY_BYTES = 48 * 2**20
+
+# The library keeps about a kilobyte for each result of a call.
+_PIECES_PER_CALL = 512
 
 # The last bytes, in UTF-8, of the white space characters beyond ASCII.
 _WHITE_SPACE_ENDINGS = [*range(0x80, 0x8B), 0x8E, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
@@ -58,6 +60,40 @@ def load_encoder(path: str, batch_bytes: int = BATCH_BYTES) -> Encoder:
     return kinds[suffix](Path(path).read_bytes(), batch_bytes)
 
 
+class _PieceMemory:
+    """Pieces and their ids in the order in which a worker met them, with a sorted index of their hashes."""
+
+    def __init__(self):
+        self._pieces = self._ids = pa.array([], pa.binary())
+        self._hashes, self._places = np.empty(0, np.int64), np.empty(0, np.int32)
+
+    def ids_of(self, distinct: pa.Array, encode: Callable[[np.ndarray], Iterator[pa.Array]]) -> pa.Array:
+        """The ids of each piece. Only those that are not in the memory go to ``encode``."""
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, pieces), np.int64, len(pieces))
+        by_hash, places = np.argsort(hashes), np.full(len(pieces), -1)
+        indexed = find(self._hashes, hashes[by_hash])
+        asked, found = by_hash[indexed >= 0], self._places[indexed[indexed >= 0]]
+        places[asked] = np.where(pc.equal(self._pieces.take(found), distinct.take(asked)), found, -1)
+
+        new = by_hash[places[by_hash] < 0]
+        places[new] = len(self._pieces) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, *encode(pieces[new])])
+        self._pieces = pa.concat_arrays([self._pieces, distinct.take(new).cast(pa.binary())])
+        at = np.searchsorted(self._hashes, hashes[new])
+        self._hashes, self._places = np.insert(self._hashes, at, hashes[new]), np.insert(self._places, at, places[new])
+        ids = self._ids.take(places)
+        self._make_room()
+        return ids
+
+    def _make_room(self) -> None:
+        """Common pieces were met first, so the last quarter holds the rarest."""
+        while self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            count = len(self._pieces) * 3 // 4
+            self._pieces, self._ids, kept = self._pieces[:count], self._ids[:count], self._places < count
+            self._hashes, self._places = self._hashes[kept], self._places[kept]
+
+
 class Encoder(ABC):
     """Gives the library's own ids, without added special tokens, truncation or padding."""
 
@@ -68,7 +104,7 @@ class Encoder(ABC):
 
     def __init__(self, model: bytes, batch_bytes: int):
         self._model, self._batch_bytes = model, batch_bytes
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = _PieceMemory()
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Each text's number of tokens. No text's ids are put together."""
@@ -115,28 +151,18 @@ class Encoder(ABC):
         data, offsets = flat_bytes(self._prepare(texts))
         for bounds in self._piece_bounds(data, offsets):
             pieces = binary_array(data, bounds).dictionary_encode()
-            ids, codes = self._ids(pieces.dictionary.to_numpy(zero_copy_only=False)), pieces.indices.to_numpy()
+            ids, codes = self._memory.ids_of(pieces.dictionary, self._packed_ids), pieces.indices.to_numpy()
             tokens_before = offsets_of((pc.binary_length(ids).to_numpy() // ID_BYTES).take(codes))
             yield ids, codes, np.diff(tokens_before[np.searchsorted(bounds, offsets.clip(max=bounds[-1]))])
 
-    def _ids(self, pieces: np.ndarray) -> pa.Array:
-        if len(self._remembered) > _REMEMBERED_PIECES:
-            # Common pieces were met first, so the later half holds the rare ones.
-            for _ in range(len(self._remembered) - _REMEMBERED_PIECES // 2):
-                self._remembered.popitem()
-        packed = list(map(self._remembered.get, pieces))
-        new = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(new, self._library_ids([piece.decode(errors="replace") for piece in pieces[new]])):
-            packed[at] = pack(f"<{len(ids)}I", *ids)
-            if len(pieces[at]) <= _REMEMBERED_BYTES:
-                self._remembered[pieces[at]] = packed[at]
-        return pa.array(packed, pa.large_binary())
+    def _packed_ids(self, pieces: np.ndarray) -> Iterator[pa.Array]:
+        for at in range(0, len(pieces), _PIECES_PER_CALL):
+            lists = self._library_ids([piece.decode(errors="replace") for piece in pieces[at : at + _PIECES_PER_CALL]])
+            offsets = offsets_of(np.fromiter(map(len, lists), np.int64) * ID_BYTES)
+            yield binary_array(np.fromiter(chain.from_iterable(lists), "<u4"), offsets).cast(pa.binary())
 
 
 class _JsonEncoder(Encoder):
-    # The library keeps about a kilobyte for each result that it returns.
-    _PIECES_PER_CALL = 4096
-
     def __init__(self, model: bytes, batch_bytes: int):
         super().__init__(model, batch_bytes)
         spec, spaces, marks = json.loads(model), " \t\r\n", ".,;:!?"
@@ -161,9 +187,7 @@ class _JsonEncoder(Encoder):
         return tokenizer
 
     def _library_ids(self, pieces: list[str]) -> list[list[int]]:
-        calls = (pieces[at : at + self._PIECES_PER_CALL] for at in range(0, len(pieces), self._PIECES_PER_CALL))
-        encode = self._tokenizer.encode_batch_fast
-        return [encoding.ids for call in calls for encoding in encode(call, add_special_tokens=False)]
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
 
 class _SentencePieceEncoder(Encoder):
