@@ -11,8 +11,9 @@ A table of fragments has the columns ``doc_id``, ``start`` in that document, ``a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ from tieout.llm.arrays import binary_array, eight_bytes_at, find, flat_bytes, of
 _STRETCH = 2**16
 _POSITION_BITS = 18
 
+# About the information in a byte of prose.
+_BITS_PER_BYTE = 2.5
+
 _MAX_FRAGMENT_WINDOWS = 256
 _NUMBERS = ["doc_id", "start", "anchor_at", "recurs"]
 
@@ -58,11 +62,13 @@ class Cutter:
     """Cuts texts for windows of ``length`` bytes. A window whose anchor is ``common`` travels alone."""
 
     length: int
+    anchor_bytes: int
     common: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
 
-    @property
-    def _anchor_bytes(self) -> int:
-        return max(self.length // 4, 1)
+    @classmethod
+    def for_corpus(cls, length: int, total_bytes: int) -> Cutter:
+        """With anchors just long enough to be rare in that much text, since shorter ones make fewer fragments."""
+        return cls(length, max(1, min(round(total_bytes.bit_length() / _BITS_PER_BYTE), length // 2)))
 
     def windows(self, texts: pa.Array) -> np.ndarray:
         return pc.binary_length(texts).to_numpy() - self.length + 1
@@ -73,10 +79,10 @@ class Cutter:
         forced = np.sort(np.concatenate([offsets, offsets - self.length + 1]))
         for low in range(0, len(data) - self.length + 1, _STRETCH):
             stretch = data[low : low + _STRETCH + self.length - 1]
-            places = len(stretch) - self._anchor_bytes + 1
-            hashes = _hashes(eight_bytes_at(stretch).astype(np.uint64), slice(places), self._anchor_bytes)
+            places = len(stretch) - self.anchor_bytes + 1
+            hashes = _hashes(eight_bytes_at(stretch).astype(np.uint64), slice(places), self.anchor_bytes)
             ranked = hashes >> _POSITION_BITS << _POSITION_BITS | np.arange(places, dtype=np.uint64)
-            least = _sliding_minimum(ranked, self.length - self._anchor_bytes + 1)
+            least = _sliding_minimum(ranked, self.length - self.anchor_bytes + 1)
 
             is_start = np.concatenate([[True], (least[1:] ^ least[:-1]) >= 2**_POSITION_BITS])
             is_start[forced[slice(*np.searchsorted(forced, [low, low + len(least)]))] - low] = True
@@ -95,7 +101,7 @@ class Cutter:
     def anchors(self, fragments: pa.RecordBatch) -> np.ndarray:
         data, offsets = flat_bytes(fragments["text"])
         at = offsets[:-1] + fragments["anchor_at"].to_numpy()
-        return (_hashes(eight_bytes_at(data), at, self._anchor_bytes) >> _POSITION_BITS).astype(np.int64)
+        return (_hashes(eight_bytes_at(data), at, self.anchor_bytes) >> _POSITION_BITS).astype(np.int64)
 
     def has_common_anchor(self, fragments: pa.RecordBatch) -> np.ndarray:
         return find(self.common, self.anchors(fragments)) >= 0
@@ -122,9 +128,9 @@ class Cutter:
         window agree on the anchor and that much of one side, unless the anchor recurs in one of them.
         """
         data, offsets = flat_bytes(fragments["text"])
-        doc_ids, side = fragments["doc_id"].to_numpy(), (self.length - self._anchor_bytes + 1) // 2
+        doc_ids, side = fragments["doc_id"].to_numpy(), (self.length - self.anchor_bytes + 1) // 2
         keys, at = eight_bytes_at(np.pad(data, side)), offsets[:-1] + fragments["anchor_at"].to_numpy()
-        left, right = (_hashes(keys, start, self._anchor_bytes + side) for start in (at, at + side))
+        left, right = (_hashes(keys, start, self.anchor_bytes + side) for start in (at, at + side))
         result = _in_several_documents(left, doc_ids) | _in_several_documents(right, doc_ids)
         anchors = self.anchors(fragments)
         unsure = find(np.unique(anchors[fragments["recurs"].to_numpy() == 1]), anchors) >= 0
@@ -132,29 +138,48 @@ class Cutter:
         return result
 
 
-def to_parcels(fragments: pa.RecordBatch, buckets: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """The distinct buckets and, for each, its fragments as one compressed value."""
-    by_bucket = np.argsort(buckets, kind="stable")
-    (starts, sizes), fragments = runs(buckets[by_bucket]), fragments.take(by_bucket)
-    data, offsets = flat_bytes(fragments["text"])
-    numbers = np.column_stack([*(fragments[name].to_numpy() for name in _NUMBERS), np.diff(offsets)]).astype("<i8")
-    compressor, parcels = zstandard.ZstdCompressor(level=3), []
-    for start, end in zip(starts.tolist(), (starts + sizes).tolist()):
-        # Steps between ids, and bytes of one significance side by side, compress far better than the numbers.
-        numbers[start + 1 : end, 0] = np.diff(numbers[start:end, 0])
-        head = compressor.compress(numbers[start:end].view(np.uint8).T.tobytes())
-        parcels.append(len(head).to_bytes(4) + head + compressor.compress(data[offsets[start] : offsets[end]]))
-    return buckets[by_bucket[starts]], parcels
-
-
-def from_parcels(parcels: Iterable[bytes]) -> pa.RecordBatch:
-    decompressor, tables, texts = zstandard.ZstdDecompressor(), [], []
-    for parcel in parcels:
-        text_start = 4 + int.from_bytes(parcel[:4])
-        planes = np.frombuffer(decompressor.decompress(parcel[4:text_start]), np.uint8)
-        numbers = planes.reshape(8 * (len(_NUMBERS) + 1), -1).T.copy().view("<i8")
-        numbers[:, 0] = numbers[:, 0].cumsum()
-        tables.append(numbers)
-        texts.append(decompressor.decompress(parcel[text_start:]))
-    *numbers, sizes = np.vstack(tables).T
-    return pa.record_batch([*numbers, binary_array(b"".join(texts), offsets_of(sizes))], [*_NUMBERS, "text"])
+@dataclass(frozen=True)
+class Packer:
+    """Compresses text for a shuffle, to much less than the shuffle's own codec would.
+
+    Any ``typical_text`` will do. It primes the compressor, which matters when a value is only a few fragments.
+    """
+
+    typical_text: bytes
+
+    @cached_property
+    def _dictionary(self) -> zstandard.ZstdCompressionDict:
+        return zstandard.ZstdCompressionDict(self.typical_text, zstandard.DICT_TYPE_RAWCONTENT)
+
+    @cached_property
+    def compress(self) -> Callable[[bytes | np.ndarray], bytes]:
+        return zstandard.ZstdCompressor(level=5, dict_data=self._dictionary).compress
+
+    @cached_property
+    def decompress(self) -> Callable[[bytes], bytes]:
+        return zstandard.ZstdDecompressor(self._dictionary).decompress
+
+    def to_parcels(self, fragments: pa.RecordBatch, buckets: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+        """The distinct buckets and, for each, its fragments as one compressed value."""
+        by_bucket = np.argsort(buckets, kind="stable")
+        (starts, sizes), (data, offsets) = runs(buckets[by_bucket]), flat_bytes(fragments["text"].take(by_bucket))
+        numbers = np.column_stack([*(fragments[name].to_numpy()[by_bucket] for name in _NUMBERS), np.diff(offsets)])
+        compress_numbers, parcels = zstandard.ZstdCompressor(level=3).compress, []
+        for start, end in zip(starts.tolist(), (starts + sizes).tolist()):
+            # Steps between ids, and bytes of one significance side by side, compress far better than the numbers.
+            numbers[start + 1 : end, 0] = np.diff(numbers[start:end, 0])
+            head = compress_numbers(numbers[start:end].astype("<i8").view(np.uint8).T.tobytes())
+            parcels.append(len(head).to_bytes(4) + head + self.compress(data[offsets[start] : offsets[end]]))
+        return buckets[by_bucket[starts]], parcels
+
+    def from_parcels(self, parcels: Iterable[bytes]) -> pa.RecordBatch:
+        decompress_numbers, tables, text = zstandard.ZstdDecompressor().decompress, [], bytearray()
+        for parcel in parcels:
+            text_start = 4 + int.from_bytes(parcel[:4])
+            planes = np.frombuffer(decompress_numbers(parcel[4:text_start]), np.uint8)
+            numbers = planes.reshape(8 * (len(_NUMBERS) + 1), -1).T.copy().view("<i8")
+            numbers[:, 0] = numbers[:, 0].cumsum()
+            tables.append(numbers)
+            text += self.decompress(parcel[text_start:])
+        *numbers, sizes = np.vstack(tables).T
+        return pa.record_batch([*numbers, binary_array(text, offsets_of(sizes))], [*_NUMBERS, "text"])

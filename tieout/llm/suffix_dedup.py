@@ -14,30 +14,35 @@ used for routing: their suffixes are scattered by all of their first bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import balanced_slices, flat_bytes, offsets_of, ranges, runs
-from tieout.llm.batches import Batches, map_batches, whole_groups, with_computed
-from tieout.llm.fragments import Cutter, from_parcels, to_parcels
+from tieout.llm.batches import BATCH_BYTES, Batches, map_batches, whole_groups, with_computed
+from tieout.llm.fragments import Cutter, Packer
 from tieout.llm.suffix_sort import sort_suffixes
 from tieout.operators.sizing import shuffle_partitions
 
 _MAX_MATCH_BYTES = 60_000
-_FRAGMENT_BYTES_AT_ONCE = 24 * 2**20
+_FRAGMENT_BYTES_AT_ONCE = 16 * 2**20
 _SUFFIXES_AT_ONCE = 2**16
 
 # A common anchor is seen this often in the sample. Beyond this many of them, the rest are routed like any other.
 _SAMPLE_HITS = 20
 _MAX_COMMON_ANCHORS = 1_000_000
 
+# The compressor is primed with this many snippets of this many characters.
+_SNIPPETS = 256
+_SNIPPET_LENGTH = 500
+
 # A row of the shuffle is a parcel for a bucket, or a mark that is only passing through.
 _DEALT = pa.schema({"bucket": pa.int64(), "parcel": pa.binary(), "doc_id": pa.int64(), "mark": pa.int64()})
 
@@ -89,20 +94,23 @@ def _cut(cutter: Cutter, batches: Batches) -> Batches:
         yield pa.concat_batches(held)
 
 
-def _deal(shared: Broadcast[Cutter], buckets: int, batches: Batches) -> Batches:
-    cutter = shared.value
-
-    def parcels(fragments: pa.RecordBatch) -> pa.RecordBatch:
-        bucket, parcel = to_parcels(fragments, cutter.routes(fragments) % buckets)
+def _parcel_up(cutter: Cutter, packer: Packer, buckets: int, fragments: pa.RecordBatch) -> Batches:
+    def parcels(some: pa.RecordBatch) -> pa.RecordBatch:
+        bucket, parcel = packer.to_parcels(some, cutter.routes(some) % buckets)
         return _dealt(bucket=bucket, parcel=parcel)
 
-    for fragments, marks in map(_combine, _cut(cutter, batches)):
-        is_common = cutter.has_common_anchor(fragments)
-        common, fragments = fragments.filter(is_common), fragments.filter(~is_common)
-        yield from (marks, parcels(fragments))
-        for part in balanced_slices(cutter.windows(common["text"]), _SUFFIXES_AT_ONCE):
-            windows, marks = _combine(cutter.one_per_window(common[part]))
-            yield from (marks, parcels(windows))
+    fragments, marks = _combine(fragments)
+    is_common = cutter.has_common_anchor(fragments)
+    common, fragments = fragments.filter(is_common), fragments.filter(~is_common)
+    yield from (marks, parcels(fragments))
+    for part in balanced_slices(cutter.windows(common["text"]), _SUFFIXES_AT_ONCE):
+        windows, marks = _combine(cutter.one_per_window(common[part]))
+        yield from (marks, parcels(windows))
+
+
+def _deal(tools: Broadcast[tuple[Cutter, Packer]], buckets: int, batches: Batches) -> Batches:
+    cutter, packer = tools.value
+    return chain.from_iterable(map(partial(_parcel_up, cutter, packer, buckets), _cut(cutter, batches)))
 
 
 def _mark_repeats(cutter: Cutter, fragments: pa.RecordBatch) -> Batches:
@@ -135,12 +143,13 @@ def _search_bucket(cutter: Cutter, fragments: pa.RecordBatch) -> Batches:
         yield from _mark_repeats(cutter, fragments.slice(starts[part.start], sizes[part].sum()))
 
 
-def _search(shared: Broadcast[Cutter], batches: Batches) -> Batches:
+def _search(tools: Broadcast[tuple[Cutter, Packer]], batches: Batches) -> Batches:
+    cutter, packer = tools.value
     for batch in whole_groups(batches, "bucket"):
         yield batch.filter(batch["mark"].is_valid()).select(["doc_id", "mark"])
         batch = batch.filter(batch["parcel"].is_valid())
         for start, size in zip(*runs(batch["bucket"].to_numpy())):
-            yield from _search_bucket(shared.value, from_parcels(batch["parcel"].slice(start, size).to_pylist()))
+            yield from _search_bucket(cutter, packer.from_parcels(batch["parcel"].slice(start, size).to_pylist()))
 
 
 def _anchors_by_document(cutter: Cutter, batches: Batches) -> Batches:
@@ -148,19 +157,24 @@ def _anchors_by_document(cutter: Cutter, batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": fragments["doc_id"], "anchor": cutter.anchors(fragments)})
 
 
-def _common_anchors(texts: DataFrame, min_bytes: int, common_documents: int) -> np.ndarray:
+def _common_anchors(texts: DataFrame, cutter: Cutter, common_documents: int) -> np.ndarray:
     """The sorted anchors that about ``common_documents`` or more hold. A wrong guess costs time, never a match."""
     fraction = min(1.0, _SAMPLE_HITS / common_documents)
-    anchors_of = partial(_anchors_by_document, Cutter(min_bytes))
+    anchors_of = partial(_anchors_by_document, cutter)
     seen = map_batches(texts.sample(fraction, seed=0), anchors_of, "doc_id bigint, anchor bigint").distinct()
     common = seen.groupBy("anchor").count().where(F.col("count") >= fraction * common_documents)
     most_common = common.orderBy(F.desc("count"), "anchor").limit(_MAX_COMMON_ANCHORS).select("anchor")
     return np.sort(most_common.toArrow()["anchor"].to_numpy())
 
 
-def _compress(texts: pa.Array) -> dict[str, pa.Array]:
-    compress = zstandard.ZstdCompressor(level=3).compress
-    return {"text": pa.array([compress(text.as_py() or b"") for text in texts.cast(pa.large_binary())], pa.binary())}
+def _packer_for(texts: DataFrame) -> Packer:
+    snippets = texts.select(F.left("text", F.lit(_SNIPPET_LENGTH))).take(_SNIPPETS)
+    return Packer("".join(snippet or "" for (snippet,) in snippets).encode())
+
+
+def _compress(tools: Broadcast[tuple[Cutter, Packer]], texts: pa.Array) -> dict[str, pa.Array]:
+    _, packer = tools.value
+    return {"text": pa.array([packer.compress(text.as_py() or b"") for text in texts.cast(pa.binary())], pa.binary())}
 
 
 def _spans(text: bytes, marks: np.ndarray) -> np.ndarray:
@@ -173,19 +187,19 @@ def _spans(text: bytes, marks: np.ndarray) -> np.ndarray:
     return np.column_stack([np.append(starts[:1], starts[1:][gaps]), np.append(reach[:-1][gaps], reach[-1:])])
 
 
-def _remains(compressed: pa.Array, marks: pa.Array) -> Iterator[tuple[int, np.ndarray, bytes]]:
-    decompress, nothing = zstandard.ZstdDecompressor().decompress, np.empty((0, 2), np.int64)
+def _remains(packer: Packer, compressed: pa.Array, marks: pa.Array) -> Iterator[tuple[int, np.ndarray, bytes]]:
     for value, own_marks in zip(compressed, marks):
-        text = decompress(value.as_py())
-        spans = _spans(text, own_marks.values.to_numpy()) if own_marks.is_valid else nothing
+        text = packer.decompress(value.as_py())
+        spans = _spans(text, own_marks.values.to_numpy()) if own_marks.is_valid else np.empty((0, 2), np.int64)
         bounds = [0, *spans.ravel().tolist(), len(text)]
         yield len(text), spans, b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
 
 
-def _cut_out(batches: Batches) -> Batches:
+def _cut_out(tools: Broadcast[tuple[Cutter, Packer]], batches: Batches) -> Batches:
+    _, packer = tools.value
     for batch in batches:
-        for part in balanced_slices(batch["n_bytes"].to_numpy(), 4 * 2**20):
-            sizes, spans, kept = zip(*_remains(batch["text"][part], batch["marks"][part]))
+        for part in balanced_slices(batch["n_bytes"].to_numpy(), BATCH_BYTES):
+            sizes, spans, kept = zip(*_remains(packer, batch["text"][part], batch["marks"][part]))
             bounds = pa.StructArray.from_arrays(list(np.vstack(spans).T), ["start", "end"])
             yield pa.record_batch(
                 {
@@ -215,20 +229,26 @@ def remove_repeated_passages(
     if not 2 <= min_bytes <= _MAX_MATCH_BYTES:
         raise ValueError(f"min_bytes must be from 2 to {_MAX_MATCH_BYTES}.")
     spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("bigint"), "text")
-    ordered = texts.where("doc_id is not null")
-    total_bytes = ordered.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(total_bytes // bucket_bytes, 4 * shuffle_partitions(spark))
-    cutter = spark.sparkContext.broadcast(Cutter(min_bytes, _common_anchors(ordered, min_bytes, common_documents)))
+    identified = texts.where("doc_id is not null")
+    total_bytes = identified.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = shuffle_partitions(spark)
+    buckets = (total_bytes // bucket_bytes // partitions + 1) * partitions
+    cutter = Cutter.for_corpus(min_bytes, total_bytes)
+    cutter = replace(cutter, common=_common_anchors(identified, cutter, common_documents))
+    tools = spark.sparkContext.broadcast((cutter, _packer_for(texts)))
 
     schema = "bucket bigint, parcel binary, doc_id bigint, mark bigint"
-    dealt = map_batches(ordered, partial(_deal, cutter, buckets), schema)
-    dealt = dealt.withColumn("bucket", F.coalesce("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets))))
-    in_buckets = dealt.repartition("bucket").sortWithinPartitions("bucket")
-    marks = map_batches(in_buckets, partial(_search, cutter), "doc_id bigint, mark bigint")
+    # Rows in a fixed order make a task that is repeated after a lost executor send every bucket just the same.
+    in_buckets = (
+        map_batches(identified.sortWithinPartitions("doc_id", "text"), partial(_deal, tools, buckets), schema)
+        .withColumn("bucket", F.coalesce("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets))).cast("int"))
+        .repartitionById(partitions, "bucket")
+        .sortWithinPartitions("bucket")
+    )
+    marks = map_batches(in_buckets, partial(_search, tools), "doc_id bigint, mark bigint")
     by_document = marks.repartition("doc_id").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
 
-    # Texts cross the shuffle compressed, which makes them much smaller than the shuffle's own codec does.
     sized = texts.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)))
-    marked = with_computed(sized, ["text"], _compress, "text binary").join(by_document, "doc_id", "left")
+    compressed = with_computed(sized, ["text"], partial(_compress, tools), "text binary")
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
-    return map_batches(marked, _cut_out, schema)
+    return map_batches(compressed.join(by_document, "doc_id", "left"), partial(_cut_out, tools), schema)
