@@ -10,8 +10,8 @@ from tieout.llm import embedding_dedup
 from tieout.llm.embedding_dedup import find_similar_vectors
 
 
-def embeddings(spark, rows):
-    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
+def embeddings(spark, rows, component="float64"):
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.type_for_alias(component))})
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
 
@@ -40,6 +40,16 @@ def test_links_and_components_equal_those_of_all_pairs(spark, dimensions, thresh
     assert found == by_all_pairs(vectors, threshold)
 
 
+def test_single_precision_vectors_at_the_very_threshold_are_judged_in_double_precision(spark):
+    chance = np.random.default_rng(11)
+    planes = np.linalg.qr(chance.normal(size=(300, 64, 2))).Q
+    vectors = np.vstack([planes[..., 0], planes @ [0.9, np.sqrt(1 - 0.9**2)]]).astype(np.float32).astype(np.float64)
+    unusable = [(600, [1.0, None]), (601, [0.0] * 64), (602, None)]
+    found = rows_of(find_similar_vectors(embeddings(spark, [*enumerate(vectors.tolist()), *unusable], "float32")))
+    assert found == by_all_pairs(vectors, 0.9) + [(vec_id, 0, vec_id, True) for vec_id, _ in unusable]
+    assert 200 < sum(links for _, links, *_ in found) < 400
+
+
 def test_distant_intervals_are_never_sent_to_a_task(spark, monkeypatch):
     close_intervals, pairs = embedding_dedup._close_intervals, []
     monkeypatch.setattr(embedding_dedup, "_close_intervals", lambda *of: pairs.append(close_intervals(*of)) or pairs[0])

@@ -8,7 +8,8 @@ intervals to a task, which carries on down to small matrix products. Projection
 link is lost. How much is skipped depends on the data: vectors that spread evenly over many dimensions leave
 little that is provably distant, and the work then grows with the square of their number.
 
-Vectors of the same direction are one row in the join, and a task returns counts and a spanning forest, not pairs.
+Equal vectors are one row in the join, and a task returns counts and a spanning forest, not pairs. An interval is
+sent once for each interval that it meets, so intervals are long and vectors travel in the precision they came in.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from tieout.llm.arrays import binary_array, flat_bytes, offsets_of
 from tieout.llm.batches import Batches, map_batches, with_computed
@@ -38,55 +40,60 @@ _LEAF_ROWS = 256
 _SLACK = 1e-9
 
 
-def _unit_vectors(vectors: pa.Array) -> dict[str, pa.Array]:
-    """Each vector scaled to length 1 as packed doubles, or null if it has no direction."""
+def _pack(precision: np.dtype, vectors: pa.Array) -> dict[str, pa.Array]:
+    """Each vector's components as bytes, or null if it has no direction."""
     sizes = pc.list_value_length(vectors).fill_null(0).to_numpy()
-    values = vectors.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
-    row, largest = np.repeat(np.arange(len(vectors)), sizes), np.zeros(len(vectors))
-    with np.errstate(invalid="ignore"):
-        np.maximum.at(largest, row, np.abs(values))
-        # Dividing by the largest component first keeps the squares from overflowing or vanishing.
-        scaled = values / largest[row]
-        units = scaled / np.sqrt(np.bincount(row, scaled**2, len(vectors)))[row]
-    packed = binary_array(units, offsets_of(sizes) * 8).cast(pa.binary())
-    return {"unit": pc.if_else(np.isfinite(largest) & (largest > 0), packed, None)}
+    values = vectors.flatten().cast(pa.from_numpy_dtype(precision)).to_numpy(zero_copy_only=False)
+    row = np.repeat(np.arange(len(vectors)), sizes)
+    finite, non_zero = (np.bincount(row, test, len(vectors)) for test in (np.isfinite(values), values != 0))
+    packed = binary_array(values, offsets_of(sizes) * precision.itemsize).cast(pa.binary())
+    return {"packed": pc.if_else((finite == sizes) & (non_zero > 0), packed, None)}
+
+
+@dataclass(frozen=True)
+class _Space:
+    """The type of the packed components, and how many of them the longest vector has."""
 
+    precision: np.dtype
+    width: int
 
-def _matrix(units: pa.Array, width: int) -> np.ndarray:
-    """Packed vectors as rows, the shorter ones filled up with zeros."""
-    (data, offsets), rows = flat_bytes(units), np.zeros((len(units), width))
-    rows[np.arange(width) < np.diff(offsets)[:, None] // 8] = data.view(np.float64)
-    return rows
+    def units(self, packed: pa.Array) -> np.ndarray:
+        """The vectors as rows of length 1 in double precision, the shorter ones filled up with zeros."""
+        (data, offsets), rows = flat_bytes(packed), np.zeros((len(packed), self.width))
+        rows[np.arange(self.width) < np.diff(offsets)[:, None] // self.precision.itemsize] = data.view(self.precision)
+        # Dividing by the largest component first keeps the squares from overflowing or vanishing.
+        rows /= np.maximum(rows.max(axis=1), -rows.min(axis=1))[:, None]
+        rows /= np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
+        return rows
 
 
-def _sum_moments(width: int, batches: Batches) -> Batches:
-    moments = np.zeros((width + 1, width + 1))
+def _sum_moments(space: _Space, batches: Batches) -> Batches:
+    moments = np.zeros((space.width + 1, space.width + 1))
     for batch in batches:
-        rows = np.column_stack([_matrix(batch["unit"], width), np.ones(len(batch))])
+        rows = np.column_stack([space.units(batch["packed"]), np.ones(len(batch))])
         moments += rows.T @ rows
     places = np.flatnonzero(np.tril(moments))
     yield pa.record_batch({"place": places, "moment": moments.ravel()[places]})
 
 
-def _principal_axes(distinct: DataFrame, count: int) -> np.ndarray:
+def _principal_axes(distinct: DataFrame, space: _Space, count: int) -> np.ndarray:
     """The leading axes of all the vectors, as columns. Only their covariance matrix leaves the executors."""
-    width = (distinct.agg(F.max(F.octet_length("unit"))).first()[0] or 8) // 8
-    partial_sums = map_batches(distinct.select("unit"), partial(_sum_moments, width), "place bigint, moment double")
+    partial_sums = map_batches(distinct.select("packed"), partial(_sum_moments, space), "place bigint, moment double")
     sums = partial_sums.groupBy("place").agg(F.sum("moment").alias("moment")).toArrow()
-    moments = np.zeros((width + 1, width + 1))
+    moments = np.zeros((space.width + 1, space.width + 1))
     moments.flat[sums["place"].to_numpy()] = sums["moment"].to_numpy()
     totals, rows = moments[-1, :-1], max(moments[-1, -1], 1)
     return np.linalg.eigh(moments[:-1, :-1] - np.outer(totals, totals) / rows, "L").eigenvectors[:, ::-1][:, :count]
 
 
-def _grid_order(distinct: DataFrame, axes: np.ndarray, epsilon: float, interval_rows: int) -> DataFrame:
+def _grid_order(distinct: DataFrame, space: _Space, axes: np.ndarray, epsilon: float, interval_rows: int) -> DataFrame:
     """Add each vector's ``point`` on the axes, its ``rank`` in the order of the cells, and its ``interval``."""
 
-    def project(units: pa.Array) -> dict[str, pa.Array]:
-        points = (_matrix(units, len(axes)) @ axes).ravel()
+    def project(packed: pa.Array) -> dict[str, pa.Array]:
+        points = (space.units(packed) @ axes).ravel()
         return {"point": pa.FixedSizeListArray.from_arrays(points, axes.shape[1]).cast(pa.list_(pa.float64()))}
 
-    points = with_computed(distinct.select("node", "members", "unit"), ["unit"], project, "point array<double>")
+    points = with_computed(distinct.select("node", "members", "packed"), ["packed"], project, "point array<double>")
     cell = F.array(*[F.floor(F.col("point")[axis] / epsilon) for axis in range(axes.shape[1])])
     ranked = with_rank(points, cell, "node")
     return ranked.withColumn("interval", F.call_function("div", F.col("rank"), F.lit(interval_rows)))
@@ -151,35 +158,53 @@ def _close_leaves(first: _Interval, second: _Interval, epsilon: float) -> Iterat
             yield from _close_leaves(one, other, epsilon)
 
 
-def _join_intervals(rows: pa.Table, axes: np.ndarray, threshold: float, epsilon: float) -> pa.Table:
+def _links(units: np.ndarray, leaves: Iterator[tuple[slice, slice]], threshold: float) -> Iterator[np.ndarray]:
+    """The pairs of rows that reach the threshold, as two rows of ends, about as many at a time as there are vectors.
+
+    Single precision is twice as fast. It only rules out rows that miss the threshold by more than its rounding can.
+    """
+    rough, margin = units.astype(np.float32), (units.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    held, count = [], 0
+    for one, other in leaves:
+        cosines = rough[one] @ rough[other].T
+        if cosines.max() < threshold - margin:
+            continue
+        candidates = one.start + np.flatnonzero(cosines.max(axis=1) >= threshold - margin)
+        row, column = np.nonzero(units[candidates] @ units[other].T >= threshold)
+        held.append(np.stack([candidates[row], other.start + column]))
+        if (count := count + len(row)) >= len(units):
+            yield np.hstack(held)
+            held, count = [], 0
+    if held:
+        yield np.hstack(held)
+
+
+def _join_intervals(space: _Space, axes: np.ndarray, threshold: float, epsilon: float, rows: pa.Table) -> pa.Table:
     """For each linked vector of two intervals, or of one with itself: its ``links`` here and a ``neighbour``."""
     rows = rows.sort_by("rank")
     nodes, members, interval = (rows[name].to_numpy() for name in ("node", "members", "interval"))
-    units = rows["unit"].combine_chunks()
-    vectors, sizes = _matrix(units, len(axes)), pc.binary_length(units).to_numpy()
-    points, second_start = vectors @ axes, int(np.searchsorted(interval, interval[-1]))
+    packed = rows["packed"].combine_chunks()
+    units, sizes = space.units(packed), pc.binary_length(packed).to_numpy()
+    points, second_start = units @ axes, int(np.searchsorted(interval, interval[-1]))
     second = _Interval(points, slice(second_start, len(rows)))
     first = _Interval(points, slice(0, second_start)) if second_start else second
 
     links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    for one, other in _close_leaves(first, second, epsilon):
-        close = vectors[one] @ vectors[other].T >= threshold
-        if close.any():
-            ends = np.stack(np.nonzero(close)) + [[one.start], [other.start]]
-            ends = ends[:, (ends[0] < ends[1]) & (sizes[ends[0]] == sizes[ends[1]])]
-            np.add.at(links, ends.ravel(), members[ends[::-1].ravel()])
-            root = link_roots(root, ends)
+    for ends in _links(units, _close_leaves(first, second, epsilon), threshold):
+        ends = ends.compress((ends[0] < ends[1]) & (sizes[ends[0]] == sizes[ends[1]]), axis=1)
+        np.add.at(links, ends.ravel(), members[ends[::-1].ravel()])
+        root = link_roots(root, ends)
     return pa.table({"node": nodes, "neighbour": nodes[root], "links": links}).filter(links > 0)
 
 
 def find_similar_vectors(
-    vectors: DataFrame, threshold: float = 0.9, grid_axes: int = 8, interval_bytes: int = 4 * 2**20
+    vectors: DataFrame, threshold: float = 0.9, grid_axes: int = 8, interval_bytes: int = 16 * 2**20
 ) -> DataFrame:
     """For each row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Two rows link if their cosine, in double precision, is ``threshold`` or more. ``n_links`` counts a row's direct
     links, ``component_id`` is the smallest id that it reaches over links, and the row with that id is kept. The
-    grid has ``grid_axes`` axes and a task holds two intervals of ``interval_bytes``; neither affects the result.
+    grid has ``grid_axes`` axes and a task holds two intervals of up to ``interval_bytes``; neither affects the result.
 
     A vector that is null, empty or zero, or that holds a null or non-finite component, links with nothing, and
     vectors of different lengths do not link. Repeated rows link with each other and get the same result. Rows
@@ -189,30 +214,37 @@ def find_similar_vectors(
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be from -1 to 1.")
     epsilon = math.sqrt(2 - 2 * threshold + _SLACK)
-    units = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
-    units = with_computed(units, ["embedding"], _unit_vectors, "unit binary")
-    units = materialize(units.select("vec_id", "unit", F.sha2("unit", 256).alias("direction")))
-    directed = units.where("direction is not null")
-    distinct = materialize(collapse_copies(directed, "direction", "vec_id", "unit"))
-
-    axes = _principal_axes(distinct, grid_axes)
-    interval_rows = max(interval_bytes // (8 * len(axes)), 1)
-    sequence = _grid_order(distinct, axes, epsilon, interval_rows)
-    pairs = _close_intervals(sequence, -(-distinct.count() // interval_rows), axes.shape[1], epsilon)
+    precision = np.dtype(np.float32 if vectors.schema["embedding"].dataType.elementType == FloatType() else np.float64)
+    rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
+    rows = with_computed(rows, ["embedding"], partial(_pack, precision), "packed binary")
+    rows = materialize(rows.select("vec_id", "packed", F.unhex(F.sha2("packed", 256)).alias("digest")))
+    directed = rows.where("digest is not null")
+    distinct = materialize(collapse_copies(directed, "digest", "vec_id", "packed"))
+    count, longest = distinct.agg(F.count("*"), F.max(F.octet_length("packed"))).first()
+    longest = longest or precision.itemsize
+    space = _Space(precision, longest // precision.itemsize)
+
+    axes = _principal_axes(distinct, space, grid_axes)
+    # The pairs of this many intervals give each core about one.
+    fewest_intervals = math.isqrt(2 * vectors.sparkSession.sparkContext.defaultParallelism)
+    interval_rows = max(min(interval_bytes // longest, -(-count // fewest_intervals)), 1)
+    sequence = _grid_order(distinct, space, axes, epsilon, interval_rows)
+    pairs = _close_intervals(sequence, -(-count // interval_rows), axes.shape[1], epsilon)
     needed = materialize(pairs.withColumn("interval", F.explode(F.array_distinct(F.array("first", "second")))))
     found = materialize(
         sequence.drop("point")
         .join(needed, "interval")
         .groupBy("first", "second")
         .applyInArrow(
-            lambda rows: _join_intervals(rows, axes, threshold, epsilon), "node bigint, neighbour bigint, links bigint"
+            lambda both: _join_intervals(space, axes, threshold, epsilon, both),
+            "node bigint, neighbour bigint, links bigint",
         )
     )
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = with_components(distinct.drop("unit").join(links, "node", "left"), found.where("node != neighbour"))
+    classes = with_components(distinct.drop("packed").join(links, "node", "left"), found.where("node != neighbour"))
     classes = materialize(classes.withColumn("n_links", F.expr("members - 1 + coalesce(links, 0)")))
-    linked = attach_groups(directed.drop("unit"), classes, "direction", "vec_id").select(
+    linked = attach_groups(directed.drop("packed"), classes, "digest", "vec_id").select(
         "vec_id", "n_links", "component_id", represents("vec_id").alias("kept")
     )
-    return linked.union(units.where("direction is null").selectExpr("vec_id", "0", "vec_id", "true"))
+    return linked.union(rows.where("digest is null").selectExpr("vec_id", "0", "vec_id", "true"))
