@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm import queries
 from tieout.llm.exact_dedup import find_exact_copies
-from tieout.llm.language_id import UNDETERMINED, identify_languages
+from tieout.llm.language_id import identify_languages, is_recognised
 from tieout.llm.mixing import cyclic_weights, mix_documents
 from tieout.llm.packing import pack_documents
 from tieout.llm.simhash import find_near_copies
@@ -32,8 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     rows = docs.select("text", F.struct("*").alias("row"))
     identified = identify_languages(rows, queries.language_model(spark, sf_dir))
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return identified.where(accepted).select("row.*")
+    return identified.where(is_recognised(MIN_LANGUAGE_SCORE)).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

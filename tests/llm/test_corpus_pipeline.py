@@ -54,8 +54,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, folder):
 def test_odd_rows_and_no_rows(spark, folder, stage):
     docs = odd_documents(spark)
     result = STAGES[stage](spark, docs, folder)
-    # A few letters in no known language may be accepted or not.
-    undecided = {6, 7, 8, 9} if stage == "language_id" else set()
+    # A few Latin letters in no known language may be accepted or not. Text in another script may not.
+    undecided = {6, 8, 9} if stage == "language_id" else set()
     assert {doc_id for (doc_id,) in rows_of(result, "doc_id")} - undecided == ODD_IDS_KEPT[stage]
     assert stage == "packing" or result.dtypes == docs.dtypes
     assert STAGES[stage](spark, docs.limit(0), folder).collect() == []

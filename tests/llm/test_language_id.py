@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpus import SYLLABLES, documents, odd_documents, prose, with_clashing_columns
 from tests.support import rows_of
 from tieout.llm import language_id
-from tieout.llm.language_id import fit_languages, identify_languages
+from tieout.llm.language_id import fit_languages, identify_languages, is_recognised
 
 
 def labelled_rows(seed, count, words):
@@ -78,6 +78,13 @@ def test_the_end_of_a_text_counts_as_much_as_its_start(spark, model):
     assert rows_of(identify_languages(documents(spark, {1: text}), model), "lang_pred") == [("south",)]
 
 
+def test_a_language_that_was_not_learned_is_not_recognised_however_high_its_score(spark, model):
+    texts = [prose(random.Random(17), 5), "Это обычный текст о погоде", "確認してください", "xkj vxm jjkv", "42", "", None]
+    found = identify_languages(documents(spark, dict(enumerate(texts))), model).withColumn("known", is_recognised(0.8))
+    _, scores, known = zip(*rows_of(found, "doc_id", "score", "known"))
+    assert known == (True, *[False] * 6) and max(scores[1:]) > 0.8
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     docs = documents(spark, [(1, "same", "b"), (2, "same", "a")])
     assert rows_of(identify_languages(docs, fit_languages(docs)), "lang_pred", "score") == [("a", 0.5)] * 2

@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import eight_bytes_at, find, flat_bytes, runs
@@ -174,3 +174,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double, code_bits double"
     return with_computed(docs, ["text"], lambda texts: shared.value.identify(texts), schema)
+
+
+def is_recognised(min_score: float) -> Column:
+    """Whether a row of ``identify_languages`` is clearly in a learned language. It is false for ``und``.
+
+    The score only ranks the learned languages, so it can be high for a text that is in none of them. Such a text
+    shows by its escapes, which make even its shortest code longer than its own bytes.
+    """
+    is_compressed = F.coalesce(F.col("code_bits") / 8 < F.octet_length("text"), F.lit(False))
+    return is_compressed & (F.col("score") >= min_score)
