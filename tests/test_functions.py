@@ -42,6 +42,12 @@ def test_exact_total_does_not_depend_on_order_and_ignores_what_is_missing(spark)
     assert rows.where("value is null").agg(numbers.exact_total("value")).first()[0] == 0
 
 
+def test_exact_total_takes_values_of_any_size(spark):
+    for values, total in [([1e30, 0.1, -1e30, 0.2], 0.3), ([1e300, 1e300, 1.0, float("inf")], 2e300)]:
+        rows = spark.range(1).select(F.explode(F.lit(values)).alias("value"))
+        assert rows.agg(numbers.exact_total("value")).first()[0] == total
+
+
 def test_dates_are_read_strictly(apply):
     readable = ["2024-02-29", "20240229", "  2024-02-29 "]
     unreadable = ["2023-02-29", "2024-2-29", "2024-0229", "2024-02-29\n", "2024-02-29T00", "0000-01-01", "", None]

@@ -34,6 +34,18 @@ def test_custodian_daily_totals(run):
     assert found == [(YESTERDAY, "7", "CASH-ID", 1, 1, 2), (TODAY, "007", "S", 2, 0.3, 0)]
 
 
+def test_an_absurdly_large_position_is_a_break_and_stops_no_job(run):
+    feeds = {
+        "book_positions": [book("A", "S", 1e30, 1e30)],
+        "custodian_lots": [lot("B", "S", 1e30, 1e30)],
+        "custodian_accounts": [(TODAY, account, "n", "North", "C") for account in "AB"],
+        "custodian_clients": [(TODAY, "C", "H")],
+    }
+    assert [row[1] for row in run(daily.position_breaks, **feeds)] == ["A", "B"]
+    assert run(triage.offsetting_breaks, **feeds) == [("H", "S", "A", "B", 1e30, -1e30)]
+    assert run(triage.explain_unit_breaks, **feeds) == [("A", "S", -1e30, 0, 0, False), ("B", "S", 1e30, 0, 0, False)]
+
+
 def test_build_hierarchy(run):
     accounts = [(TODAY, account, "n", "North", client) for account, client in [("A", "C"), ("B", "c"), ("D", None)]]
     clients = [(YESTERDAY, "C", "H1"), (YESTERDAY, "C", "H2"), (YESTERDAY, None, "H3"), (EARLY, "c", "H4")]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,6 +54,16 @@ def exact(value: Column | str, places: int = UNIT_PLACES) -> Column:
     return _column(value).cast(f"decimal({_EXACT_DIGITS},{places})")
 
 
+def finite(value: Column | str) -> Column:
+    """The value, or null for NaN and infinity."""
+    return F.when(F.abs(value) < math.inf, _column(value))
+
+
+def exact_if_fitting(value: Column | str, places: int = UNIT_PLACES) -> Column:
+    """The ``exact`` value, or null from ``EXACT_BELOW`` on, for callers that carry larger ones as doubles."""
+    return exact(F.when(F.abs(value) < EXACT_BELOW, _column(value)), places)
+
+
 def exact_times(value: Column | str, count: Column | str) -> Column:
     """An ``exact`` value times a whole number. As one product, Spark would give up decimal places for width."""
     whole, count = F.floor(exact(value)), _column(count).cast("decimal(12,0)")
@@ -64,8 +76,9 @@ def exact_sum(value: Column | str, places: int = UNIT_PLACES) -> Column:
 
 
 def exact_total(value: Column | str, places: int = UNIT_PLACES) -> Column:
-    """Aggregate: the double nearest to ``exact_sum``."""
-    return exact_sum(value, places).cast("double")
+    """Aggregate: the double nearest to ``exact_sum``. Values too large for a decimal are added as doubles."""
+    enormous = F.when(F.abs(value) >= EXACT_BELOW, finite(value))
+    return or_zero(F.sum(exact_if_fitting(value, places)).cast("double")) + or_zero(F.sum(enormous))
 
 
 def or_zero(value: Column | str) -> Column:

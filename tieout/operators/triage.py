@@ -9,7 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.logic import first_that_applies
-from tieout.functions.numbers import EXACT_BELOW, exact, exact_sum, exact_times, or_zero, round_half_even
+from tieout.functions.numbers import (
+    EXACT_BELOW,
+    exact_if_fitting,
+    exact_sum,
+    exact_times,
+    exact_total,
+    finite,
+    or_zero,
+    round_half_even,
+)
 from tieout.functions.securities import to_custodian_id
 from tieout.operators.hierarchy import account_custodians
 from tieout.operators.joins import lookup
@@ -27,7 +36,11 @@ def broken_holdings(recon: DataFrame) -> DataFrame:
 
 
 def unit_gaps(recon: DataFrame) -> DataFrame:
-    """The book's exact ``surplus`` of units, for unit breaks whose holding has just that one row."""
+    """The book's exact ``surplus`` of units, for unit breaks whose holding has just that one row.
+
+    ``surplus_units`` is the same as a double, and alone holds the gap of a position too large for a decimal.
+    """
+    book, custodian = F.col("units_book"), F.col("units_custodian")
     return (
         with_known_holding(recon)
         .groupBy(*HOLDING)
@@ -38,7 +51,9 @@ def unit_gaps(recon: DataFrame) -> DataFrame:
             F.max("units_custodian").alias("units_custodian"),
         )
         .where("recon_rows = 1 and not units_reconciled")
-        .select(*HOLDING, (exact("units_book") - exact("units_custodian")).alias("surplus"))
+        .withColumn("surplus", exact_if_fitting(book) - exact_if_fitting(custodian))
+        .withColumn("surplus_units", F.coalesce(F.col("surplus").cast("double"), finite(book - custodian)))
+        .select(*HOLDING, "surplus", "surplus_units")
     )
 
 
@@ -123,24 +138,26 @@ def offsetting_breaks(gaps: DataFrame, households: DataFrame, rules: ReconRules
     """Pairs of ``unit_gaps`` in one household and security that cancel out within the tolerance.
 
     Gaps are put into bands as wide as the tolerance and only neighbouring bands are joined, so the
-    work follows the number of matches and not the square of a household's size.
+    work follows the number of matches and not the square of a household's size. A gap that is too large
+    for a decimal is cancelled by its very opposite.
     """
     tolerance = _exact_tolerance(rules)
     banded = lookup(gaps, households, ["account_id"], "inner").withColumn(
-        "band", F.call_function("div", F.abs("surplus"), tolerance)
+        "band", F.coalesce(F.call_function("div", F.abs("surplus"), tolerance), F.hash(F.abs("surplus_units")))
     )
 
     def side(name: str, is_on_side: Column, band: Column) -> DataFrame:
-        account, units = F.col("account_id").alias(f"{name}_account"), F.col("surplus").alias(f"{name}_units")
-        return banded.where(is_on_side).select("household_id", "security_id", account, units, band.alias("band"))
+        parts = {"account_id": "account", "surplus": "surplus", "surplus_units": "units"}
+        own = [F.col(column).alias(f"{name}_{part}") for column, part in parts.items()]
+        return banded.where(is_on_side).select("household_id", "security_id", *own, band.alias("band"))
 
-    over = side("over", F.col("surplus") > 0, F.col("band"))
-    under = side("under", F.col("surplus") < 0, F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
+    over = side("over", F.col("surplus_units") > 0, F.col("band"))
+    under = side("under", F.col("surplus_units") < 0, F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
+    is_close = F.abs(F.col("over_surplus") + F.col("under_surplus")) < tolerance
     return (
         lookup(over, under, ["household_id", "security_id", "band"], "inner")
-        .where(F.abs(F.col("over_units") + F.col("under_units")) < tolerance)
+        .where(F.coalesce(is_close, F.col("over_units") == -F.col("under_units")))
         .select("household_id", "security_id", "over_account", "under_account", "over_units", "under_units")
-        .withColumns({units: F.col(units).cast("double") for units in ("over_units", "under_units")})
     )
 
 
@@ -165,14 +182,14 @@ def explain_unit_breaks(
     )
     gaps = gaps.withColumn("security_id1", to_custodian_id(F.col("security_id"), rules.cash_id))
     gap, expected, suspects = -F.col("surplus"), or_zero("expected"), or_zero("suspects")
-    expected_gap = expected.cast("double") + or_zero("enormous")
+    gap_units, expected_gap = 0 - F.col("surplus_units"), expected.cast("double") + or_zero("enormous")
     is_close = F.when(or_zero("enormous") == 0, F.abs(gap - expected) < _exact_tolerance(rules))
     return lookup(gaps, misloaded, custodian_holding).select(
         *HOLDING,
-        gap.cast("double").alias("gap_units"),
+        gap_units.alias("gap_units"),
         expected_gap.alias("expected_gap"),
         suspects.alias("suspects"),
-        ((suspects > 0) & is_close.otherwise(gap.cast("double") == expected_gap)).alias("explained"),
+        ((suspects > 0) & F.coalesce(is_close, gap_units == expected_gap)).alias("explained"),
     )
 
 
@@ -190,5 +207,5 @@ def suspected_splits(recon: DataFrame, least_change: float = 0.05, value_slack:
         .groupBy("security_id", round_half_even(ratio, 3).alias("split_ratio"), "account_id")
         .agg(F.max("units_book").alias("units_book"))
         .groupBy("security_id", "split_ratio")
-        .agg(F.count("*").alias("accounts"), exact_sum("units_book").cast("double").alias("units_book"))
+        .agg(F.count("*").alias("accounts"), exact_total("units_book").alias("units_book"))
     )
