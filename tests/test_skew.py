@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, physical_plan, rows_of, sample_dir, spark_settings, write_feeds
 from tieout.operators import components, positions
-from tieout.operators.joins import hot_keys, lookup, lookup_all, lookup_optional, pair_up
+from tieout.operators.joins import hot_keys, lookup, lookup_all, lookup_salted, pair_up
 from tieout.operators.median import exact_median
 from tieout.plans import daily, history, nested_reports, triage, valuation
 from tieout.sources.feeds import Feeds
@@ -45,8 +45,20 @@ def test_facts_without_a_key_are_spread_even_without_adaptive_execution(spark):
     facts = spark.range(0, 30_000, 1, 16).selectExpr("id", "if(id % 3 > 0, null, string(id)) as key")
     dimension = spark.range(-1, 30_000).selectExpr("nullif(string(id), '-1') as key", "id as found")
     with spark_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": False}):
-        assert largest_share(lookup_optional(facts, dimension, ["key"], "id")) < 0.15
-        assert_same_table(lookup_optional(facts, dimension, ["key"], "id"), lookup(facts, dimension, ["key"]))
+        assert largest_share(lookup_salted(facts, dimension, ["key"], "id")) < 0.15
+        assert_same_table(lookup_salted(facts, dimension, ["key"], "id"), lookup(facts, dimension, ["key"]))
+
+
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_cash_is_spread_even_without_adaptive_execution_and_meets_each_of_its_rows_once(spark, nulls_match):
+    key = "case when id % 3 > 0 then 'cash' when id % 300 > 0 then string(id) end as key"
+    facts = spark.range(0, 30_000, 1, 16).selectExpr("id", key)
+    dimension = spark.range(30_000).where("id < 3 or id % 3 = 0 and id % 300 > 0").selectExpr(key, "id as found")
+    with spark_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": False}):
+        plain = lookup(facts, dimension, ["key"], nulls_match=nulls_match)
+        salted = lookup_salted(facts, dimension, ["key"], "id", ["cash"], nulls_match)
+        assert largest_share(salted) < 0.2 < 0.6 < largest_share(plain)
+        assert_same_table(salted, plain)
 
 
 def test_a_key_with_most_of_the_partners_is_split_too(spark):

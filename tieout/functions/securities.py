@@ -9,6 +9,9 @@ from tieout.functions.logic import first_that_applies
 
 BOOK_CASH_ID = "USD"
 
+# The security ids that the book's transactions give to cash, where they give one.
+TRANSACTION_CASH_IDS = (BOOK_CASH_ID, "CAD")
+
 CASHLIKE = "Cashlike"
 MARKETABLE = "Marketable"
 NON_MARKETABLE = "Non Marketable"

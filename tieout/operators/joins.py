@@ -2,7 +2,8 @@
 
 Nothing is broadcast by hint. Spark broadcasts a side whose size is below its threshold; above it,
 ``lookup`` has the shape in which adaptive execution splits a hot key over many tasks, and ``pair_up``,
-a full outer join that Spark cannot split, salts its hot keys itself.
+a full outer join that Spark cannot split, salts its hot keys itself. Keys that are always hot, such as
+cash, are salted by ``lookup_salted`` whatever the session's settings.
 """
 
 from __future__ import annotations
@@ -45,15 +46,25 @@ def lookup(
     return _join(facts, dimension, keys, how).drop(*map(_other, keys))
 
 
-def lookup_optional(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """A left ``lookup`` for facts of which very many lack the first key, a text.
+def lookup_salted(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    hot: Sequence[str] = (),
+    nulls_match: bool = False,
+) -> DataFrame:
+    """A left ``lookup`` for facts of which very many have null, or one of the ``hot`` values, as their first key.
 
-    They can match nothing, so they cross the shuffle under their ``spread_by`` instead of meeting in one task.
+    Those facts are cut into pieces by their ``spread_by``, and the dimension's rows for them go to every piece.
     """
-    route = F.coalesce(keys[0], F.col(spread_by).cast("string"))
-    renamed = dimension.withColumnsRenamed({key: _other(key) for key in keys})
-    alike = [route.eqNullSafe(F.col(_other(keys[0]))), *[F.col(key) == F.col(_other(key)) for key in keys[1:]]]
-    return facts.join(renamed, [F.col(keys[0]).isNotNull(), *alike], "left").drop(*map(_other, keys))
+    is_hot = F.col(keys[0]).isNull() | F.col(keys[0]).isin(list(hot))
+    pieces = F.when(is_hot, _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)).otherwise(1).cast("bigint")
+    # Facts that can match nothing need no copies to meet, so they scatter as finely as their hash allows.
+    scattered, is_unmatchable = F.xxhash64(spread_by), F.col(keys[0]).isNull() & (not nulls_match)
+    facts = facts.withColumn("_piece", F.when(is_unmatchable, scattered).otherwise(F.pmod(scattered, pieces)))
+    dimension = dimension.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return lookup(facts, dimension, [*keys, "_piece"], nulls_match=nulls_match).drop("_piece")
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:

@@ -20,7 +20,7 @@ from tieout.functions.securities import (
     to_custodian_id,
 )
 from tieout.functions.text import has_text
-from tieout.operators.joins import ROWS_PER_PIECE, drop_matching, hot_keys, lookup, pair_up
+from tieout.operators.joins import ROWS_PER_PIECE, drop_matching, hot_keys, lookup, lookup_salted, pair_up
 from tieout.settings import DEFAULT_RULES, ReconRules
 from tieout.storage.scratch import materialize
 
@@ -120,9 +120,9 @@ def _security_master(securities: DataFrame) -> DataFrame:
 
 
 def _describe(positions: DataFrame, securities: DataFrame) -> DataFrame:
-    is_cash = F.col("security_id") == BOOK_CASH_ID
+    is_cash, keys = F.col("security_id") == BOOK_CASH_ID, ["security_id", "snapshot_date"]
     return (
-        lookup(positions, _security_master(securities), ["security_id", "snapshot_date"], nulls_match=True)
+        lookup_salted(positions, _security_master(securities), keys, "account_id", [BOOK_CASH_ID], nulls_match=True)
         .withColumns({name: F.when(is_cash, shown).otherwise(F.col(name)) for name, shown in _CASH_ATTRIBUTES.items()})
         .withColumn("category", classify_security(F.col("security_type")))
     )

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import keep_matching, lookup_optional
+from tieout.operators.joins import keep_matching, lookup_salted
 
 
 def distinct_days(rows: DataFrame, day_column: str) -> list[date]:
@@ -72,18 +72,19 @@ def asof_join(
     day_column: str,
     only_on: DataFrame | None = None,
     fact_id: str | None = None,
+    hot: Sequence[str] = (),
 ) -> DataFrame:
     """``align_asof`` for facts, of which there may be any number per key and day.
 
     Only their distinct keys and days pass through the window, so a key with most of the facts costs
-    no more there than any other, and facts without a key are spread by their ``fact_id`` or else their
-    day. If ``only_on`` lists days, the facts of other days get nothing.
+    no more there than any other. Facts with a null or a ``hot`` key are spread by their ``fact_id`` or else
+    their day. If ``only_on`` lists days, the facts of other days get nothing.
     """
     wanted = facts.select(key, day_column).dropna().distinct()
     if only_on is not None:
         wanted = keep_matching(wanted, only_on.toDF(day_column), [day_column])
     found = align_asof(wanted, series, key, day_column).where("quoted_on is not null")
-    return lookup_optional(facts, found, [key, day_column], fact_id or day_column)
+    return lookup_salted(facts, found, [key, day_column], fact_id or day_column, hot)
 
 
 def consecutive_runs(series: DataFrame, keys: Sequence[str], days: Sequence[date], *aggregates: Column) -> DataFrame:

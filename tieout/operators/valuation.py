@@ -18,8 +18,9 @@ from tieout.functions.currency import (
     sign_and_round,
 )
 from tieout.functions.logic import any_of, first_that_applies, is_one_of
+from tieout.functions.securities import TRANSACTION_CASH_IDS
 from tieout.functions.text import has_text, quoted
-from tieout.operators.joins import lookup, lookup_optional
+from tieout.operators.joins import keep_matching, lookup, lookup_salted
 from tieout.operators.market_data import average_quotes, fill_fx_daily, quote_days, with_market_price
 from tieout.settings import DEFAULT_VALUATION_RULES, ValuationRules
 from tieout.storage.scratch import materialize
@@ -145,7 +146,7 @@ def value_routed_transfers(
     """``value_transfers`` on prepared inputs, for callers that value many batches against the same ones."""
     priced_days = None if rules.price_on_any_day else market.quote_days
     known = with_market_price(transfers, market.quotes, "trade_date", priced_days, "transaction_id")
-    known = lookup_optional(known, market.terms, ["security_id"], "transaction_id")
+    known = lookup_salted(known, market.terms, ["security_id"], "transaction_id", TRANSACTION_CASH_IDS)
     known = _with_rates(known, market.rates, base_currency)
     passed_through = [quoted(column) for column in transfers.columns if column != "route"]
     return known.withColumns(_valuation(base_currency, rules)).select(*passed_through, *_VALUATION_COLUMNS)
@@ -162,10 +163,12 @@ def value_transfers(
     """Each transfer with its signed value in trade currency, CAD and USD, all routes in one pass.
 
     A currency without a rate on the trade date is converted at 1, which ``fx_defaulted`` flags unless
-    it is the base currency.
+    it is the base currency. Only the quotes of transferred securities are averaged and put in order.
     """
-    market = Market.of(instruments, prices, fx_rates, base_currency)
-    return value_routed_transfers(route_transfers(book_transactions), market, base_currency, rules)
+    transfers = route_transfers(book_transactions)
+    quotes = average_quotes(keep_matching(prices, transfers, ["security_id"]))
+    market = Market.of(instruments, prices, fx_rates, base_currency)._replace(quotes=quotes)
+    return value_routed_transfers(transfers, market, base_currency, rules)
 
 
 def valuation_gaps(valued: DataFrame) -> DataFrame:
