@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tieout.functions.text import quoted
@@ -16,7 +18,7 @@ MONEY_PLACES = 4
 _EXACT_DIGITS = 32
 
 # Values below this can be added up exactly by the thousand. Doubles this large are whole numbers anyway.
-EXACT_BELOW = 1e20
+_EXACT_BELOW = 1e20
 
 
 def _column(value: Column | str) -> Column:
@@ -49,9 +51,8 @@ def within_tolerance(difference: Column, tolerance: float) -> Column:
     return F.abs(difference) < float(tolerance)
 
 
-def exact(value: Column | str, places: int = UNIT_PLACES) -> Column:
-    """The value as a decimal, on which addition does not depend on order. NaN and infinity give null."""
-    return _column(value).cast(f"decimal({_EXACT_DIGITS},{places})")
+def or_zero(value: Column | str) -> Column:
+    return F.coalesce(value, F.lit(0))
 
 
 def finite(value: Column | str) -> Column:
@@ -59,27 +60,94 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) < math.inf, _column(value))
 
 
+def _decimal(value: Column, places: int) -> Column:
+    return value.cast(f"decimal({_EXACT_DIGITS},{places})")
+
+
+def _decimal_times(value: Column, count: Column, places: int) -> Column:
+    """A decimal times a whole number. As one product, Spark would give up decimal places for width."""
+    whole, count = F.floor(value), count.cast("decimal(12,0)")
+    fraction = (value - whole).cast(f"decimal({places + 1},{places})")
+    return _decimal(_decimal(whole * count, places) + _decimal(fraction * count, places), places)
+
+
 def exact_if_fitting(value: Column | str, places: int = UNIT_PLACES) -> Column:
-    """The ``exact`` value, or null from ``EXACT_BELOW`` on, for callers that carry larger ones as doubles."""
-    return exact(F.when(F.abs(value) < EXACT_BELOW, _column(value)), places)
+    """The value as a decimal, or null if it is missing or too large for one."""
+    return _decimal(F.when(F.abs(value) < _EXACT_BELOW, _column(value)), places)
 
 
-def exact_times(value: Column | str, count: Column | str) -> Column:
-    """An ``exact`` value times a whole number. As one product, Spark would give up decimal places for width."""
-    whole, count = F.floor(exact(value)), _column(count).cast("decimal(12,0)")
-    return exact(exact(whole * count) + exact((exact(value) - whole).cast(f"decimal(9,{UNIT_PLACES})") * count))
+@dataclass(frozen=True, eq=False)
+class Amount:
+    """A number of any size that is added and subtracted as a decimal, so that the order of the rows cannot matter.
 
+    A value too large for the decimal ``exact``, which only a broken feed delivers, is carried in the double
+    ``excess``. It then shows in the result instead of overflowing, and once it is reversed the sum is exact again.
+    ``exact`` is null if the amount is missing, and a null ``excess`` is none.
+    """
 
-def exact_sum(value: Column | str, places: int = UNIT_PLACES) -> Column:
-    """Aggregate: the decimal sum, 0 if there are no values."""
-    return exact(F.coalesce(F.sum(exact(value, places)), F.lit(0)), places)
+    exact: Column
+    excess: Column
+    places: int
 
+    @classmethod
+    def of(cls, value: Column | str, places: int = UNIT_PLACES, times: Column | None = None) -> Amount:
+        """A double, or a whole number of ``times`` that. Null, NaN and infinity are missing."""
+        product = _column(value) if times is None else _column(value) * times
+        fits, is_finite = F.abs(product) < _EXACT_BELOW, F.abs(product) < math.inf
+        once = _decimal(F.when(fits, _column(value)).when(is_finite, 0), places)
+        exact = once if times is None else _decimal_times(once, times, places)
+        return cls(exact, F.when(~fits & is_finite, product), places)
 
-def exact_total(value: Column | str, places: int = UNIT_PLACES) -> Column:
-    """Aggregate: the double nearest to ``exact_sum``. Values too large for a decimal are added as doubles."""
-    enormous = F.when(F.abs(value) >= EXACT_BELOW, finite(value))
-    return or_zero(F.sum(exact_if_fitting(value, places)).cast("double")) + or_zero(F.sum(enormous))
+    @classmethod
+    def stored(cls, name: str, places: int = UNIT_PLACES) -> Amount:
+        """The amount that ``columns`` put into a table under this name."""
+        return cls(F.col(name), F.col(f"{name}_excess"), places)
 
+    @staticmethod
+    def ddl(name: str, places: int = UNIT_PLACES) -> str:
+        """The declaration of the two ``columns``."""
+        return f"{name} decimal({_EXACT_DIGITS},{places}), {name}_excess double"
 
-def or_zero(value: Column | str) -> Column:
-    return F.coalesce(value, F.lit(0))
+    def columns(self, name: str) -> list[Column]:
+        return [self.exact.alias(name), self.excess.alias(f"{name}_excess")]
+
+    def to_double(self) -> Column:
+        return self.exact.cast("double") + or_zero(self.excess)
+
+    def or_zero(self) -> Amount:
+        return Amount(or_zero(self.exact), self.excess, self.places)
+
+    def __sub__(self, other: Amount) -> Amount:
+        return Amount(self.exact - other.exact, or_zero(self.excess) - or_zero(other.excess), self.places)
+
+    def sum(self, over: WindowSpec | None = None) -> Amount:
+        """Aggregate, or window function ``over`` a window. The sum of no amounts is missing."""
+        exact, excess = (F.sum(part) if over is None else F.sum(part).over(over) for part in (self.exact, self.excess))
+        return Amount(_decimal(exact, self.places), excess, self.places)
+
+    def total(self) -> Amount:
+        """Aggregate: the sum, 0 if there are no amounts."""
+        return self.sum().or_zero()
+
+    def is_exact(self) -> Column:
+        return or_zero(self.excess) == 0
+
+    def exceeds(self, limit: float) -> Column:
+        """Whether the absolute amount is above the limit."""
+        return self._beyond(limit) > 0
+
+    def reaches(self, limit: float) -> Column:
+        """Whether the absolute amount is the limit or more."""
+        return self._beyond(limit) >= 0
+
+    def _beyond(self, limit: float) -> Column:
+        roughly = F.abs(self.to_double()) - float(limit)
+        if abs(limit) >= _EXACT_BELOW:
+            return roughly
+        return F.when(self.is_exact(), (F.abs(self.exact) - Decimal(str(limit))).cast("double")).otherwise(roughly)
+
+
+def exact_total(value: Column | str, places: int = UNIT_PLACES) -> Column:
+    """Aggregate: the total of the values as an ``Amount``, given as a double."""
+    amount = Amount.of(value, places)
+    return or_zero(F.sum(amount.exact).cast("double")) + or_zero(F.sum(amount.excess))

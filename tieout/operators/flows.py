@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_start
 from tieout.functions.logic import first_that_applies
-from tieout.functions.numbers import MONEY_PLACES, exact, exact_sum, exact_total
+from tieout.functions.numbers import MONEY_PLACES, Amount, exact_total
 from tieout.operators.components import connected_components
 from tieout.operators.joins import lookup
 from tieout.operators.valuation import CASH_ROUTES
@@ -15,7 +15,7 @@ from tieout.operators.valuation import CASH_ROUTES
 
 def household_monthly_flows(valued: DataFrame, households: DataFrame) -> DataFrame:
     """Each household's inflow, outflow and running net flow per month, in CAD."""
-    value = F.col("value_cad")
+    value, net = F.col("value_cad"), Amount.stored("net", MONEY_PLACES)
     transfers = valued.where("trade_date is not null").withColumnRenamed("custodian_account_id", "account_id")
     so_far = Window.partitionBy("household_id").orderBy("month_start")
     return (
@@ -26,10 +26,10 @@ def household_monthly_flows(valued: DataFrame, households: DataFrame) -> DataFra
             F.count_if(value.isNull()).alias("unvalued"),
             exact_total(F.when(value > 0, value), MONEY_PLACES).alias("inflow_cad"),
             exact_total(F.when(value < 0, value), MONEY_PLACES).alias("outflow_cad"),
-            exact_sum(value, MONEY_PLACES).alias("net_cad"),
+            *Amount.of(value, MONEY_PLACES).total().columns("net"),
         )
-        .withColumn("cumulative_cad", F.sum("net_cad").over(so_far).cast("double"))
-        .withColumn("net_cad", F.col("net_cad").cast("double"))
+        .withColumns({"net_cad": net.to_double(), "cumulative_cad": net.sum(over=so_far).to_double()})
+        .drop(net.exact, net.excess)
     )
 
 
@@ -41,24 +41,25 @@ def check_against_nav(valued: DataFrame, account_nav: DataFrame, limit: float =
         .where("custodian_account_id is not null and trade_date is not null")
         .groupBy(F.col("custodian_account_id").alias("account_id"), month_start("trade_date").alias("month_start"))
         .agg(
-            exact_sum("value_cad", MONEY_PLACES).alias("transfers_cad"),
+            *Amount.of("value_cad", MONEY_PLACES).total().columns("transfers"),
             F.bool_or(F.col("value_cad").isNull()).alias("has_unvalued"),
         )
     )
     reported = account_nav.groupBy(
         F.col("entity_key").alias("account_id"), month_start("nav_date").alias("month_start")
-    ).agg(exact(F.sum(exact("net_deposits", MONEY_PLACES)), MONEY_PLACES).alias("nav_deposits"))
-    difference = F.col("nav_deposits") - F.col("transfers_cad")
+    ).agg(*Amount.of("net_deposits", MONEY_PLACES).sum().columns("deposits"))
+    transfers, deposits = (Amount.stored(name, MONEY_PLACES) for name in ("transfers", "deposits"))
+    difference = deposits - transfers
     statuses = {
-        "no_nav": F.col("nav_deposits").isNull(),
+        "no_nav": deposits.exact.isNull(),
         "unvalued": F.col("has_unvalued"),
-        "break": F.abs(difference) > limit,
+        "break": difference.exceeds(limit),
     }
     return transferred.join(reported, key, "left").select(
         *key,
-        F.col("transfers_cad").cast("double"),
-        F.col("nav_deposits").cast("double"),
-        difference.cast("double").alias("difference"),
+        transfers.to_double().alias("transfers_cad"),
+        deposits.to_double().alias("nav_deposits"),
+        difference.to_double().alias("difference"),
         first_that_applies(statuses, "ok").alias("status"),
     )
 
@@ -67,12 +68,12 @@ def internal_imbalances(valued: DataFrame, limit: float = 1) -> DataFrame:
     """The internal transfers that lack a leg, have too many, or don't cancel out in USD."""
     kind = F.col("transaction_type")
     out_legs, in_legs = F.count_if(kind.endswith("-out")), F.count_if(kind.endswith("-in"))
-    net_usd = exact_sum("value_usd", MONEY_PLACES)
+    net_usd = Amount.of("value_usd", MONEY_PLACES).total()
     problems = {
         "missing_leg": F.least(out_legs, in_legs) == 0,
         "extra_leg": F.greatest(out_legs, in_legs) > 1,
         "unvalued": F.bool_or(F.col("value_usd").isNull()),
-        "unbalanced": F.abs(net_usd) > limit,
+        "unbalanced": net_usd.exceeds(limit),
     }
     return (
         valued.where(F.col("transfer_ref").isNotNull() & kind.startswith("internal-"))
@@ -80,7 +81,7 @@ def internal_imbalances(valued: DataFrame, limit: float = 1) -> DataFrame:
         .agg(
             out_legs.alias("out_legs"),
             in_legs.alias("in_legs"),
-            net_usd.cast("double").alias("net_usd"),
+            net_usd.to_double().alias("net_usd"),
             F.min("trade_date").alias("first_date"),
             F.max("trade_date").alias("last_date"),
             first_that_applies(problems).alias("problem"),

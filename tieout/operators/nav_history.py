@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.errors import FeedError
 from tieout.functions.dates import month_start
 from tieout.functions.logic import all_of
-from tieout.functions.numbers import MONEY_PLACES, exact, exact_sum, or_zero
+from tieout.functions.numbers import MONEY_PLACES, Amount, or_zero
 from tieout.operators.joins import keep_matching, lookup
 from tieout.sources.schemas import MAX_NAV_MEASURES, NAV_MEASURES
 
@@ -83,14 +83,14 @@ def roll_forward_breaks(clean: DataFrame, limit: float = 1) -> DataFrame:
     by_date = Window.partitionBy(*ENTITY).orderBy("nav_date")
     follows_on = F.add_months(month_start(F.lag("nav_date").over(by_date)), 1) == month_start("nav_date")
     closing, opening, additions, gain = (
-        exact(column, MONEY_PLACES) for column in ("closing_value", "opening_value", "net_additions", "gain")
+        Amount.of(column, MONEY_PLACES) for column in ("closing_value", "opening_value", "net_additions", "gain")
     )
     residual = closing - opening - additions - gain
     return (
         clean.withColumnRenamed("market_value_eop", "closing_value")
         .withColumn("opening_value", F.when(follows_on, F.lag("closing_value").over(by_date)))
-        .where(F.abs(residual) > limit)
-        .select(*NAV_KEY, "opening_value", "closing_value", residual.cast("double").alias("residual"))
+        .where(residual.exceeds(limit))
+        .select(*NAV_KEY, "opening_value", "closing_value", residual.to_double().alias("residual"))
     )
 
 
@@ -107,21 +107,22 @@ def check_against_accounts(clean: DataFrame, hierarchy: DataFrame, limit: float
     accounts = valued.where("entity_level = 'accounts'").selectExpr(
         "environment", "entity_key as account_id", "nav_date", "value"
     )
+    value, accounts_value = Amount.of("value", MONEY_PLACES), Amount.stored("summed", MONEY_PLACES).or_zero()
     sums = (
         lookup(accounts, members, ["account_id"], "inner")
         .groupBy(*NAV_KEY)
-        .agg(exact_sum("value", MONEY_PLACES).alias("accounts_value"), F.count("*").alias("accounts_found"))
+        .agg(*value.total().columns("summed"), F.count("*").alias("accounts_found"))
     )
-    difference = exact("value", MONEY_PLACES) - or_zero("accounts_value")
+    difference = value - accounts_value
     return (
         valued.where("entity_level in ('clients', 'households')")
         .join(sums, NAV_KEY, "left")
         .select(
             *NAV_KEY,
             F.col("value").alias("reported_value"),
-            or_zero("accounts_value").cast("double").alias("accounts_value"),
+            accounts_value.to_double().alias("accounts_value"),
             or_zero("accounts_found").alias("accounts_found"),
-            difference.cast("double").alias("difference"),
-            (F.abs(difference) > limit).alias("is_break"),
+            difference.to_double().alias("difference"),
+            difference.exceeds(limit).alias("is_break"),
         )
     )

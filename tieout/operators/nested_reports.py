@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions import report_json
 from tieout.functions.dates import epoch_millis_to_date, epoch_millis_to_timestamp, parse_iso_date
-from tieout.functions.numbers import MONEY_PLACES, exact, exact_sum
+from tieout.functions.numbers import MONEY_PLACES, Amount
 from tieout.functions.report_json import CELL_TYPE, cell_integer, cell_number, is_date_category, last_cell, typed_cell
 from tieout.functions.text import csv_line, parse_number
 from tieout.functions.trees import let
@@ -179,7 +179,8 @@ def subtotal_breaks(replies: DataFrame, limit: float = 1) -> DataFrame:
     """
     is_leaf, value = F.col("item_count") == 0, F.col("market_value")
     levels = F.when(is_leaf, F.sequence(F.lit(1), F.col("depth") - 1)).otherwise(F.array("depth"))
-    stated, leaf_value = F.max(F.when(~is_leaf, value)), exact_sum(F.when(is_leaf, value), MONEY_PLACES)
+    leaf_value = Amount.stored("summed", MONEY_PLACES)
+    difference = Amount.of("stated_value", MONEY_PLACES) - leaf_value
     return (
         _holdings_nodes(replies)
         .where("not is_benchmark and (depth > 1 or item_count > 0)")
@@ -190,13 +191,12 @@ def subtotal_breaks(replies: DataFrame, limit: float = 1) -> DataFrame:
             F.min("row_no").alias("row_no"),
             F.min("depth").alias("depth"),
             F.count_if(is_leaf).alias("leaves"),
-            stated.alias("stated_value"),
-            leaf_value.cast("double").alias("leaf_value"),
-            (exact(stated, MONEY_PLACES) - leaf_value).alias("difference"),
+            F.max(F.when(~is_leaf, value)).alias("stated_value"),
+            *Amount.of(F.when(is_leaf, value), MONEY_PLACES).total().columns("summed"),
         )
-        .where(F.abs("difference") > limit)
-        .withColumn("difference", F.col("difference").cast("double"))
-        .drop("group")
+        .where(difference.exceeds(limit))
+        .withColumns({"leaf_value": leaf_value.to_double(), "difference": difference.to_double()})
+        .drop("group", leaf_value.exact, leaf_value.excess)
     )
 
 

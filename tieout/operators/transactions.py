@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import parse_date
 from tieout.functions.logic import first_that_applies
-from tieout.functions.numbers import exact_sum
+from tieout.functions.numbers import Amount
 from tieout.functions.text import parse_number
 from tieout.operators.series import calendar, with_calendar
 
@@ -127,16 +126,15 @@ def roll_forward(lots: DataFrame, transactions: DataFrame, days: Sequence[date],
         .join(trade_days, "trade_date")
         .select(*holding, "units", F.lit("traded").alias("role"), "snapshot_date")
     )
-    units = {
-        f"{role}_units": exact_sum(F.when(F.col("role") == role, F.col("units")))
-        for role in ("opening", "traded", "closing")
-    }
-    units["unexplained_units"] = units["closing_units"] - units["opening_units"] - units["traded_units"]
+    roles = ("opening", "traded", "closing")
+    totals = {role: Amount.of(F.when(F.col("role") == role, F.col("units"))).total() for role in roles}
+    units = {role: Amount.stored(role) for role in roles}
+    units["unexplained"] = units["closing"] - units["opening"] - units["traded"]
     return (
         held.unionByName(traded)
         .where("snapshot_date is not null and account_code is not null and security_id is not null")
         .groupBy("snapshot_date", *holding)
-        .agg(*[total.alias(name) for name, total in units.items()])
-        .where(F.abs("unexplained_units") >= Decimal(str(tolerance)))
-        .withColumns({name: F.col(name).cast("double") for name in units})
+        .agg(*[column for role, total in totals.items() for column in total.columns(role)])
+        .where(units["unexplained"].reaches(tolerance))
+        .select("snapshot_date", *holding, *[each.to_double().alias(f"{role}_units") for role, each in units.items()])
     )

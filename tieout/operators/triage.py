@@ -9,16 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.logic import first_that_applies
-from tieout.functions.numbers import (
-    EXACT_BELOW,
-    exact_if_fitting,
-    exact_sum,
-    exact_times,
-    exact_total,
-    finite,
-    or_zero,
-    round_half_even,
-)
+from tieout.functions.numbers import Amount, exact_if_fitting, exact_total, finite, or_zero, round_half_even
 from tieout.functions.securities import to_custodian_id
 from tieout.operators.hierarchy import account_custodians
 from tieout.operators.joins import lookup
@@ -169,21 +160,18 @@ def explain_unit_breaks(
     ``transactions`` holds the current version of each of the custodian's transactions.
     """
     custodian_holding = ["account_id", "security_id1"]
-    # Validation lets through a quantity of any length. What no decimal could add up is added as doubles.
-    roughly = F.col("quantity") * F.col("missing_loads")
-    missing_units = F.when(F.abs(roughly) < EXACT_BELOW, exact_times("quantity", "missing_loads"))
-    enormous = F.sum(F.when(F.abs(roughly) >= EXACT_BELOW, roughly)).alias("enormous")
+    missing_units = Amount.of("quantity", times=F.col("missing_loads"))
     misloaded = (
         lookup(transactions, main_leg_loads(book_transactions), ["transaction_guid"])
         .withColumns({"account_id": F.col("account_code"), "missing_loads": 1 - or_zero("loads")})
         .where("missing_loads != 0")
         .groupBy(*custodian_holding)
-        .agg(F.count("*").alias("suspects"), exact_sum(missing_units).alias("expected"), enormous)
+        .agg(F.count("*").alias("suspects"), *missing_units.total().columns("expected"))
     )
     gaps = gaps.withColumn("security_id1", to_custodian_id(F.col("security_id"), rules.cash_id))
-    gap, expected, suspects = -F.col("surplus"), or_zero("expected"), or_zero("suspects")
-    gap_units, expected_gap = 0 - F.col("surplus_units"), expected.cast("double") + or_zero("enormous")
-    is_close = F.when(or_zero("enormous") == 0, F.abs(gap - expected) < _exact_tolerance(rules))
+    gap, expected, suspects = -F.col("surplus"), Amount.stored("expected").or_zero(), or_zero("suspects")
+    gap_units, expected_gap = 0 - F.col("surplus_units"), expected.to_double()
+    is_close = F.when(expected.is_exact(), F.abs(gap - expected.exact) < _exact_tolerance(rules))
     return lookup(gaps, misloaded, custodian_holding).select(
         *HOLDING,
         gap_units.alias("gap_units"),

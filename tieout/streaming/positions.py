@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.numbers import exact, exact_sum
+from tieout.functions.numbers import Amount
 from tieout.operators.break_trends import break_episodes
 from tieout.operators.positions import HOLDING, reconcile
 from tieout.operators.series import distinct_days
@@ -26,7 +26,7 @@ class LotLanding(StreamJob):
             spark,
             f"{self.root}/control_totals",
             "snapshot_date date, security_id string, lots bigint, stale_lots bigint, "
-            "units decimal(32,8), mv decimal(32,8)",
+            f"{Amount.ddl('units')}, {Amount.ddl('mv')}",
             self._add_up,
         )
 
@@ -36,8 +36,8 @@ class LotLanding(StreamJob):
             "security_id",
             F.lit(1).alias("lots"),
             F.when(F.col("position_date") < F.col("snapshot_date"), 1).otherwise(0).alias("stale_lots"),
-            exact("units").alias("units"),
-            exact("mv_local").alias("mv"),
+            *Amount.of("units").columns("units"),
+            *Amount.of("mv_local").columns("mv"),
         )
         self._side_by_side(
             lambda: self._lots.append(batch, batch_id),
@@ -48,7 +48,8 @@ class LotLanding(StreamJob):
     def _add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy("snapshot_date", "security_id").agg(
             *[F.sum(count).alias(count) for count in ("lots", "stale_lots")],
-            *[exact_sum(measure).alias(measure) for measure in ("units", "mv")],
+            *Amount.stored("units").total().columns("units"),
+            *Amount.stored("mv").total().columns("mv"),
         )
 
     def lots(self) -> DataFrame:
@@ -57,7 +58,8 @@ class LotLanding(StreamJob):
 
     def control_totals(self) -> DataFrame:
         """The numbers of lots and of stale lots, and their units and value, per day and security."""
-        return self._totals.read().withColumns({measure: F.col(measure).cast("double") for measure in ("units", "mv")})
+        measures = [Amount.stored(measure).to_double().alias(measure) for measure in ("units", "mv")]
+        return self._totals.read().select("snapshot_date", "security_id", "lots", "stale_lots", *measures)
 
 
 class BreakRegister(StreamJob):
