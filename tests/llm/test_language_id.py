@@ -58,12 +58,48 @@ def test_code_lengths_are_exact_also_across_stretches(spark, monkeypatch, order)
     assert fitted.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
-def test_a_pruned_tree_is_still_a_complete_code(spark):
-    fitted = fit_languages(documents(spark, labelled_rows(14, 5, 50)), max_grams=300)
-    assert sum(len(tree.grams) for tree in fitted.trees.values()) == 300
+@pytest.mark.parametrize(("order", "max_grams"), [(0, 0), (4, 300), (6, 40)])
+def test_grams_beyond_the_broadcast_count_in_full(spark, monkeypatch, order, max_grams):
+    rows = labelled_rows(12, 4, 20)
+    fitted = fit_languages(documents(spark, rows), order, max_grams)
+    texts = [*(text for _, text, _ in labelled_rows(13, 2, 9)), rows[0][1], "t", "en", "zq 確認 thz"]
+    names = sorted(SYLLABLES)
+    training = [[known for _, known, own in rows if own == lang] for lang in names]
+    expected = np.array([[code_length(known, text, order) for known in training] for text in texts])
+    found = identify_languages(documents(spark, dict(enumerate(texts))), fitted)
+    found = sorted(found.select("doc_id", "lang_pred", "score", "code_bits").collect())
+    _, languages, scores, bits = map(list, zip(*found))
+    assert bits == pytest.approx(expected.min(axis=1))
+    assert languages == [names[best] for best in expected.argmin(axis=1)]
+    assert scores == pytest.approx(1 / np.exp2(expected.min(axis=1)[:, None] - expected).sum(axis=1))
+    monkeypatch.setattr(language_id, "BATCH_BYTES", 11)
+    assert fitted.code_lengths(pa.array(texts)) == pytest.approx(expected)
+
+
+@pytest.fixture(scope="module")
+def split_model(spark):
+    return fit_languages(documents(spark, labelled_rows(14, 5, 50)), max_grams=300)
+
+
+def test_a_split_tree_is_still_a_complete_code(split_model, monkeypatch):
+    in_broadcast = sum(len(tree.grams) for tree in split_model.frequent.trees.values())
+    training = [(text.encode(), lang) for _, text, lang in labelled_rows(14, 5, 50)]
+    grams = {(lang, text[at : at + size]) for text, lang in training for at in range(len(text)) for size in range(1, 6)}
+    assert 0 < in_broadcast <= 300 and in_broadcast + split_model.rare.where("key > 0").count() == len(grams)
+    monkeypatch.setattr(language_id, "letters_only", lambda texts: texts)
     for context in (b"", b"th", b"sch ", b"zzzz"):
-        grams = (int.from_bytes(b"\x01" + context) << 8) + np.arange(256)
-        assert [np.exp2(-tree.code_lengths(grams)).sum() for tree in fitted.trees.values()] == pytest.approx([1] * 3)
+        bits = split_model.code_lengths(pa.array([context, *(context + bytes([byte]) for byte in range(256))]))
+        assert np.exp2(bits[0] - bits[1:]).sum(axis=0) == pytest.approx([1] * 3)
+
+
+def test_odd_rows_and_no_rows_do_not_depend_on_the_size_of_the_broadcast(spark, split_model):
+    docs, whole_model = odd_documents(spark), fit_languages(documents(spark, labelled_rows(14, 5, 50)))
+    split, whole = (identify_languages(docs, fitted) for fitted in (split_model, whole_model))
+    assert split.dtypes == whole.dtypes and split.columns == [*docs.columns, "code_bits"]
+    by_row = [("doc_id", "ascending"), ("text", "ascending")]
+    found, expected = (rows.toArrow().sort_by(by_row).to_pylist() for rows in (split, whole))
+    assert found == [pytest.approx(row) for row in expected]
+    assert identify_languages(docs.limit(0), split_model).collect() == []
 
 
 def test_unseen_texts_get_their_language_whatever_their_case_and_symbols(spark, model):

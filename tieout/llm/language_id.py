@@ -7,23 +7,26 @@ statistics are frozen, so a text's exact code length is a sum of table lookups,
 
 Spark counts over all labelled texts. A *gram* is a context and the byte after it, written as one number: a 1 and
 then the bytes. So a gram's context is the gram without its lowest byte, and a sorted array of grams is a tree.
+
+The frequent grams are broadcast, with the costs that they have in the whole tree. The rare ones stay in a table.
+A gram costs as much as its shorter gram, plus its context's escape, plus a correction if the language has seen it.
+So a task codes the longest frequent end of each gram, and a join adds the escapes and corrections that are missing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import eight_bytes_at, find, flat_bytes, runs
+from tieout.llm.arrays import eight_bytes_at, find, flat_bytes, offsets_of, runs
 from tieout.llm.batches import BATCH_BYTES, Batches, by_bytes, map_batches, with_computed
-from tieout.llm.groups import attach_groups
 from tieout.llm.words import letters_only
 from tieout.storage.scratch import materialize
 
@@ -32,6 +35,11 @@ UNDETERMINED = "und"
 # The leading 1 of a gram of each length from 0 bytes on.
 _LEADS = 256 ** np.arange(8)
 
+# The gram of no bytes, which is the empty context.
+_ROOT = 1
+
+_VERDICT = "lang_pred string, score double, code_bits double"
+
 
 def _shorter(grams: np.ndarray) -> np.ndarray:
     """The grams without their oldest byte."""
@@ -39,6 +47,12 @@ def _shorter(grams: np.ndarray) -> np.ndarray:
     return grams & (lead - 1) | lead
 
 
+def _shorter_column(name: str) -> Column:
+    """``_shorter`` for a column. It is null for the root."""
+    gram, leads = F.col(name), _LEADS[::-1].tolist()
+    return F.coalesce(*[F.when(gram >= own, gram % lead + lead) for own, lead in zip(leads, leads[1:])])
+
+
 def _longest_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The gram that ends at each byte, with the offsets between the texts, for a bounded stretch at a time."""
     data, offsets = flat_bytes(letters_only(texts))
@@ -53,6 +67,17 @@ def _longest_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np
         yield grams, (offsets - low).clip(0, len(grams))
 
 
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams in order, and each gram's place among them."""
+    coded = pa.array(grams).dictionary_encode()
+    distinct, place = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, place.take(coded.indices.to_numpy())
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+
+
 @dataclass(frozen=True)
 class ContextTree:
     """One language's sorted grams and contexts, with the bits that each gram and each escape costs."""
@@ -88,30 +113,116 @@ class ContextTree:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class FrequentGrams:
+    """The part of the trees that is broadcast.
+
+    ``grams`` is sorted, and holds the root and the context and shorter gram of each. Every tree has all that its
+    language knows of these. It is None if the trees are whole.
+    """
+
     order: int
     trees: dict[str, ContextTree]
+    grams: np.ndarray | None = None
+
+    def _split(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each gram's longest frequent end, and a row of the keys that make up the rest of its cost, padded with 0."""
+        ends, keys = grams.copy(), np.zeros((len(grams), 2 * (self.order + 1)), np.int64)
+        rare = np.arange(0 if self.grams is None else len(grams))
+        for step in range(self.order + 1):
+            if len(rare):
+                rare = rare[find(self.grams, ends[rare]) < 0]
+                keys[rare, 2 * step], keys[rare, 2 * step + 1] = ends[rare], -(ends[rare] >> 8)
+                ends[rare] = _shorter(ends[rare])
+        return ends, keys
+
+    def _code_grams(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bits known here in each language, by row, for each gram, and the keys that are still to be looked up."""
+        ends, keys = self._split(grams)
+        bits, coded = np.zeros((len(self.trees), len(grams))), ends != _ROOT
+        escaping, slot = np.nonzero(keys < 0)
+        if len(escaping):
+            frequent = find(self.grams, -keys[escaping, slot]) >= 0
+            escaping, slot = escaping[frequent], slot[frequent]
+        contexts, keys[escaping, slot] = -keys[escaping, slot], 0
+        for own, tree in zip(bits, self.trees.values()):
+            own[coded] = tree.code_lengths(ends[coded])
+            context = find(tree.contexts, contexts)
+            np.add.at(own, escaping[context >= 0], tree.escape_bits[context[context >= 0]])
+        return bits, keys
+
+    def code(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The bits known here for each text, by row, in each language, and each text's list of ``(key, n)`` to add."""
+        bits, missing = np.zeros((len(texts), len(self.trees))), [np.zeros((3, 0), np.int64)]
+        for grams, offsets in _longest_grams(texts, self.order):
+            (distinct, codes), present = _distinct(grams), np.flatnonzero(np.diff(offsets))
+            gram_bits, keys = self._code_grams(distinct)
+            for language, own in enumerate(gram_bits):
+                bits[present, language] += np.add.reduceat(own.take(codes), offsets[present])
+            rare = np.flatnonzero((keys[:, 0] != 0).take(codes))
+            pairs = (np.searchsorted(offsets, rare, "right") - 1) * len(distinct) + codes[rare]
+            pairs, repeats = np.unique(pairs, return_counts=True)
+            text, gram = np.divmod(pairs, len(distinct))
+            pair, slot = np.nonzero((keys != 0)[gram])
+            missing.append(np.stack([text[pair], keys[gram[pair], slot], repeats[pair]]))
+        text, key, repeats = np.hstack(missing)
+        offsets = pa.array(offsets_of(np.bincount(text, minlength=len(texts))), pa.int32())
+        return bits, pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([key, repeats], ["key", "n"]))
+
+    def partial_codes(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+        bits, missing = zip(*map(self.code, by_bytes(texts)))
+        offsets = pa.array(np.arange(len(texts) + 1) * len(self.trees), pa.int32())
+        return {
+            "known": _has_letter(texts),
+            "bits": pa.ListArray.from_arrays(offsets, np.vstack(bits).ravel()),
+            "missing": pa.concat_arrays(missing),
+        }
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """``rare`` has the ``bits`` that a ``key`` adds in the tree with the number ``language``, if any gram is rare.
+
+    The key of a gram's correction is the gram, and that of a context's escape is the context negated.
+    """
+
+    frequent: FrequentGrams
+    rare: DataFrame | None = None
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits for each text, by row, in each language, by column."""
-        bits = np.zeros((len(texts), len(self.trees)))
-        for grams, offsets in _longest_grams(texts, self.order):
-            coded = pa.array(grams).dictionary_encode()
-            distinct, place = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-            codes, present = place.take(coded.indices.to_numpy()), np.flatnonzero(np.diff(offsets))
-            for language, tree in enumerate(self.trees.values()):
-                bits[present, language] += np.add.reduceat(tree.code_lengths(distinct).take(codes), offsets[present])
+        bits, missing = self.frequent.code(texts)
+        if self.rare is not None:
+            wanted = self.rare.sparkSession.createDataFrame(pa.table({"id": np.arange(len(texts)), "missing": missing}))
+            for number, rare_bits in self.rare_bits(wanted).collect():
+                bits[number] += rare_bits
         return bits
 
-    def identify(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        best, score, shortest = np.full(len(texts), len(self.trees)), np.zeros(len(texts)), np.zeros(len(texts))
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        if (known := has_letter & bool(self.trees)).any():
-            bits = np.vstack([self.code_lengths(part) for part in by_bytes(texts)])[known]
-            best[known], shortest[known] = bits.argmin(axis=1), bits.min(axis=1)
-            score[known] = 1 / np.exp2(shortest[known, None] - bits).sum(axis=1)
-        names = pa.array([*self.trees, UNDETERMINED])
-        return {"lang_pred": names.take(best), "score": score, "code_bits": pa.array(shortest, mask=~known)}
+    def rare_bits(self, coded: DataFrame) -> DataFrame:
+        """What the ``missing`` keys of each ``id`` add in each language. Ids to which they add nothing are left out."""
+        languages = range(len(self.frequent.trees))
+        sums = [F.sum(F.when(F.col("language") == own, F.expr("n * bits")).otherwise(0.0)) for own in languages]
+        found = coded.select("id", F.inline("missing")).join(self.rare, "key")
+        return found.groupBy("id").agg(F.array(*sums).alias("rare_bits"))
+
+
+def _verdicts(languages: list[str], known: np.ndarray, bits: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    best, score, shortest = np.full(len(bits), len(languages)), np.zeros(len(bits)), np.zeros(len(bits))
+    if (known := known & bool(languages)).any():
+        bits = bits[known]
+        best[known], shortest[known] = bits.argmin(axis=1), bits.min(axis=1)
+        score[known] = 1 / np.exp2(shortest[known, None] - bits).sum(axis=1)
+    names = pa.array([*languages, UNDETERMINED])
+    return {"lang_pred": names.take(best), "score": score, "code_bits": pa.array(shortest, mask=~known)}
+
+
+def _judge_texts(whole: FrequentGrams, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    bits = np.vstack([whole.code(part)[0] for part in by_bytes(texts)])
+    return _verdicts([*whole.trees], _has_letter(texts), bits)
+
+
+def _judge_codes(languages: list[str], known: pa.Array, bits: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    bits = bits.flatten().to_numpy().reshape(-1, len(languages))
+    return _verdicts(languages, known.to_numpy(zero_copy_only=False), bits)
 
 
 def _count_longest_grams(order: int, batches: Batches) -> Batches:
@@ -123,25 +234,73 @@ def _count_longest_grams(order: int, batches: Batches) -> Batches:
                     yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "gram": distinct, "n": counts})
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """The grams with the greatest share of their language. A histogram leaves out most others before the sort."""
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("members"))
-    shares = attach_groups(counts, materialize(totals), "lang", "gram").withColumn("share", F.expr("n / total"))
-    band, grams_above, lowest = F.floor(F.log2("share")), 0, 0
-    for lowest, grams in sorted(shares.groupBy(band).count().collect(), reverse=True):
-        if (grams_above := grams_above + grams) >= max_grams:
+def _costs(counts: DataFrame) -> DataFrame:
+    """``ContextTree.of`` for a table: each key's ``cost`` in its tree, and the ``bits`` that it adds to a code.
+
+    A context has at most 256 grams in a language, and a gram as many longer ones, so no group is large.
+    """
+    shorter = counts.selectExpr("lang", "gram as shorter", "n as shorter_n")
+    contexts = materialize(
+        counts.withColumn("shorter", _shorter_column("gram"))
+        .join(shorter, ["lang", "shorter"], "left")
+        .groupBy("lang", F.shiftright("gram", 8).alias("context"))
+        .agg(
+            F.expr("sum(n) + count(*) as total"),
+            F.expr("sum(shorter_n) as ruled_out"),
+            F.expr("collect_list(struct(gram, n, shorter_n)) as grams"),
+        )
+    )
+    left_over = f"if(context = {_ROOT}, greatest(256 - size(grams), 1), 1 - ruled_out / shorter_total)"
+    of_escape = "struct(-context as key, total - size(grams) as n, escape_bits as cost, escape_bits as bits)"
+    of_gram = """struct(
+        g.gram as key, g.n as n, log2(total / g.n) as cost,
+        log2(total / g.n) - escape_bits - coalesce(log2(shorter_total / g.shorter_n), 0) as bits)"""
+    return (
+        contexts.withColumn("shorter", _shorter_column("context"))
+        .join(contexts.selectExpr("lang", "context as shorter", "total as shorter_total"), ["lang", "shorter"], "left")
+        .withColumn("escape_bits", F.expr(f"log2(total / size(grams) * {left_over})"))
+        .selectExpr("lang", f"inline(concat(array({of_escape}), transform(grams, g -> {of_gram})))")
+    )
+
+
+def _by_language(table: pa.Table) -> dict[str, pa.Table]:
+    table = table.sort_by("gram")
+    return {name: table.filter(pc.field("lang") == name) for name in sorted(table["lang"].unique().to_pylist())}
+
+
+def _whole_model(counts: DataFrame, order: int) -> LanguageModel:
+    tables = _by_language(counts.toArrow())
+    trees = {name: ContextTree.of(own["gram"].to_numpy(), own["n"].to_numpy()) for name, own in tables.items()}
+    return LanguageModel(FrequentGrams(order, trees))
+
+
+def _split_model(counts: DataFrame, order: int, max_grams: int) -> LanguageModel:
+    """Broadcast the grams that are most frequent in all languages together, in whole bands, and leave the rest."""
+    # A gram is never more frequent than its context or its shorter gram, so those are in its band or a higher one.
+    occurrences = F.sum(F.when(F.col("key") >= -_ROOT, F.col("n"))).over(Window.partitionBy("gram"))
+    costs = materialize(
+        _costs(counts).withColumn("gram", F.abs("key")).withColumn("band", F.floor(8 * F.log2(occurrences))).drop("n")
+    )
+    grams_above, highest_rare = 0, 0
+    for highest_rare, grams in sorted(costs.where("key > 0").groupBy("band").count().collect(), reverse=True):
+        if (grams_above := grams_above + grams) > max_grams:
             break
-    # A gram is never more frequent than its shorter gram, which also sorts first, so pruning leaves whole trees.
-    ranked = shares.where(band >= lowest).orderBy(F.desc("share"), "gram", "lang")
-    return ranked.limit(max_grams).select("lang", "gram", "n")
+    is_frequent = (F.col("band") > highest_rare) | (F.col("gram") == _ROOT)
+    table, trees = costs.where(is_frequent).selectExpr("lang", "gram", "key < 0 as is_escape", "cost").toArrow(), {}
+    for name, own in _by_language(table).items():
+        parts = own.filter(~pc.field("is_escape")), own.filter(pc.field("is_escape"))
+        trees[name] = ContextTree(*[part[column].to_numpy() for part in parts for column in ("gram", "cost")])
+    language = F.array_position(F.lit([*trees]), F.col("lang")) - 1
+    rare = costs.where(~is_frequent).select("key", language.alias("language"), "bits")
+    return LanguageModel(FrequentGrams(order, trees, np.unique(table["gram"].to_numpy())), rare)
 
 
 def fit_languages(docs: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> LanguageModel:
     """Count contexts of up to ``order`` bytes in the whole ``text`` of every row whose ``lang`` is not null.
 
-    Texts are read in lower case, with one space for each run of characters that are not letters. The trees keep
-    the ``max_grams`` that are most frequent within their language, at most 32 bytes each, so a small language is
-    not crowded out. A gram that is pruned is coded through an escape.
+    Texts are read in lower case, with one space for each run of characters that are not letters. Every gram is
+    kept. At most ``max_grams`` are broadcast and the others are looked up by a join, so that number trades memory
+    for time and changes no result beyond rounding.
     """
     if not 0 <= order < len(_LEADS) - 1:
         raise ValueError(f"order must be from 0 to {len(_LEADS) - 2}.")
@@ -156,24 +315,33 @@ def fit_languages(docs: DataFrame, order: int = 4, max_grams: int = 1_000_000) -
         .groupBy("lang", F.expr("gram % lead + lead as gram"))
         .agg(F.sum("n").alias("n"))
     )
-    table = _most_frequent(counts, max_grams).toArrow().sort_by("gram")
-    by_language = {name: table.filter(pc.field("lang") == name) for name in sorted(table["lang"].unique().to_pylist())}
-    return LanguageModel(
-        order, {name: ContextTree.of(own["gram"].to_numpy(), own["n"].to_numpy()) for name, own in by_language.items()}
-    )
+    return _whole_model(counts, order) if counts.count() <= max_grams else _split_model(counts, order, max_grams)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Append ``lang_pred``, its ``score`` and its ``code_bits`` for the whole ``text``.
+def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("*",)) -> DataFrame:
+    """Append ``lang_pred``, its ``score`` and its ``code_bits`` for the whole ``text`` to the columns in ``keep``.
 
     The score is the language's probability among those learned, taken as equally likely beforehand. A tie goes
     to the name that sorts first. A text that is null or has no letter is ``und`` with score 0, as is every text
     if no language was learned. Each row is judged by itself, so repeated rows and null ids stay as they are.
-    Input columns with the names of the results are replaced.
+    Input columns with the names of the results are replaced. If the model has rare grams, the kept columns are
+    stored and shuffled once, so it pays to leave out the text where it is not needed.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "lang_pred string, score double, code_bits double"
-    return with_computed(docs, ["text"], lambda texts: shared.value.identify(texts), schema)
+    shared = docs.sparkSession.sparkContext.broadcast(model.frequent)
+    rows = docs.select("text", F.struct(*keep).alias("row"))
+    if model.rare is None:
+        judged = with_computed(rows, ["text"], lambda texts: _judge_texts(shared.value, texts), _VERDICT)
+    else:
+        schema = "known boolean, bits array<double>, missing array<struct<key: bigint, n: bigint>>"
+        coded = with_computed(rows, ["text"], lambda texts: shared.value.partial_codes(texts), schema)
+        coded = materialize(coded.drop("text").withColumn("id", F.monotonically_increasing_id()))
+        total = F.coalesce(F.zip_with("bits", "rare_bits", lambda frequent, rare: frequent + rare), "bits")
+        completed = coded.drop("missing").join(model.rare_bits(coded), "id", "left").withColumn("bits", total)
+        judged = with_computed(completed, ["known", "bits"], partial(_judge_codes, [*model.frequent.trees]), _VERDICT)
+    results = ["lang_pred", "score", "code_bits"]
+    columns = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}
+    columns |= {name: F.col(name) for name in results}
+    return judged.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def is_recognised(min_score: float) -> Column:

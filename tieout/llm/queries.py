@@ -71,7 +71,8 @@ def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's most likely language."""
-    identified = identify_languages(read_table(spark, data_dir, "documents"), language_model(spark, data_dir))
+    docs = read_table(spark, data_dir, "documents")
+    identified = identify_languages(docs, language_model(spark, data_dir), keep=["doc_id"])
     return identified.select("doc_id", _in_fold(1, 3), "lang_pred", "score")
 
 
