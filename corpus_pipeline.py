@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm import queries
 from tieout.llm.exact_dedup import find_exact_copies
-from tieout.llm.language_id import identify_languages, is_recognised
+from tieout.llm.language_id import fit_languages, identify_languages, is_recognised
 from tieout.llm.mixing import cyclic_weights, mix_documents
 from tieout.llm.packing import pack_documents
 from tieout.llm.simhash import find_near_copies
@@ -28,10 +28,11 @@ MIN_LANGUAGE_SCORE = 0.8
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in one of the languages of the folder's documents.
 
-    Only the text decides, so repeated rows and rows with other nulls stay.
+    The languages are learned from every labelled document there. Only the text decides, so repeated rows and rows
+    with other nulls stay.
     """
     rows = docs.select("text", F.struct("*").alias("row"))
-    identified = identify_languages(rows, queries.language_model(spark, sf_dir))
+    identified = identify_languages(rows, fit_languages(queries.read_table(spark, sf_dir, "documents")))
     return identified.where(is_recognised(MIN_LANGUAGE_SCORE)).select("row.*")
 
 

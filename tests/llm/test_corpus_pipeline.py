@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from zlib import crc32
 
 import pytest
 
@@ -42,6 +43,17 @@ def test_a_filter_drops_what_was_planted_and_nothing_else(spark, folder, stage,
     assert rows_of(kept) == [row for row in planted_rows() if row[0] not in dropped]
 
 
+def test_a_rare_language_is_learned_whatever_the_ids_of_its_documents(spark, tmp_path):
+    chance = random.Random(29)
+    held_out = [doc_id for doc_id in range(30) if crc32(str(doc_id).encode()) % 3 == 1][:2]
+    # The Russian text is made up for the test.
+    rare = ("это обычный текст о погоде " * 5, "rare")
+    rows = [(n, *(rare if n in held_out else (prose(chance, 50), "north")), "web") for n in range(30)]
+    docs = documents(spark, rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(STAGES["language_id"](spark, docs, str(tmp_path))) == rows
+
+
 def test_each_stage_works_on_what_the_one_before_kept(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
     repeats = Counter(piece.doc_id for piece in pieces if piece.start == 0)
