@@ -8,6 +8,7 @@ import pytest
 from tests.llm.corpus import documents, label_table, odd_documents, prose, with_clashing_columns
 from tests.support import rows_of
 from tieout.llm.toxicity import fit_toxicity, score_toxicity, word_keys
+from tieout.llm.training import labelled_documents
 
 INSULTS = ["nitwit", "Dolt,", "OAF!", "get lost"]
 
@@ -85,6 +86,46 @@ def test_a_bounded_sample_and_vocabulary_still_find_the_insults(spark):
     assert len(small.words) == 50 and clean < 0.3 < toxic
 
 
+def spelt(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def test_every_labelled_document_is_counted_and_calibrates_the_scores(spark):
+    whole = fit(spark, [(number, spelt(number), 0) for number in range(6000)])
+    assert np.isin(word_keys([spelt(number).encode() for number in range(6000)]), whole.words).all()
+    assert scores(spark, whole, ["b"]) == pytest.approx([1 / 6002], 1e-4)
+
+
+@pytest.fixture(scope="module")
+def broadcast_whole(spark):
+    return fit(spark, examples(24, 600))
+
+
+@pytest.mark.parametrize("bounds", [{"max_words": 2}, {"max_words": 50}, {"max_pairs": 0}])
+def test_the_size_of_the_broadcast_changes_no_result(spark, broadcast_whole, bounds):
+    texts = [*(text for _, text, _ in examples(25, 40)), None, "", "get lost", "unheard oaf oaf unheard"]
+    docs = with_clashing_columns(documents(spark, [*enumerate(texts), (0, texts[0]), (None, "dolt")]))
+    small, whole = fit(spark, examples(24, 600), **bounds), score_toxicity(docs, broadcast_whole)
+    both = ["toxic_log_likelihood", "ordinary_log_likelihood"]
+    for likelihoods, expected in [(both, whole), ([], whole.drop(*both))]:
+        found, columns = score_toxicity(docs, small, likelihoods=bool(likelihoods)), ["doc_id", "score", *likelihoods]
+        assert found.dtypes == expected.dtypes
+        assert rows_of(found, *columns) == [pytest.approx(row, abs=1e-9) for row in rows_of(expected, *columns)]
+
+
+def test_a_phrase_with_very_many_contexts_in_both_classes_is_not_marked(spark):
+    texts = [" ".join(f"{spelt(1000 * number + place)} so zz" for place in range(1000)) for number in range(400)]
+    assert len(fit(spark, [(number, text, int(number % 10 == 0)) for number, text in enumerate(texts)]).pairs) == 0
+
+
+def test_labels_too_many_to_broadcast_find_the_same_documents(spark):
+    docs = documents(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d")])
+    labels = label_table(spark, [(1, 0), (1, 1), (2, 0), (3, None), (4, 1), (None, 1)])
+    for bound in (0, 10):
+        found = labelled_documents(docs, labels, max_broadcast=bound)
+        assert rows_of(found) == [(1, "a", 1, 1.0), (1, "b", 1, 1.0), (2, None, 0, 1.0)]
+
+
 def test_odd_rows(spark, model):
     found = rows_of(score_toxicity(odd_documents(spark), model), "doc_id", "score")
     assert len(found) == 17 and all(0 <= score < 0.3 for _, score in found)

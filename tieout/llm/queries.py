@@ -54,7 +54,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic. A quarter of the labels is held out, to measure accuracy by."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
     model = fit_toxicity(docs, _training_labels(spark, data_dir, "toxic", held_out))
-    return _verdicts(score_toxicity(docs, model), held_out)
+    return _verdicts(score_toxicity(docs, model, keep=["doc_id"], likelihoods=False), held_out)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,17 @@ its contexts show beyond chance that toxic texts use it far more. All others are
 weigh alike, so rare ones add no noise, and those of a language or topic that is seldom toxic cannot cancel an
 insult. Copies of a text add no contexts, and so cannot make its ordinary words look toxic.
 
-Spark does the counting. The tables that are broadcast for scoring have a fixed largest size.
+Spark counts over all labelled texts. The frequent words and pairs are broadcast, with the probabilities that they
+have in the whole model. The rare ones stay in a table. A text's log-likelihood is a sum of one term per word and
+one per marked pair, so a task adds up those that it knows, and a join adds the others.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +31,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tieout.llm.arrays import find
+from tieout.llm.arrays import find, offsets_of, runs
 from tieout.llm.batches import Batches, by_bytes, map_batches, with_computed
-from tieout.llm.training import collect_examples, fit_logistic, labelled_sample, sigmoid
+from tieout.llm.training import distinct_examples, fit_logistic, labelled_documents, labelled_sample, sigmoid
 from tieout.llm.words import letters_only, words_of
+from tieout.operators.sizing import shuffle_partitions
 from tieout.storage.scratch import materialize
 
 _CLASSES = (0, 1)
@@ -38,6 +43,15 @@ _CLASSES = (0, 1)
 # How many times more often toxic texts may use an expression that marks them.
 _MARKED_RATES = (8, 64)
 
+# Stands for the word before in the term that a word adds wherever it is.
+_ANY_WORD = 0
+
+# How many triples a task gathers before it counts them and passes them on.
+_HELD_TRIPLES = 2**20
+
+_PARCEL_ARRAYS = ("context", "before", "word", "n")
+_SCORES = ("score", "toxic_log_likelihood", "ordinary_log_likelihood")
+
 
 def word_keys(words: list[bytes]) -> np.ndarray:
     """The 64-bit keys by which the models know words. The empty word is the boundary of a text."""
@@ -58,7 +72,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted keys, and tables with one column per class. A table's extra last row serves all unknown keys."""
+    """Sorted keys, and tables with one column per class. A table's extra last row serves all unknown keys.
+
+    If any word or pair is not in these tables, ``rare`` has the ``log_0`` and ``log_1`` that each such ``before``
+    and ``word`` add to a text's log-likelihoods. Unless one of them is marked, each adds the same to both.
+    """
 
     words: np.ndarray
     word_probability: np.ndarray
@@ -67,9 +85,16 @@ class ToxicityModel:
     pair_probability: np.ndarray
     slope: float = 0.0
     intercept: float = 0.0
+    rare: DataFrame | None = None
+    has_rare_pairs: bool = False
+    has_rare_marked_words: bool = False
+
+    def for_gaps(self) -> ToxicityModel:
+        """A model with the same gaps between the likelihoods, and so the same scores, if possible without a join."""
+        return self if self.has_rare_pairs or self.has_rare_marked_words else replace(self, rare=None)
 
     def probabilities(self, keys: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Each word's probability after the one before, under both models. Words are indexes into ``keys``."""
+        """Each word's probability after the one before, by both classes' tables. Words are indexes into ``keys``."""
         known = find(self.words, keys)
         rest = self.rest_after_word[known]
         result = rest.take(before, axis=0) * self.word_probability[known].take(word, axis=0)
@@ -77,24 +102,72 @@ class ToxicityModel:
         result[paired] += self.pair_probability[find(self.pairs, _pair_keys(keys[before[paired]], keys[word[paired]]))]
         return result
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Each text's log-likelihood per token, under the ordinary model and under the toxic one."""
-        keys, tokens, owners = _tokens(texts)
-        logs = np.log(self.probabilities(keys, np.roll(tokens, 1), tokens))
-        return np.stack([np.bincount(owners, logs[:, label]) for label in _CLASSES]) / np.bincount(owners)
-
-
-def _count_triples(batches: Batches) -> Batches:
+    def _missing(self, keys: np.ndarray, tokens: np.ndarray, owners: np.ndarray) -> pa.Array:
+        """Each text's list of ``(before, word, n)`` to look up among the rare words and pairs."""
+        known, before, word = find(self.words, keys), np.roll(keys[tokens], 1), keys[tokens]
+        alone = np.flatnonzero((known < 0)[tokens])
+        may_start_pair = ((known < 0) | (self.rest_after_word[known] < 1).any(axis=1)) & self.has_rare_pairs
+        paired = np.flatnonzero(np.roll(may_start_pair[tokens], 1))
+        paired = paired[find(self.pairs, _pair_keys(before[paired], word[paired])) < 0]
+        at, before = np.concatenate([alone, paired]), np.concatenate([np.full(len(alone), _ANY_WORD), before[paired]])
+        wanted = _counted(text=owners[at], before=before, word=word[at]).sort_by("text")
+        offsets = pa.array(offsets_of(np.bincount(wanted["text"].to_numpy(), minlength=owners[-1] + 1)), pa.int32())
+        names = ["before", "word", "n"]
+        entries = pa.StructArray.from_arrays([wanted[name].to_numpy() for name in names], names)
+        return pa.ListArray.from_arrays(offsets, entries)
+
+    def sum_logs(self, texts: pa.Array, list_missing: bool = False) -> dict[str, pa.Array]:
+        """Each text's number of ``tokens``, their ``log_0`` and ``log_1`` by these tables, and what is ``missing``."""
+        parts = []
+        for keys, tokens, owners in map(_tokens, by_bytes(texts)):
+            logs = np.log(self.probabilities(keys, np.roll(tokens, 1), tokens))
+            sums = {f"log_{label}": np.bincount(owners, logs[:, label]) for label in _CLASSES}
+            missing = {"missing": self._missing(keys, tokens, owners)} if list_missing else {}
+            parts.append(pa.record_batch({"tokens": np.bincount(owners), **sums, **missing}))
+        whole = pa.concat_batches(parts)
+        return dict(zip(whole.column_names, whole.columns))
+
+    def scores(self, tokens: pa.Array, log_0: pa.Array, log_1: pa.Array) -> dict[str, np.ndarray]:
+        """The probability of being toxic and both log-likelihoods per token, from the sums over whole texts."""
+        ordinary, toxic = (log.to_numpy() / tokens.to_numpy() for log in (log_0, log_1))
+        return dict(zip(_SCORES, [sigmoid(self.slope * (toxic - ordinary) + self.intercept), toxic, ordinary]))
+
+
+def _counted(**columns: np.ndarray) -> pa.Table:
+    """The distinct rows, each with its number ``n``."""
+    counts = pa.table(columns).group_by([*columns], use_threads=False).aggregate([([], "count_all")])
+    return counts.rename_columns({"count_all": "n"})
+
+
+def _parcels(triples: list[dict[str, np.ndarray]], buckets: int) -> pa.RecordBatch:
+    """Count the triples into one row of arrays per bucket and class. All triples of a pair have the same bucket."""
+    label, context, before, word = (np.concatenate([part[name] for part in triples]) for name in triples[0])
+    parcel = (_pair_keys(before, word) % buckets * 2 + label).astype(np.int32)
+    counts = _counted(parcel=parcel, context=context, before=before, word=word)
+    # Equal words side by side compress better.
+    counts = counts.sort_by([(name, "ascending") for name in ("parcel", "word", "before")])
+    starts, sizes = runs(counts["parcel"].to_numpy())
+    offsets = pa.array(offsets_of(sizes), pa.int32())
+    bucket, label = np.divmod(counts["parcel"].to_numpy()[starts], 2)
+    arrays = {name: pa.ListArray.from_arrays(offsets, counts[name].to_numpy()) for name in _PARCEL_ARRAYS}
+    return pa.record_batch({"bucket": bucket, "label": label, **arrays})
+
+
+def _count_triples(buckets: int, batches: Batches) -> Batches:
+    held = []
     for batch in batches:
         for label in _CLASSES:
             for texts in by_bytes(batch["text"].filter(pc.equal(batch["label"], label))):
                 keys, tokens, _ = _tokens(texts)
-                before = np.roll(keys[tokens], 1)
-                # A pair's context is only told from others, for which a part of its key is enough.
-                context = np.where(before == keys[-1], 0, np.roll(before, 1)).astype(np.int16)
-                triples = pa.table({"context": context, "before": before, "word": keys[tokens]})
-                counts = triples.group_by(triples.column_names, use_threads=False).aggregate([([], "count_all")])
-                yield from counts.append_column("label", pa.repeat(label, len(counts))).to_batches()
+                before, labels = np.roll(keys[tokens], 1), np.full(len(tokens), label, np.int8)
+                # A pair's context is only told from others, for which half of its key is enough.
+                context = np.where(before == keys[-1], 0, np.roll(before, 1)).astype(np.int32)
+                held.append({"label": labels, "context": context, "before": before, "word": keys[tokens]})
+                if sum(len(part["word"]) for part in held) >= _HELD_TRIPLES:
+                    yield _parcels(held, buckets)
+                    held = []
+    if held:
+        yield _parcels(held, buckets)
 
 
 def _per_class(name: str, expression: str) -> list[Column]:
@@ -120,15 +193,36 @@ def _with_marks(expressions: DataFrame) -> tuple[DataFrame, np.ndarray]:
     return expressions.withColumn("is_marked", F.greatest(*evidence) > math.log(candidates + 10)), np.array(totals)
 
 
-def _fit_language_models(sample: DataFrame, discount: float, max_words: int, max_pairs: int) -> ToxicityModel:
-    schema = "context smallint, before bigint, word bigint, count_all bigint, label bigint"
-    all_pairs = materialize(
-        map_batches(sample.select("text", "label"), _count_triples, schema)
-        .groupBy("context", "before", "word")
-        .agg(*_per_class("count", "sum(if(label = {label}, count_all, 0))"))
-        .groupBy("before", "word")
+def _count_pairs(labelled: DataFrame) -> DataFrame:
+    """Each pair's occurrences and distinct contexts per class.
+
+    There are nearly as many triples as words in the texts, so they are shuffled only once, and packed in arrays.
+    A pair that no toxic text has cannot be marked, and its ``before`` is left null to save space.
+    """
+    buckets = shuffle_partitions(labelled.sparkSession)
+    schema = "bucket int, label int, context array<int>, before array<bigint>, word array<bigint>, n array<bigint>"
+    return (
+        map_batches(labelled.select("text", "label"), partial(_count_triples, buckets), schema)
+        .repartitionById(buckets, "bucket")
+        .select("bucket", "label", F.inline(F.arrays_zip(*_PARCEL_ARRAYS)))
+        .groupBy("bucket", "context", "before", "word")
+        .agg(*_per_class("count", "sum(if(label = {label}, n, 0))"))
+        .groupBy("bucket", "before", "word")
         .agg(*_per_class("count", "sum(count_{label})"), *_per_class("contexts", "count_if(count_{label} > 0)"))
+        .withColumn("before", F.expr("if(count_1 > 0, before, null)"))
+        .drop("bucket")
     )
+
+
+def _estimate(all_pairs: DataFrame, discount: float) -> tuple[DataFrame, DataFrame, list[float]]:
+    """The whole model: all words, all marked pairs, and an unknown word's probability in each class."""
+
+    def discounted(name: str) -> Column:
+        return F.greatest(F.col(name) - discount, F.lit(0.0))
+
+    def discounted_sum(name: str) -> Column:
+        return F.coalesce(F.sum(name) - discount * F.count_if(F.col(name) > 0), F.lit(0.0))
+
     all_words = materialize(
         all_pairs.groupBy("word").agg(
             *_per_class("count", "sum(count_{label})"),
@@ -136,69 +230,140 @@ def _fit_language_models(sample: DataFrame, discount: float, max_words: int, max
             F.count("*").alias("shared_contexts"),
         )
     )
-    marked_words, class_contexts = _with_marks(all_words)
-    words = marked_words.orderBy(F.desc("is_marked"), F.desc("shared_contexts"), "word").limit(max_words)
-    words = words.toArrow().sort_by("word")
-    pairs = _with_marks(all_pairs)[0].where("is_marked")
-    pairs = pairs.orderBy(F.expr("-contexts_0 - contexts_1"), "before", "word").limit(max_pairs).toArrow()
-
-    def discounted(counts: np.ndarray, totals: np.ndarray | int) -> np.ndarray:
-        known = (counts - discount).clip(min=0) / np.maximum(totals, 1)
-        return np.vstack([known, np.zeros(known.shape[1])])
-
-    keys, marks = words["word"].to_numpy(), words["is_marked"].to_numpy()[:, None]
-    shared = discounted(words["shared_contexts"].to_numpy()[:, None] * ~marks, all_pairs.count())
-    shared += (1 - shared.sum()) / (all_words.count() + 1)
-    own = discounted(_matrix(words, "contexts") * marks, class_contexts)
-
-    pairs = pairs.filter(find(keys, pairs["before"].to_numpy()) >= 0)
-    pair_keys = _pair_keys(pairs["before"].to_numpy(), pairs["word"].to_numpy())
-    pairs = pairs.take(np.argsort(pair_keys))
-    before = find(keys, pairs["before"].to_numpy())
-    pair_probability, rest = discounted(_matrix(pairs, "count"), _matrix(words, "count")[before]), np.ones_like(own)
-    np.subtract.at(rest, before, pair_probability[:-1])
-    return ToxicityModel(keys, own + (1 - own.sum(axis=0)) * shared, rest, np.sort(pair_keys), pair_probability)
+    totals = all_words.select(F.col("word").alias("before"), *_per_class("total", "greatest(count_{label}, 1)"))
+    pairs = materialize(
+        _with_marks(all_pairs)[0]
+        .where("is_marked")
+        .join(totals, "before")
+        .withColumns({f"pair_{c}": discounted(f"count_{c}") / F.col(f"total_{c}") for c in _CLASSES})
+    )
+    paired = pairs.selectExpr("explode(array(before, word)) as word", "true as is_paired").distinct()
+    rests = pairs.groupBy(F.col("before").alias("word")).agg(
+        *[(1 - discounted_sum(f"count_{c}") / F.max(f"total_{c}")).alias(f"rest_{c}") for c in _CLASSES]
+    )
+
+    words, class_contexts = _with_marks(all_words)
+    class_contexts = class_contexts.clip(min=1).tolist()
+    words = words.select("*", *_per_class("own", "if(is_marked, contexts_{label}, 0)"))
+    words = words.withColumn("shared", F.expr("if(is_marked, 0, shared_contexts)"))
+    distinct, contexts, shared_sum, *own_sums = words.agg(
+        F.count("*"), F.expr("greatest(sum(shared_contexts), 1)"), *map(discounted_sum, ["shared", "own_0", "own_1"])
+    ).first()
+    floor = (1 - shared_sum / contexts) / (distinct + 1)
+    shared, left = discounted("shared") / contexts + floor, [1 - own_sums[c] / class_contexts[c] for c in _CLASSES]
+    words = words.join(paired.join(rests, "word", "left"), "word", "left").select(
+        "word",
+        "is_marked",
+        "is_paired",
+        "shared_contexts",
+        *[(discounted(f"own_{c}") / class_contexts[c] + left[c] * shared).alias(f"probability_{c}") for c in _CLASSES],
+        *_per_class("rest", "coalesce(rest_{label}, 1)"),
+    )
+    return materialize(words), pairs, [share * floor for share in left]
+
+
+def _split_model(
+    words: DataFrame, pairs: DataFrame, unknown: list[float], max_words: int, max_pairs: int
+) -> ToxicityModel:
+    """Fetch the words and pairs that matter most, and leave in a table what each of the others adds to a text."""
+    order = F.desc("is_marked"), F.desc("is_paired"), F.desc("shared_contexts"), "word"
+    top_words = materialize(words.orderBy(*order).limit(max_words))
+    top_pairs = materialize(
+        pairs.join(top_words.select("word"), "word", "semi")
+        .join(top_words.selectExpr("word as before"), "before", "semi")
+        .orderBy(F.expr("-contexts_0 - contexts_1"), "before", "word")
+        .limit(max_pairs)
+        .select("before", "word", "pair_0", "pair_1")
+    )
+    word_table, pair_table = top_words.toArrow().sort_by("word"), top_pairs.toArrow()
+    pair_keys = _pair_keys(pair_table["before"].to_numpy(), pair_table["word"].to_numpy())
+    model = ToxicityModel(
+        word_table["word"].to_numpy(),
+        np.vstack([_matrix(word_table, "probability"), unknown]),
+        np.vstack([_matrix(word_table, "rest"), np.ones(2)]),
+        np.sort(pair_keys),
+        np.vstack([_matrix(pair_table, "pair")[np.argsort(pair_keys)], np.zeros(2)]),
+        has_rare_pairs=pairs.count() > len(pair_table),
+        has_rare_marked_words=words.where("is_marked").count() > max_words,
+    )
+    if not model.has_rare_pairs and words.count() == len(word_table):
+        return model
+
+    # A task takes a rare word for an unknown one. Every token also precedes one, so its rest joins its own term.
+    rare_words = words.join(top_words.select("word"), "word", "anti").select(
+        F.lit(_ANY_WORD).cast("bigint").alias("before"),
+        "word",
+        *[F.log(F.col(f"rest_{c}") * F.col(f"probability_{c}") / unknown[c]).alias(f"log_{c}") for c in _CLASSES],
+    )
+    rare_pairs = (
+        pairs.join(top_pairs.select("before", "word"), ["before", "word"], "anti")
+        .join(words.selectExpr("word as before", "rest_0", "rest_1"), "before")
+        .join(words.select("word", "probability_0", "probability_1"), "word")
+        .select("before", "word", *_per_class("log", "log1p(pair_{label} / rest_{label} / probability_{label})"))
+    )
+    return replace(model, rare=rare_words.unionByName(rare_pairs))
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_documents_per_class: int = 5000,
+    max_documents_per_class: int | None = None,
     max_words: int = 200_000,
     max_pairs: int = 200_000,
     discount: float = 0.75,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Learn from the whole texts of at most ``max_documents_per_class`` toxic and as many ordinary documents.
+    """Learn from the whole text of every labelled document.
 
-    ``labels`` has ``doc_id`` and ``label``, 1 for toxic; rows with a null in either are ignored. The model keeps
-    the ``max_words`` and ``max_pairs`` with the most contexts, and the others' mass goes to the next lower line.
+    ``labels`` has ``doc_id`` and ``label``, 1 for toxic; rows with a null in either are ignored. Every word and
+    marked pair is kept. At most ``max_words`` and ``max_pairs`` are broadcast and the others are looked up by a join,
+    so those numbers trade memory for time and change no result beyond rounding.
     A logistic curve, fitted on the same documents, turns the gap between the likelihoods into a probability.
     Without labels every score is 0.5, and with one class only, all scores are alike.
+
+    For a quick trial, ``max_documents_per_class`` asks for a sample instead, drawn by ``seed``.
     """
     if not 0 < discount < 1:
         raise ValueError("discount must lie between 0 and 1.")
-    sample = labelled_sample(docs, labels, max_documents_per_class, seed)
-    model = _fit_language_models(sample, discount, max_words, max_pairs)
-    gaps = score_toxicity(sample, model).withColumn("gap", F.expr("toxic_log_likelihood - ordinary_log_likelihood"))
-    examples = collect_examples(gaps, ["gap"])
-    slope, intercept = fit_logistic(*(examples[name].to_numpy() for name in ("gap", "label", "weight")))
+    if max_documents_per_class is None:
+        labelled = labelled_documents(docs, labels)
+    else:
+        labelled = labelled_sample(docs, labels, max_documents_per_class, seed)
+    model = _split_model(*_estimate(materialize(_count_pairs(labelled)), discount), max_words, max_pairs)
+    scored = score_toxicity(labelled, model.for_gaps(), keep=["doc_id", "label", "weight"])
+    gaps = scored.withColumn("gap", F.expr("toxic_log_likelihood - ordinary_log_likelihood"))
+    slope, intercept = fit_logistic(distinct_examples(gaps, ["gap"]), "gap")
     return replace(model, slope=slope, intercept=intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("*",), likelihoods: bool = True
+) -> DataFrame:
     """Append ``score``, the probability that the whole ``text`` is toxic, and both log-likelihoods per token.
 
     A text that is null, empty or without letters is scored by its boundary alone. Each row is scored by itself,
-    so repeated rows and null ids stay as they are. Input columns with the names of the results are replaced.
+    so repeated rows and null ids stay as they are. Input columns with the names of the results are replaced, and
+    those not in ``keep`` are dropped. If the model has rare words or pairs, the kept columns are stored and shuffled
+    once, so it pays to leave out the text where it is not needed. Without ``likelihoods`` only ``score`` is appended,
+    which needs that shuffle only if the marked words and pairs are too many to broadcast.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(texts: pa.Array) -> dict[str, np.ndarray]:
-        fitted = shared.value
-        ordinary, toxic = np.hstack([np.empty((2, 0)), *map(fitted.log_likelihoods, by_bytes(texts))])
-        probability = sigmoid(fitted.slope * (toxic - ordinary) + fitted.intercept)
-        return {"score": probability, "toxic_log_likelihood": toxic, "ordinary_log_likelihood": ordinary}
-
-    schema = "score double, toxic_log_likelihood double, ordinary_log_likelihood double"
-    return with_computed(docs, ["text"], score, schema)
+    if not likelihoods:
+        return score_toxicity(docs, model.for_gaps(), keep).drop(*_SCORES[1:])
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, rare=None))
+    kept, schema = docs.select(*keep).columns, ", ".join(f"{name} double" for name in _SCORES)
+    if model.rare is None:
+        scored = with_computed(docs, ["text"], lambda text: shared.value.scores(**shared.value.sum_logs(text)), schema)
+        return scored.drop(*set(docs.columns).difference(kept, _SCORES))
+
+    sums = "tokens bigint, log_0 double, log_1 double, missing array<struct<before: bigint, word: bigint, n: bigint>>"
+    rows = docs.select("text", F.struct(*keep).alias("row"))
+    rows = with_computed(rows, ["text"], lambda text: shared.value.sum_logs(text, list_missing=True), sums)
+    rows = materialize(rows.drop("text").withColumn("id", F.monotonically_increasing_id()))
+    found = rows.select("id", F.inline("missing")).join(model.rare, ["before", "word"])
+    # Decimal sums do not depend on the order of the rows, so equal texts get equal scores.
+    added = found.groupBy("id").agg(*_per_class("added", "double(sum(cast(n * log_{label} as decimal(38, 18))))"))
+    completed = rows.drop("missing").join(added, "id", "left")
+    completed = completed.select("row", "tokens", *_per_class("log", "log_{label} + coalesce(added_{label}, 0)"))
+    scored = with_computed(completed, ["tokens", "log_0", "log_1"], lambda *sums: shared.value.scores(*sums), schema)
+    columns = {name: F.col("row")[name] for name in kept} | {name: F.col(name) for name in _SCORES}
+    return scored.select(*[column.alias(name) for name, column in columns.items()])

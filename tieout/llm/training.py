@@ -1,4 +1,4 @@
-"""What the classifiers share: a bounded sample of labelled texts, and the logistic link."""
+"""What the classifiers share: the labelled texts or a bounded sample of them, and the logistic link."""
 
 from __future__ import annotations
 
@@ -10,6 +10,23 @@ from pyspark.sql import functions as F
 from tieout.storage.scratch import materialize
 
 
+def _usable_labels(labels: DataFrame) -> DataFrame:
+    usable = labels.select("doc_id", F.col("label").cast("int")).where("doc_id is not null and label in (0, 1)")
+    return materialize(usable.groupBy("doc_id").agg(F.max("label").alias("label")))
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame, max_broadcast: int = 2_000_000) -> DataFrame:
+    """``doc_id``, ``text``, ``label`` and a ``weight`` of 1 for every document with label 0 or 1.
+
+    Null ids are left out, and an id with both labels counts as 1. Up to ``max_broadcast`` labels are broadcast,
+    so no text is shuffled. If there are more, the texts are shuffled once and the labelled ones stored.
+    """
+    usable, texts = _usable_labels(labels).withColumn("weight", F.lit(1.0)), docs.select("doc_id", "text")
+    if usable.count() <= max_broadcast:
+        return texts.join(F.broadcast(usable), "doc_id")
+    return materialize(texts.join(usable, "doc_id"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, seed: int) -> DataFrame:
     """``doc_id``, ``text``, ``label`` and ``weight`` of at most ``per_class`` ids of label 0, and as many of label 1.
 
@@ -17,8 +34,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, seed: in
     counts as 1. Ids are chosen by a seeded hash and then broadcast, so no text is shuffled. The weights restore
     the proportion of the classes among all labels.
     """
-    usable = labels.select("doc_id", F.col("label").cast("int")).where("doc_id is not null and label in (0, 1)")
-    usable = materialize(usable.groupBy("doc_id").agg(F.max("label").alias("label")))
+    usable = _usable_labels(labels)
     totals = usable.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first()
     taken = [min(total, per_class) for total in totals]
     negative, positive = (
@@ -31,35 +47,52 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, seed: in
     return docs.select("doc_id", "text").join(F.broadcast(negative.union(positive)), "doc_id")
 
 
+def distinct_examples(rows: DataFrame, values: list[str]) -> DataFrame:
+    """Numbers computed from labelled texts, with ``label`` and ``weight``: one row per id."""
+    once = rows.groupBy("doc_id").agg(F.min(F.struct(*values, "label", "weight")).alias("example"))
+    return once.select("doc_id", "example.*")
+
+
 def collect_examples(sample: DataFrame, values: list[str]) -> pa.Table:
     """Fetch numbers computed from the sample, with ``label`` and ``weight``: one row per id, in order of ids."""
-    once = sample.groupBy("doc_id").agg(F.min(F.struct(*values, "label", "weight")).alias("example"))
-    return once.select("doc_id", "example.*").toArrow().sort_by("doc_id")
+    return distinct_examples(sample, values).toArrow().sort_by("doc_id")
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def fit_logistic(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that turn a value into the log-odds of label 1 (Platt, 1999).
+def fit_logistic(examples: DataFrame, value: str) -> tuple[float, float]:
+    """The slope and intercept that turn the column ``value`` into the log-odds of ``label`` 1 (Platt, 1999).
 
     The targets stay a little off 0 and 1, which keeps the slope finite where the classes do not overlap.
+    Each of Newton's steps is one aggregation over all examples, each counted with its ``weight``.
     """
-    positives, negatives = labels.sum(), len(labels) - labels.sum()
-    targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    inputs, line, ridge = np.column_stack([values, np.ones(len(values))]), np.zeros(2), 1e-6
-
-    def loss(line: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, inputs @ line) - targets * (inputs @ line)) + ridge * line @ line / 2
-
-    for _ in range(100):
-        fitted = sigmoid(inputs @ line)
-        gradient = inputs.T @ (weights * (fitted - targets)) + ridge * line
-        step = np.linalg.solve(inputs.T * (weights * fitted * (1 - fitted)) @ inputs + ridge * np.eye(2), gradient)
-        while loss(line - step) > loss(line):
-            step /= 2
-        line = line - step
-        if np.abs(step).max() < 1e-9:
-            break
-    return float(line[0]), float(line[1])
+    examples = materialize(examples.select(F.col(value).alias("x"), "label", "weight"))
+    negatives, positives = examples.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first()
+    target = F.when(F.col("label") == 1, (positives + 1) / (positives + 2)).otherwise(1 / (negatives + 2))
+    x, log_odds, fitted, ridge = F.col("x"), F.col("log_odds"), F.col("fitted"), 1e-6
+    softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
+    error, spread = fitted - target, fitted * (1 - fitted)
+    terms = [softplus - target * log_odds, error * x, error, spread * x * x, spread * x, spread]
+    # Decimal sums do not depend on the order of the rows, so reruns agree.
+    sums = [F.sum((F.col("weight") * term).cast("decimal(38, 18)")).cast("double") for term in terms]
+
+    def measure(line: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The loss, its gradient and Newton's step."""
+        rows = examples.withColumn("log_odds", x * float(line[0]) + float(line[1]))
+        totals = rows.withColumn("fitted", F.exp(log_odds - softplus)).agg(*sums).first()
+        totals = np.array([total or 0.0 for total in totals])
+        gradient, curvature = totals[1:3] + ridge * line, totals[[[3, 4], [4, 5]]] + ridge * np.eye(2)
+        return totals[0] + ridge * line @ line / 2, gradient, np.linalg.solve(curvature, gradient)
+
+    line = np.zeros(2)
+    loss, gradient, step = measure(line)
+    # The last step is taken unchecked, since rounding would hide what it gains.
+    while gradient @ step > 1e-10 * (1 + loss):
+        if (tried := measure(line - step))[0] < loss:
+            line, (loss, gradient, step) = line - step, tried
+        else:
+            step = step / 2
+    slope, intercept = line - step
+    return float(slope), float(intercept)
